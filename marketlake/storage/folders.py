@@ -1,0 +1,94 @@
+"""Folders on the cluster's file system, and scratch space in its shared checkpoint folder."""
+
+import posixpath
+import tempfile
+from dataclasses import dataclass
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+_CHECKPOINT_DIR = "spark.checkpoint.dir"
+
+
+@dataclass(frozen=True)
+class Folder:
+    """A folder reached through Hadoop, so every scheme and credential that Spark has works."""
+
+    spark: SparkSession
+    path: str
+
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self.spark, posixpath.join(self.path, name))
+
+    @property
+    def uri(self) -> str:
+        """The absolute path, with its scheme."""
+        files, path = self._locate()
+        return files.makeQualified(path).toString()
+
+    def names(self) -> list[str]:
+        """The entries of a small folder in name order; none if the folder is absent."""
+        files, path = self._locate()
+        if not files.exists(path):
+            return []
+        return sorted(entry.getPath().getName() for entry in files.listStatus(path))
+
+    def read_note(self, name: str) -> str | None:
+        """The text of a small file in the folder, or None if it is absent."""
+        files, path = self._locate(name)
+        if not files.exists(path):
+            return None
+        stream = files.open(path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_note(self, name: str, text: str = "") -> None:
+        """Write a small file into the folder, creating the folder if need be."""
+        files, path = self._locate(name)
+        stream = files.create(path)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def _locate(self, *names: str):
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(posixpath.join(self.path, *names))
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+class WorkFolder(Folder):
+    """A new folder with a random name. It is the only kind of path that the library deletes."""
+
+    def __init__(self, parent: Folder):
+        super().__init__(parent.spark, (parent / uuid4().hex).path)
+
+    def discard(self, *names: str) -> None:
+        """Delete the named entry of the folder, or without a name the whole folder."""
+        files, path = self._locate(*names)
+        files.delete(path, True)
+
+
+def scratch_folder(spark: SparkSession) -> WorkFolder:
+    """A new folder under ``spark.checkpoint.dir``, where every executor can reach it."""
+    context = spark.sparkContext
+    shared = spark.conf.get(_CHECKPOINT_DIR, None) or context.getCheckpointDir()
+    if not shared:
+        if context.master != "local" and not context.master.startswith("local["):
+            raise RuntimeError(f"set {_CHECKPOINT_DIR} to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="marketlake-"))
+        shared = context.getCheckpointDir()
+    return WorkFolder(Folder(spark, shared) / f"marketlake-{context.applicationId}")
+
+
+def materialize(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
+    """Compute the rows once into a new Parquet folder, by default in scratch space.
+
+    This cuts the lineage in a way that survives the loss of executors, and gives later joins the
+    true size of the rows.
+    """
+    spark = rows.sparkSession
+    path = (folder or scratch_folder(spark)).path
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
