@@ -1,6 +1,6 @@
 """Checks of the sources against each other, and of what loading them did."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.times import utc_month
@@ -13,7 +13,7 @@ from marketlake.functions.trades import (
 )
 from marketlake.functions.values import holds, is_filled, is_positive
 from marketlake.operators.markets import current, token_pairs
-from marketlake.operators.relational import lookup, union_all
+from marketlake.operators.relational import lookup, sum_by_key, union_all
 from marketlake.operators.trades import bulk_reading, filter_valid_trades
 from marketlake.schemas import MONTH, TRADE
 
@@ -21,10 +21,6 @@ from marketlake.schemas import MONTH, TRADE
 AMOUNT_TOLERANCE = 0.01
 
 
-def _sum_or_zero(name: str) -> Column:
-    return F.coalesce(F.sum(name), F.lit(0)).alias(name)
-
-
 def compare_canonical_paths(history: DataFrame) -> DataFrame:
     """Per spelling of label and direction, how the bulk and the lenient reading take it."""
     bulk = bulk_reading()
@@ -65,11 +61,7 @@ def reconcile_live_history(live: DataFrame, history: DataFrame) -> DataFrame:
 
     live_markets = live.select("condition_id").distinct()
     comparable = lookup(history, live_markets, ["condition_id"], "left_semi")
-    forms = (
-        union_all([fills(live, "live"), fills(comparable, "history")])
-        .groupBy(*transaction, *form)
-        .agg(*map(_sum_or_zero, totals))
-    )
+    forms = sum_by_key([fills(live, "live"), fills(comparable, "history")], transaction + form)
     live_fills, history_fills = F.col("live_fills"), F.col("history_fills")
     status = (
         F.when(F.sum(history_fills) == 0, "live_only")
@@ -79,7 +71,7 @@ def reconcile_live_history(live: DataFrame, history: DataFrame) -> DataFrame:
     )
     return (
         forms.groupBy(*transaction)
-        .agg(*map(_sum_or_zero, totals), status.alias("status"))
+        .agg(*[F.sum(name).alias(name) for name in totals], status.alias("status"))
         .where(live_fills > 0)
     )
 
@@ -192,11 +184,10 @@ def market_coverage(
         "live_book_rows": book_events.select("market", F.lit(1)),
         "indexed": token_pairs(current(versions, "asset_ids")).select("condition_id", F.lit(1)),
     }
+    parts = [rows.toDF("condition_id", name) for name, rows in sources.items()]
     return (
-        union_all(rows.toDF("condition_id", name) for name, rows in sources.items())
+        sum_by_key(parts, ["condition_id"])
         .where(is_filled(F.col("condition_id")))
-        .groupBy("condition_id")
-        .agg(*map(_sum_or_zero, sources))
         .withColumn("indexed", F.col("indexed") > 0)
     )
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.books import book_imbalance, levels_in_band, notional, take_from_ladder
+from marketlake.functions.books import book_depth, book_imbalance, levels_in_band, take_from_ladder
 from marketlake.functions.times import (
     HOUR,
     MINUTE,
@@ -37,22 +37,21 @@ def book_depth_bands(books: DataFrame, percents: Sequence[int] = (1, 2, 5, 10))
 
     ``books`` are accepted books that still have their parsed levels.
     """
-    near_bids, near_asks = levels_in_band(
-        F.col("bids"), F.col("asks"), F.col("mid_price"), F.col("band_pct") / 100.0
-    )
+    band = F.col("bids"), F.col("asks"), F.col("mid_price"), F.col("band_pct") / 100.0
+    depth_bid, depth_ask = book_depth(*band)
+    bids_in_band, asks_in_band = levels_in_band(*band)
     return (
         books.withColumn("band_pct", each_of(percents))
-        .withColumns({"bids": near_bids, "asks": near_asks})
         .select(
             "event_id",
             "band_pct",
             "condition_id",
             "is_yes",
             "mid_price",
-            notional(F.col("bids")).alias("depth_bid"),
-            notional(F.col("asks")).alias("depth_ask"),
-            F.array_size("bids").cast("bigint").alias("bids_in_band"),
-            F.array_size("asks").cast("bigint").alias("asks_in_band"),
+            depth_bid.alias("depth_bid"),
+            depth_ask.alias("depth_ask"),
+            bids_in_band.alias("bids_in_band"),
+            asks_in_band.alias("asks_in_band"),
         )
         .withColumn("imbalance", book_imbalance(F.col("depth_bid"), F.col("depth_ask")))
     )
@@ -85,6 +84,16 @@ def book_fill_cost(books: DataFrame, quantities: Sequence[int] = (100, 5000)) ->
     )
 
 
+def token_coverage(snapshots: DataFrame) -> DataFrame:
+    """Per token, how many snapshots there are, over what time, and their mean spread."""
+    return snapshots.groupBy(*_TOKEN, "is_yes").agg(
+        F.count("*").alias("snapshot_count"),
+        F.min("timestamp").alias("first_at"),
+        F.max("timestamp").alias("last_at"),
+        F.avg("spread_bps").alias("mean_spread_bps"),
+    )
+
+
 def book_cadence(snapshots: DataFrame, expected: int = SAMPLE_SECONDS) -> DataFrame:
     """Per token and day, the gaps between distinct book times; a gap counts on the day it ends.
 
@@ -198,7 +207,10 @@ def smoothed_mid_price(snapshots: DataFrame, half_life: int = MINUTE) -> DataFra
         snapshots.where("is_yes").select("condition_id", *BOOK_ORDER, "mid_price"),
         ["timestamp", "condition_id"],
         ["event_id"],
-    ).withColumn("block", slot_number(time, half_life * _BLOCK_HALF_LIVES))
+    )
+    # A block that cannot be null adds no filter to the join, so both its sides share one scan.
+    number = F.coalesce(slot_number(time, half_life * _BLOCK_HALF_LIVES), F.lit(0))
+    quotes = quotes.withColumn("block", number)
 
     block = Window.partitionBy("block", "condition_id").orderBy(time)
     began = F.col("began")

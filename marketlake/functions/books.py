@@ -4,16 +4,13 @@ A side of a book is an unsorted array of ``(price, size)`` levels. Every measure
 row, so books are never exploded into levels or shuffled.
 """
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from marketlake.functions.values import (
-    holds,
-    is_finite,
-    is_positive,
-    parse_decimal,
-    parse_integer,
-)
+from marketlake.functions.values import holds, is_positive, parse_decimal, parse_integer
 
 # Distance from the mid, as a fraction of it, within which the stored depth is counted.
 DEPTH_BAND = 0.05
@@ -22,6 +19,8 @@ DEPTH_BAND = 0.05
 _EARLIEST_MILLIS = -62_135_596_800_000
 _LATEST_MILLIS = 253_402_300_799_999
 
+_LevelTest = Callable[[Column], Column]
+
 
 def parse_levels(levels: Column) -> Column:
     """Turn levels of text into levels of doubles; a value that is no decimal becomes null."""
@@ -33,7 +32,7 @@ def parse_levels(levels: Column) -> Column:
         ),
     )
     # Over these characters a cast accepts decimals only, and it is far cheaper than a lambda.
-    has_odd_character = F.concat_ws("", levels["price"], levels["size"]).rlike("[^0-9.]")
+    has_odd_character = F.concat_ws("", levels["price"], levels["size"]).rlike("[^0-9.eE+-]")
     return F.when(has_odd_character, checked).otherwise(
         levels.try_cast("array<struct<price: double, size: double>>")
     )
@@ -46,9 +45,9 @@ def has_levels(levels: Column) -> Column:
 
 def levels_are_finite(levels: Column) -> Column:
     """Whether every parsed price and size of the side is a finite number."""
-    return F.forall(
-        levels, lambda level: holds(is_finite(level["price"]) & is_finite(level["size"]))
-    )
+    values = F.concat(levels["price"], levels["size"])
+    # Searching an array that holds a null gives null, not false, so this rules out nulls as well.
+    return holds(~F.array_contains(values, math.inf) & ~F.array_contains(values, -math.inf))
 
 
 def level_counts(bids: Column, asks: Column) -> tuple[Column, Column]:
@@ -76,29 +75,32 @@ def spread_bps(bid: Column, ask: Column) -> Column:
     return F.try_divide(ask - bid, mid_price(bid, ask)) * 10_000.0
 
 
-def levels_in_band(
+def book_depth(
     bids: Column, asks: Column, mid: Column, band: Column | float = DEPTH_BAND
 ) -> tuple[Column, Column]:
-    """The levels of each side that lie within ``band`` of the mid, the edge included."""
-    return (
-        F.filter(bids, lambda level: level["price"] >= mid * (1.0 - band)),
-        F.filter(asks, lambda level: level["price"] <= mid * (1.0 + band)),
-    )
+    """The dollars resting within ``band`` of the mid, on the bid and on the ask side."""
 
+    def dollars(levels: Column, is_near: _LevelTest) -> Column:
+        def add(total: Column, level: Column) -> Column:
+            return F.when(is_near(level), total + level["price"] * level["size"]).otherwise(total)
 
-def notional(levels: Column) -> Column:
-    """The dollars resting on the levels."""
-    return F.aggregate(
-        levels, F.lit(0.0), lambda dollars, level: dollars + level["price"] * level["size"]
-    )
+        return F.aggregate(levels, F.lit(0.0), add)
 
+    bid_is_near, ask_is_near = _band_tests(mid, band)
+    return dollars(bids, bid_is_near), dollars(asks, ask_is_near)
 
-def book_depth(
+
+def levels_in_band(
     bids: Column, asks: Column, mid: Column, band: Column | float = DEPTH_BAND
 ) -> tuple[Column, Column]:
-    """The dollars resting within ``band`` of the mid, on the bid and on the ask side."""
-    near_bids, near_asks = levels_in_band(bids, asks, mid, band)
-    return notional(near_bids), notional(near_asks)
+    """The number of levels that :func:`book_depth` adds up on each side."""
+    bid_is_near, ask_is_near = _band_tests(mid, band)
+    return level_counts(F.filter(bids, bid_is_near), F.filter(asks, ask_is_near))
+
+
+def _band_tests(mid: Column, band: Column | float) -> tuple[_LevelTest, _LevelTest]:
+    lowest_bid, highest_ask = mid * (1.0 - band), mid * (1.0 + band)
+    return lambda bid: bid["price"] >= lowest_bid, lambda ask: ask["price"] <= highest_ask
 
 
 def book_imbalance(depth_bid: Column, depth_ask: Column) -> Column:

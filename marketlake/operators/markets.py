@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.times import time_literal
-from marketlake.functions.values import is_filled, null_if_empty
+from marketlake.functions.values import holds, is_filled, null_if_empty
 from marketlake.operators.rejects import conform_to_schema
-from marketlake.operators.relational import greatest_per_key, lookup
+from marketlake.operators.relational import greatest_per_key, lookup, union_all
 from marketlake.operators.series import asof_join
 from marketlake.schemas import MARKET, MARKETS
 
@@ -75,14 +75,14 @@ def markets_latest(versions: DataFrame) -> DataFrame:
     )
 
 
-def markets_latest_view(markets_table: str) -> str:
-    """:func:`markets_latest` as the text of a view over the stored table."""
+def markets_latest_view(versions: str) -> str:
+    """:func:`markets_latest` as the text of a view over a table or subquery."""
     attributes = ", ".join(f"newest.{name}" for name in ATTRIBUTES)
     return f"""
         SELECT condition_id, {attributes}, newest.updated_at AS last_updated_at
         FROM (
             SELECT condition_id, max(struct({", ".join(VERSION_ORDER + ATTRIBUTES)})) AS newest
-            FROM {markets_table}
+            FROM {versions}
             GROUP BY condition_id
         )
     """
@@ -115,9 +115,21 @@ def with_tokens(events: DataFrame, latest: DataFrame) -> DataFrame:
 
 
 def with_tokens_on_arrival(events: DataFrame, versions: DataFrame) -> DataFrame:
-    """Add ``asset_ids`` as it was known at the event's ``received_at``; null if it was not."""
-    history = versions.select("condition_id", "asset_ids", *VERSION_ORDER)
-    known = asof_join(events, history, ["condition_id"], "received_at", VERSION_ORDER)
-    tokens = F.col("match.asset_ids")
-    pair = F.when(F.array_size(tokens) >= 2, F.slice(tokens, 1, 2))
-    return known.withColumn("asset_ids", pair).drop("match")
+    """Add ``asset_ids`` as it was known at the event's ``received_at``; null if it was not.
+
+    Most markets never change their tokens, and a live event is newer than every version. A plain
+    lookup settles those, so only the remaining events pay for an as-of join.
+    """
+    pair = F.when(F.array_size("asset_ids") >= 2, F.slice("asset_ids", 1, 2))
+    history = versions.select("condition_id", *VERSION_ORDER, pair.alias("asset_ids"))
+    never_changed = F.min(F.struct("asset_ids")) == F.max(F.struct("asset_ids"))
+    newest = history.groupBy("condition_id").agg(
+        F.when(never_changed, F.min("updated_at")).otherwise(F.max("updated_at")).alias("_since"),
+        F.max(F.struct(*VERSION_ORDER, "asset_ids"))["asset_ids"].alias("asset_ids"),
+    )
+    looked_up = lookup(events, newest, ["condition_id"])
+    is_earlier = holds(F.col("received_at") < F.col("_since"))
+    earlier = asof_join(
+        looked_up.where(is_earlier), history, ["condition_id"], "received_at", VERSION_ORDER
+    ).withColumn("asset_ids", F.col("match.asset_ids"))
+    return union_all([looked_up.where(~is_earlier), earlier]).drop("_since", "match")

@@ -39,6 +39,18 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
 
 
+def sum_by_key(parts: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """Sum every other column of the parts per key, with 0 where a part lacks the key.
+
+    This stands in for a chain of full outer joins between aggregates, at the cost of one shuffle.
+    """
+    stacked = union_all(parts)
+    summed = [name for name in stacked.columns if name not in keys]
+    return stacked.groupBy(*keys).agg(
+        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in summed]
+    )
+
+
 def each_of(values: Iterable) -> Column:
     """A column that repeats its row once for each of a few constants."""
     return F.explode(F.array(*[F.lit(value) for value in values]))
@@ -61,11 +73,10 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add or replace costly columns so that each is evaluated once per row.
 
     Filter pushdown copies a column's definition into every predicate that uses it. It does not
-    look through a generator, so the columns are produced by one that yields a single row.
+    look through a generator, so the finished columns pass through one that yields a single row.
     """
-    values = F.struct(*[column.alias(name) for name, column in columns.items()])
     others = [name for name in rows.columns if name not in columns]
-    return rows.select(*others, F.inline(F.array(values)))
+    return rows.withColumns(columns).select(*others, F.inline(F.array(F.struct(*columns))))
 
 
 @contextmanager

@@ -39,7 +39,7 @@ def running(
     sliced = rows.withColumns({"_slice": slot_number(F.col(time), HOUR), "_value": value})
 
     totals = sliced.groupBy(*keys, "_slice").agg(
-        fold("_value").alias("_value"), F.bool_or(wanted).alias("_wanted")
+        fold("_value").alias("_value"), (F.count_if(wanted) > 0).alias("_wanted")
     )
     earlier_slices = (
         Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)

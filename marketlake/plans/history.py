@@ -4,6 +4,7 @@ Loads append: running one twice stores its rows twice, and the source's own repe
 After a stopped load, use :func:`reload_trades`.
 """
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -14,9 +15,12 @@ from marketlake.operators.rejects import REASON, accepted, count_reasons, reject
 from marketlake.operators.relational import cached
 from marketlake.operators.trades import history_rejects, history_trades
 from marketlake.schemas import MARKET, MARKETS, RAW_TRADES, TRADES, TableSpec
+from marketlake.session import side_by_side
 from marketlake.sources.scrapes import scan_market_meta, scan_markets_csv, scan_trades_csv
 from marketlake.storage.store import Store
 
+log = logging.getLogger(__name__)
+
 MARKET_QUARANTINE = TableSpec(
     "quarantined_markets", {**MARKET, REASON: "string"}, sort_by=("condition_id",)
 )
@@ -40,8 +44,11 @@ def import_markets(
     listing = scan_markets_csv(store.spark, markets_csv)
     meta = scan_market_meta(store.spark, meta_path, meta_format)
     with cached(judge_listing(listing, meta, now)) as judged:
-        store.markets.append(accepted(judged))
-        store.side_table(MARKET_QUARANTINE).append(rejected(judged), shuffle=False)
+        side_by_side(
+            store.spark,
+            lambda: store.markets.append(accepted(judged)),
+            lambda: store.side_table(MARKET_QUARANTINE).append(rejected(judged), shuffle=False),
+        )
     return store.markets.count()
 
 
@@ -63,8 +70,11 @@ def import_trades(
         cached(scan_trades_csv(store.spark, trades_csv, multi_line)) as history,
         cached(listing.select("id", "condition_id", "token1", "token2")) as tokens,
     ):
-        store.trades.append(history_trades(history, tokens, now))
-        store.side_table(HISTORY_QUARANTINE).append(history_rejects(history, tokens), shuffle=False)
+        side_by_side(
+            store.spark,
+            lambda: store.trades.append(history_trades(history, tokens, now)),
+            lambda: quarantine_trades(store, history, tokens),
+        )
     return store.trades.count()
 
 
@@ -114,4 +124,6 @@ def quarantine_trades(store: Store, history: DataFrame, listing: DataFrame) -> d
     """Quarantine what a load would leave out; return the quarantine's row count per reason."""
     quarantine = store.side_table(HISTORY_QUARANTINE)
     quarantine.append(history_rejects(history, listing), shuffle=False)
-    return count_reasons(quarantine.read())
+    counts = count_reasons(quarantine.read())
+    log.info("history rows in quarantine: %s", counts)
+    return counts

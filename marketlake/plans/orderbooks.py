@@ -11,6 +11,7 @@ from marketlake.operators.book_lines import audit_files, judge_lines, loadable_s
 from marketlake.operators.rejects import stamped
 from marketlake.operators.relational import cached
 from marketlake.schemas import TableSpec
+from marketlake.session import side_by_side
 from marketlake.sources.book_files import list_book_files, scan_books_zstd
 from marketlake.storage.store import Store
 
@@ -56,10 +57,15 @@ def import_book_lines(store: Store, lines: DataFrame, now: datetime | None = Non
     store.require_tables()
     now = as_utc(now)
     with cached(judge_lines(lines, store.require_token_pairs())) as verdicts:
+        store.snapshots.append(stamped(loadable_snapshots(verdicts), now))
         files = audit_files(verdicts)
-        counts = files.agg(
+        totals = files.agg(
             F.count("*"), F.count_if("failed"), F.sum("rows_kept"), F.sum("lines_skipped")
-        ).first()
-        store.snapshots.append(stamped(loadable_snapshots(verdicts), now))
-        store.side_table(BOOK_FILE_LEDGER).append(stamped(files, now), shuffle=False)
-    return BookLoad(*[count or 0 for count in counts], total_rows=store.snapshots.count())
+        )
+        _, counts, total_rows = side_by_side(
+            store.spark,
+            lambda: store.side_table(BOOK_FILE_LEDGER).append(stamped(files, now), shuffle=False),
+            totals.first,
+            store.snapshots.count,
+        )
+    return BookLoad(*[count or 0 for count in counts], total_rows)

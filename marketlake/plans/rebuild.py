@@ -3,8 +3,10 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marketlake.functions.times import as_utc
+from marketlake.operators.relational import sum_by_key
 from marketlake.plans.history import HISTORY_QUARANTINE, MARKET_QUARANTINE, import_history
 from marketlake.plans.orderbooks import BOOK_FILE_LEDGER, import_book_lines
 from marketlake.schemas import SNAPSHOTS
@@ -49,3 +51,16 @@ def rebuild_store(
         multi_line=multi_line,
     )
     return totals | {SNAPSHOTS.name: import_book_lines(store, book_lines, now).total_rows}
+
+
+def rows_per_market(store: Store) -> DataFrame:
+    """What each of the three tables holds of every market, to check a rebuild by."""
+    one, is_yes = F.lit(1), F.col("is_yes").cast("int")
+    parts = [
+        store.markets.read().select("condition_id", one.alias("market_rows")),
+        store.trades.read().select("condition_id", one.alias("trade_rows")),
+        store.snapshots.read().select(
+            "condition_id", one.alias("snapshot_rows"), is_yes.alias("yes_snapshot_rows")
+        ),
+    ]
+    return sum_by_key(parts, ["condition_id"])

@@ -6,6 +6,8 @@ affected row, changes nothing when repeated, and finishes its own work if it was
 
 from collections.abc import Collection, Mapping
 from datetime import datetime
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from marketlake.functions.times import Age, has_aged, surely_younger
 from marketlake.operators.markets import ATTRIBUTES, VERSION_ORDER
 from marketlake.operators.relational import greatest_per_key, lookup, union_all
 from marketlake.schemas import MONTH
+from marketlake.session import side_by_side
 from marketlake.storage.folders import materialize
 from marketlake.storage.store import Store
 from marketlake.storage.table import ONLINE, Table
@@ -52,9 +55,11 @@ def age_rows(table: Table, as_of: datetime, fates: Mapping[str, Age]) -> None:
 
 def split_hot_cold(store: Store, as_of: datetime) -> None:
     """Move trades and snapshots aged three days to the cold tier."""
-    for table in (store.trades, store.snapshots):
+    facts = store.trades, store.snapshots
+    for table in facts:
         table.publish_view()
-        age_rows(table, as_of, {COLD: COLD_AFTER})
+    moves = [partial(age_rows, table, as_of, {COLD: COLD_AFTER}) for table in facts]
+    side_by_side(store.spark, *moves)
 
 
 def tier_contents(store: Store) -> DataFrame:
@@ -114,30 +119,30 @@ def run_retention(store: Store, as_of: datetime) -> DataFrame:
     """
     store.require_tables()
     markets, trades, snapshots = store.main_tables
-    for table in store.main_tables:
-        table.recover()
 
-    expiring = snapshots.read(end=surely_younger(SNAPSHOT_LIFE, as_of)).where(
-        has_aged(F.col("timestamp"), SNAPSHOT_LIFE, as_of)
-    )
-    deletions = materialize(
-        _account(snapshots, DELETED, expiring).union(
-            _account(markets, DELETED, _superseded(markets.read()), copies=F.col("copies"))
-        )
+    def tier(table: Table, fates: Mapping[str, Age]) -> list[DataFrame]:
+        table.publish_view()
+        age_rows(table, as_of, fates)
+        return [_account(table, place, table.read(places=[place])) for place in table.tiers]
+
+    def tend_snapshots() -> list[DataFrame]:
+        snapshots.recover()
+        old_months = snapshots.read(end=surely_younger(SNAPSHOT_LIFE, as_of))
+        expiring = old_months.where(has_aged(F.col("timestamp"), SNAPSHOT_LIFE, as_of))
+        deleted = materialize(_account(snapshots, DELETED, expiring))
+        return [*tier(snapshots, SNAPSHOT_FATES), deleted]
+
+    def tend_markets() -> list[DataFrame]:
+        markets.recover()
+        superseded = _superseded(markets.read())
+        deleted = materialize(_account(markets, DELETED, superseded, copies=F.col("copies")))
+        compact_markets(store)
+        return [_account(markets, KEPT, markets.read()), deleted]
+
+    accounts = side_by_side(
+        store.spark, partial(tier, trades, TRADE_FATES), tend_snapshots, tend_markets
     )
-
-    trades.publish_view()
-    snapshots.publish_view()
-    age_rows(trades, as_of, TRADE_FATES)
-    age_rows(snapshots, as_of, SNAPSHOT_FATES)
-    compact_markets(store)
-
-    remaining = [
-        _account(table, place, table.read(places=[place]))
-        for table in (trades, snapshots)
-        for place in table.tiers
-    ]
-    return union_all([*remaining, _account(markets, KEPT, markets.read()), deletions])
+    return union_all(chain.from_iterable(accounts))
 
 
 def _superseded(versions: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import posixpath
 import re
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +12,7 @@ from marketlake.operators.books import book_snapshots, join_books_markets
 from marketlake.operators.markets import current, judge_listing, with_tokens
 from marketlake.operators.rejects import accepted, stamped
 from marketlake.operators.trades import history_trades, live_trades
-from marketlake.session import configure
+from marketlake.session import configure, side_by_side
 from marketlake.sources.feeds import read_feed
 from marketlake.storage.store import Store
 
@@ -82,9 +83,12 @@ class Dataset:
     ) -> Store:
         """A scratch store that holds the given rows, for a job to work on."""
         store = Store.scratch(self.spark)
-        for table, rows in zip(store.main_tables, (markets, trades, snapshots), strict=True):
-            if rows is not None:
-                table.append(stamped(rows, RUN_TIME), shuffle=False)
+        loads = [
+            partial(table.append, stamped(rows, RUN_TIME), shuffle=False)
+            for table, rows in zip(store.main_tables, (markets, trades, snapshots), strict=True)
+            if rows is not None
+        ]
+        side_by_side(self.spark, *loads)
         return store
 
     def store_with_markets(self) -> Store:

@@ -1,5 +1,9 @@
-"""Spark settings for the library's jobs."""
+"""Starting and sharing a Spark session."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Settings that results and stored files depend on. Spark offers none of them per read or write.
@@ -10,12 +14,14 @@ _REQUIRED = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
-# Defaults for sessions that the library starts itself.
-_TUNING = {
+# Defaults for the sessions that the library starts itself. The first group is fixed at the start.
+_AT_START = {
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every column slows the planning of each micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_UNLESS_SET = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
 }
 
@@ -31,7 +37,24 @@ def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
     """Start a session. Leave ``master`` unset under ``spark-submit``."""
-    builder = SparkSession.builder.appName("marketlake").config(map=_TUNING | (settings or {}))
-    if master:
-        builder = builder.master(master)
-    return configure(builder.getOrCreate())
+    builder = SparkSession.builder.appName("marketlake").config(map=_AT_START | (settings or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in _UNLESS_SET.items():
+        set_default(spark, key, value)
+    return configure(spark)
+
+
+def set_default(spark: SparkSession, key: str, value: str | int) -> None:
+    """Change a setting unless the cluster or the caller has chosen a value for it."""
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, value)
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run steps that write different tables at once, so that one fills the other's idle cores.
+
+    Returns their results. If one fails, the others still finish before its error is raised.
+    """
+    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
+        results = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [result.result() for result in results]

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.schemas import BOOK_LINES, ddl
+from marketlake.session import set_default
 from marketlake.sources import zstd_lines
 from marketlake.sources.feeds import ANY_FILE_AGE
 from marketlake.storage.folders import Folder
@@ -19,6 +20,8 @@ BOOK_FILE_SUFFIX = ".jsonl.zst"
 # The compressed input that one task should parse; about six times as much text.
 TASK_BYTES = 32 << 20
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 # Tasks carry the unpacking code with them, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(zstd_lines)
 
@@ -77,6 +80,8 @@ def scan_books_zstd(folder: str, files: DataFrame, task_bytes: int = TASK_BYTES)
 
 def watch_book_files(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """A stream with the ``file_name`` of each book file that lands in the folder."""
+    # By default Spark looks up a batch's files with one task each, which outlasts loading them.
+    set_default(spark, _LISTING_TASKS, 4 * spark.sparkContext.defaultParallelism)
     reader = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")

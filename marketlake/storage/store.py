@@ -77,7 +77,9 @@ class Store:
         """The view with one current row per market."""
         if not self.markets.exists():
             raise StoreError(f"missing table: {MARKETS.name}")
-        return self.view(LATEST_VIEW, self.markets, markets_latest_view(self.markets.name))
+        tier = self.markets.tiers[HOT]
+        versions = f"(SELECT * FROM {tier.name} WHERE {tier.any_partition})"
+        return self.view(LATEST_VIEW, self.markets, markets_latest_view(versions))
 
     def require_token_pairs(self) -> DataFrame:
         """The current token pairs. Without any, a book load would skip every line, so it fails."""

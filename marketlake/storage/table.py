@@ -52,8 +52,9 @@ class Table:
         return self
 
     def recover(self) -> None:
-        """Finish a rewrite that was stopped. Jobs call this before they look at the rows."""
+        """Make good what a stopped writer left. Jobs call this before they judge the rows."""
         self._rewrites.finish_pending()
+        self.tiers[HOT].find_partitions()
 
     def refresh(self) -> None:
         """Let SQL readers in this session see rows that a stream has appended."""
@@ -104,14 +105,13 @@ class Table:
 
     def append(self, rows: DataFrame, *, shuffle: bool = True) -> None:
         """Add rows, repeats included. Small batches pass ``shuffle=False`` and are only sorted."""
-        self.recover()
+        self._rewrites.finish_pending()
         self.tiers[HOT].insert(self._as_stored(rows, generation=0), shuffle=shuffle)
 
     def truncate(self) -> None:
         """Remove every online row. The archive is left alone."""
         self.recover()
         for _, tier in self._existing(ONLINE):
-            tier.find_partitions()
             tier.drop_partitions(tier.partitions())
 
     def reload(self, rows: DataFrame) -> None:
@@ -130,7 +130,7 @@ class Table:
 
         The transform deletes a row by leaving it out and moves it by changing its ``place``.
         """
-        self.recover()
+        self._rewrites.finish_pending()
         if not partitions:
             return
         chosen = F.lit(False)
@@ -159,5 +159,5 @@ class Table:
                 for name, kind in spec.stored_columns.items()
             ],
             partition.alias(spec.partition),
-            *[name for name in present if name == PLACE],
+            PLACE if PLACE in present else F.lit(HOT).alias(PLACE),
         )

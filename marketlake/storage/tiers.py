@@ -2,6 +2,7 @@
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,7 +40,7 @@ class Database:
         catalog = self.spark.catalog
         if catalog.databaseExists(self.name):
             location = catalog.getDatabase(self.name).locationUri
-            if location != self.folder.uri:
+            if self.folder.uri not in (location, unquote(location)):
                 raise StoreError(f"database {self.name} already exists at {location}")
 
     def create(self) -> None:
@@ -61,6 +62,15 @@ class Tier:
         self.name = f"{database.name}.{spec.name}" + ("" if place == HOT else f"_{place}")
         self._database = database
 
+    @property
+    def any_partition(self) -> str:
+        """A filter that keeps all rows.
+
+        Spark takes a partitioned table without statistics to be huge, and sizes it from its files
+        only under a partition filter. With this one, a small table can be broadcast.
+        """
+        return f"{self.spec.partition} IS NOT NULL"
+
     def exists(self) -> bool:
         """Whether the tier was ever created. A catalog that has forgotten it learns it again."""
         if self.spark.catalog.tableExists(self.name):
@@ -98,7 +108,7 @@ class Tier:
     def read(self) -> DataFrame:
         """The rows as of now, including those that other sessions such as streams wrote."""
         self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name)
+        return self.spark.table(self.name).where(self.any_partition)
 
     def partitions(self) -> list[int]:
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
@@ -123,7 +133,10 @@ class Tier:
 
     def find_partitions(self) -> None:
         """Register partitions whose writer was stopped before it could tell the catalog."""
-        self.spark.catalog.recoverPartitions(self.name)
+        prefix = f"{self.spec.partition}="
+        stored = {name for name in self.folder.names() if name.startswith(prefix)}
+        if stored and self.exists() and stored - {f"{prefix}{n}" for n in self.partitions()}:
+            self.spark.catalog.recoverPartitions(self.name)
 
 
 def _quoted(folder: Folder) -> str:

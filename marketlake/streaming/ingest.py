@@ -1,5 +1,8 @@
 """Live ingestion: the metadata, trade and book feeds into the store's three tables."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,7 +17,7 @@ from marketlake.operators.books import (
 )
 from marketlake.operators.markets import with_tokens, with_tokens_on_arrival
 from marketlake.operators.rejects import REASON, accepted, rejected, stamped
-from marketlake.operators.relational import cached, greatest_per_key, union_all
+from marketlake.operators.relational import cached, greatest_per_key, sum_by_key
 from marketlake.operators.trades import judge_events, live_trades
 from marketlake.schemas import LIVE_BOOKS, LIVE_TRADES, MONTH, SNAPSHOT, TableSpec
 from marketlake.storage.folders import materialize, scratch_folder
@@ -59,7 +62,7 @@ def stream_trades(store: Store, events: DataFrame, *, tokens_on_arrival: bool =
     quarantine = store.side_table(TRADE_QUARANTINE)
 
     def write(batch: MicroBatch) -> None:
-        with cached(_with_tokens(store, batch.rows, tokens_on_arrival)) as rows:
+        with _with_tokens(store, batch.rows, tokens_on_arrival) as rows:
             batch.append(store.trades, stamped(live_trades(rows)), ["event_id"])
             batch.append(quarantine, rejected(judge_events(rows)), ["event_id"])
 
@@ -77,8 +80,9 @@ def stream_sample_books(
     quarantine = store.side_table(BOOK_QUARANTINE)
 
     def write(batch: MicroBatch) -> None:
-        judged = judge_books(_with_tokens(store, measure_books(batch.rows), tokens_on_arrival))
-        with cached(judged.select(*(SNAPSHOT | BOOK_QUARANTINE.columns))) as books:
+        measured = measure_books(batch.rows).drop("bids", "asks")
+        with _with_tokens(store, measured, tokens_on_arrival) as rows:
+            books = judge_books(rows)
             samples = sample_books(accepted(books).select("event_id", *SNAPSHOT), every)
             batch.append(store.snapshots, stamped(samples), ["event_id"])
             batch.append(quarantine, rejected(books), ["event_id"])
@@ -126,33 +130,30 @@ def drop_superseded_samples(store: Store, after_batch: int = -1) -> None:
 
 def ingestion_summary(store: Store) -> DataFrame:
     """Per known market, what the tables and the two quarantines hold of it."""
-    one = F.lit(1)
-    parts = union_all(
-        [
-            store.markets.read().select("condition_id", one.alias("version_rows")),
-            store.trades.read().select(
-                "condition_id", one.alias("trade_rows"), F.col("trade_sign").alias("net_sign")
-            ),
-            store.snapshots.read().select("condition_id", one.alias("snapshot_rows")),
-            store.side_table(TRADE_QUARANTINE)
-            .read()
-            .select("condition_id", one.alias("rejected_trades")),
-            store.side_table(BOOK_QUARANTINE)
-            .read()
-            .select(F.col("market").alias("condition_id"), one.alias("rejected_books")),
-        ]
-    )
-    return (
-        parts.groupBy("condition_id")
-        .agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in parts.columns[1:]])
-        .where(F.col("version_rows") > 0)
-    )
-
-
-def _with_tokens(store: Store, events: DataFrame, on_arrival: bool) -> DataFrame:
+    market, one = "condition_id", F.lit(1)
+    bad_trades = store.side_table(TRADE_QUARANTINE).read()
+    bad_books = store.side_table(BOOK_QUARANTINE).read()
+    parts = [
+        store.markets.read().select(market, one.alias("version_rows")),
+        store.trades.read().select(
+            market, one.alias("trade_rows"), F.col("trade_sign").alias("net_sign")
+        ),
+        store.snapshots.read().select(market, one.alias("snapshot_rows")),
+        bad_trades.select(market, one.alias("rejected_trades")),
+        bad_books.select(F.col("market").alias(market), one.alias("rejected_books")),
+    ]
+    return sum_by_key(parts, [market]).where(F.col("version_rows") > 0)
+
+
+@contextmanager
+def _with_tokens(store: Store, events: DataFrame, on_arrival: bool) -> Iterator[DataFrame]:
+    """The events with ``asset_ids``, computed once for both the table and its quarantine."""
     if on_arrival:
-        return with_tokens_on_arrival(events, store.markets.read())
-    return with_tokens(events, store.markets_latest())
+        with cached(events), cached(with_tokens_on_arrival(events, store.markets.read())) as rows:
+            yield rows
+    else:
+        with cached(with_tokens(events, store.markets_latest())) as rows:
+            yield rows
 
 
 class LiveIngestor:
