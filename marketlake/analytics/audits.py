@@ -17,7 +17,7 @@ from marketlake.operators.relational import lookup, sum_by_key, union_all
 from marketlake.operators.trades import bulk_reading, filter_valid_trades
 from marketlake.schemas import MONTH, TRADE
 
-# The scrape rounds dollars to cents, so it may differ from price times size by this much.
+# Scraped dollars are whole cents, so they may differ from price times size by this much.
 AMOUNT_TOLERANCE = 0.01
 
 
@@ -77,7 +77,7 @@ def reconcile_live_history(live: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def repeated_fills(trades: DataFrame) -> DataFrame:
-    """Per month and market with wholly equal trades, how far the copies inflate rows and dollars."""
+    """Per month and market with wholly equal trades, how far copies inflate rows and dollars."""
     copies = F.col("count")
     return (
         trades.groupBy(*TRADE)
@@ -137,7 +137,10 @@ def trace_foreign_tokens(
 ) -> DataFrame:
     """Live events whose token is not their market's, with the market that owns the token."""
     pairs = token_pairs(latest)
-    feeds = {"trades": trade_events, "books": book_events.withColumnRenamed("market", "condition_id")}
+    feeds = {
+        "trades": trade_events,
+        "books": book_events.withColumnRenamed("market", "condition_id"),
+    }
     sightings = (
         union_all(
             events.select(F.lit(feed).alias("feed"), "condition_id", "asset_id", "received_at")
@@ -208,8 +211,9 @@ def market_positions(stored: DataFrame) -> DataFrame:
     files = runs.groupBy(MONTH, "file").agg(
         F.sum("rows").alias("file_rows"),
         F.min(F.struct("condition_id", "first_at")).alias("first_key"),
+        F.max(F.struct("condition_id", "last_at")).alias("last_key"),
     )
-    so_far = Window.partitionBy(MONTH).orderBy("first_key", "file")
+    so_far = Window.partitionBy(MONTH).orderBy("first_key", "last_key", "file")
     offsets = files.select(
         "file", (F.sum("file_rows").over(so_far) - F.col("file_rows")).alias("offset")
     )

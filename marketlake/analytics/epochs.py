@@ -146,7 +146,7 @@ def epoch_features(
 def trade_markouts(
     trades: DataFrame, snapshots: DataFrame, horizons: Sequence[int] = (30, 5 * MINUTE)
 ) -> DataFrame:
-    """How the YES mid moved within each horizon after a live trade; positive if the taker gained."""
+    """How the YES mid moved in each horizon after a live trade; positive if the taker gained."""
     deadlines = trades.withColumn("horizon_s", each_of(horizons)).withColumn(
         "deadline", add_seconds(F.col("timestamp"), F.col("horizon_s"))
     )

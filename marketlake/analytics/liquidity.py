@@ -19,7 +19,7 @@ from marketlake.functions.trades import BUY, SELL
 from marketlake.operators.books import BOOK_ORDER, SAMPLE_SECONDS
 from marketlake.operators.markets import with_tokens
 from marketlake.operators.relational import each_of, greatest_per_key
-from marketlake.operators.series import with_previous
+from marketlake.operators.series import SLICE, with_overlapping_slices, with_previous
 
 _TOKEN = ("condition_id", "asset_id")
 
@@ -131,19 +131,18 @@ def time_weighted_liquidity(snapshots: DataFrame, max_life: int = MINUTE) -> Dat
         ["timestamp", *_TOKEN],
         ["event_id"],
     )
-    time, hour_start = F.col("timestamp"), F.timestamp_seconds(F.col("hour") * HOUR)
+    time, hour_start = F.col("timestamp"), F.timestamp_seconds(F.col(SLICE) * HOUR)
     expiry = add_seconds(time, max_life)
-    successor = F.lead(time).over(Window.partitionBy("hour", *_TOKEN).orderBy(time))
+    successor = F.lead(time).over(Window.partitionBy(SLICE, *_TOKEN).orderBy(time))
     in_force = millis_between(
         F.greatest(time, hour_start), F.least(successor, expiry, add_seconds(hour_start, HOUR))
     )
-    hours = F.sequence(slot_number(time, HOUR), slot_number(expiry, HOUR))
     weight = F.col("in_force")
     return (
-        books.withColumn("hour", F.explode(hours))
+        with_overlapping_slices(books, "timestamp", reach=max_life, width=HOUR)
         .withColumn("in_force", in_force)
         .where(weight > 0)
-        .groupBy("hour", *_TOKEN)
+        .groupBy(SLICE, *_TOKEN)
         .agg(
             F.sum(weight).alias("covered_ms"),
             *[(F.sum(F.col(name) * weight) / F.sum(weight)).alias(name) for name in measures],

@@ -9,10 +9,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.times import HOUR, MINUTE, add_seconds, slot_number, utc_date
+from marketlake.functions.times import (
+    DAY,
+    HOUR,
+    MINUTE,
+    add_seconds,
+    millis_between,
+    slot_start,
+    utc_date,
+)
 from marketlake.operators.bars import BAR, BAR_COLUMNS, bar_parts
 from marketlake.operators.markets import current
 from marketlake.operators.relational import lookup
+from marketlake.operators.series import SLICE, with_overlapping_slices
 
 
 def _priced_moment() -> Column:
@@ -112,17 +121,21 @@ def fit_price_impact(trades: DataFrame, min_points: int = 10) -> DataFrame:
 
     Only minutes that directly follow another traded minute give a point.
     """
-    minute = slot_number(F.col("timestamp"), MINUTE).alias("minute")
+    minute = slot_start(F.col("timestamp"), MINUTE).alias("minute")
     minutes = trades.groupBy(minute, "condition_id").agg(
         F.sum("trade_sign").alias("x"), F.max(_priced_moment())["canonical_price"].alias("close")
     )
-    in_order = Window.partitionBy("condition_id").orderBy("minute")
-    points = minutes.select(
-        "condition_id",
-        "x",
-        (F.col("close") - F.lag("close").over(in_order)).alias("y"),
-        (F.col("minute") - F.lag("minute").over(in_order)).alias("step"),
-    ).where(F.col("step") == 1)
+    in_order = Window.partitionBy(SLICE, "condition_id").orderBy("minute")
+    points = (
+        with_overlapping_slices(minutes, "minute", reach=MINUTE, width=DAY)
+        .select(
+            "condition_id",
+            "x",
+            (F.col("close") - F.lag("close").over(in_order)).alias("y"),
+            millis_between(F.lag("minute").over(in_order), F.col("minute")).alias("step_ms"),
+        )
+        .where(F.col("step_ms") == MINUTE * 1000)
+    )
 
     slope = F.regr_slope("y", "x")
     unexplained = F.var_pop("y") - slope * F.covar_pop("y", "x")

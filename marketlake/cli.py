@@ -1,4 +1,4 @@
-"""The command line: ``python -m marketlake --store FOLDER COMMAND``, or the same by spark-submit."""
+"""The command line: ``python -m marketlake --store FOLDER COMMAND``."""
 
 import argparse
 import json

@@ -24,16 +24,14 @@ _LevelTest = Callable[[Column], Column]
 
 def parse_levels(levels: Column) -> Column:
     """Turn levels of text into levels of doubles; a value that is no decimal becomes null."""
-    checked = F.transform(
-        levels,
-        lambda level: F.struct(
-            parse_decimal(level["price"]).alias("price"),
-            parse_decimal(level["size"]).alias("size"),
-        ),
-    )
+
+    def checked(level: Column) -> Column:
+        numbers = [parse_decimal(level[name]).alias(name) for name in ("price", "size")]
+        return F.when(level.isNotNull(), F.struct(*numbers))
+
     # Over these characters a cast accepts decimals only, and it is far cheaper than a lambda.
     has_odd_character = F.concat_ws("", levels["price"], levels["size"]).rlike("[^0-9.eE+-]")
-    return F.when(has_odd_character, checked).otherwise(
+    return F.when(has_odd_character, F.transform(levels, checked)).otherwise(
         levels.try_cast("array<struct<price: double, size: double>>")
     )
 
@@ -116,7 +114,7 @@ def book_timestamp(millis_text: Column) -> Column:
 
 
 def take_from_ladder(ladder: Column, quantity: Column) -> Column:
-    """Take up to ``quantity`` tokens from levels in order: a struct of ``tokens`` and ``dollars``."""
+    """Take up to ``quantity`` from levels in order: a struct of ``tokens`` and ``dollars``."""
 
     def take(so_far: Column, level: Column) -> Column:
         tokens = F.greatest(F.lit(0.0), F.least(level["size"], quantity - so_far["tokens"]))

@@ -88,12 +88,8 @@ def has_aged(time: Column, age: Age, as_of: datetime) -> Column:
     return due <= F.unix_seconds(time_literal(as_of))
 
 
-def surely_younger(age: Age, as_of: datetime) -> datetime:
-    """A moment from which on no row has the age, a few days after the youngest that can have it.
-
-    Unlike :func:`has_aged`, a comparison with it can be pushed into a scan.
-    """
+def last_month_with(age: Age, as_of: datetime) -> int:
+    """The latest month in which a row can have the age; later partitions need not be read."""
     latest = as_utc(as_of) - timedelta(days=age.days)
     year, month = divmod(latest.year * 12 + latest.month - 1 - age.months, 12)
-    clamped_days = 3 if age.months else 0
-    return datetime(year, month + 1, 1, tzinfo=UTC) + timedelta(days=latest.day + clamped_days)
+    return year * 100 + month + 1

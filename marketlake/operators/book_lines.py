@@ -91,7 +91,7 @@ def _element(path: str, kind: str) -> Column:
 
 
 def _scalar_text(key: str) -> Column:
-    """A string or number as text. A variant rounds long numbers, so those come from the line."""
+    """A string or number as text. Numbers come from the line, as a variant loses digits."""
     kind = F.schema_of_variant(_element(f"[1].{key}", "variant"))
     return F.when(kind == "STRING", _element(f"[1].{key}", "string")).when(
         kind.rlike("^(BIGINT|DECIMAL|DOUBLE)"), F.get_json_object("_text", f"$.{key}")

@@ -39,7 +39,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     parents = edges.groupBy("high").agg(F.min("low").alias("parent"))
     low, parent = F.col("low"), F.col("parent")
     child = F.when(low == parent, F.col("high")).otherwise(low)
-    return lookup(edges, parents, ["high"]).select(child.alias("high"), parent.alias("low")).distinct()
+    return lookup(edges, parents, ["high"]).select(child, parent).toDF("high", "low").distinct()
 
 
 def _is_star_forest(edges: DataFrame) -> bool:

@@ -12,12 +12,24 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from marketlake.functions.times import HOUR, MINUTE, add_seconds, slot_number
+from marketlake.functions.times import HOUR, MINUTE, add_seconds, slot_number, slot_start
 from marketlake.operators.relational import each_of, lookup, union_all
 
 Fold = Callable[[Column | str], Column]
 """An aggregate that can also combine its own results: ``F.sum``, ``F.min`` or ``F.max``."""
 
+SLICE = "_slice"
+
+
+def with_overlapping_slices(rows: DataFrame, time: str, reach: int, width: int = HOUR) -> DataFrame:
+    """Repeat each row for every ``SLICE`` that it lies in or is at most ``reach`` seconds before.
+
+    A window that looks back no further than ``reach`` can then be partitioned by slice.
+    """
+    first = slot_number(F.col(time), width)
+    last = slot_number(add_seconds(F.col(time), reach), width)
+    return rows.withColumn(SLICE, F.explode(F.sequence(first, last)))
+
 
 def running(
     rows: DataFrame,
@@ -36,13 +48,13 @@ def running(
     ``inclusive``. Only rows that satisfy ``wanted`` are returned, although all of them count.
     """
     wanted = F.lit(True) if wanted is None else wanted
-    sliced = rows.withColumns({"_slice": slot_number(F.col(time), HOUR), "_value": value})
+    sliced = rows.withColumns({SLICE: slot_number(F.col(time), HOUR), "_value": value})
 
-    totals = sliced.groupBy(*keys, "_slice").agg(
+    totals = sliced.groupBy(*keys, SLICE).agg(
         fold("_value").alias("_value"), (F.count_if(wanted) > 0).alias("_wanted")
     )
     earlier_slices = (
-        Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     )
     # A slice opens with a row that stands for all that came before. Its null time sorts first.
     openings = (
@@ -52,7 +64,7 @@ def running(
     )
 
     so_far = (
-        Window.partitionBy("_slice", *keys)
+        Window.partitionBy(SLICE, *keys)
         .orderBy(F.col(time).asc_nulls_first())
         .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     )
@@ -60,7 +72,7 @@ def running(
         union_all([sliced, openings])
         .withColumn(name, fold("_value").over(so_far))
         .where(F.col(time).isNotNull() & wanted)
-        .drop("_slice", "_value")
+        .drop(SLICE, "_value")
     )
 
 
@@ -107,16 +119,12 @@ def values_at(
 
 
 def _latest_nearby(timeline: DataFrame, keys: Sequence[str], at: str, reach: int) -> DataFrame:
-    """A short look back needs no summaries: the end of each slice is copied into the next."""
-    own_slice = slot_number(F.col(at), HOUR)
-    last_slice = slot_number(add_seconds(F.col(at), reach), HOUR)
-    so_far = (
-        Window.partitionBy("_slice", *keys).orderBy(at).rowsBetween(Window.unboundedPreceding, 0)
-    )
+    """A short look back needs no summaries, only an overlap."""
+    so_far = Window.partitionBy(SLICE, *keys).orderBy(at).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        timeline.withColumn("_slice", F.explode(F.sequence(own_slice, last_slice)))
+        with_overlapping_slices(timeline, at, reach)
         .withColumn("match", F.last("_row", ignorenulls=True).over(so_far))
-        .where(F.col("_asked") & (F.col("_slice") == own_slice))
+        .where(F.col("_asked") & (F.col(SLICE) == slot_number(F.col(at), HOUR)))
     )
 
 
@@ -155,10 +163,7 @@ def trailing_totals(
         raise ValueError(f"spans must be positive numbers of seconds, got {spans!r}")
     spans = sorted(set(spans))
     width = math.gcd(5 * MINUTE, *spans)
-    folded = [fold(name).alias(name) for name, fold in measures.items()]
-
-    def folded_over(frame: WindowSpec) -> Column:
-        return F.struct(*[fold(name).over(frame).alias(name) for name, fold in measures.items()])
+    folded = _folded(measures)
 
     # A mark is a moment (offset 0) or the start of one of its spans (the span as offset).
     marks = moments.select(*keys, at, each_of([0, *spans]).alias("_offset")).select(
@@ -169,40 +174,67 @@ def trailing_totals(
         .dropna(subset=[*keys, "_time"])
         .groupBy("_time", *keys, "_offset")
         .agg(*folded)
-        .withColumn("_cell", slot_number(F.col("_time"), width))
+        .withColumn("_cell", slot_start(F.col("_time"), width))
     )
 
+    pieces = _partial_cells(timeline, keys, spans, measures)
+    if long_spans := [span for span in spans if span > width]:
+        middles = _whole_cells(timeline, keys, long_spans, width, measures)
+        pieces = lookup(pieces, middles, [*keys, "_cell", "_offset", "span"]).withColumn(
+            "_piece", F.explode(F.array_compact(F.array("_piece", "_middle")))
+        )
+    moment = add_seconds(F.col("_time"), F.col("_offset")).alias(at)
+    return pieces.select(*keys, moment, "span", "_piece.*").groupBy(at, *keys, "span").agg(*folded)
+
+
+def _partial_cells(
+    timeline: DataFrame, keys: Sequence[str], spans: list[int], measures: Mapping[str, Fold]
+) -> DataFrame:
+    """Per mark and span, the ``_piece`` of its cell before a moment or from a span's start on."""
     # At equal times marks come before events, which puts an event in the span that it starts.
     cell = Window.partitionBy("_cell", *keys).rowsBetween(Window.unboundedPreceding, 0)
     forward = cell.orderBy(F.col("_time").asc(), F.col("_offset").asc_nulls_last())
     backward = cell.orderBy(F.col("_time").desc(), F.col("_offset").desc_nulls_first())
+    before, after = (F.struct(*_folded(measures, frame)) for frame in (forward, backward))
     is_moment = F.col("_offset") == 0
-    edge = F.when(is_moment, folded_over(forward)).otherwise(folded_over(backward))
     spans_served = F.when(is_moment, F.lit(spans)).otherwise(F.array("_offset"))
-    pieces = (
-        timeline.withColumn("_piece", edge)
+    return (
+        timeline.withColumn("_piece", F.when(is_moment, before).otherwise(after))
         .where(F.col("_offset").isNotNull())
         .select(*keys, "_time", "_offset", "_cell", "_piece", F.explode(spans_served).alias("span"))
     )
 
-    if long_spans := [span for span in spans if span > width]:
-        cells = timeline.groupBy(*keys, "_cell").agg(*folded, F.min("_offset").alias("_offset"))
-        by_cell = Window.partitionBy(*keys).orderBy("_cell")
-        middles = [
-            F.struct(
-                F.lit(span).alias("span"),
-                folded_over(by_cell.rangeBetween(1 - span // width, -1)).alias("_middle"),
-            )
-            for span in long_spans
-        ]
-        whole_cells = (
-            cells.withColumn("_middles", F.array(*middles))
-            .where(is_moment)
-            .select(*keys, "_cell", "_offset", F.inline("_middles"))
-        )
-        pieces = lookup(pieces, whole_cells, [*keys, "_cell", "_offset", "span"]).withColumn(
-            "_piece", F.explode(F.array_compact(F.array("_piece", "_middle")))
+
+def _whole_cells(
+    timeline: DataFrame,
+    keys: Sequence[str],
+    spans: list[int],
+    width: int,
+    measures: Mapping[str, Fold],
+) -> DataFrame:
+    """Per cell with a moment and span, the ``_middle``: all cells between the two partial ones."""
+    cells = timeline.groupBy(*keys, "_cell").agg(
+        *_folded(measures), F.min("_offset").alias("_offset")
+    )
+    slice_width = 8 * max(spans)
+    in_order = Window.partitionBy(SLICE, *keys).orderBy(F.unix_seconds("_cell"))
+    middles = [
+        F.struct(
+            F.lit(span).alias("span"),
+            F.struct(*_folded(measures, in_order.rangeBetween(width - span, -1))).alias("_middle"),
         )
+        for span in spans
+    ]
+    return (
+        with_overlapping_slices(cells, "_cell", max(spans), slice_width)
+        .withColumn("_middles", F.array(*middles))
+        .where((F.col("_offset") == 0) & (F.col(SLICE) == slot_number(F.col("_cell"), slice_width)))
+        .select(*keys, "_cell", "_offset", F.inline("_middles"))
+    )
 
-    moment = add_seconds(F.col("_time"), F.col("_offset")).alias(at)
-    return pieces.select(*keys, moment, "span", "_piece.*").groupBy(at, *keys, "span").agg(*folded)
+
+def _folded(measures: Mapping[str, Fold], frame: WindowSpec | None = None) -> list[Column]:
+    return [
+        (fold(name) if frame is None else fold(name).over(frame)).alias(name)
+        for name, fold in measures.items()
+    ]

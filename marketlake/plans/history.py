@@ -110,7 +110,8 @@ def reload_trades(
 ) -> int:
     """Empty the trades table and the history quarantine, then load the history again.
 
-    Live trades go too. Both headers are read first, so that a mistyped path empties nothing.
+    Live trades go too. The archive stays, so this is for loads of which nothing is archived yet.
+    Both headers are read first, so that a mistyped path empties nothing.
     """
     store.require_tables()
     scan_trades_csv(store.spark, trades_csv, multi_line)

@@ -4,6 +4,7 @@ Ages are measured against an explicit ``as_of``. Each job rewrites only the part
 affected row, changes nothing when repeated, and finishes its own work if it was stopped before.
 """
 
+from collections import Counter
 from collections.abc import Collection, Mapping
 from datetime import datetime
 from functools import partial
@@ -12,14 +13,14 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.times import Age, has_aged, surely_younger
+from marketlake.functions.times import Age, has_aged, last_month_with
 from marketlake.operators.markets import ATTRIBUTES, VERSION_ORDER
 from marketlake.operators.relational import greatest_per_key, lookup, union_all
 from marketlake.schemas import MONTH
 from marketlake.session import side_by_side
 from marketlake.storage.folders import materialize
 from marketlake.storage.store import Store
-from marketlake.storage.table import ONLINE, Table
+from marketlake.storage.table import Table
 from marketlake.storage.tiers import ARCHIVE, COLD, PLACE
 
 COLD_AFTER = Age(days=3)
@@ -35,21 +36,24 @@ SNAPSHOT_FATES = {DELETED: SNAPSHOT_LIFE, COLD: COLD_AFTER}
 def age_rows(table: Table, as_of: datetime, fates: Mapping[str, Age]) -> None:
     """Send each row to the first of the ``fates`` whose age it has reached.
 
-    A fate is a tier or ``deleted``. Months that are too young for a fate are not read.
+    A fate is a tier or ``deleted``. Only the times of the months old enough for a fate are looked
+    at. A month whose rows all share a fate is moved or dropped whole; only the others are cut.
     """
     table.recover()
-    time = F.col(table.spec.month_of)
-    fate = F.col(PLACE)
+    time, month = F.col(table.spec.month_of), F.col(MONTH)
+    fate, may_be_due = F.col(PLACE), F.lit(False)
     for place, age in reversed(fates.items()):
         fate = F.when(has_aged(time, age, as_of), place).otherwise(fate)
+        may_be_due |= (F.col(PLACE) != place) & (month <= last_month_with(age, as_of))
 
-    candidates = union_all(
-        table.read(end=surely_younger(age, as_of), places=set(ONLINE) - {place})
-        for place, age in fates.items()
-    )
+    outcomes = table.read().where(may_be_due).select(PLACE, MONTH, fate).distinct().collect()
+    fates_per_month = Counter(yyyymm for yyyymm, _ in {outcome[1:] for outcome in outcomes})
+    due = {(place, yyyymm): target for place, yyyymm, target in outcomes if target != place}
+    cut = {partition for partition in due if fates_per_month[partition[1]] > 1}
     table.rewrite(
-        table.partitions_of(candidates.where(fate != F.col(PLACE))),
+        cut,
         lambda rows: rows.withColumn(PLACE, fate).where(F.col(PLACE) != DELETED),
+        whole={part: None if due[part] == DELETED else due[part] for part in due.keys() - cut},
     )
 
 
@@ -127,7 +131,7 @@ def run_retention(store: Store, as_of: datetime) -> DataFrame:
 
     def tend_snapshots() -> list[DataFrame]:
         snapshots.recover()
-        old_months = snapshots.read(end=surely_younger(SNAPSHOT_LIFE, as_of))
+        old_months = snapshots.read().where(F.col(MONTH) <= last_month_with(SNAPSHOT_LIFE, as_of))
         expiring = old_months.where(has_aged(F.col("timestamp"), SNAPSHOT_LIFE, as_of))
         deleted = materialize(_account(snapshots, DELETED, expiring))
         return [*tier(snapshots, SNAPSHOT_FATES), deleted]

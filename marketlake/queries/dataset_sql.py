@@ -153,7 +153,8 @@ def _number(text: str) -> str:
 
 
 def measured_books(books: str) -> str:
-    level = f"lambda l: struct_pack(price := {_number('l.price')}, size := {_number('l.size')})"
+    numbers = f"struct_pack(price := {_number('l.price')}, size := {_number('l.size')})"
+    level = f"lambda l: if(l IS NULL, NULL, {numbers})"
     millis = f"""CASE WHEN regexp_full_match({stripped("ts_ms")}, '[+-]?[0-9]+')
                       THEN try_cast({stripped("ts_ms")} AS BIGINT) END"""
     return f"""

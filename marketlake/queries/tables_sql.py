@@ -49,7 +49,8 @@ QUARANTINE_TRADES = """
                  WHEN NOT EXISTS (FROM raw_markets WHERE id = market_id) THEN 'unknown_market'
                  WHEN NOT EXISTS (
                      FROM raw_markets WHERE id = market_id AND condition_id <> ''
-                      AND if(nonusdc_side = 'token1', token1, token2) <> '') THEN 'incomplete_market'
+                      AND if(nonusdc_side = 'token1', token1, token2) <> '')
+                     THEN 'incomplete_market'
                  WHEN ts IS NULL OR usd_amount IS NULL OR token_amount IS NULL
                    OR coalesce(transaction_hash, '') = '' THEN 'missing_value' END AS reject_reason
         FROM raw_trades

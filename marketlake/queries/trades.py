@@ -77,8 +77,8 @@ def resolve_token_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_side(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each live trade's side as it was sent and as it is stored; null if it is unreadable."""
-    events = Dataset(spark, data_dir).table("live_trades")
-    return events.select("event_id", "side", frame.normalize_side(F.col("side")).alias("normalized"))
+    normalized = frame.normalize_side(F.col("side")).alias("normalized")
+    return Dataset(spark, data_dir).table("live_trades").select("event_id", "side", normalized)
 
 
 def canonical_price(spark: SparkSession, data_dir: str) -> DataFrame:

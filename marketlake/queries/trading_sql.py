@@ -82,7 +82,8 @@ FIT_PRICE_IMPACT = f"""
 """
 
 CATEGORY_VOLUME_ROLLUP = f"""
-    SELECT ['category_month', 'category', 'month', 'total'][grouping(category, yyyymm) + 1] AS grain,
+    SELECT ['category_month', 'category', 'month', 'total'][grouping(category, yyyymm) + 1]
+               AS grain,
            category, yyyymm, count(*) AS trade_count, count(DISTINCT condition_id) AS market_count,
            sum(dollar_volume) AS dollar_volume, {BUY_DOLLARS} AS buy_dollars
     FROM (

@@ -2,6 +2,8 @@
 
 import posixpath
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -92,3 +94,13 @@ def materialize(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
     path = (folder or scratch_folder(spark)).path
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def frozen(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows as they are now, whatever happens to their source, until the block ends."""
+    folder = scratch_folder(rows.sparkSession)
+    try:
+        yield materialize(rows, folder)
+    finally:
+        folder.discard()

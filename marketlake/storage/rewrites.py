@@ -1,31 +1,38 @@
 """Replacing partitions of Parquet tables so that a stop at any point can be made good.
 
 The new rows are first written to a staging folder. A small plan file then commits the rewrite, and
-only after that is any table touched. Publishing a plan can be repeated, so the next writer of the
-table finishes whatever a stopped one left. No row is lost and none ends up twice.
+only after that is any table touched: first all rows are written, then emptied partitions are
+dropped. Both steps can be repeated, so the next writer of the table finishes whatever a stopped
+one left. No row is lost and none ends up twice.
 """
 
 import json
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.operators.relational import union_all
 from marketlake.schemas import ddl
 from marketlake.storage.folders import Folder, WorkFolder, materialize
-from marketlake.storage.tiers import ARCHIVE, COLD, HOT, PLACE, Partition, Tier
+from marketlake.storage.tiers import ARCHIVE, COLD, HOT, PLACE, Partition, StoreError, Tier
 
-_ROWS, _PLAN, _PUBLISHED = "rows", "plan.json", "published"
+_ROWS, _PLAN, _WRITTEN, _PUBLISHED = "rows", "plan.json", "written", "published"
 
 
 @dataclass(frozen=True)
 class _Plan:
-    """Which partitions the staged rows replace or add to, and which are left without rows."""
+    """Which partitions the new rows replace or add to, and which are left without rows.
+
+    ``moves`` are partitions that go whole to another place. They are not staged: they stay as they
+    are until all rows are written, so they can be read again from where they lie.
+    """
 
     move_id: str
     shuffle: bool
+    moves: list[tuple[Partition, str]]
     overwrite: list[Partition]
     extend: list[Partition]
     drop: list[Partition]
@@ -42,21 +49,32 @@ class Rewrites:
     def run(
         self,
         rows: DataFrame,
+        *,
+        moves: Mapping[Partition, str],
         replaced: Collection[Partition],
         untouched: Collection[Partition],
         shuffle: bool,
+        may_commit: Callable[[], bool],
     ) -> None:
-        """Make ``rows`` take the place of the ``replaced`` partitions."""
+        """Make ``rows`` and the ``moves`` take the place of the ``replaced`` partitions.
+
+        Rows that fall into one of the table's ``untouched`` partitions are added to it.
+        """
         stage = WorkFolder(self._staging)
         staged = materialize(rows, stage / _ROWS)
         filled = set(map(tuple, staged.select(PLACE, self._spec.partition).distinct().collect()))
+        filled |= {(target, value) for (_, value), target in moves.items()}
         plan = _Plan(
             move_id=uuid4().hex,
             shuffle=shuffle,
+            moves=sorted(moves.items()),
             overwrite=sorted(filled.difference(untouched)),
             extend=sorted(filled.intersection(untouched)),
             drop=sorted(set(replaced) - filled),
         )
+        if not may_commit():
+            stage.discard()
+            raise StoreError(f"{self._spec.name} has another writer; nothing was rewritten")
         stage.write_note(_PLAN, json.dumps(asdict(plan)))
         self._publish(stage, plan, resumed=False)
         # The plan goes first, so that a half-deleted stage is never taken for a pending one.
@@ -72,33 +90,46 @@ class Rewrites:
                 stage.write_note(_PUBLISHED)
 
     def _publish(self, stage: Folder, plan: _Plan, resumed: bool) -> None:
+        if _WRITTEN not in stage.names():
+            # Rows age towards the archive, so in this order they arrive before they leave.
+            for place in (ARCHIVE, COLD, HOT):
+                self._write(stage, plan, place, resumed)
+            stage.write_note(_WRITTEN)
+        for place, tier in self._tiers.items():
+            if (emptied := _in_place(plan.drop, place)) and tier.exists():
+                tier.find_partitions()
+                tier.drop_partitions(emptied)
+
+    def _write(self, stage: Folder, plan: _Plan, place: str, resumed: bool) -> None:
+        overwrite, extend = _in_place(plan.overwrite, place), _in_place(plan.extend, place)
+        if not (overwrite or extend):
+            return
+        tier = self._tiers[place]
+        tier.create()
+        rows, partition = self._incoming(stage, plan, place), F.col(self._spec.partition)
+        if extend:
+            arrivals = rows.where(partition.isin(extend)).withColumn("move_id", F.lit(plan.move_id))
+            if resumed:
+                arrived = tier.read().where(partition.isin(extend))
+                arrived = arrived.where(F.col("move_id") == plan.move_id)
+                arrivals = arrivals.exceptAll(arrived.select(arrivals.columns))
+            tier.insert(arrivals, shuffle=plan.shuffle)
+        if overwrite:
+            tier.insert(rows.where(partition.isin(overwrite)), shuffle=plan.shuffle, overwrite=True)
+
+    def _incoming(self, stage: Folder, plan: _Plan, place: str) -> DataFrame:
         columns = self._spec.stored_columns | {self._spec.partition: "int", PLACE: "string"}
         staged = stage.spark.read.schema(ddl(columns)).parquet((stage / _ROWS).path)
-        partition = F.col(self._spec.partition)
-
-        # Rows age towards the archive, so in this order they arrive before they leave.
-        for place in (ARCHIVE, COLD, HOT):
-            overwrite, extend, drop = (
-                [value for where, value in partitions if where == place]
-                for partitions in (plan.overwrite, plan.extend, plan.drop)
-            )
-            if not (overwrite or extend or drop):
-                continue
-            tier = self._tiers[place]
-            tier.create()
-            rows = staged.where(F.col(PLACE) == place)
-            if extend:
-                arrivals = rows.where(partition.isin(extend))
-                arrivals = arrivals.withColumn("move_id", F.lit(plan.move_id)).drop(PLACE)
-                if resumed:
-                    tier.find_partitions()
-                    arrived = tier.read().where(F.col("move_id") == plan.move_id)
-                    arrivals = arrivals.exceptAll(arrived.select(arrivals.columns))
-                tier.insert(arrivals, shuffle=plan.shuffle)
-            if overwrite:
-                successors = rows.where(partition.isin(overwrite))
-                tier.insert(successors, shuffle=plan.shuffle, overwrite=True)
-            tier.drop_partitions(drop)
+        parts = [staged.where(F.col(PLACE) == place).drop(PLACE)]
+        moved = [partition for partition, target in plan.moves if target == place]
+        for source, tier in self._tiers.items():
+            if (values := _in_place(moved, source)) and tier.exists():
+                parts.append(tier.read().where(F.col(self._spec.partition).isin(values)))
+        return union_all(parts)
+
+
+def _in_place(partitions: Collection[Partition], place: str) -> list[int]:
+    return [value for where, value in partitions if where == place]
 
 
 def _read_plan(stage: Folder) -> _Plan | None:

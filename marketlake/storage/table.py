@@ -29,7 +29,8 @@ EVERYWHERE = (HOT, COLD, ARCHIVE)
 class Table:
     """New rows go to the hot tier; the cold and archive tiers appear when rows first move there.
 
-    A table takes one writer at a time.
+    A table takes one writer at a time. As a safety net, a rewrite gives up if it finds that its
+    partitions changed while it was staging.
     """
 
     def __init__(
@@ -115,34 +116,51 @@ class Table:
             tier.drop_partitions(tier.partitions())
 
     def reload(self, rows: DataFrame) -> None:
-        """Make ``rows``, which must not be read from this table, its only content."""
-        self.truncate()
-        self.append(rows)
+        """Make ``rows`` the only online content. The old rows stay until the new are computed."""
+        self.recover()
+        if partitions := self.partitions():
+            self.rewrite(partitions, lambda old_rows: rows.drop(PLACE), shuffle=True)
+        else:
+            self.append(rows)
 
     def rewrite(
         self,
         partitions: Collection[Partition],
         transform: Callable[[DataFrame], DataFrame],
         *,
+        whole: Mapping[Partition, str | None] | None = None,
         shuffle: bool = False,
     ) -> None:
         """Replace the rows of some partitions by ``transform`` of them; others stay untouched.
 
         The transform deletes a row by leaving it out and moves it by changing its ``place``.
+        ``whole`` sends further partitions to another place as they are, or with None deletes them
+        unread, which costs far less than transforming them.
         """
         self._rewrites.finish_pending()
-        if not partitions:
+        whole = whole or {}
+        replaced = {*partitions, *whole}
+        if not replaced:
             return
-        chosen = F.lit(False)
+        existing = self.partitions(EVERYWHERE)
+        next_generation = max(value for _, value in existing) + 1
+        old_files = set(self._rows_in(replaced).inputFiles())
+        self._rewrites.run(
+            self._as_stored(transform(self._rows_in(partitions)), next_generation),
+            moves={partition: place for partition, place in whole.items() if place},
+            replaced=replaced,
+            untouched=existing - replaced,
+            shuffle=shuffle,
+            may_commit=lambda: set(self._rows_in(replaced).inputFiles()) == old_files,
+        )
+
+    def _rows_in(self, partitions: Collection[Partition]) -> DataFrame:
         places = {place for place, _ in partitions}
+        chosen = F.lit(False)
         for place in places:
             values = [value for where, value in partitions if where == place]
             chosen |= (F.col(PLACE) == place) & F.col(self.spec.partition).isin(values)
-
-        existing = self.partitions(EVERYWHERE)
-        next_generation = max(value for _, value in existing) + 1
-        rows = self._as_stored(transform(self.read(places=places).where(chosen)), next_generation)
-        self._rewrites.run(rows, partitions, existing.difference(partitions), shuffle)
+        return self.read(places=places).where(chosen)
 
     def _existing(self, places: Collection[str]) -> list[tuple[str, Tier]]:
         return [

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlake.schemas import TableSpec, ddl
 from marketlake.storage.folders import Folder
@@ -118,12 +119,14 @@ class Tier:
         """Write sorted files. With ``overwrite`` they replace the partitions that they fall in.
 
         With ``shuffle`` the files of a partition also cover disjoint key ranges. The ranges run
-        over the whole sort key, so a busy market is split by time over as many tasks as it needs.
+        over the whole sort key, so a busy market is split by time over as many tasks as it needs,
+        and rows with equal keys by the input partition that they come from.
         """
         order = [self.spec.partition, *self.spec.sort_by]
         rows = rows.select(*self.spec.stored_columns, self.spec.partition)
         if shuffle:
-            rows = rows.repartitionByRange(*order)
+            rows = rows.withColumn("_origin", F.spark_partition_id())
+            rows = rows.repartitionByRange(*order, "_origin").drop("_origin")
         rows.sortWithinPartitions(*order).write.insertInto(self.name, overwrite=overwrite)
 
     def drop_partitions(self, values: Collection[int]) -> None:

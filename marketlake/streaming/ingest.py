@@ -15,12 +15,17 @@ from marketlake.operators.books import (
     measure_books,
     sample_books,
 )
-from marketlake.operators.markets import with_tokens, with_tokens_on_arrival
+from marketlake.operators.markets import (
+    VERSION_ORDER,
+    token_pairs,
+    with_tokens,
+    with_tokens_on_arrival,
+)
 from marketlake.operators.rejects import REASON, accepted, rejected, stamped
 from marketlake.operators.relational import cached, greatest_per_key, sum_by_key
 from marketlake.operators.trades import judge_events, live_trades
 from marketlake.schemas import LIVE_BOOKS, LIVE_TRADES, MONTH, SNAPSHOT, TableSpec
-from marketlake.storage.folders import materialize, scratch_folder
+from marketlake.storage.folders import frozen
 from marketlake.storage.store import Store
 from marketlake.storage.tiers import PLACE
 from marketlake.streaming.jobs import BATCH_ID, MicroBatch, StreamJob, catch_up
@@ -118,14 +123,12 @@ def drop_superseded_samples(store: Store, after_batch: int = -1) -> None:
         .where(F.col("_rank") > 1)
         .select("window_start", "event_id", PLACE, MONTH)
     )
-    folder = scratch_folder(store.spark)
-    superseded = materialize(superseded, folder)
-    table.rewrite(
-        table.partitions_of(superseded),
-        lambda rows: rows.join(superseded, ["window_start", "event_id"], "left_anti"),
-        shuffle=True,
-    )
-    folder.discard()
+    with frozen(superseded) as losers:
+        table.rewrite(
+            table.partitions_of(losers),
+            lambda rows: rows.join(losers, ["window_start", "event_id"], "left_anti"),
+            shuffle=True,
+        )
 
 
 def ingestion_summary(store: Store) -> DataFrame:
@@ -147,12 +150,24 @@ def ingestion_summary(store: Store) -> DataFrame:
 
 @contextmanager
 def _with_tokens(store: Store, events: DataFrame, on_arrival: bool) -> Iterator[DataFrame]:
-    """The events with ``asset_ids``, computed once for both the table and its quarantine."""
+    """The events with ``asset_ids``, computed once for both a table and its quarantine.
+
+    The tokens are frozen for the batch. If a version could land between the two writes, an event
+    might be rejected by the first and accepted by the second, and so reach neither.
+    """
     if on_arrival:
-        with cached(events), cached(with_tokens_on_arrival(events, store.markets.read())) as rows:
+        history = store.markets.read().select("condition_id", "asset_ids", *VERSION_ORDER)
+        with (
+            frozen(history) as versions,
+            cached(events),
+            cached(with_tokens_on_arrival(events, versions)) as rows,
+        ):
             yield rows
     else:
-        with cached(with_tokens(events, store.markets_latest())) as rows:
+        with (
+            frozen(token_pairs(store.markets_latest())) as pairs,
+            cached(with_tokens(events, pairs)) as rows,
+        ):
             yield rows
 
 

@@ -5,6 +5,7 @@ from uuid import uuid4
 import pytest
 
 from marketlake import Store, build_session
+from tests.odd_tables import write_odd_tables
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -39,6 +40,11 @@ def data_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    return write_odd_tables(tmp_path_factory.mktemp("odd_tables"))
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "the store"), f"test_{uuid4().hex}").create()

@@ -87,6 +87,9 @@ def write_odd_tables(folder: Path, seed: int = 0) -> str:
             "neg_risk": pick([True, False, None]),
         }
 
+    def category(_):
+        return chance.randrange(16), pick(["weather", "Sports ", "", None])
+
     def version(number):
         market = pick([*MARKETS, ""])
         pair = [market + "y", market + "n"]
@@ -122,7 +125,7 @@ def write_odd_tables(folder: Path, seed: int = 0) -> str:
 
     makers = {
         "raw_markets": (24, listing),
-        "market_meta": (16, lambda _: (chance.randrange(16), pick(["weather", "Sports ", "", None]))),
+        "market_meta": (16, category),
         "market_versions": (90, version),
         "raw_trades": (1500, history_row),
         "live_trades": (900, trade_event),

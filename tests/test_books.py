@@ -52,14 +52,19 @@ def lines(texts, file_name="1.jsonl.zst"):
             (0.49, 0.51, 0.5, 400, 145, 77, 145 / 222, 3, 3),
         ),
         ([("0.10", "5")], [("0.90", "5")], (0.1, 0.9, 0.5, 16000, 0, 0, 0.5, 1, 1)),
-        ([(".475", "1e2")], [("0.525", "100.")], (0.475, 0.525, 0.5, 1000, 47.5, 52.5, 0.475, 1, 1)),
+        (
+            [(".475", "1e2")],
+            [("0.525", "100.")],
+            (0.475, 0.525, 0.5, 1000, 47.5, 52.5, 0.475, 1, 1),
+        ),
         ([("\t+0.49\xa0", "0")], [("0.51", "100")], (0.49, 0.51, 0.5, 400, 0, 51, 0, 1, 1)),
         ([("0.49", "-200")], [("0.51", "100")], (0.49, 0.51, 0.5, 400, -98, 51, 0.5, 1, 1)),
     ],
-    ids=["unsorted", "nothing in the band", "on the edge", "padded and empty top", "negative total"],
+    ids=["unsorted", "nothing in the band", "on the edge", "padded, empty top", "negative total"],
 )
 def test_book_measures(latest, bids, asks, measures):
-    (row,) = dicts(book_snapshots(books(book_event(bids=levels(*bids), asks=levels(*asks))), latest))
+    event = book_event(bids=levels(*bids), asks=levels(*asks))
+    (row,) = dicts(book_snapshots(books(event), latest))
     assert [row[name] for name in schemas.BOOK_MEASURES] == pytest.approx(measures)
 
 

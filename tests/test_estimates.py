@@ -11,9 +11,9 @@ from marketlake.queries.dataset_sql import HISTORY_TRADES, utc_day, utc_month
 from tests.compare import duckdb_over
 
 
-@pytest.fixture(scope="module")
-def large_dir(data_root):
-    return str(data_root / "sf0.1")
+@pytest.fixture(params=["large", "odd"])
+def tables(request, data_root, odd_dir):
+    return odd_dir if request.param == "odd" else str(data_root / "sf0.1")
 
 
 def exact_groups(data_dir: str, sql: str) -> dict:
@@ -28,13 +28,13 @@ def assert_is_quantile(estimate: float, quantile: float, numbers: list) -> None:
     assert np.mean(np.array(numbers) <= estimate) >= quantile - 0.005
 
 
-def test_trade_size_quantiles(spark, large_dir):
+def test_trade_size_quantiles(spark, tables):
     sizes = exact_groups(
-        large_dir,
+        tables,
         f"""SELECT unnest([0, {utc_month("timestamp")}]), dollar_volume
             FROM ({HISTORY_TRADES}) WHERE dollar_volume > 0""",
     )
-    found = estimates.approx_trade_size_quantiles(spark, large_dir).collect()
+    found = estimates.approx_trade_size_quantiles(spark, tables).collect()
     assert sorted(row.yyyymm for row in found) == sorted(sizes)
     for row in found:
         dollars = sizes[row.yyyymm]
@@ -43,12 +43,12 @@ def test_trade_size_quantiles(spark, large_dir):
             assert_is_quantile(estimate, quantile, dollars)
 
 
-def test_distinct_activity(spark, large_dir):
+def test_distinct_activity(spark, tables):
     days = exact_groups(
-        large_dir,
+        tables,
         f"SELECT {utc_day('timestamp')}, [transaction_hash, condition_id] FROM ({HISTORY_TRADES})",
     )
-    found = estimates.approx_distinct_activity(spark, large_dir).collect()
+    found = estimates.approx_distinct_activity(spark, tables).collect()
     assert sorted(row.trade_day for row in found) == sorted(days)
     for row in found:
         own = days[row.trade_day]
@@ -60,16 +60,16 @@ def test_distinct_activity(spark, large_dir):
                 assert abs(estimate - exact) <= max(2, 0.05 * exact)
 
 
-def test_feed_lag(spark, large_dir):
+def test_feed_lag(spark, tables):
     lags = exact_groups(
-        large_dir,
+        tables,
         f"""SELECT feed || {utc_day("received_at")}, epoch_us(received_at) // 1000 - sent
             FROM (SELECT 'trades' AS feed, received_at, epoch_us(ts) // 1000 AS sent
                   FROM live_trades WHERE ts IS NOT NULL
                   UNION ALL SELECT 'books', received_at, try_cast(ts_ms AS BIGINT)
                   FROM live_books WHERE regexp_full_match(ts_ms, '[0-9]{{1,14}}'))""",
     )
-    rows = estimates.approx_feed_lag(spark, large_dir).collect()
+    rows = estimates.approx_feed_lag(spark, tables).collect()
     found = {f"{row.feed}{row.received_day}": row for row in rows}
     assert found.keys() == lags.keys()
     for key, row in found.items():

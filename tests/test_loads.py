@@ -98,7 +98,8 @@ def test_the_book_load_needs_markets_and_goes_on_after_a_failed_file(store, scra
     with pytest.raises(StoreError, match="token index is empty"):
         orderbooks.import_orderbook(store, scrape.books)
     store.markets.append(versions(version()))
-    assert orderbooks.import_orderbook(store, scrape.books, limit_files=2) == BookLoad(2, 0, 1, 2, 1)
+    trial = orderbooks.import_orderbook(store, scrape.books, limit_files=2)
+    assert trial == BookLoad(2, 0, 1, 2, 1)
     assert orderbooks.import_orderbook(store, scrape.books) == BookLoad(4, 1, 2, 2, 3)
 
 
@@ -119,7 +120,7 @@ def test_a_rebuild_after_a_stop_ends_with_the_same_tables(spark, scrape, tmp_pat
     assert sorted(per_market) == [("rain", 1, 1, 2, 1), ("snow", 0, 2, 0, 0)]
 
 
-def test_the_command_line_runs_a_store_through_its_life(spark, scrape, tmp_path, capsys, monkeypatch):
+def test_the_command_line_runs_a_whole_store(spark, scrape, tmp_path, capsys, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
 
     def run(*arguments):

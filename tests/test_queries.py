@@ -20,5 +20,7 @@ def queries_with_sql():
 
 
 @pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
-def test_query_matches_its_sql(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+@pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
+def test_query_matches_its_sql(spark, request, tables, query, sql):
+    folder = request.getfixturevalue(tables)
+    assert_matches_sql(query(spark, folder), sql, folder)

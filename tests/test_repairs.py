@@ -65,6 +65,7 @@ def test_the_audit_lists_each_offender_once_with_its_rules(store):
     store.trades.append(trades(trade(), trade(event_id=1, canonical_price=0.0, dollar_volume=-1.0)))
     for _ in range(2):
         counts = repairs.check_trade_invariants(store)
-    assert values(counts, "source", "bad_price", "bad_trades") == [("history", 0, 0), ("live", 1, 1)]
+    found = values(counts, "source", "bad_price", "bad_trades")
+    assert found == [("history", 0, 0), ("live", 1, 1)]
     offenders = store.side_table(repairs.TRADE_VIOLATIONS).read()
     assert values(offenders, "broken_rules") == [["bad_price", "bad_volume"]]

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlake.analytics.liquidity import smoothed_mid_price, time_weighted_liquidity
-from marketlake.functions.times import Age, has_aged, slot_start, surely_younger, utc_month
+from marketlake.functions.times import Age, has_aged, last_month_with, slot_start, utc_month
 from marketlake.operators.relational import repeat_rows
 from marketlake.operators.series import asof_join, running, trailing_totals, with_previous
 from tests.rows import at, dicts, frame, snapshot, snapshots, utc, values
@@ -36,10 +36,11 @@ def test_asof_join_matches_a_search(spark, tolerance):
     probes = scattered(2, 300) + [(None, at(0), 300), ("busy", None, 301)]
 
     def search(key, moment):
-        earlier = [(t, n) for k, t, n in events if key and moment and t and k == key and t <= moment]
-        if earlier and (tolerance is None or (moment - max(earlier)[0]).total_seconds() <= tolerance):
-            return max(earlier)[1]
-        return None
+        if key is None or moment is None:
+            return None
+        earlier = [(time, n) for k, time, n in events if k == key and time and time <= moment]
+        time, found = max(earlier, default=(moment, None))
+        return found if tolerance is None or (moment - time).total_seconds() <= tolerance else None
 
     joined = asof_join(
         frame(PROBES, probes), frame(EVENTS, events), ["key"], "at", ["time", "id"], tolerance
@@ -108,7 +109,8 @@ def test_smoothing_matches_the_recurrence(spark, half_life):
     outvoted = rows[5] | {"mid_price": 0.999, "event_id": -1}
     of_no_token = rows[6] | {"mid_price": 0.999, "event_id": 9999, "is_yes": False}
 
-    found = dicts(smoothed_mid_price(snapshots(*rows, outvoted, of_no_token), half_life), "timestamp")
+    smoothed = smoothed_mid_price(snapshots(*rows, outvoted, of_no_token), half_life)
+    found = dicts(smoothed, "timestamp")
     assert [row["smoothed_mid"] for row in found] == pytest.approx(expected, rel=1e-11)
 
 
@@ -134,16 +136,15 @@ def test_grids_and_months_are_utc_also_before_1970(spark):
 
 
 @pytest.mark.parametrize("age", [Age(days=3), Age(months=6), Age(months=12)])
-def test_the_scan_bound_never_hides_an_aged_row(spark, age):
-    hours = spark.range(24 * 800).select(F.timestamp_seconds(1_690_000_000 + F.col("id") * 3600))
+def test_the_month_bound_is_that_of_the_youngest_aged_row(spark, age):
+    hours = spark.range(24 * 800).select(F.timestamp_seconds((469_000 + F.col("id")) * 3600))
     time = F.col("time")
     for as_of in map(utc, ["2025-02-28 23:59:59", "2025-03-01", "2024-08-31 12:00", "2025-01-02"]):
         aged = hours.toDF("time").where(has_aged(time, age, as_of))
-        (youngest,) = values(aged.agg(F.max(time).alias("time")), "time")
-        assert youngest < surely_younger(age, as_of) < youngest + timedelta(days=8)
+        assert aged.agg(F.max(utc_month(time))).first()[0] == last_month_with(age, as_of)
 
 
 def test_rows_are_repeated_beyond_one_block(spark):
-    rows = frame("key string, copies bigint", [("none", 0), ("owed", -2), ("one", 1), ("lots", 9000)])
+    rows = frame("key string, copies bigint", [("no", 0), ("owed", -2), ("one", 1), ("lots", 9000)])
     counts = repeat_rows(rows, "copies").groupBy("key").count()
     assert dict(counts.collect()) == {"one": 1, "lots": 9000}

@@ -70,6 +70,25 @@ def test_a_busy_market_is_spread_over_sorted_files_that_do_not_overlap(store, se
     assert max(map(len, keys)) < 200
 
 
+def test_copies_of_one_row_are_spread_over_files_too(store, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    store.trades.append(trades(*[trade()] * 800).repartition(8))
+    assert store.trades.count() == 800
+    assert len(data_files(store.trades.tiers[HOT].folder.path)) >= 4
+
+
+def test_a_rewrite_gives_way_to_rows_that_arrive_while_it_stages(store):
+    store.trades.append(trades(trade(at(1))))
+
+    def delete_all_while_another_appends(rows):
+        store.trades.append(trades(trade(at(2))))
+        return rows.limit(0)
+
+    with pytest.raises(StoreError, match="another writer"):
+        store.trades.rewrite(store.trades.partitions(), delete_all_while_another_appends)
+    assert values(store.trades.read(), "timestamp") == [at(1), at(2)]
+
+
 def test_a_range_read_leaves_other_months_unread(store):
     times = ["2024-01-31 23:59:59", "2024-02-14", "2024-02-15", "2024-03-31 23:00", "2024-04-01"]
     store.trades.append(trades(*[trade(utc(time)) for time in times]))

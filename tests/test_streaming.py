@@ -106,7 +106,7 @@ def test_every_market_version_is_stored_once(store, replay_badly, data_dir):
     ],
     ids=["bars", "state", "quotes", "replays", "sessions"],
 )
-def test_upserted_views_equal_the_batch_result(store, replay_badly, data_dir, make_job, feeds, spec):
+def test_upserts_equal_the_batch_result(store, replay_badly, data_dir, make_job, feeds, spec):
     replay_badly(make_job, *feeds)
     table = UpsertTable(store, spec)
     expected = getattr(streams_sql, make_job.__name__.upper())

@@ -97,7 +97,7 @@ def test_live_trade_gets_the_first_reason_that_applies(spark):
 
 @pytest.mark.parametrize(
     ("changes", "message"),
-    [({"asset_id": "snow-yes"}, "foreign_token: 'snow-yes'"), ({"side": "hold"}, "bad_side: 'hold'")],
+    [({"asset_id": "snow"}, "foreign_token: 'snow'"), ({"side": "hold"}, "bad_side: 'hold'")],
 )
 def test_strict_live_reading_names_the_value_even_when_only_counted(spark, changes, message):
     with pytest.raises(PySparkException, match=message):
@@ -135,9 +135,8 @@ def test_the_three_readings_agree_on_clean_trades(spark):
         is_yes, side = chance.random() < 0.5, chance.choice(["BUY", "SELL"])
         price = chance.randint(1, 999) / 1000
         label, token = ("token1", "rain-yes") if is_yes else ("token2", "rain-no")
-        scraped.append(
-            history_row(nonusdc_side=label, taker_direction=side, price=price, usd_amount=price * 80)
-        )
+        amounts = {"price": price, "usd_amount": price * 80}
+        scraped.append(history_row(nonusdc_side=label, taker_direction=side, **amounts))
         live.append(trade_event(number, asset_id=token, side=side, raw_price=price))
 
     bulk = history_trades(
