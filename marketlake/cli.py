@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -153,7 +154,7 @@ def _run(store: Store, job: StreamJob | LiveIngestor, options: Options) -> Repor
         job.start(options.every)
         store.spark.streams.awaitAnyTermination()
     else:
-        job.catch_up()
+        job.catch_up(tidy=not options.no_tidy)
     return dict(store.table_row_counts().collect())
 
 
@@ -187,6 +188,7 @@ def _parser() -> argparse.ArgumentParser:
     meta.add_argument("--meta-format", default="parquet")
     books.add_argument("--folder", required=True, help="the folder of order-book files")
     stream.add_argument("--every", help="keep running, with a batch every e.g. '30 seconds'")
+    stream.add_argument("--no-tidy", action="store_true", help="catch up without tidying after")
     feeds.add_argument("--trades", required=True, help="the folder of the trade feed")
     feeds.add_argument("--books", help="the folder of the book feed")
     feeds.add_argument("--feed-format", default="parquet")
@@ -226,7 +228,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         spark = build_session()
         store = Store(spark, options.store, options.database, options.cold, options.archive)
         print(json.dumps(options.run(store, options)))
-    except (StoreError, ValueError) as error:
+    except (StoreError, ValueError, FileNotFoundError, AnalysisException) as error:
         print(f"marketlake: {error}", file=sys.stderr)
         return 1
     return 0

@@ -122,14 +122,27 @@ def with_tokens_on_arrival(events: DataFrame, versions: DataFrame) -> DataFrame:
     """
     pair = F.when(F.array_size("asset_ids") >= 2, F.slice("asset_ids", 1, 2))
     history = versions.select("condition_id", *VERSION_ORDER, pair.alias("asset_ids"))
-    never_changed = F.min(F.struct("asset_ids")) == F.max(F.struct("asset_ids"))
-    newest = history.groupBy("condition_id").agg(
-        F.when(never_changed, F.min("updated_at")).otherwise(F.max("updated_at")).alias("_since"),
-        F.max(F.struct(*VERSION_ORDER, "asset_ids"))["asset_ids"].alias("asset_ids"),
+    has_changed = F.min(F.struct("asset_ids")) != F.max(F.struct("asset_ids"))
+    markets = history.groupBy("condition_id").agg(
+        F.struct(
+            F.min("updated_at").alias("known_from"),
+            F.when(has_changed, F.max("updated_at")).alias("unsettled_until"),
+            F.max(F.struct(*VERSION_ORDER, "asset_ids"))["asset_ids"].alias("newest"),
+        ).alias("_tokens")
     )
-    looked_up = lookup(events, newest, ["condition_id"])
-    is_earlier = holds(F.col("received_at") < F.col("_since"))
-    earlier = asof_join(
-        looked_up.where(is_earlier), history, ["condition_id"], "received_at", VERSION_ORDER
+    arrival, tokens = F.col("received_at"), F.col("_tokens")
+    is_unsettled = holds(arrival < tokens["unsettled_until"])
+    events = lookup(events, markets, ["condition_id"])
+    settled = events.where(~is_unsettled).withColumn(
+        "asset_ids", F.when(arrival >= tokens["known_from"], tokens["newest"])
+    )
+
+    changed = markets.where(tokens["unsettled_until"].isNotNull())
+    unsettled = asof_join(
+        events.where(is_unsettled),
+        lookup(history, changed, ["condition_id"], "left_semi"),
+        ["condition_id"],
+        "received_at",
+        VERSION_ORDER,
     ).withColumn("asset_ids", F.col("match.asset_ids"))
-    return union_all([looked_up.where(~is_earlier), earlier]).drop("_since", "match")
+    return union_all([settled, unsettled]).drop("_tokens", "match")

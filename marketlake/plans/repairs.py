@@ -10,7 +10,7 @@ from marketlake.functions.trades import canonical_price, resolve_token_by_id, tr
 from marketlake.functions.values import holds
 from marketlake.operators.markets import with_tokens
 from marketlake.operators.rejects import stamped
-from marketlake.operators.relational import lookup, repeat_rows, union_all
+from marketlake.operators.relational import cached, lookup, repeat_rows, union_all
 from marketlake.operators.trades import flag_invariants
 from marketlake.schemas import MONTH, TRADE, TableSpec
 from marketlake.storage.folders import materialize
@@ -132,18 +132,19 @@ def repair_flipped_trades(store: Store) -> DataFrame:
     return repairs.drop(PLACE, MONTH)
 
 
-def check_trade_invariants(store: Store) -> DataFrame:
-    """Count, per source and market, the stored trades that break each invariant.
+def check_trade_invariants(store: Store, trades: DataFrame | None = None) -> DataFrame:
+    """Count, per source and market, the trades that break each invariant.
 
-    The offending trades, with the rules they break, replace the content of a side table.
+    By default all stored trades are checked; ``trades`` can be a time range of them, or rows that
+    are not loaded yet. The offenders, with the rules they break, replace a side table's content.
     """
+    trades = store.trades.read() if trades is None else trades
     source = F.when(_is_live(), "live").otherwise("history")
-    flagged = flag_invariants(store.trades.read()).withColumn("source", source)
+    flagged = flag_invariants(trades).withColumn("source", source)
     breaks_any = F.greatest(*INVARIANTS)
     broken_rules = F.array_compact(F.array(*[F.when(F.col(rule), rule) for rule in INVARIANTS]))
-    store.side_table(TRADE_VIOLATIONS).reload(
-        flagged.where(breaks_any).withColumn("broken_rules", broken_rules)
-    )
+    with cached(flagged.where(breaks_any).withColumn("broken_rules", broken_rules)) as offenders:
+        store.side_table(TRADE_VIOLATIONS).reload(offenders)
     return flagged.groupBy("source", "condition_id").agg(
         F.count("*").alias("trade_count"),
         *[F.count_if(rule).alias(rule) for rule in INVARIANTS],

@@ -101,9 +101,11 @@ def compact_markets(store: Store) -> None:
     markets.recover()
     if markets.read().groupBy("condition_id").count().where(F.col("count") > 1).isEmpty():
         return
+    old = markets.partitions()
     markets.rewrite(
-        markets.partitions(),
+        old,
         lambda rows: greatest_per_key(rows, ["condition_id"], VERSION_ORDER + ATTRIBUTES),
+        generation=max(number for _, number in old) + 1,
         shuffle=True,
     )
 

@@ -111,10 +111,10 @@ def with_newest_tokens(events: str, market: str) -> str:
 def with_tokens_on_arrival(events: str, market: str) -> str:
     return f"""
         SELECT e.*, if(len(v.asset_ids) >= 2, v.asset_ids, NULL) AS asset_ids
-        FROM {events} e LEFT JOIN market_versions v
-          ON v.condition_id = e.{market} AND v.updated_at <= e.received_at
-        QUALIFY row_number() OVER (
-            PARTITION BY e.event_id ORDER BY v.updated_at DESC, v.version_id DESC) = 1
+        FROM {events} e ASOF LEFT JOIN (
+            SELECT condition_id, updated_at, arg_max(asset_ids, version_id) AS asset_ids
+            FROM market_versions GROUP BY ALL
+        ) v ON v.condition_id = e.{market} AND v.updated_at <= e.received_at
     """
 
 

@@ -76,10 +76,10 @@ def quarantine_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_trade_invariants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per source and market, the stored trades that break a rule on price, sign or volume."""
+    """Per source and market, the trades that break a rule on price, sign or volume."""
     data = Dataset(spark, data_dir)
-    store = data.store(trades=union_all([data.history_trades(), data.live_trades()]))
-    return repairs.check_trade_invariants(store)
+    trades = union_all([data.history_trades(), data.live_trades()])
+    return repairs.check_trade_invariants(data.store(), trades)
 
 
 def backfill_trade_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Starting and sharing a Spark session."""
 
+import secrets
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -27,9 +28,14 @@ _UNLESS_SET = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the two settings that the library needs to a session that the caller owns."""
+    """Apply the few settings that the library needs to a session that the caller owns."""
     for key, value in _REQUIRED.items():
         spark.conf.set(key, value)
+    # Otherwise a cached join keeps every shuffle partition, and a small batch becomes many files.
+    set_default(spark, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
+    # Hadoop commits every finished task in the work folder of this number, also those that a
+    # killed process left there. With a number of its own, a session commits only its own tasks.
+    set_default(spark, "mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**31 - 1))
     return spark
 
 

@@ -129,13 +129,15 @@ class Table:
         transform: Callable[[DataFrame], DataFrame],
         *,
         whole: Mapping[Partition, str | None] | None = None,
+        generation: int = 0,
         shuffle: bool = False,
     ) -> None:
         """Replace the rows of some partitions by ``transform`` of them; others stay untouched.
 
         The transform deletes a row by leaving it out and moves it by changing its ``place``.
         ``whole`` sends further partitions to another place as they are, or with None deletes them
-        unread, which costs far less than transforming them.
+        unread, which costs far less than transforming them. In a table without months, a new
+        ``generation`` keeps the old rows readable until all new ones are in place.
         """
         self._rewrites.finish_pending()
         whole = whole or {}
@@ -143,10 +145,9 @@ class Table:
         if not replaced:
             return
         existing = self.partitions(EVERYWHERE)
-        next_generation = max(value for _, value in existing) + 1
         old_files = set(self._rows_in(replaced).inputFiles())
         self._rewrites.run(
-            self._as_stored(transform(self._rows_in(partitions)), next_generation),
+            self._as_stored(transform(self._rows_in(partitions)), generation),
             moves={partition: place for partition, place in whole.items() if place},
             replaced=replaced,
             untouched=existing - replaced,

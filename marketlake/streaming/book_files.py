@@ -21,17 +21,18 @@ def stream_book_files(store: Store, folder: str, max_files: int | None = None) -
     ledger = store.side_table(BOOK_FILE_LEDGER)
 
     def write(batch: MicroBatch) -> None:
-        files = _arrivals(batch.rows, folder).join(ledger.read(), "file_name", "left_anti")
+        files = _files_to_load(batch.rows, folder).join(ledger.read(), "file_name", "left_anti")
         lines = scan_books_zstd(folder, files)
         with cached(judge_lines(lines, store.require_token_pairs())) as verdicts:
             snapshots = stamped(loadable_snapshots(verdicts))
             batch.append(store.snapshots, snapshots, ["file_name", "line_id"])
             batch.append(ledger, stamped(audit_files(verdicts)), ["file_name"])
 
-    return StreamJob(store, "book_files", watch_book_files(store.spark, folder, max_files), write)
+    arrivals = watch_book_files(store.spark, folder, max_files)
+    return StreamJob(store, "book_files", arrivals, [store.snapshots, ledger], write)
 
 
-def _arrivals(announced: DataFrame, folder: str) -> DataFrame:
+def _files_to_load(announced: DataFrame, folder: str) -> DataFrame:
     """The announced files, and those that Spark's file source never announces.
 
     It overlooks empty files and names that start with a dot or an underscore.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.times import MICROS_PER_SECOND, slot_start
 from marketlake.functions.values import is_filled
-from marketlake.operators.relational import cached, union_all
+from marketlake.operators.relational import cached
 from marketlake.operators.summaries import Summary
 from marketlake.schemas import LIVE_TRADES, TableSpec
 from marketlake.storage.store import Store
@@ -135,37 +135,31 @@ def stream_heavy_markets(
 
     def write(batch: MicroBatch) -> None:
         before = _last_summary(table.read().where(F.col(BATCH_ID) < batch.id))
-        fresh = batch.rows.select(
-            "condition_id", F.lit(1).alias("estimated_events"), F.lit(1).alias("new_events")
-        )
-        merged = (
-            union_all([fresh, before])
-            .groupBy("condition_id")
-            .agg(
-                F.sum("estimated_events").alias("events"),
-                F.sum("new_events").alias("new_events"),
-                F.max("total_events").alias("old_total"),
-            )
-        )
-        with cached(merged) as counts:
-            new_events, old_total = counts.agg(F.sum("new_events"), F.max("old_total")).first()
-            largest = counts.orderBy(F.desc("events"), "condition_id").limit(counters)
-            in_use, smallest = largest.agg(F.count("*"), F.min("events")).first()
-            summary = largest.select(
-                "condition_id",
-                (F.col("events") - (smallest if in_use == counters else 0)).alias(
-                    "estimated_events"
-                ),
-                F.lit((old_total or 0) + (new_events or 0)).alias("total_events"),
-            )
-            batch.append(table, summary, ["condition_id"])
+        with cached(batch.rows.groupBy("condition_id").count()) as counts:
+            batch.append(table, _add_counts(before, counts, counters), ["condition_id"])
 
     def tidy(after_batch: int) -> None:
-        table.recover()
         table.rewrite(table.partitions(), _last_summary)
 
     named = events.select("condition_id").dropna()
-    return StreamJob(store, HEAVY_COUNTERS.name, named, write, tidy)
+    return StreamJob(store, HEAVY_COUNTERS.name, named, [table], write, tidy)
+
+
+def _add_counts(summary: DataFrame, counts: DataFrame, counters: int) -> DataFrame:
+    totals = counts.select("count").union(summary.select("total_events").limit(1))
+    (total,) = totals.agg(F.sum("count")).first()
+    largest = (
+        counts.union(summary.select("condition_id", "estimated_events"))
+        .groupBy("condition_id")
+        .agg(F.sum("count").alias("events"))
+        .orderBy(F.desc("events"), "condition_id")
+        .limit(counters)
+    )
+    in_use, smallest = largest.agg(F.count("*"), F.min("events")).first()
+    decrement = smallest if in_use == counters else 0
+    return largest.withColumns(
+        {"estimated_events": F.col("events") - decrement, "total_events": F.lit(total)}
+    )
 
 
 def heavy_markets(store: Store, share: float = 0.01, counters: int = DEFAULT_COUNTERS) -> DataFrame:

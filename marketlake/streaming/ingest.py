@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,10 +26,11 @@ from marketlake.operators.rejects import REASON, accepted, rejected, stamped
 from marketlake.operators.relational import cached, greatest_per_key, sum_by_key
 from marketlake.operators.trades import judge_events, live_trades
 from marketlake.schemas import LIVE_BOOKS, LIVE_TRADES, MONTH, SNAPSHOT, TableSpec
+from marketlake.session import side_by_side
 from marketlake.storage.folders import frozen
 from marketlake.storage.store import Store
 from marketlake.storage.tiers import PLACE
-from marketlake.streaming.jobs import BATCH_ID, MicroBatch, StreamJob, catch_up
+from marketlake.streaming.jobs import BATCH_ID, MicroBatch, StreamJob
 
 TRADE_QUARANTINE = TableSpec(
     name="quarantined_trade_events",
@@ -55,7 +57,7 @@ def stream_market_updates(store: Store, versions: DataFrame) -> StreamJob:
     def write(batch: MicroBatch) -> None:
         batch.append(store.markets, batch.rows, ["version_id"])
 
-    return StreamJob(store, "markets", versions, write)
+    return StreamJob(store, "markets", versions, [store.markets], write)
 
 
 def stream_trades(store: Store, events: DataFrame, *, tokens_on_arrival: bool = False) -> StreamJob:
@@ -71,7 +73,7 @@ def stream_trades(store: Store, events: DataFrame, *, tokens_on_arrival: bool =
             batch.append(store.trades, stamped(live_trades(rows)), ["event_id"])
             batch.append(quarantine, rejected(judge_events(rows)), ["event_id"])
 
-    return StreamJob(store, "trades", events, write)
+    return StreamJob(store, "trades", events, [store.trades, quarantine], write)
 
 
 def stream_sample_books(
@@ -92,10 +94,8 @@ def stream_sample_books(
             batch.append(store.snapshots, stamped(samples), ["event_id"])
             batch.append(quarantine, rejected(books), ["event_id"])
 
-    def tidy(after_batch: int) -> None:
-        drop_superseded_samples(store, after_batch)
-
-    return StreamJob(store, "books", events, write, tidy)
+    tidy = partial(drop_superseded_samples, store)
+    return StreamJob(store, "books", events, [store.snapshots, quarantine], write, tidy)
 
 
 def stored_samples(store: Store) -> DataFrame:
@@ -180,7 +180,7 @@ class LiveIngestor:
     """
 
     def __init__(self, store: Store, versions: DataFrame, trades: DataFrame, books: DataFrame):
-        store.create()
+        self._spark = store.create().spark
         self._markets = stream_market_updates(store, versions)
         self._events = (
             stream_trades(store, trades, tokens_on_arrival=True),
@@ -188,16 +188,16 @@ class LiveIngestor:
         )
         self._running: list[StreamingQuery] = []
 
-    def catch_up(self) -> None:
+    def catch_up(self, tidy: bool = True) -> None:
         """Ingest what has arrived so far, and stop."""
-        catch_up(self._markets)
-        catch_up(*self._events)
+        self._markets.catch_up()
+        side_by_side(self._spark, *[partial(job.catch_up, tidy) for job in self._events])
 
-    def start(self, every: str = "30 seconds") -> list[StreamingQuery]:
+    def start(self, every: str = "30 seconds", tidy_every: int = 120) -> list[StreamingQuery]:
         """Ingest until :meth:`stop` is called, with one batch per feed at each interval."""
-        catch_up(self._markets)
+        self._markets.catch_up()
         for job in (self._markets, *self._events):
-            self._running.append(job.start(every))
+            self._running.append(job.start(every, tidy_every))
         return list(self._running)
 
     def stop(self) -> None:

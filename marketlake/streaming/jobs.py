@@ -26,8 +26,8 @@ class MicroBatch:
     def append(self, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
         """Append rows, which ``key`` tells apart, except those that an earlier attempt wrote."""
         if self.is_replay:
-            table.recover()
             written = table.read(places=EVERYWHERE).where(F.col(BATCH_ID) == self.id)
+            # Inside a struct, nulls compare equal.
             rows = rows.withColumn("_key", F.struct(*key)).join(
                 written.select(F.struct(*key).alias("_key")), "_key", "left_anti"
             )
@@ -36,7 +36,7 @@ class MicroBatch:
 
 
 class StreamJob:
-    """A stream, what to do with each batch, and how to tidy the tables afterwards.
+    """A stream, the ``tables`` that it fills, how to ``write`` a batch, and how to ``tidy`` up.
 
     ``tidy`` is given the last batch that was tidied before. It only ever sees batches that Spark
     has committed, so it cannot disturb a replay. The checkpoint lies in the store, because batch
@@ -48,32 +48,44 @@ class StreamJob:
         store: Store,
         name: str,
         source: DataFrame,
+        tables: Sequence[Table],
         write: Callable[[MicroBatch], None],
         tidy: Callable[[int], None] | None = None,
     ):
+        self._name = f"{store.database.name}.{name}"
+        self._folder = store.root / "_streams" / name
         self._source = source
+        self._tables = tables
         self._write = write
         self._tidy = tidy
-        self._name = f"{store.database.name}.{name}"
-        self._folder = store.root / "_streams" / name
 
     def start(self, every: str = "30 seconds", tidy_every: int = 120) -> StreamingQuery:
         """Run until stopped, with a batch at each interval and a tidy step every so many."""
         return self._start(tidy_every, processingTime=every)
 
-    def catch_up(self) -> None:
-        """Process what has arrived so far, tidy, and stop."""
-        catch_up(self)
+    def catch_up(self, tidy: bool = True) -> None:
+        """Process what has arrived so far, and stop.
+
+        Tidying rewrites the months that changed, so frequent runs should leave it to a few.
+        """
+        query = self._start(tidy_every=None, availableNow=True)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+        if tidy:
+            self._tidy_up_to(int(self._folder.read_note(_STARTED) or 0))
 
     def _start(self, tidy_every: int | None, **trigger) -> StreamingQuery:
         def run_batch(rows: DataFrame, batch_id: int) -> None:
-            started = self._folder.read_note(_STARTED)
-            is_replay = started not in (None, str(batch_id - 1))
+            is_replay = self._folder.read_note(_STARTED) not in (None, str(batch_id - 1))
             if tidy_every and not is_replay:
-                self._tidy_after(batch_id - 1, tidy_every)
+                self._tidy_up_to(batch_id - 1, at_least=tidy_every)
             self._folder.write_note(_STARTED, str(batch_id))
             self._write(MicroBatch(rows, batch_id, is_replay))
 
+        for table in self._tables:
+            table.recover()
         return (
             self._source.writeStream.queryName(self._name)
             .option("checkpointLocation", (self._folder / "checkpoint").path)
@@ -82,26 +94,9 @@ class StreamJob:
             .start()
         )
 
-    def _tidy_after(self, committed: int, at_least: int = 1) -> None:
+    def _tidy_up_to(self, committed: int, at_least: int = 1) -> None:
         # The first batch has nothing to be merged with, so it counts as tidy.
         tidied = int(self._folder.read_note(_TIDIED) or 0)
         if self._tidy and committed - tidied >= at_least:
             self._tidy(tidied)
             self._folder.write_note(_TIDIED, str(committed))
-
-    def _finish(self, query: StreamingQuery) -> None:
-        query.awaitTermination()
-        self._tidy_after(int(self._folder.read_note(_STARTED) or 0))
-
-
-def catch_up(*jobs: StreamJob) -> None:
-    """Let jobs that write different tables catch up side by side. If one fails, all stop."""
-    queries = []
-    try:
-        for job in jobs:
-            queries.append(job._start(tidy_every=None, availableNow=True))
-        for job, query in zip(jobs, queries, strict=True):
-            job._finish(query)
-    finally:
-        for query in queries:
-            query.stop()

@@ -94,7 +94,8 @@ def stream_trade_quotes(store: Store, trades: DataFrame, books: DataFrame) -> St
             matches.upsert(batch, matched.withColumnRenamed("match", "quote"))
             batch.append(quote_log, new_quotes, ["event_id"])
 
-    return StreamJob(store, TRADE_QUOTES.name, both_feeds(trades, books), write, matches.compact)
+    events, tables = both_feeds(trades, books), [matches.parts, quote_log]
+    return StreamJob(store, TRADE_QUOTES.name, events, tables, write, matches.compact)
 
 
 def _stored_near(table: Table, events: DataFrame, direction: int) -> DataFrame:

@@ -64,12 +64,11 @@ class UpsertTable:
         def write(batch: MicroBatch) -> None:
             self.upsert(batch, changes_of(batch.rows))
 
-        return StreamJob(self._store, self._spec.name, source, write, self.compact)
+        return StreamJob(self._store, self._spec.name, source, [self.parts], write, self.compact)
 
     def compact(self, after_batch: int) -> None:
         """Store one part per key in the partitions that batches after ``after_batch`` changed."""
         parts = self.parts
-        parts.recover()
         changed = parts.partitions()
         if self._spec.month_of:
             changed = parts.partitions_of(parts.read().where(F.col(BATCH_ID) > after_batch))

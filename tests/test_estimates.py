@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from marketlake.queries import estimates
-from marketlake.queries.dataset_sql import HISTORY_TRADES, utc_day, utc_month
+from marketlake.queries.dataset_sql import HISTORY_TRADES, floored, utc_day, utc_month
 from tests.compare import duckdb_over
 
 
@@ -63,8 +63,9 @@ def test_distinct_activity(spark, tables):
 def test_feed_lag(spark, tables):
     lags = exact_groups(
         tables,
-        f"""SELECT feed || {utc_day("received_at")}, epoch_us(received_at) // 1000 - sent
-            FROM (SELECT 'trades' AS feed, received_at, epoch_us(ts) // 1000 AS sent
+        f"""SELECT feed || {utc_day("received_at")},
+                   epoch_ms({floored("received_at", 1000)}) - sent
+            FROM (SELECT 'trades' AS feed, received_at, epoch_ms({floored("ts", 1000)}) AS sent
                   FROM live_trades WHERE ts IS NOT NULL
                   UNION ALL SELECT 'books', received_at, try_cast(ts_ms AS BIGINT)
                   FROM live_books WHERE regexp_full_match(ts_ms, '[0-9]{{1,14}}'))""",

@@ -2,10 +2,11 @@
 
 import importlib
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.compare import assert_matches_sql
+from tests.compare import assert_same_table, duckdb_over
 
 MODULES = "markets trades books liquidity trading epochs audits tables upkeep streams".split()
 
@@ -19,8 +20,30 @@ def queries_with_sql():
                 yield pytest.param(query, getattr(statements, query_name.upper()), id=query_name)
 
 
+@pytest.fixture(scope="module")
+def folders(data_dir, odd_dir):
+    return {"sample": data_dir, "odd": odd_dir}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The selected queries' results. A small query leaves most cores idle, so a few run at once."""
+
+    def run(query, tables):
+        return query(spark, folders[tables]).toArrow()
+
+    cases = [
+        (item.callspec.params["query"], item.callspec.params["tables"])
+        for item in request.session.items
+        if item.module is request.module
+    ]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
-@pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
-def test_query_matches_its_sql(spark, request, tables, query, sql):
-    folder = request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, folder), sql, folder)
+@pytest.mark.parametrize("tables", ["sample", "odd"])
+def test_query_matches_its_sql(results, folders, tables, query, sql):
+    expected = duckdb_over(folders[tables]).sql(sql).to_arrow_table()
+    assert_same_table(results[query, tables].result(), expected)

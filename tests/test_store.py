@@ -37,6 +37,16 @@ def test_recovery_finds_a_month_that_the_catalog_was_never_told_of(store):
     assert store.trades.count() == 2
 
 
+def test_finished_tasks_of_a_killed_write_are_not_committed_by_the_next(store):
+    store.trades.append(trades(trade()))
+    folder = Path(store.trades.tiers[HOT].folder.path)
+    left_behind = folder / "_temporary" / "0" / "task_202501010000_0001_m_000000" / "yyyymm=202501"
+    left_behind.mkdir(parents=True)
+    shutil.copy(data_files(str(folder)).pop(), left_behind / "part-killed.parquet")
+    store.trades.append(trades(trade(at(1))))
+    assert store.trades.count() == 2
+
+
 def test_a_folder_with_foreign_files_is_not_adopted(spark, tmp_path):
     foreign = tmp_path / "hot" / "trades" / "notes.txt"
     foreign.parent.mkdir(parents=True)

@@ -176,6 +176,21 @@ def test_an_event_out_of_order_unites_two_sessions(store, logs):
     ]
 
 
+def test_a_running_job_tidies_between_batches_and_readers_see_no_difference(store, logs):
+    store.markets.append(versions(version()))
+    for number in range(4):
+        logs.deliver(TRADES, [trade_event(number, 50 - number, raw_price=(number + 1) / 8)])
+    job = market_views.stream_minute_bars(store, *logs.streams(TRADES))
+    query = job.start(every="0 seconds", tidy_every=2)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    bars = UpsertTable(store, market_views.MINUTE_BARS)
+    assert bars.parts.count() == 2
+    assert values(bars.read(), "open_price", "close_price", "trade_count") == [(0.5, 0.125, 4)]
+
+
 def test_book_files_are_loaded_once_and_entered_in_the_ledger(store, tmp_path):
     store.markets.append(versions(version()))
     folder = tmp_path / "scrape"
