@@ -4,14 +4,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.analytics.market_history import changed_versions
+from marketlake.folders import materialize
 from marketlake.functions.times import DAY, slot_start, utc_date, utc_month
 from marketlake.functions.trades import dollars_with_sign, vwap_weight
 from marketlake.operators.markets import UNKNOWN_CATEGORY, current
 from marketlake.operators.relational import lookup
 from marketlake.operators.series import asof_join
-from marketlake.schemas import MONTH
-from marketlake.storage.folders import materialize
-from marketlake.storage.tiers import PLACE
+from marketlake.schemas import MONTH, PLACE
 
 
 def _count_and_dollars() -> list[Column]:

@@ -24,7 +24,7 @@ from marketlake.storage.store import Store
 from marketlake.storage.tiers import StoreError
 from marketlake.streaming import feed_health, market_views, trade_quotes
 from marketlake.streaming.book_files import stream_book_files
-from marketlake.streaming.ingest import LiveIngestor
+from marketlake.streaming.ingest import LiveIngestor, readmit_quarantined_trades
 from marketlake.streaming.jobs import StreamJob
 
 Options = argparse.Namespace
@@ -99,8 +99,11 @@ def _backfill(store: Store, options: Options) -> Report:
 
 
 def _repair(store: Store, options: Options) -> Report:
-    """Reframe the live trades whose market's token order has been reversed."""
-    return {"repaired": repairs.repair_flipped_trades(store).count()}
+    """Apply today's market tokens to live trades that were flipped or quarantined."""
+    return {
+        "reframed": repairs.repair_flipped_trades(store).count(),
+        "readmitted": readmit_quarantined_trades(store).count(),
+    }
 
 
 def _check(store: Store, options: Options) -> Report:

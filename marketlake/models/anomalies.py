@@ -10,13 +10,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.folders import materialize
 from marketlake.functions.times import MINUTE, slot_number
 from marketlake.functions.trades import canonical_price, is_valid_price, resolve_token_by_id
 from marketlake.functions.values import is_positive
 from marketlake.operators.markets import with_tokens
 from marketlake.operators.rejects import first_failure
 from marketlake.operators.relational import lookup, union_all
-from marketlake.storage.folders import materialize
 
 # The first and the ninth decile of a normal distribution lie this many deviations apart.
 _DECILE_RANGE = 2.563
@@ -52,7 +52,7 @@ SIGNALS = (
     Signal("trade_price", least_scale=0.015, is_price=True),
     Signal("trade_size", least_scale=0.5),
     Signal("mid_price", least_scale=0.015, is_price=True),
-    Signal("spread", least_scale=0.4),
+    Signal("spread", least_scale=0.3),
     Signal("levels", least_scale=0.4),
 )
 

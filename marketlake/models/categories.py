@@ -9,10 +9,10 @@ from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.folders import materialize
 from marketlake.functions.times import time_literal
 from marketlake.functions.values import strip
 from marketlake.operators.markets import UNKNOWN_CATEGORY
-from marketlake.storage.folders import materialize
 
 log = logging.getLogger(__name__)
 

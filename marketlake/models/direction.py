@@ -14,8 +14,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.folders import Folder, materialize
 from marketlake.functions.times import MINUTE, time_literal
-from marketlake.storage.folders import Folder, materialize
 
 log = logging.getLogger(__name__)
 

@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.storage.folders import materialize
+from marketlake.folders import materialize
 
 TRAITS = ("log_spread", "log_depth", "mean_levels")
 

@@ -8,8 +8,8 @@ neighbours of a hub are reduced by an aggregate, never gathered in one task.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.folders import materialize, scratch_folder
 from marketlake.operators.relational import lookup
-from marketlake.storage.folders import materialize, scratch_folder
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlake.folders import materialize
 from marketlake.functions.times import slot_start
 from marketlake.functions.trades import canonical_price, resolve_token_by_id, trade_sign
 from marketlake.functions.values import holds
@@ -12,11 +13,9 @@ from marketlake.operators.markets import with_tokens
 from marketlake.operators.rejects import stamped
 from marketlake.operators.relational import cached, lookup, repeat_rows, union_all
 from marketlake.operators.trades import flag_invariants
-from marketlake.schemas import MONTH, TRADE, TableSpec
-from marketlake.storage.folders import materialize
+from marketlake.schemas import MONTH, PLACE, TRADE, TableSpec
 from marketlake.storage.store import Store
 from marketlake.storage.table import EVERYWHERE
-from marketlake.storage.tiers import PLACE
 
 # What identifies a fill. Not the hash alone, as a transaction has many fills; not the time, on
 # which the feed and the history disagree.

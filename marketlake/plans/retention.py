@@ -13,15 +13,15 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.folders import materialize
 from marketlake.functions.times import Age, has_aged, last_month_with
 from marketlake.operators.markets import ATTRIBUTES, VERSION_ORDER
 from marketlake.operators.relational import greatest_per_key, lookup, union_all
-from marketlake.schemas import MONTH
+from marketlake.schemas import MONTH, PLACE
 from marketlake.session import side_by_side
-from marketlake.storage.folders import materialize
 from marketlake.storage.store import Store
 from marketlake.storage.table import Table
-from marketlake.storage.tiers import ARCHIVE, COLD, PLACE
+from marketlake.storage.tiers import ARCHIVE, COLD
 
 COLD_AFTER = Age(days=3)
 TRADE_LIFE = Age(months=12)

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.folders import materialize
 from marketlake.functions import books as measures
 from marketlake.operators import book_lines, books
 from marketlake.operators.rejects import REASON
 from marketlake.queries.dataset import Dataset
-from marketlake.storage.folders import materialize
 
 
 def book_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,9 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.analytics.epochs import epoch_features
+from marketlake.folders import scratch_folder
 from marketlake.models import anomalies, categories, direction, liquidity_classes
 from marketlake.queries.dataset import Dataset
-from marketlake.storage.folders import scratch_folder
 
 SCORE_FROM = datetime(2025, 1, 1, tzinfo=UTC)
 HOLD_OUT_FROM = datetime(2024, 11, 1, tzinfo=UTC)

@@ -18,6 +18,14 @@ def stream_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.trades.read().select("event_id", *TRADE)
 
 
+def readmit_quarantined_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live trades that were quarantined on arrival and that a later version lets in."""
+    data = Dataset(spark, data_dir)
+    store = data.store_with_markets()
+    ingest.stream_trades(store, data.feed("live_trades"), tokens_on_arrival=True).catch_up()
+    return ingest.readmit_quarantined_trades(store)
+
+
 def stream_sample_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshots table after the book feed has been sampled every 30 seconds."""
     data = Dataset(spark, data_dir)

@@ -7,10 +7,17 @@ from marketlake.queries.dataset_sql import (
     SNAPSHOTS,
     floored,
 )
+from marketlake.queries.tables_sql import EVENTS_JUDGED_ON_ARRIVAL
 from marketlake.queries.trading_sql import BUY_DOLLARS, SELL_DOLLARS, VWAP
 
 STREAM_TRADES = LIVE_TRADES
 
+READMIT_QUARANTINED_TRADES = f"""
+    SELECT * FROM ({LIVE_TRADES})
+    WHERE event_id IN (
+        SELECT event_id FROM ({EVENTS_JUDGED_ON_ARRIVAL}) WHERE reject_reason IS NOT NULL)
+"""
+
 STREAM_SAMPLE_BOOKS = BOOK_SAMPLES
 
 STREAM_MARKET_UPDATES = f"""

@@ -5,8 +5,10 @@ from dataclasses import dataclass, field
 Columns = dict[str, str]
 """Column names and their SQL types, in order."""
 
+# The two kinds of partition column, and the column that says in which tier a row lies.
 MONTH = "yyyymm"
 GENERATION = "generation"
+PLACE = "place"
 
 
 def ddl(columns: Columns) -> str:
@@ -142,6 +144,9 @@ MARKET = {
 
 MARKET_VERSIONS = {"version_id": "bigint", **MARKET}
 
+# Bookkeeping: a live row has the feed's event_id or version_id and the stream's batch_id, and a
+# sampled book its window_start. A scraped book has its file_name and line_id. A row that was added
+# to an existing month of another tier has that rewrite's move_id.
 TRADES = TableSpec(
     name="trades",
     columns={**TRADE, "ingested_at": "timestamp"},

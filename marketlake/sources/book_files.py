@@ -9,16 +9,16 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.folders import Folder
 from marketlake.schemas import BOOK_LINES, ddl
 from marketlake.session import set_default
 from marketlake.sources import zstd_lines
 from marketlake.sources.feeds import ANY_FILE_AGE
-from marketlake.storage.folders import Folder
 
 BOOK_FILE_SUFFIX = ".jsonl.zst"
 
-# The compressed input that one task should parse; about six times as much text.
-TASK_BYTES = 32 << 20
+# Limits on the compressed input that one task parses; it is about six times as much text.
+MIN_TASK_BYTES, MAX_TASK_BYTES = 1 << 20, 128 << 20
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -49,43 +49,40 @@ def list_book_files(spark: SparkSession, folder: str, limit: int = 0) -> DataFra
     return spark.createDataFrame(pa.table(listing))
 
 
-def scan_books_zstd(folder: str, files: DataFrame, task_bytes: int = TASK_BYTES) -> DataFrame:
+def scan_books_zstd(folder: str, files: DataFrame, task_bytes: int | None = None) -> DataFrame:
     """The lines of the listed files, as :func:`zstd_lines.unpack_files` describes them.
 
     A zstd file cannot be split, so one task has to decompress it. Parsing costs far more than
     that, so the lines of a file larger than ``task_bytes`` are dealt out over many tasks. The
-    lines of all other files are never shuffled.
+    lines of all other files are never shuffled. By default a task gets an even share of the bytes.
     """
     spark = files.sparkSession
+    cores = spark.sparkContext.defaultParallelism
     unpack = partial(zstd_lines.unpack_files, Folder(spark, folder).uri)
-    is_large = F.col("size") > task_bytes
-
-    def task_count(size: int) -> int:
-        return max(spark.sparkContext.defaultParallelism, math.ceil(size / task_bytes))
+    total, largest = (size or 0 for size in files.agg(F.sum("size"), F.max("size")).first())
+    task_bytes = task_bytes or min(max(total // cores, MIN_TASK_BYTES), MAX_TASK_BYTES)
+    tasks = max(cores, math.ceil(total / task_bytes))
 
-    def lines_of(chosen: DataFrame, tasks: int) -> DataFrame:
+    def lines_of(chosen: DataFrame) -> DataFrame:
         return chosen.select("file_name").repartition(tasks).mapInArrow(unpack, ddl(BOOK_LINES))
 
-    small_bytes, large_bytes, large_files = files.agg(
-        F.sum(F.when(~is_large, F.col("size"))),
-        F.sum(F.when(is_large, F.col("size"))),
-        F.count_if(is_large),
-    ).first()
-    lines = lines_of(files.where(~is_large), task_count(small_bytes or 0))
-    if large_files:
-        long_texts = lines_of(files.where(is_large), large_files)
-        lines = lines.union(long_texts.repartition(task_count(large_bytes), "file_name", "line_id"))
-    return lines
+    if largest <= task_bytes:
+        return lines_of(files)
+    is_large = F.col("size") > task_bytes
+    dealt_out = lines_of(files.where(is_large)).repartition(tasks, "file_name", "line_id")
+    return lines_of(files.where(~is_large)).union(dealt_out)
 
 
 def watch_book_files(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """A stream with the ``file_name`` of each book file that lands in the folder."""
+    """A stream with the ``file_name`` of each book file that lands in or below the folder."""
     # By default Spark looks up a batch's files with one task each, which outlasts loading them.
     set_default(spark, _LISTING_TASKS, 4 * spark.sparkContext.defaultParallelism)
     reader = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
         .options(pathGlobFilter=f"*{BOOK_FILE_SUFFIX}", **ANY_FILE_AGE)
+        # Without this, subfolders would be read as partitions and could stop the stream.
+        .option("recursiveFileLookup", True)
     )
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)

@@ -1 +1 @@
-"""The store: Parquet tables in the Spark catalog, and scratch space beside them."""
+"""The store: Parquet tables in the Spark catalog, tiered and safely rewritten."""

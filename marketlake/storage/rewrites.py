@@ -14,10 +14,10 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.folders import Folder, WorkFolder, materialize
 from marketlake.operators.relational import union_all
-from marketlake.schemas import ddl
-from marketlake.storage.folders import Folder, WorkFolder, materialize
-from marketlake.storage.tiers import ARCHIVE, COLD, HOT, PLACE, Partition, StoreError, Tier
+from marketlake.schemas import PLACE, ddl
+from marketlake.storage.tiers import ARCHIVE, COLD, HOT, Partition, StoreError, Tier
 
 _ROWS, _PLAN, _WRITTEN, _PUBLISHED = "rows", "plan.json", "written", "published"
 

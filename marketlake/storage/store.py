@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.folders import Folder, scratch_folder
 from marketlake.operators.markets import markets_latest_view, token_pairs
 from marketlake.operators.relational import union_all
 from marketlake.schemas import MARKETS, MONTH, SNAPSHOTS, TRADES, TableSpec
 from marketlake.session import configure
-from marketlake.storage.folders import Folder, scratch_folder
 from marketlake.storage.table import Table
 from marketlake.storage.tiers import ARCHIVE, COLD, HOT, Database, StoreError
 

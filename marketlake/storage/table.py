@@ -6,21 +6,12 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.folders import Folder
 from marketlake.functions.times import month_of, time_literal, utc_month
 from marketlake.operators.relational import union_all
-from marketlake.schemas import MONTH, TableSpec
-from marketlake.storage.folders import Folder
+from marketlake.schemas import MONTH, PLACE, TableSpec
 from marketlake.storage.rewrites import Rewrites
-from marketlake.storage.tiers import (
-    ARCHIVE,
-    COLD,
-    HOT,
-    PLACE,
-    Database,
-    Partition,
-    StoreError,
-    Tier,
-)
+from marketlake.storage.tiers import ARCHIVE, COLD, HOT, Database, Partition, StoreError, Tier
 
 ONLINE = (HOT, COLD)
 EVERYWHERE = (HOT, COLD, ARCHIVE)

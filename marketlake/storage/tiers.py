@@ -7,19 +7,19 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.folders import Folder
 from marketlake.schemas import TableSpec, ddl
-from marketlake.storage.folders import Folder
 
 HOT, COLD, ARCHIVE = "hot", "cold", "archive"
 
-PLACE = "place"
-"""The column that says in which tier a row lies."""
-
 Partition = tuple[str, int]
 """A place and a month, or a place and a generation."""
 
 _OWNER_MARK = "_marketlake_table"
 
+# About half a gigabyte of trades.
+_FILE_ROWS = 16_000_000
+
 
 class StoreError(RuntimeError):
     """The store is not in the state that a job needs."""
@@ -100,7 +100,9 @@ class Tier:
             CREATE TABLE IF NOT EXISTS {self.name}
             ({ddl(self.spec.stored_columns)}, {self.spec.partition} int)
             USING parquet
-            OPTIONS (compression 'zstd', partitionOverwriteMode 'dynamic')
+            OPTIONS (
+                compression 'zstd', partitionOverwriteMode 'dynamic', maxRecordsPerFile {_FILE_ROWS}
+            )
             PARTITIONED BY ({self.spec.partition})
             """
         )

@@ -33,9 +33,9 @@ def stream_book_files(store: Store, folder: str, max_files: int | None = None) -
 
 
 def _files_to_load(announced: DataFrame, folder: str) -> DataFrame:
-    """The announced files, and those that Spark's file source never announces.
+    """The files directly in the folder that were announced, or that never would be.
 
-    It overlooks empty files and names that start with a dot or an underscore.
+    Spark's file source overlooks empty files and names that start with a dot or an underscore.
     """
     is_overlooked = (F.col("size") == 0) | F.col("file_name").rlike("^[._]")
     return (

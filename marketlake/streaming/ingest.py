@@ -1,6 +1,6 @@
 """Live ingestion: the metadata, trade and book feeds into the store's three tables."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
 
@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from marketlake.folders import frozen, materialize
+from marketlake.functions.times import utc_month
 from marketlake.operators.books import (
     BOOK_ORDER,
     SAMPLE_KEY,
@@ -25,11 +27,10 @@ from marketlake.operators.markets import (
 from marketlake.operators.rejects import REASON, accepted, rejected, stamped
 from marketlake.operators.relational import cached, greatest_per_key, sum_by_key
 from marketlake.operators.trades import judge_events, live_trades
-from marketlake.schemas import LIVE_BOOKS, LIVE_TRADES, MONTH, SNAPSHOT, TableSpec
+from marketlake.schemas import LIVE_BOOKS, LIVE_TRADES, MONTH, PLACE, SNAPSHOT, TableSpec
 from marketlake.session import side_by_side
-from marketlake.storage.folders import frozen
 from marketlake.storage.store import Store
-from marketlake.storage.tiers import PLACE
+from marketlake.storage.table import EVERYWHERE, Table
 from marketlake.streaming.jobs import BATCH_ID, MicroBatch, StreamJob
 
 TRADE_QUARANTINE = TableSpec(
@@ -70,12 +71,33 @@ def stream_trades(store: Store, events: DataFrame, *, tokens_on_arrival: bool =
 
     def write(batch: MicroBatch) -> None:
         with _with_tokens(store, batch.rows, tokens_on_arrival) as rows:
-            batch.append(store.trades, stamped(live_trades(rows)), ["event_id"])
-            batch.append(quarantine, rejected(judge_events(rows)), ["event_id"])
+            trades, rejects = stamped(live_trades(rows)), rejected(judge_events(rows))
+            _append_events(batch, {store.trades: trades, quarantine: rejects})
 
     return StreamJob(store, "trades", events, [store.trades, quarantine], write)
 
 
+def readmit_quarantined_trades(store: Store) -> DataFrame:
+    """Move into the trades table, and return, the quarantined events that today's tokens accept.
+
+    They leave the quarantine only once they are stored, and none is stored twice after a stop.
+    """
+    trades, quarantine = store.trades, store.side_table(TRADE_QUARANTINE)
+    trades.recover()
+    quarantine.recover()
+    events = quarantine.read().select(*LIVE_TRADES)
+    readmitted = materialize(live_trades(with_tokens(events, store.markets_latest())))
+
+    months = readmitted.select(utc_month(F.col("timestamp"))).distinct().collect()
+    if months:
+        stored = trades.read(places=EVERYWHERE).where(F.col(MONTH).isin([row[0] for row in months]))
+        trades.append(stamped(readmitted.join(stored, "event_id", "left_anti")))
+        quarantine.rewrite(
+            quarantine.partitions(), lambda rows: rows.join(readmitted, "event_id", "left_anti")
+        )
+    return readmitted
+
+
 def stream_sample_books(
     store: Store, events: DataFrame, *, every: int = SAMPLE_SECONDS, tokens_on_arrival: bool = False
 ) -> StreamJob:
@@ -91,8 +113,7 @@ def stream_sample_books(
         with _with_tokens(store, measured, tokens_on_arrival) as rows:
             books = judge_books(rows)
             samples = sample_books(accepted(books).select("event_id", *SNAPSHOT), every)
-            batch.append(store.snapshots, stamped(samples), ["event_id"])
-            batch.append(quarantine, rejected(books), ["event_id"])
+            _append_events(batch, {store.snapshots: stamped(samples), quarantine: rejected(books)})
 
     tidy = partial(drop_superseded_samples, store)
     return StreamJob(store, "books", events, [store.snapshots, quarantine], write, tidy)
@@ -148,6 +169,11 @@ def ingestion_summary(store: Store) -> DataFrame:
     return sum_by_key(parts, [market]).where(F.col("version_rows") > 0)
 
 
+def _append_events(batch: MicroBatch, outputs: Mapping[Table, DataFrame]) -> None:
+    appends = [partial(batch.append, table, rows, ["event_id"]) for table, rows in outputs.items()]
+    side_by_side(batch.rows.sparkSession, *appends)
+
+
 @contextmanager
 def _with_tokens(store: Store, events: DataFrame, on_arrival: bool) -> Iterator[DataFrame]:
     """The events with ``asset_ids``, computed once for both a table and its quarantine.
@@ -175,8 +201,8 @@ class LiveIngestor:
     """Runs the three feeds together, creating missing tables first.
 
     The metadata feed is caught up before any event is read, and each event is judged by the
-    tokens known when it was received. Replaying a backlog so gives the same tables as having been
-    online all along.
+    tokens known when it was received. A trade that outruns its market's first version waits in the
+    quarantine for :func:`readmit_quarantined_trades`.
     """
 
     def __init__(self, store: Store, versions: DataFrame, trades: DataFrame, books: DataFrame):

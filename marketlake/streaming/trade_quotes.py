@@ -18,7 +18,7 @@ from marketlake.storage.store import Store
 from marketlake.storage.table import Table
 from marketlake.streaming.jobs import BATCH_ID, MicroBatch, StreamJob
 from marketlake.streaming.market_views import both_feeds, trades_and_snapshots
-from marketlake.streaming.upserts import UpsertSpec, UpsertTable
+from marketlake.streaming.upserts import UpsertSpec, UpsertTable, compact_batches
 
 # How long a quote stays in force, in seconds.
 QUOTE_LIFE = MINUTE
@@ -94,8 +94,12 @@ def stream_trade_quotes(store: Store, trades: DataFrame, books: DataFrame) -> St
             matches.upsert(batch, matched.withColumnRenamed("match", "quote"))
             batch.append(quote_log, new_quotes, ["event_id"])
 
+    def tidy(after_batch: int) -> None:
+        matches.compact(after_batch)
+        compact_batches(quote_log, after_batch)
+
     events, tables = both_feeds(trades, books), [matches.parts, quote_log]
-    return StreamJob(store, TRADE_QUOTES.name, events, tables, write, matches.compact)
+    return StreamJob(store, TRADE_QUOTES.name, events, tables, write, tidy)
 
 
 def _stored_near(table: Table, events: DataFrame, direction: int) -> DataFrame:

@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.operators.summaries import Summary
-from marketlake.schemas import MONTH, Columns, TableSpec
+from marketlake.schemas import MONTH, PLACE, Columns, TableSpec
 from marketlake.storage.store import Store
+from marketlake.storage.table import Table
 from marketlake.streaming.jobs import BATCH_ID, MicroBatch, StreamJob
 
+_NEW_SHARE = 0.25
+
 
 @dataclass(frozen=True)
 class UpsertSpec:
@@ -67,9 +70,19 @@ class UpsertTable:
         return StreamJob(self._store, self._spec.name, source, [self.parts], write, self.compact)
 
     def compact(self, after_batch: int) -> None:
-        """Store one part per key in the partitions that batches after ``after_batch`` changed."""
-        parts = self.parts
-        changed = parts.partitions()
-        if self._spec.month_of:
-            changed = parts.partitions_of(parts.read().where(F.col(BATCH_ID) > after_batch))
-        parts.rewrite(changed, self._spec.summary.merge, shuffle=True)
+        """Store one part per key in the partitions where that is worth it."""
+        compact_batches(self.parts, after_batch, self._spec.summary.merge)
+
+
+def compact_batches(
+    table: Table, after_batch: int, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> None:
+    """Merge and sort the partitions that batches after ``after_batch`` have grown enough.
+
+    A partition waits until a good share of it is new. So compaction costs a bounded multiple of
+    what was appended, and one late event never has an old month rewritten.
+    """
+    is_due = (F.max(BATCH_ID) > after_batch) & (F.count(BATCH_ID) >= _NEW_SHARE * F.count("*"))
+    growth = table.read().groupBy(PLACE, table.spec.partition).agg(is_due.alias("is_due"))
+    due = table.partitions_of(growth.where("is_due"))
+    table.rewrite(due, lambda rows: merge(rows).drop(BATCH_ID), shuffle=True)

@@ -12,10 +12,10 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stop_at_write(number: int, rows_written: int | None = 0) -> Iterator[None]:
-    """Raise :class:`Stopped` at the given change to any table, counted from 1.
+def stop_at_write(number: int, rows_written: int = 0) -> Iterator[None]:
+    """Raise :class:`Stopped` from the given change to any table on, counted from 1.
 
-    If that change is an insert, it first commits ``rows_written`` of its rows; None means all.
+    An insert that is stopped first commits ``rows_written`` of its rows.
     """
     insert, drop_partitions = Tier.insert, Tier.drop_partitions
     seen = 0
@@ -23,13 +23,13 @@ def stop_at_write(number: int, rows_written: int | None = 0) -> Iterator[None]:
     def is_due() -> bool:
         nonlocal seen
         seen += 1
-        return seen == number
+        return seen >= number
 
     def faulty_insert(tier, rows, **options):
         if not is_due():
             return insert(tier, rows, **options)
-        if rows_written != 0:
-            insert(tier, rows.limit(rows_written) if rows_written else rows, **options)
+        if rows_written:
+            insert(tier, rows.limit(rows_written), **options)
         raise Stopped
 
     def faulty_drop(tier, values):

@@ -148,7 +148,8 @@ def test_the_command_line_runs_a_whole_store(spark, scrape, tmp_path, capsys, mo
     run("follow", "minute_bars", logs[1], "--feed-format=json")
     assert spark.table("cli.minute_bars").count() == 1
     assert {row["source"]: row["bad_price"] for row in run("check")} == {"history": 0, "live": 1}
-    assert (run("backfill", *csv), run("repair")) == ({"appended": 0}, {"repaired": 0})
+    assert run("backfill", *csv) == {"appended": 0}
+    assert run("repair") == {"reframed": 0, "readmitted": 0}
     report = run("retention", "--as-of", "2025-01-31T23:59:59")
     assert [row["row_count"] for row in report if row["table_name"] == "trades"] == [0, 3, 1]
     assert run("cluster", "--months", "202402")["trades"] == 3

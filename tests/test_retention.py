@@ -5,8 +5,9 @@ import pytest
 from marketlake import Store
 from marketlake.analytics.audits import market_positions
 from marketlake.plans import retention
+from marketlake.schemas import PLACE
 from marketlake.storage.table import EVERYWHERE
-from marketlake.storage.tiers import ARCHIVE, HOT, PLACE
+from marketlake.storage.tiers import ARCHIVE, HOT
 from tests.rows import (
     at,
     data_files,

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from marketlake import Store, StoreError
-from marketlake.storage.folders import scratch_folder
+from marketlake.folders import scratch_folder
 from marketlake.storage.tiers import HOT
 from tests.rows import at, data_files, trade, trades, utc, values, version, versions
 

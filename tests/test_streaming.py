@@ -18,8 +18,18 @@ from marketlake.streaming import feed_health, ingest, market_views, trade_quotes
 from marketlake.streaming.book_files import stream_book_files
 from marketlake.streaming.upserts import UpsertTable
 from tests.compare import assert_matches_sql
-from tests.rows import at, book_event, book_line, frame, trade_event, values, version, versions
-from tests.stops import stop_at_write
+from tests.rows import (
+    at,
+    book_event,
+    book_line,
+    data_files,
+    frame,
+    trade_event,
+    values,
+    version,
+    versions,
+)
+from tests.stops import Stopped, stop_at_write
 
 TRADES, BOOKS, VERSIONS = "live_trades", "live_books", "market_versions"
 
@@ -131,6 +141,18 @@ def test_heavy_markets_keep_their_bounds_with_few_counters(spark, store, replay_
         assert 0 <= exact[market] - estimate <= total / counters
 
 
+def test_a_quarantined_trade_is_readmitted_once_when_its_market_appears(store, logs):
+    logs.deliver(TRADES, [trade_event(1), trade_event(2), trade_event(3, side="hold")])
+    ingest.stream_trades(store, *logs.streams(TRADES)).catch_up()
+    store.markets.append(versions(version()))
+    with pytest.raises(Stopped), stop_at_write(1, 1):
+        ingest.readmit_quarantined_trades(store)
+    ingest.readmit_quarantined_trades(store)
+    assert values(store.trades.read(), "event_id") == [1, 2]
+    assert values(store.side_table(ingest.TRADE_QUARANTINE).read(), "event_id") == [3]
+    assert ingest.readmit_quarantined_trades(store).count() == 0
+
+
 def test_a_late_book_replaces_a_sample_that_has_gone_cold(store, logs):
     store.markets.append(versions(version()))
     logs.deliver(BOOKS, [book_event(1, 10)])
@@ -191,6 +213,21 @@ def test_a_running_job_tidies_between_batches_and_readers_see_no_difference(stor
     assert values(bars.read(), "open_price", "close_price", "trade_count") == [(0.5, 0.125, 4)]
 
 
+def test_one_late_trade_amends_its_bar_without_a_rewrite_of_the_month(store, logs):
+    store.markets.append(versions(version()))
+    job = market_views.stream_minute_bars(store, *logs.streams(TRADES))
+    bars = UpsertTable(store, market_views.MINUTE_BARS)
+    for first in (0, 10):
+        logs.deliver(TRADES, [trade_event(n, n * 60) for n in range(first, first + 10)])
+    job.catch_up()
+    compacted = data_files(store.root.path)
+
+    logs.deliver(TRADES, [trade_event(99, 1)])
+    job.catch_up()
+    assert compacted < data_files(store.root.path)
+    assert values(bars.read(), "trade_count") == [1] * 19 + [2]
+
+
 def test_book_files_are_loaded_once_and_entered_in_the_ledger(store, tmp_path):
     store.markets.append(versions(version()))
     folder = tmp_path / "scrape"
@@ -198,7 +235,9 @@ def test_book_files_are_loaded_once_and_entered_in_the_ledger(store, tmp_path):
     three_books = zstandard.compress(f"{book_line()}\n".encode() * 3)
     (folder / "1.jsonl.zst").write_bytes(three_books)
     (folder / "2.jsonl.zst").write_bytes(three_books[:-2])
-    (folder / "3.jsonl.zst.tmp").write_bytes(three_books)
+    for ignored in ("3.jsonl.zst.tmp", "retry/3.jsonl.zst", "day=1/3.jsonl.zst"):
+        (folder / ignored).parent.mkdir(exist_ok=True)
+        (folder / ignored).write_bytes(three_books)
     stream_book_files(store, str(folder)).catch_up()
 
     (folder / "4 é%.jsonl.zst").write_bytes(three_books)
