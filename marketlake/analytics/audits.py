@@ -13,7 +13,7 @@ from marketlake.functions.trades import (
 )
 from marketlake.functions.values import holds, is_filled, is_positive
 from marketlake.operators.markets import current, token_pairs
-from marketlake.operators.relational import lookup, sum_by_key, union_all
+from marketlake.operators.relational import broadcast_if_small, lookup, sum_by_key, union_all
 from marketlake.operators.trades import bulk_reading, filter_valid_trades
 from marketlake.schemas import MONTH, TRADE
 
@@ -105,7 +105,7 @@ def reconcile_market_volume(listing: DataFrame, history: DataFrame) -> DataFrame
     )
     amount_error = F.abs(F.col("usd_amount") - F.col("price") * F.col("token_amount"))
     traded = (
-        lookup(filter_valid_trades(history), markets, ["market_id"], "inner")
+        lookup(filter_valid_trades(history), broadcast_if_small(markets), ["market_id"], "inner")
         .groupBy("market_id")
         .agg(
             F.count("*").alias("trade_count"),

@@ -20,7 +20,7 @@ from marketlake.functions.times import (
 )
 from marketlake.operators.bars import BAR, BAR_COLUMNS, bar_parts
 from marketlake.operators.markets import current
-from marketlake.operators.relational import lookup
+from marketlake.operators.relational import broadcast_if_small, lookup
 from marketlake.operators.series import SLICE, with_overlapping_slices
 
 
@@ -91,7 +91,7 @@ def price_before_resolution(
         return F.max(F.when(F.col("timestamp") <= moment, _priced_moment()))
 
     prices = (
-        lookup(trades, resolved, ["condition_id"], "inner")
+        lookup(trades, broadcast_if_small(resolved), ["condition_id"], "inner")
         .where(F.col("timestamp") <= F.col("resolution_time"))
         .groupBy("condition_id")
         .agg(

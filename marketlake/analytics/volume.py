@@ -8,7 +8,7 @@ from marketlake.folders import materialize
 from marketlake.functions.times import DAY, slot_start, utc_date, utc_month
 from marketlake.functions.trades import dollars_with_sign, vwap_weight
 from marketlake.operators.markets import UNKNOWN_CATEGORY, current
-from marketlake.operators.relational import lookup
+from marketlake.operators.relational import broadcast_if_small, lookup
 from marketlake.operators.series import asof_join
 from marketlake.schemas import MONTH, PLACE
 
@@ -67,7 +67,7 @@ def volume_by_category_as_of(trades: DataFrame, versions: DataFrame) -> DataFram
     dated = trades.withColumn("day", slot_start(F.col("timestamp"), DAY))
     moment = F.when(F.col("hit"), F.col("timestamp")).otherwise(F.col("day"))
     sums = materialize(
-        lookup(dated, change_days, ["condition_id", "day"])
+        lookup(dated, broadcast_if_small(change_days), ["condition_id", "day"])
         .groupBy("condition_id", moment.alias("moment"))
         .agg(*_count_and_dollars())
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.times import time_literal
 from marketlake.functions.values import holds, is_filled, null_if_empty
 from marketlake.operators.rejects import conform_to_schema
-from marketlake.operators.relational import greatest_per_key, lookup, union_all
+from marketlake.operators.relational import broadcast_if_small, greatest_per_key, lookup, union_all
 from marketlake.operators.series import asof_join
 from marketlake.schemas import MARKET, MARKETS
 
@@ -111,7 +111,7 @@ def market_token_index(latest: DataFrame) -> DataFrame:
 
 def with_tokens(events: DataFrame, latest: DataFrame) -> DataFrame:
     """Add ``asset_ids``, the current token pair of the event's market; null if it has none."""
-    return lookup(events, token_pairs(latest), ["condition_id"])
+    return lookup(events, broadcast_if_small(token_pairs(latest)), ["condition_id"])
 
 
 def with_tokens_on_arrival(events: DataFrame, versions: DataFrame) -> DataFrame:
@@ -132,6 +132,7 @@ def with_tokens_on_arrival(events: DataFrame, versions: DataFrame) -> DataFrame:
     )
     arrival, tokens = F.col("received_at"), F.col("_tokens")
     is_unsettled = holds(arrival < tokens["unsettled_until"])
+    markets = broadcast_if_small(markets)
     events = lookup(events, markets, ["condition_id"])
     settled = events.where(~is_unsettled).withColumn(
         "asset_ids", F.when(arrival >= tokens["known_from"], tokens["newest"])

@@ -7,15 +7,35 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# About a million markets with their token pairs.
+BROADCAST_BYTES = 256 << 20
+
+
+def broadcast_if_small(dimension: DataFrame) -> DataFrame:
+    """Mark a per-market table for broadcast if its measured size allows; else leave it as it is.
+
+    Spark broadcasts up to 10 MB by default. The tokens of a few hundred thousand markets are
+    larger, yet far cheaper to copy than the facts are to shuffle. So a table that is above Spark's
+    threshold is measured, and broadcast if it is within :data:`BROADCAST_BYTES` and a small part
+    of the heap. A session that has turned broadcasts off is obeyed.
+    """
+    spark = dimension.sparkSession
+    threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    estimate = dimension._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if threshold < 0 or estimate <= threshold:
+        return dimension
+    (size,) = dimension.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    limit = min(BROADCAST_BYTES, spark._jvm.Runtime.getRuntime().maxMemory() // 32)
+    return F.broadcast(dimension) if (size or 0) <= limit else dimension
+
 
 def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Equi-join in a shape in which adaptive execution can always split a hot key of ``rows``.
 
-    Nothing is hinted: Spark broadcasts ``other`` only if its size is under the session's
-    threshold, and shuffles otherwise. A shuffled join is split for skew only when both sides come
-    straight from an exchange and no later step reuses its partitioning. Neither holds for a plain
-    join to a per-market aggregate that is followed by a per-market window. Joining on a hash of
-    the keys as well gives the join exchanges of its own, which makes both hold.
+    A join that is not broadcast is split for skew only when both sides come straight from an
+    exchange and no later step reuses its partitioning. Neither holds for a plain join to a
+    per-market aggregate that is followed by a per-market window. Joining on a hash of the keys as
+    well gives the join exchanges of its own, which makes both hold.
     """
     route = F.xxhash64(*keys)
     joined = rows.withColumn("_route", route).join(

@@ -33,7 +33,7 @@ from marketlake.operators.rejects import (
     none_null,
     rejected,
 )
-from marketlake.operators.relational import lookup
+from marketlake.operators.relational import broadcast_if_small, lookup
 from marketlake.schemas import RAW_TRADES, TRADE, TRADES
 
 OnError = Literal["raise", "flag"]
@@ -57,7 +57,7 @@ def filter_valid_trades(history: DataFrame) -> DataFrame:
 def join_trades_markets(history: DataFrame, listing: DataFrame) -> DataFrame:
     """Add the market key and both tokens. Unlisted markets drop out; repeated ids multiply."""
     markets = listing.select(F.col("id").alias("market_id"), "condition_id", "token1", "token2")
-    return lookup(history, markets, ["market_id"], "inner")
+    return lookup(history, broadcast_if_small(markets), ["market_id"], "inner")
 
 
 def bulk_reading() -> dict[str, Column]:
@@ -115,8 +115,8 @@ def history_rejects(history: DataFrame, listing: DataFrame) -> DataFrame:
         missing_value=none_null(["ts", "usd_amount", "token_amount"])
         & is_filled(F.col("transaction_hash")),
     )
-    judged = lookup(history, markets, ["market_id"]).select(*RAW_TRADES, reason.alias(REASON))
-    return rejected(judged)
+    joined = lookup(history, broadcast_if_small(markets), ["market_id"])
+    return rejected(joined.select(*RAW_TRADES, reason.alias(REASON)))
 
 
 def canonicalize_history(history: DataFrame, on_error: OnError = "raise") -> DataFrame:

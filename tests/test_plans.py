@@ -52,12 +52,21 @@ def test_a_line_is_parsed_once_even_under_a_filter(spark, data_dir):
     assert final_plan(parsed).count("from_json(") == 1
 
 
-def test_stored_markets_are_broadcast_only_while_they_are_small(spark, store, data_dir, settings):
+@pytest.mark.parametrize(
+    ("spark_threshold", "own_limit", "is_shuffled"),
+    [("10m", 0, False), (10, 1000, False), (10, 20, True), (-1, 1000, True)],
+    ids=["small for Spark", "small when measured", "too large", "broadcasts turned off"],
+)
+def test_events_are_shuffled_for_a_lookup_only_if_the_markets_are_large(
+    store, data_dir, settings, monkeypatch, spark_threshold, own_limit, is_shuffled
+):
     store.markets.append(versions(version()))
-    events = Dataset(spark, data_dir).table("live_trades")
-    assert "hashpartitioning(_route" not in final_plan(with_tokens(events, store.markets_latest()))
-    settings({"spark.sql.autoBroadcastJoinThreshold": 10})
-    assert "Broadcast" not in final_plan(with_tokens(events, store.markets_latest()))
+    settings({"spark.sql.autoBroadcastJoinThreshold": spark_threshold})
+    monkeypatch.setattr("marketlake.operators.relational.BROADCAST_BYTES", own_limit)
+    events = Dataset(store.spark, data_dir).table("live_trades")
+    plan = final_plan(with_tokens(events, store.markets_latest()))
+    assert ("hashpartitioning(_route" in plan) == is_shuffled
+    assert ("Broadcast" in plan) != is_shuffled
 
 
 @pytest.fixture
