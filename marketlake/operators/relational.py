@@ -77,13 +77,14 @@ def each_of(values: Iterable) -> Column:
 
 
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
-    """Each row as often as its column ``copies`` says, in blocks so that no array grows large."""
+    """Each row as often as its column ``copies`` says. Many copies are made by many tasks."""
     block = 4096
     starts = F.sequence(F.lit(0), F.col(copies) - 1, F.lit(block))
     in_block = F.sequence(F.lit(1), F.least(F.col(copies) - F.col("_start"), F.lit(block)))
     return (
         rows.where(F.col(copies) > 0)
         .withColumn("_start", F.explode(starts))
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "_start", *rows.columns)
         .withColumn("_copy", F.explode(in_block))
         .drop(copies, "_start", "_copy")
     )
@@ -101,9 +102,13 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that several actions read. The lineage stays, so lost blocks are recomputed."""
+    """Keep rows that several actions read. The lineage stays, so lost blocks are recomputed.
+
+    The cache is filled at once, as actions that start together would each compute it.
+    """
     rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

@@ -50,6 +50,8 @@ def running(
     wanted = F.lit(True) if wanted is None else wanted
     sliced = rows.withColumns({SLICE: slot_number(F.col(time), HOUR), "_value": value})
 
+    # Counting keeps Spark from dropping an upstream distinct on this branch only, after which the
+    # two branches could no longer share one scan.
     totals = sliced.groupBy(*keys, SLICE).agg(
         fold("_value").alias("_value"), (F.count_if(wanted) > 0).alias("_wanted")
     )

@@ -15,15 +15,21 @@ _REQUIRED = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
-# Defaults for the sessions that the library starts itself. The first group is fixed at the start.
+# Settings that the jobs run better with, unless the cluster or the caller has chosen otherwise.
+_PREFERRED = {
+    # Otherwise a cached join keeps every shuffle partition, and a small batch becomes many files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Skew is measured in compressed bytes, and the rows of one market compress unusually well.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+}
+
+# Settings that are fixed when a session starts.
 _AT_START = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column slows the planning of each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-}
-_UNLESS_SET = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    # A few streams together use more than the default 100 classes, and would recompile each batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
@@ -31,8 +37,8 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the few settings that the library needs to a session that the caller owns."""
     for key, value in _REQUIRED.items():
         spark.conf.set(key, value)
-    # Otherwise a cached join keeps every shuffle partition, and a small batch becomes many files.
-    set_default(spark, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
+    for key, value in _PREFERRED.items():
+        set_default(spark, key, value)
     # Hadoop commits every finished task in the work folder of this number, also those that a
     # killed process left there. With a number of its own, a session commits only its own tasks.
     set_default(spark, "mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**31 - 1))
@@ -45,8 +51,7 @@ def build_session(
     """Start a session. Leave ``master`` unset under ``spark-submit``."""
     builder = SparkSession.builder.appName("marketlake").config(map=_AT_START | (settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for key, value in _UNLESS_SET.items():
-        set_default(spark, key, value)
+    set_default(spark, "spark.sql.session.timeZone", "UTC")
     return configure(spark)
 
 

@@ -68,18 +68,15 @@ class Store:
         """A further table, such as a quarantine, created on first use."""
         return self._table(spec).create()
 
-    def view(self, name: str, table: Table, query: str) -> DataFrame:
-        """Read the view ``name`` over a table, creating it from ``query`` on first use."""
-        table.refresh()
-        return self.database.view(name, query)
-
     def markets_latest(self) -> DataFrame:
         """The view with one current row per market."""
         if not self.markets.exists():
             raise StoreError(f"missing table: {MARKETS.name}")
         tier = self.markets.tiers[HOT]
         versions = f"(SELECT * FROM {tier.name} WHERE {tier.any_partition})"
-        return self.view(LATEST_VIEW, self.markets, markets_latest_view(versions))
+        view = self.database.create_view(LATEST_VIEW, markets_latest_view(versions))
+        self.markets.refresh()
+        return self.spark.table(view)
 
     def require_token_pairs(self) -> DataFrame:
         """The current token pairs. Without any, a book load would skip every line, so it fails."""

@@ -83,7 +83,7 @@ class Table:
         """Offer SQL readers the hot and cold rows together as the view ``<table>_all``."""
         self.tiers[COLD].create()
         parts = [f"SELECT * FROM {self.tiers[place].name}" for place in ONLINE]
-        self._database.view(f"{self.spec.name}_all", " UNION ALL ".join(parts))
+        self._database.create_view(f"{self.spec.name}_all", " UNION ALL ".join(parts))
 
     def partitions(self, places: Collection[str] = ONLINE) -> set[Partition]:
         """The partitions that the catalog lists; no rows are read."""

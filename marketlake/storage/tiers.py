@@ -47,10 +47,10 @@ class Database:
     def create(self) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION {_quoted(self.folder)}")
 
-    def view(self, name: str, query: str) -> DataFrame:
-        """Read a view, creating it first if it is missing."""
+    def create_view(self, name: str, query: str) -> str:
+        """Create the view if it is missing, and return its full name."""
         self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.name}.{name} AS {query}")
-        return self.spark.table(f"{self.name}.{name}")
+        return f"{self.name}.{name}"
 
 
 class Tier:

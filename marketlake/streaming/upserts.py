@@ -45,14 +45,14 @@ class UpsertTable:
                 bookkeeping={BATCH_ID: "bigint"},
             )
         )
-        self.read()
+        merged = spec.summary.merge_sql(self.parts.name, *([MONTH] if spec.month_of else []))
+        query = f"WITH merged AS ({merged}) {spec.query}"
+        self._view = store.database.create_view(spec.name, query)
 
     def read(self) -> DataFrame:
         """The view. A filter on ``yyyymm``, where it has that column, prunes the parts."""
-        spec = self._spec
-        month = [MONTH] if spec.month_of else []
-        merged = spec.summary.merge_sql(self.parts.name, *month)
-        return self._store.view(spec.name, self.parts, f"WITH merged AS ({merged}) {spec.query}")
+        self.parts.refresh()
+        return self._store.spark.table(self._view)
 
     def upsert(self, batch: MicroBatch, changes: DataFrame) -> None:
         """Merge changes into their keys' rows, once even if the batch is replayed."""
