@@ -38,7 +38,8 @@ def rebuild_store(
 
     store.create()
     accounts = map(store.side_table, (MARKET_QUARANTINE, HISTORY_QUARANTINE, BOOK_FILE_LEDGER))
-    for table in (*store.main_tables, *accounts):
+    # Trades come first: if their archive forbids it, nothing else has been emptied yet.
+    for table in (store.trades, store.snapshots, store.markets, *accounts):
         table.truncate()
 
     totals = import_history(

@@ -101,8 +101,14 @@ class Table:
         self.tiers[HOT].insert(self._as_stored(rows, generation=0), shuffle=shuffle)
 
     def truncate(self) -> None:
-        """Remove every online row. The archive is left alone."""
+        """Remove every row before a new load.
+
+        An archive is never emptied. Its rows would be loaded and later archived a second time, so
+        a table that has one is refused.
+        """
         self.recover()
+        if self.partitions([ARCHIVE]):
+            raise StoreError(f"{self.spec.name} has archived rows; load into a new store instead")
         for _, tier in self._existing(ONLINE):
             tier.drop_partitions(tier.partitions())
 

@@ -8,7 +8,7 @@ import zstandard
 from pyspark.errors import AnalysisException
 
 from marketlake import Store, StoreError, cli, schemas
-from marketlake.plans import history, orderbooks, rebuild
+from marketlake.plans import history, orderbooks, rebuild, retention
 from marketlake.plans.orderbooks import BookLoad
 from marketlake.sources.book_files import list_book_files, scan_books_zstd
 from tests.rows import (
@@ -94,6 +94,14 @@ def test_a_reload_replaces_only_the_trades_and_only_from_a_readable_source(store
     assert store.markets.count() == 1
 
 
+def test_a_reload_that_would_double_archived_trades_is_refused(store, scrape):
+    history.import_trades(store, scrape.trades, scrape.markets)
+    retention.archive_trades(store, utc("2025-01-31 23:59:59"))
+    with pytest.raises(StoreError, match="archived rows"):
+        history.reload_trades(store, scrape.trades, scrape.markets)
+    assert store.trades.count() == 2
+
+
 def test_the_book_load_needs_markets_and_goes_on_after_a_failed_file(store, scrape):
     with pytest.raises(StoreError, match="token index is empty"):
         orderbooks.import_orderbook(store, scrape.books)
