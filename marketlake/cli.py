@@ -169,8 +169,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="marketlake")
     parser.add_argument("--store", required=True, help="the store's root folder")
     parser.add_argument("--database", default="marketlake", help="its name in the catalog")
-    parser.add_argument("--cold", help="root of the cold tier, if not under the store")
-    parser.add_argument("--archive", help="root of the archive, if not under the store")
+    parser.add_argument("--cold", help="at creation: another root for the cold tier")
+    parser.add_argument("--archive", help="at creation: another root for the archive")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def shared() -> argparse.ArgumentParser:

@@ -1,5 +1,7 @@
 """The store: one folder and one catalog database with the trades, snapshots and markets."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,12 +15,14 @@ from marketlake.storage.tiers import ARCHIVE, COLD, HOT, Database, StoreError
 
 LATEST_VIEW = "markets_latest"
 
+_ROOTS_NOTE = "_tier_roots.json"
+
 
 class Store:
     """A handle on the store under ``root``. Making one writes nothing.
 
     ``cold_root`` and ``archive_root`` can put aged facts on cheaper storage; by default they are
-    folders under ``root``.
+    folders under ``root``. They are fixed when the store is created, and need not be given again.
     """
 
     def __init__(
@@ -36,11 +40,10 @@ class Store:
         self.database = Database(database, self.root / "_catalog")
         self.database.check_location()
 
-        cold = {COLD: Folder(spark, cold_root) if cold_root else self.root / COLD}
-        archive = {ARCHIVE: Folder(spark, archive_root) if archive_root else self.root / ARCHIVE}
+        self._own_roots = self._settle_roots({COLD: cold_root, ARCHIVE: archive_root})
         self.markets = self._table(MARKETS)
-        self.trades = self._table(TRADES, **cold, **archive)
-        self.snapshots = self._table(SNAPSHOTS, **cold)
+        self.trades = self._table(TRADES, COLD, ARCHIVE)
+        self.snapshots = self._table(SNAPSHOTS, COLD)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Store":
@@ -54,6 +57,8 @@ class Store:
 
     def create(self) -> "Store":
         """Create whatever is missing of the database, the three tables and the view."""
+        if not self.root.read_note(_ROOTS_NOTE):
+            self.root.write_note(_ROOTS_NOTE, json.dumps(self._own_roots))
         for table in self.main_tables:
             table.create()
         self.markets_latest()
@@ -114,6 +119,18 @@ class Store:
             )
         return union_all(rows)
 
-    def _table(self, spec: TableSpec, **other_roots: Folder) -> Table:
-        roots = {HOT: self.root / HOT, **other_roots}
+    def _settle_roots(self, wishes: dict[str, str | None]) -> dict[str, str]:
+        """The tiers that lie outside the root. Looking for one elsewhere would hide its rows."""
+        given = {place: Folder(self.spark, path).uri for place, path in wishes.items() if path}
+        note = self.root.read_note(_ROOTS_NOTE)
+        roots = json.loads(note) if note else given
+        if given.items() - roots.items():
+            raise StoreError(f"the store was created with other tier roots: {roots or 'defaults'}")
+        return roots
+
+    def _table(self, spec: TableSpec, *aged_places: str) -> Table:
+        roots = {
+            place: Folder(self.spark, self._own_roots.get(place, (self.root / place).path))
+            for place in (HOT, *aged_places)
+        }
         return Table(self.database, spec, roots, self.root / "_staging")

@@ -2,7 +2,7 @@ from itertools import count
 
 import pytest
 
-from marketlake import Store
+from marketlake import Store, StoreError
 from marketlake.analytics.audits import market_positions
 from marketlake.plans import retention
 from marketlake.schemas import PLACE
@@ -74,6 +74,10 @@ def test_tiers_can_lie_on_other_storage(spark, tmp_path):
     assert spark.read.parquet(f"{roots[1]}/trades").count() == 2
     assert values(spark.read.parquet(f"{roots[2]}/trades"), "yyyymm") == [202401] * 4 + [202402] * 2
 
+    assert Store(spark, roots[0], "three_roots").trades.tiers[ARCHIVE].folder.names()
+    with pytest.raises(StoreError, match="other tier roots"):
+        Store(spark, roots[0], "three_roots", cold_root=roots[2])
+
 
 def test_upkeep_accounts_for_every_row_and_a_second_run_touches_no_file(store):
     fill(store).snapshots.append(snapshots(snapshot(utc("2024-03-01")), snapshot(at(0))))
