@@ -1,7 +1,14 @@
 """A prediction-market data store on Spark: loads, live ingestion, upkeep and analytics."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from marketlake.session import build_session
 from marketlake.storage.store import Store
 from marketlake.storage.tiers import StoreError
 
 __all__ = ["Store", "StoreError", "build_session"]
+
+# Tasks carry their Python code with them, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -2,15 +2,19 @@
 
 import posixpath
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
+from functools import wraps
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list | None] = ContextVar("made_in_scope", default=None)
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -81,7 +85,35 @@ def scratch_folder(spark: SparkSession) -> WorkFolder:
             raise RuntimeError(f"set {_CHECKPOINT_DIR} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="marketlake-"))
         shared = context.getCheckpointDir()
-    return WorkFolder(Folder(spark, shared) / f"marketlake-{context.applicationId}")
+    folder = WorkFolder(Folder(spark, shared) / f"marketlake-{context.applicationId}")
+    if (made := _made_in_scope.get()) is not None:
+        made.append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard, when the block ends, the scratch folders that were made inside it."""
+    made = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            folder.discard()
+
+
+def frees_scratch(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Have an operator on a DataFrame compute its result at once and keep nothing else on disk."""
+
+    @wraps(operator)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        result = scratch_folder(rows.sparkSession)
+        with scratch_scope():
+            return materialize(operator(rows, *arguments, **options), result)
+
+    return run
 
 
 def materialize(rows: DataFrame, folder: Folder | None = None) -> DataFrame:

@@ -1,8 +1,10 @@
 """Starting and sharing a Spark session."""
 
 import secrets
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -61,11 +63,24 @@ def set_default(spark: SparkSession, key: str, value: str | int) -> None:
         spark.conf.set(key, value)
 
 
+@contextmanager
+def default_within(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
+    """Like :func:`set_default`, but only until the block ends."""
+    was_unset = spark.conf.get(key, None) is None
+    set_default(spark, key, value)
+    try:
+        yield
+    finally:
+        if was_unset:
+            spark.conf.unset(key)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run steps that write different tables at once, so that one fills the other's idle cores.
 
     Returns their results. If one fails, the others still finish before its error is raised.
     """
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
-        results = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        inherit = inheritable_thread_target(spark)
+        results = [pool.submit(copy_context().run, inherit(step)) for step in steps]
     return [result.result() for result in results]

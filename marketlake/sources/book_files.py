@@ -5,7 +5,6 @@ from functools import partial
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,9 +21,6 @@ MIN_TASK_BYTES, MAX_TASK_BYTES = 1 << 20, 128 << 20
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
-# Tasks carry the unpacking code with them, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(zstd_lines)
-
 
 def list_book_files(spark: SparkSession, folder: str, limit: int = 0) -> DataFrame:
     """``file_name``, ``file_rank`` and ``size`` of the book files directly in the folder.
