@@ -32,6 +32,15 @@ class Folder:
         files, path = self._locate()
         return files.makeQualified(path).toString()
 
+    def exists(self) -> bool:
+        files, path = self._locate()
+        return files.exists(path)
+
+    def create(self) -> None:
+        """Make the folder and its parents, unless they are there."""
+        files, path = self._locate()
+        files.mkdirs(path)
+
     def names(self) -> list[str]:
         """The entries of a small folder in name order; none if the folder is absent."""
         files, path = self._locate()
