@@ -19,6 +19,9 @@ from marketlake.llm.rows import ids_and_texts
 from marketlake.llm.sampling import cutoffs, is_within, uniform
 from marketlake.llm.tokens import WORDS_AND_MARKS, folded, pieces, text_function
 
+# The occurrences at which a bucket's own ratio counts as much as the assumption that it is 1.
+PRIOR_COUNT = 20
+
 
 @frees_scratch
 def importance_resample(
@@ -66,11 +69,12 @@ def ngram_counts(docs: DataFrame, buckets: int) -> np.ndarray:
 def log_ratios(target_counts: np.ndarray, raw_counts: np.ndarray) -> np.ndarray:
     """The log of each bucket's probability in the target over that in raw text.
 
-    The target is smoothed towards the raw model, so a bucket says little where it has little data.
+    Each bucket of the target is drawn towards the count that raw text would give it, so a bucket
+    says little where it has little data. The target model is then scaled to sum to 1 again.
     """
-    prior = len(raw_counts)
-    raw = (raw_counts + 1) / (raw_counts.sum() + prior)
-    return np.log((target_counts / raw + prior) / (target_counts.sum() + prior))
+    raw = (raw_counts + 1) / (raw_counts.sum() + len(raw_counts))
+    ratios = (target_counts + PRIOR_COUNT) / (raw * target_counts.sum() + PRIOR_COUNT)
+    return np.log(ratios / np.average(ratios, weights=raw))
 
 
 def _hashed_ngrams(texts: pa.Array, buckets: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
