@@ -56,8 +56,10 @@ def with_classes(items: DataFrame, nodes: DataFrame, tile_links: DataFrame) -> D
     """Add ``n_links`` and ``component_id`` to items that have an ``id`` and a ``fingerprint``.
 
     ``nodes`` has, for each fingerprint that can link, its least id as ``node`` and its number of
-    ``copies``, which all link with each other. Items with any other fingerprint stay alone.
+    ``copies``, which all link with each other. Items with any other fingerprint stay alone,
+    and so do those without an id.
     """
+    items = items.withColumn("fingerprint", F.when(F.isnotnull("id"), F.col("fingerprint")))
     tile_links = materialize(tile_links)
     components = connected_components(tile_links.select("node", "root"))
     found = (
