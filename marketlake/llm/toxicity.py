@@ -23,7 +23,12 @@ from pyspark.sql import functions as F
 from marketlake.folders import Folder, materialize, scratch_scope
 from marketlake.llm.rows import ids_and_texts, one_row_per_id
 from marketlake.llm.tokens import scramble, shingle_sets, text_function
-from marketlake.llm.toxicity_features import EVIDENCE_LEVELS, Lexicon, dense_features, term_sets
+from marketlake.llm.toxicity_features import (
+    EVIDENCE_LEVELS,
+    Lexicon,
+    counted_terms,
+    dense_features,
+)
 from marketlake.operators.relational import union_all
 
 REJECT_SCORE = 0.3
@@ -32,6 +37,8 @@ MAX_LEXICON_TERMS = 4096
 
 # Training rows count as near copies if they agree in one of so many pairs of MinHash values.
 _BANDS = 3
+# The share of the labels' variance that a split must explain, so that trees do not fit wrong labels.
+_MIN_GAIN = 0.025
 # The share of the trees' own output in a score. It orders texts that calibration makes equal.
 _TIE_BREAK = 1e-3
 
@@ -86,12 +93,10 @@ def fit_toxicity(
     """
     with scratch_scope():
         sample = _training_sample(docs, labels, max_rows, seed)
-        sizes = np.zeros((FOLDS, 2))
-        for fold, label, count in sample.groupBy("fold", "label").count().collect():
-            sizes[fold, label] = count
-        if sizes.sum(axis=0).min() < 2:
+        clean, toxic = sample.agg(*[F.count_if(F.col("label") == label) for label in (0, 1)]).first()
+        if min(clean, toxic) < 2:
             return ToxicityModel(Lexicon(np.empty(0, np.int64), np.empty(0)), None)
-        *out_of_fold, lexicon = _learn_lexicons(sample, sizes)
+        *out_of_fold, lexicon = _learn_lexicons(sample)
         folds = (
             sample.where(F.col("fold") == fold).select("doc_id", "label", "fold", _features(others))
             for fold, others in enumerate(out_of_fold)
@@ -99,10 +104,18 @@ def fit_toxicity(
         # The sample's features are small. One fixed order makes the trees the same on every run.
         rows = materialize(union_all(folds)).coalesce(1).sortWithinPartitions("doc_id")
         rows = rows.withColumn("features", array_to_vector("features"))
+        label_variance = 4 * clean * toxic / (clean + toxic) ** 2
         boosting = GBTClassifier(
-            maxIter=trees, maxDepth=3, maxBins=128, stepSize=0.3, minInstancesPerNode=2, seed=seed
+            maxIter=trees,
+            maxDepth=2,
+            maxBins=128,
+            stepSize=0.3,
+            minInstancesPerNode=4,
+            minInfoGain=_MIN_GAIN * label_variance,
+            checkpointInterval=-1,
+            seed=seed,
         )
-        forest = boosting.setCheckpointInterval(-1).fit(rows.where(F.col("fold") > 0))
+        forest = boosting.fit(rows.where(F.col("fold") > 0))
         isotonic = IsotonicRegression(
             featuresCol="probability", featureIndex=1, predictionCol="calibrated"
         )
@@ -153,21 +166,27 @@ def _bands(texts: pa.Array) -> pa.Array:
     return pa.array(list(bands.view(np.int64)), pa.list_(pa.int64()))
 
 
-def _learn_lexicons(sample: DataFrame, sizes: np.ndarray) -> list[Lexicon]:
+def _learn_lexicons(sample: DataFrame) -> list[Lexicon]:
     """The lexicon of the sample without each fold in turn, and last that of the whole sample."""
-    terms = F.explode(text_function(term_sets, "array<long>")("text")).alias("term")
-    variants = []
-    for left_out in range(FOLDS + 1):
-        clean, toxic = sizes[np.arange(FOLDS) != left_out].sum(axis=0).tolist()
-        is_used = F.col("fold") != left_out
-        holders = [F.count_if(is_used & (F.col("label") == label)) for label in (0, 1)]
-        variants.append(_evidence(*holders, base_rate=toxic / (clean + toxic)))
+    terms = F.explode(text_function(counted_terms, "array<long>")("text")).alias("term")
+
+    def uses(label: int, left_out: int) -> Column:
+        return F.count_if((F.col("label") == label) & (F.col("fold") != left_out))
+
+    variants = [
+        F.struct(uses(0, fold).alias("clean"), uses(1, fold).alias("toxic"))
+        for fold in range(FOLDS + 1)
+    ]
+    counts = sample.select("fold", "label", terms).groupBy("term").agg(F.array(*variants))
+    counts = materialize(counts.toDF("term", "variants")).select(
+        "term", F.posexplode("variants").alias("variant", "uses")
+    )
+    clean, toxic = F.col("uses.clean"), F.col("uses.toxic")
+    rates = counts.groupBy("variant").agg(F.try_divide(F.sum(toxic), F.sum(clean + toxic)))
     best_first = Window.partitionBy("variant").orderBy(F.desc("evidence"), "term")
     found = (
-        sample.select("fold", "label", terms)
-        .groupBy("term")
-        .agg(F.array(*variants).alias("variants"))
-        .select("term", F.posexplode("variants").alias("variant", "evidence"))
+        counts.join(F.broadcast(rates.toDF("variant", "base_rate")), "variant")
+        .select("variant", "term", _evidence(clean, toxic, F.col("base_rate")).alias("evidence"))
         .where(F.col("evidence") >= EVIDENCE_LEVELS["possible"])
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= MAX_LEXICON_TERMS)
@@ -176,9 +195,9 @@ def _learn_lexicons(sample: DataFrame, sizes: np.ndarray) -> list[Lexicon]:
     return [Lexicon.of(found.filter(pc.field("variant") == each)) for each in range(FOLDS + 1)]
 
 
-def _evidence(clean: Column, toxic: Column, base_rate: float) -> Column:
-    """How badly the base rate explains the labels of a term's documents, if most are toxic."""
+def _evidence(clean: Column, toxic: Column, base_rate: Column) -> Column:
+    """How badly the base rate explains where a term is used, if that is mostly in toxic texts."""
     share = F.try_divide(toxic, clean + toxic)
-    for_toxic = toxic * F.log(share / base_rate)
-    for_clean = F.when(clean > 0, clean * F.log((1 - share) / (1 - base_rate))).otherwise(0.0)
-    return F.when(share >= (1 + base_rate) / 2, for_toxic + for_clean)
+    for_toxic = toxic * F.log(F.try_divide(share, base_rate))
+    for_clean = clean * F.log(F.try_divide(1 - share, 1 - base_rate))
+    return F.when(share >= (1 + base_rate) / 2, for_toxic + F.coalesce(for_clean, F.lit(0.0)))

@@ -70,11 +70,16 @@ class Lexicon:
         return evidence
 
 
-def term_sets(texts: pa.Array) -> pa.Array:
-    """The distinct words and stems of each text, hashed as in a :class:`Lexicon`."""
+def counted_terms(texts: pa.Array) -> pa.Array:
+    """Each text's distinct words, and the stem of each, hashed as in a :class:`Lexicon`.
+
+    So repeating a word adds no evidence, but using several forms of one stem does.
+    """
     words, stems = _words_and_stems(texts)
-    both = np.column_stack([words.hashes, stems.hashes]).ravel()
-    return Sequences(both, 2 * words.bounds).distinct().to_arrow()
+    in_text = words.hashes + scramble(words.owners.view(np.uint64))
+    firsts = np.sort(np.unique(in_text, return_index=True)[1])
+    both = np.column_stack([words.hashes[firsts], stems.hashes[firsts]]).ravel()
+    return Sequences(both, 2 * np.searchsorted(firsts, words.bounds)).to_arrow()
 
 
 def dense_features(lexicon: Lexicon, texts: pa.Array) -> pa.Array:
