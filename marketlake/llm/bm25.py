@@ -43,13 +43,13 @@ class Bm25Index:
         self._may_be_term[self.terms >> _FILTER_SHIFT] = True
 
     def find_terms(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The positions of the hashes that are terms of the index, and the numbers of those terms."""
+        """The positions of the hashes that are terms of the index, and those terms' numbers."""
         positions = np.flatnonzero(self._may_be_term[(hashes >> _FILTER_SHIFT).view(np.int64)])
         numbers, is_term = positions_in(self.terms, hashes[positions])
         return positions[is_term], numbers[is_term]
 
     def search(self, terms: np.ndarray, min_score: float) -> Iterator[tuple[int, float]]:
-        """Every entry that scores at least ``min_score`` for distinct term numbers, with its score."""
+        """Every entry that reaches ``min_score`` for distinct term numbers, with its score."""
         entries, weights, blocks, block_max, block_last = map(
             memoryview,
             (self._entries, self._weights, self._blocks, self._block_max, self._block_last),

@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from marketlake.folders import frees_scratch, materialize
 from marketlake.llm.bm25 import Bm25Index
@@ -36,7 +37,6 @@ _LEAK = pa.schema(
         "answer_overlap": pa.float64(),
     }
 )
-_LEAK_DDL = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
 
 
 @dataclass(frozen=True)
@@ -82,15 +82,15 @@ def find_leaks(docs: DataFrame, items: DataFrame, matching: Matching = Matching(
     """
     docs = ids_and_texts(docs)
     parts = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("question", "answer")]
-    items = items.select(F.col("item_id").cast("long"), *parts).toDF("item_id", "question", "answer")
-    items = materialize(items.distinct())
+    items = items.select(F.col("item_id").cast("long"), *parts)
+    items = materialize(items.toDF("item_id", "question", "answer").distinct())
     (size,) = items.agg(F.sum(F.octet_length("question") + F.octet_length("answer") + 64)).first()
     indexes = max(1, math.ceil((size or 0) / INDEX_BYTES))
     passes = []
     for number in range(indexes):
         share = items.where(F.pmod(F.xxhash64("*"), indexes) == number).orderBy(*items.columns)
         search = _Search(share.toArrow(), matching)
-        passes.append(materialize(docs.mapInArrow(search.leaks, _LEAK_DDL)))
+        passes.append(materialize(docs.mapInArrow(search.leaks, from_arrow_schema(_LEAK))))
     greatest = [F.max(name).alias(name) for name in _LEAK.names[2:]]
     return union_all(passes).groupBy("doc_id", "item_id").agg(*greatest)
 

@@ -39,10 +39,11 @@ class InvertedLists:
         self._starts = bounds_of(lengths + 1)
 
     def search(self, query: np.ndarray, needed: int, before: int) -> tuple[np.ndarray, np.ndarray]:
-        """The sets numbered below ``before`` with ``needed`` of the query's elements, and how many."""
+        """The sets below ``before`` with ``needed`` of the query's elements, and their overlaps."""
         lists, is_known = positions_in(self._elements, query)
         lists = lists[is_known]
-        lengths = np.searchsorted(self._postings, lists * self._stride + before) - self._starts[lists]
+        ends = np.searchsorted(self._postings, lists * self._stride + before)
+        lengths = ends - self._starts[lists]
         lists = lists[np.argsort(-lengths)[: np.count_nonzero(lengths)]]
         if len(lists) < needed:
             return np.empty(0, np.int64), np.empty(0, np.int64)

@@ -98,7 +98,7 @@ def _tiles(signed: DataFrame) -> DataFrame:
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Vectors of one length as rows, scaled by powers of two so that no square over- or underflows."""
+    """Vectors of one length as rows, scaled by powers of two so that norms stay in range."""
     rows = pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
     return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
 

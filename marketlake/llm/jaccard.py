@@ -6,7 +6,7 @@ A set of n shingles can link only with one that holds T = ceil(threshold * n) of
 2. A sieve counts how many of each document's shingles occur in any other. Below T, nothing links
    with it. This is the only step that shuffles the shingles of all documents.
 3. Of each remaining node's inverted lists, the T - 1 longest are set aside. Linked nodes always
-   share one of their other, short lists. Boilerplate makes long lists, so it brings nobody together.
+   share one of their other, short lists. Boilerplate makes long lists, so it pairs up nobody.
 4. A node is indexed in one shard, named after the least node on its short lists. It queries that
    shard, and visits each lesser shard with which it shares a short list. Two nodes meet only once.
 5. Shards are cut into tiles of bounded size, in which :mod:`divide_skip` counts exact overlaps.
@@ -197,7 +197,7 @@ def _count_shared(packets: pa.Table) -> pa.Table:
 
 
 def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each value of a sorted array is the first of its kind, and whether it has an equal."""
+    """Whether each value of a sorted array is the first of its kind, and whether it recurs."""
     is_edge = np.ones(len(ordered) + 1, bool)
     is_edge[1:-1] = ordered[1:] != ordered[:-1]
     return is_edge[:-1], ~(is_edge[:-1] & is_edge[1:])

@@ -58,10 +58,11 @@ def allocate_copies(
     or empty text has size 0. Chance depends on ``doc_id``, null included, so reruns agree and
     repeated rows are taken equally often. No documents give no rows.
     """
+    size = word_count("text") if size is None else size
     rows = docs.select(
         F.struct("*").alias("doc"),
         _stratum(),
-        F.greatest((word_count("text") if size is None else size).cast("long"), F.lit(0)).alias("size"),
+        F.greatest(size.cast("long"), F.lit(0)).alias("size"),
         F.lit(priority).cast("double").alias("priority"),
         uniform(seed, "doc_id").alias("draw"),
     )

@@ -66,7 +66,8 @@ def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document loses as common, and the digest of what it keeps."""
     cleaned = drop_common_lines(read_table(spark, data_dir, "documents"))
-    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_lines", "n_dropped", digest)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,9 +80,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
-    predicted = (F.col("score") >= REJECT_SCORE).cast("int")
+    predicted = (F.col("score") >= REJECT_SCORE).cast("int").alias("predicted")
     scores = model.score(docs).select("doc.doc_id", "score")
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,8 +53,8 @@ def assign_shards(
     heaviest = max(step, largest)
     for breaker in ("identity", "serial"):
         rows = _part_heavy_positions(rows, heaviest, breaker)
-    positions = rows.groupBy("position").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
-    with frozen(positions) as positions:
+    totals = F.sum("size").alias("size"), F.count("*").alias("rows")
+    with frozen(rows.groupBy("position").agg(*totals)) as positions:
         splitters, ranges = _split(positions, step, heaviest + 2 * step, seed)
     layout = pa.Table.from_pylist(list(_pack(ranges, shards)), _LAYOUT)
     in_range = Window.partitionBy("range").orderBy("position", "identity", "size", "serial")
@@ -68,7 +68,7 @@ def assign_shards(
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
-    """Write each shard to a new folder ``shard=<n>``, as Parquet files that follow in slot order."""
+    """Write each shard to a new folder ``shard=<n>``, as Parquet files in slot order."""
     ordered = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(path)
 
@@ -79,7 +79,7 @@ def stored_size(text: Column | str) -> Column:
 
 
 def _part_heavy_positions(rows: DataFrame, limit: float, breaker: str) -> DataFrame:
-    """Spread rows over ties where one position weighs too much; there are fewer such than ranges."""
+    """Spread over ties the positions that weigh too much, of which there are fewer than ranges."""
     weights = rows.groupBy("position").agg((F.sum("size") > limit).alias("is_heavy"))
     heavy = F.broadcast(materialize(weights.where("is_heavy")))
     position = F.col("position")
@@ -96,7 +96,7 @@ def _split(positions: DataFrame, step: float, limit: float, seed: int) -> tuple[
     splitters = []
     for attempt in itertools.count():
         ranged = _with_range(positions, splitters)
-        totals = ranged.groupBy("range").agg(F.sum("size").alias("size"), F.sum("rows").alias("rows"))
+        totals = ranged.groupBy("range").sum("size", "rows").toDF("range", "size", "rows")
         ranges = sorted(totals.collect())
         overfull = [row.range for row in ranges if row.size > (limit if attempt else step)]
         if not overfull:

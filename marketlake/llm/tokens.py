@@ -177,8 +177,10 @@ def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (batch[rows] for rows in _slices(batch["text"]))
 
 
-def text_function(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[..., Column]:
-    """A column function that calls ``compute`` with about :data:`PIECE_BYTES` of texts at a time."""
+def text_function(
+    compute: Callable[[pa.Array], pa.Array], result_type: str
+) -> Callable[..., Column]:
+    """A column function that gives ``compute`` about :data:`PIECE_BYTES` of texts at a time."""
 
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[rows]) for rows in _slices(texts)])

@@ -37,7 +37,7 @@ MAX_LEXICON_TERMS = 4096
 
 # Training rows count as near copies if they agree in one of so many pairs of MinHash values.
 _BANDS = 3
-# The share of the labels' variance that a split must explain, so that trees do not fit wrong labels.
+# The share of the labels' variance that a split must explain, so that trees ignore wrong labels.
 _MIN_GAIN = 0.025
 # The share of the trees' own output in a score. It orders texts that calibration makes equal.
 _TIE_BREAK = 1e-3
@@ -93,7 +93,7 @@ def fit_toxicity(
     """
     with scratch_scope():
         sample = _training_sample(docs, labels, max_rows, seed)
-        clean, toxic = sample.agg(*[F.count_if(F.col("label") == label) for label in (0, 1)]).first()
+        clean, toxic = sample.agg(*[F.count_if(F.col("label") == each) for each in (0, 1)]).first()
         if min(clean, toxic) < 2:
             return ToxicityModel(Lexicon(np.empty(0, np.int64), np.empty(0)), None)
         *out_of_fold, lexicon = _learn_lexicons(sample)
@@ -129,7 +129,7 @@ def _features(lexicon: Lexicon) -> Column:
 
 
 def _training_sample(docs: DataFrame, labels: DataFrame, max_rows: int, seed: int) -> DataFrame:
-    """At most ``max_rows`` unlike texts with their ``label``, each class dealt evenly into folds."""
+    """At most ``max_rows`` unlike texts with a ``label``, each class dealt evenly into folds."""
     shuffled = F.xxhash64(F.lit(seed), "doc_id")
     chosen = (
         labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int"))
@@ -141,7 +141,8 @@ def _training_sample(docs: DataFrame, labels: DataFrame, max_rows: int, seed: in
         .limit(max_rows)
     )
     labelled = ids_and_texts(docs).join(F.broadcast(chosen), "doc_id")
-    labelled = materialize(labelled.withColumn("bands", text_function(_bands, "array<long>")("text")))
+    bands = text_function(_bands, "array<long>")
+    labelled = materialize(labelled.withColumn("bands", bands("text")))
     labelled = one_row_per_id(labelled, "doc_id", "text")
     turn = F.row_number().over(Window.partitionBy("label").orderBy(shuffled))
     folds = (

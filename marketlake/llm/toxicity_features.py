@@ -88,7 +88,8 @@ def dense_features(lexicon: Lexicon, texts: pa.Array) -> pa.Array:
     columns = _lexicon_features(lexicon, words, stems) | _spelling_features(Utf8.of(texts))
     columns["log_words"] = np.log1p(words.lengths)
     values = np.column_stack([columns[name] for name in FEATURES]).ravel()
-    return pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32) * len(FEATURES), values)
+    offsets = np.arange(len(texts) + 1, dtype=np.int32) * len(FEATURES)
+    return pa.ListArray.from_arrays(offsets, values)
 
 
 def _words_and_stems(texts: pa.Array) -> tuple[Sequences, Sequences]:
@@ -110,7 +111,9 @@ def _disguised(text: Utf8) -> np.ndarray:
     return at[(is_letter[before] & is_letter[after]) > 0]
 
 
-def _lexicon_features(lexicon: Lexicon, words: Sequences, stems: Sequences) -> dict[str, np.ndarray]:
+def _lexicon_features(
+    lexicon: Lexicon, words: Sequences, stems: Sequences
+) -> dict[str, np.ndarray]:
     owners = words.owners
 
     def density(chosen: np.ndarray) -> np.ndarray:
