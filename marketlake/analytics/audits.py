@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.times import utc_month
+from marketlake.folders import frees_scratch, materialize
+from marketlake.functions.times import MINUTE, add_seconds, slot_number, slot_start, utc_month
 from marketlake.functions.trades import (
     is_valid_price,
     normalize_side,
@@ -14,6 +15,7 @@ from marketlake.functions.trades import (
 from marketlake.functions.values import holds, is_filled, is_positive
 from marketlake.operators.markets import current, token_pairs
 from marketlake.operators.relational import broadcast_if_small, lookup, sum_by_key, union_all
+from marketlake.operators.series import asof_join, with_previous
 from marketlake.operators.trades import bulk_reading, filter_valid_trades
 from marketlake.schemas import MONTH, TRADE
 
@@ -76,6 +78,43 @@ def reconcile_live_history(live: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+@frees_scratch
+def find_feed_outages(events: DataFrame, history: DataFrame, gap: int = 2 * MINUTE) -> DataFrame:
+    """The silences of the whole trade feed, longer than ``gap`` seconds, in which it missed trades.
+
+    Missed are the history's trades strictly inside a silence whose market the feed ever names.
+    Times count in whole seconds. No silence fits into a cell of ``gap`` seconds, so only the first
+    and last time of each cell are put in order.
+    """
+    second = slot_start(F.col("ts"), 1)
+    cells = (
+        events.where(second.isNotNull())
+        .groupBy(slot_number(second, max(gap, 1)).alias("cell"))
+        .agg(F.min(second).alias("outage_end"), F.max(second).alias("last_heard"))
+    )
+    silences = materialize(
+        with_previous(cells, [], "outage_end", ["last_heard"])
+        .select(F.col("previous.last_heard").alias("outage_start"), "outage_end")
+        .where(F.col("outage_end") > add_seconds(F.col("outage_start"), gap))
+    )
+    live_markets = broadcast_if_small(materialize(events.select("condition_id").distinct()))
+    trades = lookup(history, live_markets, ["condition_id"], "left_semi").withColumn(
+        "second", slot_start(F.col("timestamp"), 1)
+    )
+    start, end = F.col("match.outage_start"), F.col("match.outage_end")
+    return (
+        asof_join(trades, silences, [], "second", ["outage_start"])
+        .where((start < F.col("second")) & (F.col("second") < end))
+        .groupBy(start, end)
+        .agg(
+            F.count("*").alias("missed_trades"),
+            F.count_distinct("transaction_hash").alias("missed_transactions"),
+            F.count_distinct("condition_id").alias("affected_markets"),
+            F.sum("dollar_volume").alias("missed_dollars"),
+        )
+    )
+
+
 def repeated_fills(trades: DataFrame) -> DataFrame:
     """Per month and market with wholly equal trades, how far copies inflate rows and dollars."""
     copies = F.col("count")

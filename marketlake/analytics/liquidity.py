@@ -5,7 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.books import book_depth, book_imbalance, levels_in_band, take_from_ladder
+from marketlake.functions.books import (
+    book_depth,
+    book_imbalance,
+    level_flow,
+    levels_in_band,
+    take_from_ladder,
+)
 from marketlake.functions.times import (
     HOUR,
     MINUTE,
@@ -84,6 +90,36 @@ def book_fill_cost(books: DataFrame, quantities: Sequence[int] = (100, 5000)) ->
     )
 
 
+def book_level_flow(books: DataFrame) -> DataFrame:
+    """The quantity added and removed, price by price, since each token's preceding book.
+
+    ``books`` are accepted books that still have their parsed levels. Of those with equal token and
+    time the last delivered counts. A token's first book gives no row.
+    """
+    distinct = greatest_per_key(
+        books.select(*_TOKEN, *BOOK_ORDER, "bids", "asks"), ["timestamp", *_TOKEN], ["event_id"]
+    )
+    previous = F.col("previous")
+    flows = {side: level_flow(previous[f"{side}s"], F.col(f"{side}s")) for side in ("bid", "ask")}
+    return (
+        with_previous(distinct, _TOKEN, "timestamp", ["event_id", "bids", "asks"])
+        .where(previous.isNotNull())
+        .withColumns(flows)
+        .select(
+            "event_id",
+            *_TOKEN,
+            "timestamp",
+            previous["event_id"].alias("previous_event_id"),
+            millis_between(previous["timestamp"], F.col("timestamp")).alias("gap_ms"),
+            *[
+                F.col(side)[change].alias(f"{side}_{change}")
+                for side in flows
+                for change in ("added", "removed")
+            ],
+        )
+    )
+
+
 def token_coverage(snapshots: DataFrame) -> DataFrame:
     """Per token, how many snapshots there are, over what time, and their mean spread."""
     return snapshots.groupBy(*_TOKEN, "is_yes").agg(

@@ -137,16 +137,28 @@ def fit_price_impact(trades: DataFrame, min_points: int = 10) -> DataFrame:
         .where(F.col("step_ms") == MINUTE * 1000)
     )
 
-    slope = F.regr_slope("y", "x")
-    unexplained = F.var_pop("y") - slope * F.covar_pop("y", "x")
+    # Points with equal x are summed up first. Their squared residuals are their spread plus the
+    # miss of their mean, neither of which is a difference of large terms.
+    columns = points.groupBy("condition_id", "x").agg(
+        F.count("*").alias("points"), F.avg("y").alias("y"), F.var_pop("y").alias("spread")
+    )
+    market, weight = Window.partitionBy("condition_id"), F.col("points")
+
+    def mean(value: Column) -> Column:
+        return F.sum(weight * value).over(market) / F.sum(weight).over(market)
+
+    x, y, slope = F.col("x") - F.col("mean_x"), F.col("y") - F.col("mean_y"), F.col("slope")
+    squared_residuals = weight * (F.col("spread") + (y - slope * x) ** 2)
     return (
-        points.groupBy("condition_id")
+        columns.withColumns({"mean_x": mean(F.col("x")), "mean_y": mean(F.col("y"))})
+        .withColumn("slope", F.try_divide(mean(x * y), mean(x * x)))
+        .groupBy("condition_id")
         .agg(
-            F.count("*").alias("point_count"),
-            slope.alias("slope"),
-            F.regr_intercept("y", "x").alias("intercept"),
-            F.sqrt(F.greatest(unexplained, F.lit(0.0))).alias("rmse"),
-            (F.min("x") < F.max("x")).alias("x_varies"),
+            F.sum(weight).alias("point_count"),
+            F.max(slope).alias("slope"),
+            F.max(F.col("mean_y") - slope * F.col("mean_x")).alias("intercept"),
+            F.sqrt(F.sum(squared_residuals) / F.sum(weight)).alias("rmse"),
+            (F.count("*") > 1).alias("x_varies"),
         )
         .where((F.col("point_count") >= min_points) & F.col("x_varies"))
         .drop("x_varies")

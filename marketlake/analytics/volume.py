@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.analytics.market_history import changed_versions
-from marketlake.folders import materialize
+from marketlake.folders import frees_scratch, materialize
 from marketlake.functions.times import DAY, slot_start, utc_date, utc_month
 from marketlake.functions.trades import dollars_with_sign, vwap_weight
 from marketlake.operators.markets import UNKNOWN_CATEGORY, current
@@ -50,6 +50,7 @@ def category_volume_rollup(trades: DataFrame, versions: DataFrame) -> DataFrame:
     )
 
 
+@frees_scratch
 def volume_by_category_as_of(trades: DataFrame, versions: DataFrame) -> DataFrame:
     """Monthly volume by the category a market had at the time of the trade and by today's.
 
@@ -87,6 +88,7 @@ def volume_by_category_as_of(trades: DataFrame, versions: DataFrame) -> DataFram
     )
 
 
+@frees_scratch
 def top_markets_daily(trades: DataFrame, versions: DataFrame, top: int = 10) -> DataFrame:
     """Each day's most traded markets, with their question and share of the day's dollars.
 

@@ -125,3 +125,37 @@ def take_from_ladder(ladder: Column, quantity: Column) -> Column:
 
     nothing = F.struct(F.lit(0.0).alias("tokens"), F.lit(0.0).alias("dollars"))
     return F.aggregate(ladder, nothing, take)
+
+
+def level_flow(before: Column, after: Column) -> Column:
+    """The quantity ``added`` and ``removed`` between two lists of levels, netted per price.
+
+    Only positive sizes count. Both lists are sorted into one, which is then read once.
+    """
+
+    def signed(levels: Column, sign: float) -> Column:
+        def change(level: Column) -> Column:
+            size = sign * F.greatest(level["size"], F.lit(0.0))
+            return F.struct(level["price"].alias("price"), size.alias("size"))
+
+        return F.transform(levels, change)
+
+    def tally(*values: Column | float) -> Column:
+        names = ("price", "net", "added", "removed")
+        return F.struct(*[F.lit(value).alias(name) for name, value in zip(names, values)])
+
+    def step(
+        so_far: Column, price: Column | float, size: Column | float, is_same: Column
+    ) -> Column:
+        net, added, removed = so_far["net"], so_far["added"], so_far["removed"]
+        rise, fall = F.greatest(net, F.lit(0.0)), F.greatest(-net, F.lit(0.0))
+        return F.when(is_same, tally(price, net + size, added, removed)).otherwise(
+            tally(price, size, added + rise, removed + fall)
+        )
+
+    return F.aggregate(
+        F.sort_array(F.concat(signed(before, -1.0), signed(after, 1.0))),
+        tally(0.0, 0.0, 0.0, 0.0),
+        lambda so_far, at: step(so_far, at["price"], at["size"], at["price"] == so_far["price"]),
+        lambda so_far: step(so_far, 0.0, 0.0, F.lit(False)),
+    )

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.folders import materialize
+from marketlake.folders import frees_scratch, materialize
 from marketlake.functions.times import MINUTE, slot_number
 from marketlake.functions.trades import canonical_price, is_valid_price, resolve_token_by_id
 from marketlake.functions.values import is_positive
@@ -57,6 +57,7 @@ SIGNALS = (
 )
 
 
+@frees_scratch
 def detect_feed_anomalies(
     trades: DataFrame,
     snapshots: DataFrame,

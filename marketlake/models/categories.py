@@ -9,7 +9,7 @@ from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.folders import materialize
+from marketlake.folders import frees_scratch, materialize
 from marketlake.functions.times import time_literal
 from marketlake.functions.values import strip
 from marketlake.operators.markets import UNKNOWN_CATEGORY
@@ -45,6 +45,7 @@ def labelled_questions(listing: DataFrame, meta: DataFrame, test_from: datetime)
     )
 
 
+@frees_scratch
 def predict_unknown_categories(
     listing: DataFrame, meta: DataFrame, test_from: datetime
 ) -> DataFrame:

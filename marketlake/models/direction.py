@@ -14,7 +14,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.folders import Folder, materialize
+from marketlake.folders import Folder, frees_scratch, materialize
 from marketlake.functions.times import MINUTE, time_literal
 
 log = logging.getLogger(__name__)
@@ -31,7 +31,7 @@ _INPUTS = (
     "least(mid_price, 1d)",
 )
 
-_MODEL, _QUALITY = "model", "quality.json"
+_MODEL, QUALITY_NOTE = "model", "quality.json"
 
 
 @dataclass(frozen=True)
@@ -88,6 +88,7 @@ def measure_quality(scored: DataFrame) -> Quality:
     return Quality(count, ranking.evaluate(outcomes) if 0 < rises < count else None, squared_error)
 
 
+@frees_scratch
 def train_direction_model(features: DataFrame, cutoff: datetime, folder: str) -> DataFrame:
     """Learn from the epochs before ``cutoff``, and score those from then on.
 
@@ -105,6 +106,6 @@ def train_direction_model(features: DataFrame, cutoff: datetime, folder: str) ->
 
     target = Folder(features.sparkSession, folder)
     model.save((target / _MODEL).path)
-    target.write_note(_QUALITY, json.dumps(asdict(quality)))
+    target.write_note(QUALITY_NOTE, json.dumps(asdict(quality)))
     log.info("direction model saved under %s: %s", folder, quality)
     return scored.select("epoch_id", "condition_id", "went_up", "p_up")

@@ -17,6 +17,12 @@ def reconcile_live_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.reconcile_live_history(data.live_trades(), data.history_trades())
 
 
+def find_feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans of over two minutes in which the trade feed was silent while markets traded."""
+    data = Dataset(spark, data_dir)
+    return audits.find_feed_outages(data.table("live_trades"), data.history_trades())
+
+
 def repeated_fills(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much wholly equal rows inflate each market's monthly trades."""
     return audits.repeated_fills(Dataset(spark, data_dir).history_trades())

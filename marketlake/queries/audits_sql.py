@@ -5,6 +5,7 @@ from marketlake.queries.dataset_sql import (
     LIVE_TRADES,
     TOKEN_INDEX,
     VALID_HISTORY,
+    floored,
     lenient_is_yes,
     lenient_side,
     sign,
@@ -110,3 +111,18 @@ MARKET_COVERAGE = f"""
     )
     WHERE condition_id <> '' GROUP BY condition_id
 """
+
+FIND_FEED_OUTAGES = f"""
+    WITH silences AS (
+        SELECT lag(heard) OVER (ORDER BY heard) AS outage_start, heard AS outage_end
+        FROM (SELECT DISTINCT {floored("ts", 1_000_000)} AS heard FROM live_trades)
+        QUALIFY epoch(outage_end) - epoch(outage_start) > 120
+    )
+    SELECT outage_start, outage_end, count(*) AS missed_trades,
+           count(DISTINCT transaction_hash) AS missed_transactions,
+           count(DISTINCT condition_id) AS affected_markets, sum(dollar_volume) AS missed_dollars
+    FROM (SELECT *, {floored("timestamp", 1_000_000)} AS traded FROM ({HISTORY_TRADES}))
+    JOIN silences ON outage_start < traded AND traded < outage_end
+    WHERE condition_id IN (SELECT condition_id FROM live_trades)
+    GROUP BY ALL
+"""

@@ -16,6 +16,11 @@ def book_fill_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return liquidity.book_fill_cost(Dataset(spark, data_dir).accepted_books())
 
 
+def book_level_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The liquidity added and withdrawn, price by price, between each token's successive books."""
+    return liquidity.book_level_flow(Dataset(spark, data_dir).accepted_books())
+
+
 def book_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per token and day, how well its books keep the 30-second cadence."""
     return liquidity.book_cadence(Dataset(spark, data_dir).snapshots())

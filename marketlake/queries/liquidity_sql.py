@@ -104,3 +104,28 @@ SMOOTHED_MID_PRICE = f"""
     )
     SELECT condition_id, timestamp, mid_price, smoothed_mid FROM smoothed
 """
+
+BOOK_LEVEL_FLOW = f"""
+    WITH books AS (
+        FROM ({_ACCEPTED_BOOKS})
+        QUALIFY event_id = max(event_id) OVER (PARTITION BY condition_id, asset_id, timestamp)
+    ), steps AS (
+        SELECT event_id, condition_id, asset_id, timestamp,
+               lag(event_id) OVER token AS previous_event_id,
+               epoch_ms(timestamp) - lag(epoch_ms(timestamp)) OVER token AS gap_ms
+        FROM books WINDOW token AS (PARTITION BY condition_id, asset_id ORDER BY timestamp)
+        QUALIFY previous_event_id IS NOT NULL
+    ), levels AS (
+        SELECT event_id AS book, true AS is_bid, unnest(bids) AS level FROM books
+        UNION ALL SELECT event_id, false, unnest(asks) FROM books
+    ), changes AS (
+        SELECT event_id, is_bid, sum(if(book = event_id, 1, -1) * greatest(level.size, 0)) AS net
+        FROM (SELECT event_id, unnest([event_id, previous_event_id]) AS book FROM steps)
+        JOIN levels USING (book) GROUP BY event_id, is_bid, level.price
+    )
+    SELECT steps.*, sum(greatest(net, 0)) FILTER (is_bid) AS bid_added,
+           sum(greatest(-net, 0)) FILTER (is_bid) AS bid_removed,
+           sum(greatest(net, 0)) FILTER (NOT is_bid) AS ask_added,
+           sum(greatest(-net, 0)) FILTER (NOT is_bid) AS ask_removed
+    FROM steps JOIN changes USING (event_id) GROUP BY ALL
+"""

@@ -14,9 +14,12 @@ HOLD_OUT_FROM = datetime(2024, 11, 1, tzinfo=UTC)
 
 
 def train_direction_model(
-    spark: SparkSession, data_dir: str, cutoff: datetime = SCORE_FROM
+    spark: SparkSession, data_dir: str, cutoff: datetime = SCORE_FROM, model_dir: str | None = None
 ) -> DataFrame:
-    """For each later epoch, the probability that the YES mid rises, learned from earlier ones."""
+    """For each later epoch, the probability that the YES mid rises, learned from earlier ones.
+
+    The model and its quality are saved in ``model_dir``, by default a scratch folder.
+    """
     data = Dataset(spark, data_dir)
     features = epoch_features(
         data.table("market_epochs"),
@@ -24,7 +27,8 @@ def train_direction_model(
         data.live_trades(),
         data.table("market_versions"),
     )
-    return direction.train_direction_model(features, cutoff, scratch_folder(spark).path)
+    folder = model_dir or scratch_folder(spark).path
+    return direction.train_direction_model(features, cutoff, folder)
 
 
 def predict_unknown_categories(

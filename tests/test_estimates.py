@@ -79,3 +79,12 @@ def test_feed_lag(spark, tables):
         assert (row.event_count, row.late_events, row.max_lag_ms) == (len(exact), late, max(exact))
         assert_is_quantile(row.p50_lag_ms, 0.5, exact)
         assert_is_quantile(row.p99_lag_ms, 0.99, exact)
+
+
+def test_heavy_markets_are_all_found_with_nearly_their_counts(spark, data_dir):
+    counts = "SELECT condition_id, count(*) FROM live_trades WHERE condition_id NOT NULL GROUP BY 1"
+    exact = dict(duckdb_over(data_dir).sql(counts).fetchall())
+    total = sum(exact.values())
+    found = {row[0]: row[1] for row in estimates.approx_heavy_markets(spark, data_dir).collect()}
+    assert {market for market, count in exact.items() if count >= total / 100} <= found.keys()
+    assert all(0 <= exact[market] - count <= total / 800 for market, count in found.items())

@@ -1,4 +1,5 @@
 import json
+import math
 import random
 
 import numpy as np
@@ -8,10 +9,11 @@ import pytest
 from marketlake import schemas
 from marketlake.models import categories, direction
 from marketlake.models.anomalies import detect_feed_anomalies
-from marketlake.models.liquidity_classes import TRAITS, cluster_market_liquidity
+from marketlake.models.liquidity_classes import TRAITS, cluster_market_liquidity, liquidity_profiles
 from marketlake.plans.features import EPOCH_FEATURES
 from marketlake.queries import epochs, models
-from tests.compare import assert_same_rows
+from marketlake.queries.dataset_sql import LIVE_TRADES, SNAPSHOTS
+from tests.compare import assert_same_rows, duckdb_over
 from tests.rows import (
     NOON,
     at,
@@ -152,3 +154,22 @@ def test_planted_anomalies_are_found_and_a_drifting_price_is_not(spark):
         (80, "books", "foreign_token"),
     ]
     assert detect_feed_anomalies(trades(), snapshots(), versions(version())).count() == 0
+
+
+def test_few_sample_events_are_flagged_but_every_impossible_price_is(spark, data_dir):
+    found = values(models.detect_feed_anomalies(spark, data_dir), "feed", "event_id")
+    events = f"""
+        SELECT 'trades', event_id, price <= 0 OR price >= 1 FROM ({LIVE_TRADES})
+        UNION ALL SELECT 'books', event_id, false FROM ({SNAPSHOTS})
+    """
+    is_impossible = {row[:2]: row[2] for row in duckdb_over(data_dir).sql(events).fetchall()}
+    impossible = {event for event, flag in is_impossible.items() if flag}
+    assert impossible < set(found) < is_impossible.keys()
+    assert len(set(found)) < 0.05 * len(is_impossible)
+
+
+def test_liquidity_traits_are_means_of_logarithms_with_negative_depth_as_none(spark):
+    deep = snapshot(spread_bps=100.0, depth_bid_5pct=3.0, depth_ask_5pct=4.0, bid_levels=1)
+    thin = snapshot(spread_bps=1.0, depth_bid_5pct=-9.0, depth_ask_5pct=4.0, asset_id="rain-no")
+    (profile,) = liquidity_profiles(snapshots(deep, deep, thin, thin, thin)).collect()
+    assert tuple(profile) == pytest.approx(("rain", 5, 0.4 * math.log(100), 0.4 * math.log(8), 8.4))
