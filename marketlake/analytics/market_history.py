@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.values import holds, is_filled, null_if_empty
 from marketlake.operators.components import connected_components
-from marketlake.operators.markets import ATTRIBUTES, UNKNOWN_CATEGORY, VERSION_ORDER
+from marketlake.operators.markets import ATTRIBUTES, TIE_ORDER, UNKNOWN_CATEGORY, VERSION_ORDER
 from marketlake.operators.relational import greatest_per_key, lookup
 from marketlake.operators.series import running, with_previous
 
@@ -59,7 +59,7 @@ def market_origins(versions: DataFrame) -> DataFrame:
     """
     is_imported = F.col("version_id").isNull()
     markets = versions.groupBy("condition_id").agg(
-        F.max(F.struct(*VERSION_ORDER, *ATTRIBUTES)).alias("newest"),
+        F.max(F.struct(*VERSION_ORDER, *TIE_ORDER)).alias("newest"),
         F.bool_and(F.when(is_imported, F.col("category") == UNKNOWN_CATEGORY)).alias("was_unknown"),
     )
     is_corrected = F.col("was_unknown") & (F.col("category") != UNKNOWN_CATEGORY)

@@ -12,19 +12,21 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.folders import Folder, scratch_scope
 from marketlake.functions.times import as_utc
+from marketlake.models import categories, direction
 from marketlake.operators.trades import history_trades
-from marketlake.plans import history, orderbooks, rebuild, repairs, retention
-from marketlake.schemas import LIVE_BOOKS, LIVE_TRADES, MARKET_VERSIONS
+from marketlake.plans import features, history, mending, orderbooks, rebuild, repairs, retention
+from marketlake.schemas import LIVE_BOOKS, LIVE_TRADES, MARKET_EPOCHS, MARKET_VERSIONS, ddl
 from marketlake.session import build_session
 from marketlake.sources.book_files import list_book_files, scan_books_zstd
 from marketlake.sources.feeds import read_feed
-from marketlake.sources.scrapes import scan_markets_csv, scan_trades_csv
+from marketlake.sources.scrapes import scan_market_meta, scan_markets_csv, scan_trades_csv
 from marketlake.storage.store import Store
 from marketlake.storage.tiers import StoreError
 from marketlake.streaming import feed_health, market_views, trade_quotes
 from marketlake.streaming.book_files import stream_book_files
-from marketlake.streaming.ingest import LiveIngestor, readmit_quarantined_trades
+from marketlake.streaming.ingest import LiveIngestor
 from marketlake.streaming.jobs import StreamJob
 
 Options = argparse.Namespace
@@ -50,7 +52,7 @@ def _create(store: Store, options: Options) -> Report:
 
 def _import_history(store: Store, options: Options) -> Report:
     """Append the scraped market listing and trade history."""
-    return history.import_history(
+    totals = history.import_history(
         store,
         options.trades,
         options.markets,
@@ -59,7 +61,9 @@ def _import_history(store: Store, options: Options) -> Report:
         skip_trades=options.skip_trades,
         meta_format=options.meta_format,
         multi_line=options.multi_line,
+        account=options.account,
     )
+    return totals | {"unreadable": history.count_unreadable(store)}
 
 
 def _reload_trades(store: Store, options: Options) -> Report:
@@ -91,19 +95,22 @@ def _rebuild(store: Store, options: Options) -> Report:
 
 def _backfill(store: Store, options: Options) -> Report:
     """Append the fills of the history that the live feed missed."""
-    scraped = history_trades(
-        scan_trades_csv(store.spark, options.trades, options.multi_line),
-        scan_markets_csv(store.spark, options.markets),
-    )
-    return {"appended": repairs.backfill_trade_gaps(store, scraped).count()}
+    return {"appended": repairs.backfill_trade_gaps(store, _scraped_trades(store, options)).count()}
 
 
 def _repair(store: Store, options: Options) -> Report:
-    """Apply today's market tokens to live trades that were flipped or quarantined."""
-    return {
-        "reframed": repairs.repair_flipped_trades(store).count(),
-        "readmitted": readmit_quarantined_trades(store).count(),
-    }
+    """Judge all live events by today's tokens, backfill from any history, and mend the views."""
+    if bool(options.trades) != bool(options.markets):
+        raise ValueError("give both --trades and --markets, or neither")
+    scraped = _scraped_trades(store, options) if options.trades else None
+    return asdict(mending.repair_store(store, scraped))
+
+
+def _scraped_trades(store: Store, options: Options) -> DataFrame:
+    return history_trades(
+        scan_trades_csv(store.spark, options.trades, options.multi_line),
+        scan_markets_csv(store.spark, options.markets),
+    )
 
 
 def _check(store: Store, options: Options) -> Report:
@@ -127,7 +134,8 @@ def _cluster(store: Store, options: Options) -> Report:
 
 def _ingest(store: Store, options: Options) -> Report:
     """Ingest the metadata, trade and book feeds."""
-    return _run(store, LiveIngestor(store, *_feeds(store, options, list(_FEEDS))), options)
+    feeds, clock = _feeds(store, options, list(_FEEDS)), as_utc if options.retention else None
+    return _run(store, LiveIngestor(store, *feeds, clock, options.upkeep_every), options)
 
 
 def _watch_books(store: Store, options: Options) -> Report:
@@ -143,6 +151,50 @@ def _follow(store: Store, options: Options) -> Report:
     return _run(store, make_job(store, *_feeds(store, options, feeds)), options)
 
 
+def _features(store: Store, options: Options) -> Report:
+    """Publish the forecasting table for some epochs, from the store's books and live trades."""
+    store.require_tables()
+    published = features.publish_epoch_features(
+        store,
+        store.spark.read.schema(ddl(MARKET_EPOCHS)).parquet(options.epochs),
+        store.snapshots.read(),
+        store.trades.read().where(F.isnotnull("event_id")),
+        store.markets.read(),
+    )
+    return {features.EPOCH_FEATURES.name: published.count()}
+
+
+def _train_direction(store: Store, options: Options) -> Report:
+    """Learn whether the mid rises from the published features, and print the model's quality."""
+    direction.train_direction_model(_published(store), as_utc(options.cutoff), options.model)
+    return json.loads(Folder(store.spark, options.model).read_note(direction.QUALITY_NOTE))
+
+
+def _score_direction(store: Store, options: Options) -> Report:
+    """Score the published features with a saved model, and print how well it does on them."""
+    model = direction.load_direction_model(options.model)
+    model.transform(_published(store)).write.parquet(options.output)
+    scored = store.spark.read.parquet(options.output)
+    return asdict(direction.measure_quality(direction.direction_examples(scored)))
+
+
+def _suggest_categories(store: Store, options: Options) -> Report:
+    """Suggest a category for every listed market, and print the accuracy on held-out ones."""
+    predictions = categories.predict_unknown_categories(
+        scan_markets_csv(store.spark, options.markets),
+        scan_market_meta(store.spark, options.meta, options.meta_format),
+        as_utc(options.cutoff),
+    )
+    predictions.write.parquet(options.output)
+    return {"markets": predictions.count(), "accuracy": categories.held_out_accuracy(predictions)}
+
+
+def _published(store: Store) -> DataFrame:
+    if not store.has_table(features.EPOCH_FEATURES):
+        raise StoreError("there are no features yet; publish them first")
+    return store.side_table(features.EPOCH_FEATURES).read().select(*features.EPOCH_FEATURES.columns)
+
+
 def _feeds(store: Store, options: Options, names: Sequence[str]) -> list[DataFrame]:
     if missing := [f"--{name}" for name in names if not getattr(options, name)]:
         raise ValueError(f"this job also needs {', '.join(missing)}")
@@ -196,17 +248,28 @@ def _parser() -> argparse.ArgumentParser:
     feeds.add_argument("--books", help="the folder of the book feed")
     feeds.add_argument("--feed-format", default="parquet")
 
+    model, cutoff, output = shared(), shared(), shared()
+    model.add_argument("--model", required=True, help="the model's folder")
+    cutoff.add_argument(
+        "--cutoff", required=True, type=datetime.fromisoformat, help="learn only from before this"
+    )
+    output.add_argument("--output", required=True, help="a new folder for the result, as Parquet")
+
     command("create", _create)
     load = command("import-history", _import_history, csv, meta)
     load.add_argument("--skip-markets", action="store_true")
     load.add_argument("--skip-trades", action="store_true")
+    load.add_argument("--account", action="store_true", help="record each market's row counts")
     command("reload-trades", _reload_trades, csv)
     command("import-books", _import_books, books).add_argument(
         "--limit-files", type=int, default=0, help="load only so many files; 0 means all"
     )
     command("rebuild", _rebuild, csv, meta, books)
     command("backfill", _backfill, csv)
-    command("repair", _repair)
+    repair = command("repair", _repair)
+    repair.add_argument("--trades", help="the trade history, as CSV")
+    repair.add_argument("--markets", help="the market listing, as CSV")
+    repair.add_argument("--multi-line", action="store_true", help="trade fields hold line breaks")
     command("check", _check)
     command("retention", _retention).add_argument(
         "--as-of", type=datetime.fromisoformat, help="ISO time, UTC unless it says; default now"
@@ -214,11 +277,20 @@ def _parser() -> argparse.ArgumentParser:
     command("cluster", _cluster).add_argument(
         "--months", type=int, nargs="+", help="such as 202501; default all"
     )
-    command("ingest", _ingest, feeds, stream).add_argument(
-        "--versions", required=True, help="the folder of the metadata feed"
-    )
+    ingest = command("ingest", _ingest, feeds, stream)
+    ingest.add_argument("--versions", required=True, help="the folder of the metadata feed")
+    ingest.add_argument("--retention", action="store_true", help="age the store between batches")
+    ingest.add_argument("--upkeep-every", type=int, default=720, help="batches between two upkeeps")
     command("watch-books", _watch_books, books, stream)
     command("follow", _follow, feeds, stream).add_argument("table", choices=_FOLLOWERS)
+    command("features", _features).add_argument(
+        "--epochs", required=True, help="the epochs, as Parquet"
+    )
+    command("train-direction", _train_direction, model, cutoff)
+    command("score-direction", _score_direction, model, output)
+    command("suggest-categories", _suggest_categories, meta, cutoff, output).add_argument(
+        "--markets", required=True, help="the market listing, as CSV"
+    )
     return parser
 
 
@@ -230,7 +302,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         spark = build_session()
         store = Store(spark, options.store, options.database, options.cold, options.archive)
-        print(json.dumps(options.run(store, options)))
+        with scratch_scope():
+            print(json.dumps(options.run(store, options)))
     except (StoreError, ValueError, FileNotFoundError, AnalysisException) as error:
         print(f"marketlake: {error}", file=sys.stderr)
         return 1

@@ -48,6 +48,11 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in files.listStatus(path))
 
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        files, path = self._locate()
+        return files.getContentSummary(path).getLength()
+
     def read_note(self, name: str) -> str | None:
         """The text of a small file in the folder, or None if it is absent."""
         files, path = self._locate(name)
@@ -138,9 +143,9 @@ def materialize(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
 
 
 @contextmanager
-def frozen(rows: DataFrame) -> Iterator[DataFrame]:
+def frozen(rows: DataFrame, folder: WorkFolder | None = None) -> Iterator[DataFrame]:
     """The rows as they are now, whatever happens to their source, until the block ends."""
-    folder = scratch_folder(rows.sparkSession)
+    folder = folder or scratch_folder(rows.sparkSession)
     try:
         yield materialize(rows, folder)
     finally:

@@ -126,11 +126,11 @@ def isolate_bad_files(verdicts: DataFrame) -> DataFrame:
     return lookup(verdicts, failures, ["file_name"]).fillna({"file_failed": False})
 
 
-def loadable_snapshots(verdicts: DataFrame) -> DataFrame:
-    """The accepted books of the files that did not fail, each with its file and line."""
+def loadable_snapshots(verdicts: DataFrame, files: DataFrame) -> DataFrame:
+    """The accepted books, with file and line, of the files that pass :func:`audit_files`."""
     return (
-        isolate_bad_files(verdicts)
-        .where((F.col("verdict") == OK) & ~F.col("file_failed"))
+        verdicts.where(F.col("verdict") == OK)
+        .join(files.where("failed"), "file_name", "left_anti")
         .select("file_name", "line_id", *SNAPSHOT)
     )
 

@@ -106,12 +106,12 @@ def judge_books(measured: DataFrame) -> DataFrame:
         first_failure(bad_timestamp=F.col("timestamp").isNotNull()),
     )
     is_yes = holds(F.col("asset_id") == F.get("asset_ids", 0))
-    return measured.withColumns({"is_yes": is_yes, REASON: reason}).drop("asset_ids", "level_fault")
+    return measured.withColumns({"is_yes": is_yes, REASON: reason}).drop("asset_ids")
 
 
 def join_books_markets(books: DataFrame, latest: DataFrame) -> DataFrame:
     """Measure raw books and judge them against the latest markets. Every book keeps its row."""
-    return judge_books(with_tokens(measure_books(books), latest))
+    return judge_books(with_tokens(measure_books(books), latest)).drop("level_fault")
 
 
 def book_snapshots(events: DataFrame, latest: DataFrame) -> DataFrame:

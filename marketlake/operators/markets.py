@@ -18,8 +18,10 @@ UNKNOWN_CATEGORY = "unknown"
 ATTRIBUTES = tuple(name for name in MARKET if name not in ("condition_id", "updated_at"))
 
 # Newer wins, then the later write. Imported rows have no write number, so at equal times they
-# lose to polled ones, and among themselves the attributes decide in table order.
+# lose to polled ones, and among themselves the attributes decide in the order given here.
 VERSION_ORDER = ("updated_at", "version_id")
+_FIRST_TIES = ("asset_ids", "question", "category", "volume")
+TIE_ORDER = _FIRST_TIES + tuple(name for name in ATTRIBUTES if name not in _FIRST_TIES)
 
 
 def filter_complete_markets(listing: DataFrame) -> DataFrame:
@@ -35,13 +37,14 @@ def join_market_category(listing: DataFrame, meta: DataFrame) -> DataFrame:
     return lookup(listing, categories, ["id"]).fillna({"category": UNKNOWN_CATEGORY})
 
 
-def shape_markets(listing: DataFrame, now: datetime | None = None) -> DataFrame:
+def shape_markets(listing: DataFrame, now: datetime | None = None, *kept: str) -> DataFrame:
     """Turn listing rows with a category into market versions stamped ``now``.
 
     The listing knows neither whether a market is active nor its planned end. Those stay at their
     defaults until the metadata feed supplies a newer version.
     """
     return listing.select(
+        *kept,
         "condition_id",
         F.array("token1", "token2").alias("asset_ids"),
         null_if_empty(F.col("question")).alias("question"),
@@ -56,16 +59,19 @@ def shape_markets(listing: DataFrame, now: datetime | None = None) -> DataFrame:
     )
 
 
-def judge_listing(listing: DataFrame, meta: DataFrame, now: datetime | None = None) -> DataFrame:
-    """The complete listing rows as judged rows of the markets table."""
+def judge_listing(
+    listing: DataFrame, meta: DataFrame, now: datetime | None = None, *kept: str
+) -> DataFrame:
+    """The complete listing rows as judged rows of the markets table, with any ``kept`` columns."""
     categorized = join_market_category(filter_complete_markets(listing), meta)
-    return conform_to_schema(shape_markets(categorized, now), MARKETS)
+    return conform_to_schema(shape_markets(categorized, now, *kept), MARKETS, now)
 
 
 def newest_versions(versions: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
     """Each market's newest version, taken whole: values of two versions are never mixed."""
     needed = versions.select("condition_id", *attributes, *VERSION_ORDER)
-    return greatest_per_key(needed, ["condition_id"], VERSION_ORDER)
+    ties = [name for name in TIE_ORDER if name in attributes]
+    return greatest_per_key(needed, ["condition_id"], [*VERSION_ORDER, *ties])
 
 
 def markets_latest(versions: DataFrame) -> DataFrame:
@@ -81,7 +87,7 @@ def markets_latest_view(versions: str) -> str:
     return f"""
         SELECT condition_id, {attributes}, newest.updated_at AS last_updated_at
         FROM (
-            SELECT condition_id, max(struct({", ".join(VERSION_ORDER + ATTRIBUTES)})) AS newest
+            SELECT condition_id, max(struct({", ".join(VERSION_ORDER + TIE_ORDER)})) AS newest
             FROM {versions}
             GROUP BY condition_id
         )

@@ -62,7 +62,7 @@ def conform_to_schema(rows: DataFrame, spec: TableSpec, now: datetime | None = N
 
     Times are cut to milliseconds and an absent load-time column is set to ``now``. A null in a
     required column gives the reason ``missing_value``; a side other than ``BUY`` or ``SELL`` gives
-    ``bad_side``. Bookkeeping columns that the rows have are kept.
+    ``bad_side``. Further columns that the rows have are kept.
     """
 
     def typed(name: str, kind: str) -> Column:
@@ -75,6 +75,6 @@ def conform_to_schema(rows: DataFrame, spec: TableSpec, now: datetime | None = N
         checks["bad_side"] = F.col("side").isin(BUY, SELL)
     conformed = rows.select(
         *[typed(name, kind) for name, kind in spec.columns.items()],
-        *[name for name in spec.bookkeeping if name in rows.columns],
+        *[name for name in rows.columns if name not in spec.columns],
     )
     return conformed.withColumn(REASON, first_failure(**checks))

@@ -7,7 +7,7 @@ for history rows and the one for live events forgive case and padding and name w
 from datetime import datetime
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.times import cut_to_millis
@@ -79,17 +79,19 @@ def canonicalize_bulk(history: DataFrame) -> DataFrame:
 
 def shape_trades(history: DataFrame) -> DataFrame:
     """Give canonicalized history rows the trade columns. The scraped dollar amount is trusted."""
-    return history.withColumns(
-        {
-            "condition_id": null_if_empty(F.col("condition_id")),
-            "asset_id": null_if_empty(F.col("asset_id")),
-            "size": F.col("token_amount"),
-            "dollar_volume": F.col("usd_amount"),
-            "side": F.col("taker_direction"),
-            "timestamp": F.col("ts"),
-            "transaction_hash": null_if_empty(F.col("transaction_hash")),
-        }
-    ).select(*TRADE)
+    return history.withColumns(_trade_columns()).select(*TRADE)
+
+
+def _trade_columns() -> dict[str, Column]:
+    return {
+        "condition_id": null_if_empty(F.col("condition_id")),
+        "asset_id": null_if_empty(F.col("asset_id")),
+        "size": F.col("token_amount"),
+        "dollar_volume": F.col("usd_amount"),
+        "side": F.col("taker_direction"),
+        "timestamp": F.col("ts"),
+        "transaction_hash": null_if_empty(F.col("transaction_hash")),
+    }
 
 
 def history_trades(
@@ -102,21 +104,60 @@ def history_trades(
 
 def history_rejects(history: DataFrame, listing: DataFrame) -> DataFrame:
     """The complement of :func:`history_trades`: each row that gives no trade, once, with why."""
-    has_key = is_filled(F.col("condition_id"))
-    markets = listing.groupBy(F.col("id").alias("market_id")).agg(
-        F.bool_or(has_key & is_filled(F.col("token1"))).alias("serves_yes"),
-        F.bool_or(has_key & is_filled(F.col("token2"))).alias("serves_no"),
+    return rejected(judge_history(history, trade_lookup(listing))).select("raw.*", REASON)
+
+
+def trade_lookup(listing: DataFrame) -> DataFrame:
+    """The listing as :func:`judge_history` needs it: its distinct rows by ``market_id``.
+
+    Each has its number of ``copies``, and knows for which tokens any row of its id gives a trade.
+    """
+    tokens = ("condition_id", "token1", "token2")
+    same_id, has_key = Window.partitionBy("market_id"), is_filled(F.col("condition_id"))
+    return (
+        listing.groupBy(F.col("id").alias("market_id"), *tokens)
+        .agg(F.count("*").cast("int").alias("copies"))
+        .withColumns(
+            {
+                "serves_yes": F.bool_or(has_key & is_filled(F.col("token1"))).over(same_id),
+                "serves_no": F.bool_or(has_key & is_filled(F.col("token2"))).over(same_id),
+                "is_first": F.row_number().over(same_id.orderBy(*tokens)) == 1,
+            }
+        )
     )
+
+
+def judge_history(history: DataFrame, markets: DataFrame, **first_checks: Column) -> DataFrame:
+    """Both :func:`history_trades` and its complement, from one join with a :func:`trade_lookup`.
+
+    A trade has the trade columns. A row that gives none comes once, whole in the struct ``raw``,
+    with its ``reject_reason``. The ``market_id`` and columns beyond those of a history are kept.
+    """
     is_yes = F.col("nonusdc_side") == YES_LABEL
     reason = first_failure(
+        **first_checks,
         **_bulk_checks(),
-        unknown_market=F.col("serves_yes").isNotNull(),
+        unknown_market=F.col("copies").isNotNull(),
         incomplete_market=F.when(is_yes, F.col("serves_yes")).otherwise(F.col("serves_no")),
         missing_value=none_null(["ts", "usd_amount", "token_amount"])
         & is_filled(F.col("transaction_hash")),
     )
-    joined = lookup(history, broadcast_if_small(markets), ["market_id"])
-    return rejected(joined.select(*RAW_TRADES, reason.alias(REASON)))
+    is_rejected = F.col(REASON).isNotNull()
+    copies = (
+        F.when(is_rejected, F.coalesce("is_first", F.lit(True)).cast("int"))
+        .when(none_null(["condition_id", "asset_id"]), F.col("copies"))
+        .otherwise(0)
+    )
+    further = [name for name in history.columns if name not in RAW_TRADES]
+    return (
+        lookup(history, broadcast_if_small(markets), ["market_id"])
+        .withColumn(REASON, reason)
+        .withColumn("raw", F.when(is_rejected, F.struct(*RAW_TRADES)))
+        .transform(canonicalize_bulk)
+        .withColumns(_trade_columns() | {"timestamp": cut_to_millis(F.col("ts"))})
+        .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), copies)))
+        .select(*TRADE, REASON, "raw", "market_id", *further)
+    )
 
 
 def canonicalize_history(history: DataFrame, on_error: OnError = "raise") -> DataFrame:

@@ -2,21 +2,33 @@
 
 Loads append: running one twice stores its rows twice, and the source's own repeats are kept.
 After a stopped load, use :func:`reload_trades`.
+
+A row with a time, number or flag that cannot be read goes to a quarantine of its own, with its raw
+text, whatever else is wrong with it. With ``account`` a load also records in :data:`LOAD_ACCOUNTS`
+what became of each market's rows.
 """
 
 import logging
+from collections.abc import Iterator
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from marketlake.functions.times import as_utc
+from marketlake.folders import frozen, scratch_folder
+from marketlake.functions.times import as_utc, utc_month
 from marketlake.operators.markets import judge_listing
-from marketlake.operators.rejects import REASON, accepted, count_reasons, rejected
-from marketlake.operators.relational import cached
-from marketlake.operators.trades import history_rejects, history_trades
-from marketlake.schemas import MARKET, MARKETS, RAW_TRADES, TRADES, TableSpec
+from marketlake.operators.rejects import REASON, accepted, count_reasons, rejected, stamped
+from marketlake.operators.relational import cached, union_all
+from marketlake.operators.trades import history_rejects, judge_history, trade_lookup
+from marketlake.schemas import MARKET, MARKETS, MONTH, RAW_TRADES, TRADES, TableSpec
 from marketlake.session import side_by_side
-from marketlake.sources.scrapes import scan_market_meta, scan_markets_csv, scan_trades_csv
+from marketlake.sources.scrapes import (
+    UNREADABLE,
+    scan_market_meta,
+    scan_markets_csv,
+    scan_trades_csv,
+)
 from marketlake.storage.store import Store
 
 log = logging.getLogger(__name__)
@@ -27,6 +39,22 @@ MARKET_QUARANTINE = TableSpec(
 HISTORY_QUARANTINE = TableSpec(
     "quarantined_history", {**RAW_TRADES, REASON: "string"}, sort_by=(REASON, "market_id", "ts")
 )
+UNREADABLE_ROWS = {
+    source: TableSpec(
+        f"unreadable_{source}",
+        {"market_id": "bigint", "bad_values": "array<string>", "raw_row": "string"},
+        sort_by=("market_id",),
+    )
+    for source in (MARKETS.name, TRADES.name)
+}
+LOAD_ACCOUNTS = TableSpec(
+    "load_accounts",
+    {"source": "string", "market_id": "bigint", "rows_read": "bigint", "rows_loaded": "bigint"},
+    sort_by=("source", "market_id"),
+)
+
+# The staged trades that are sorted at once, which bounds the shuffle files on the executors.
+SORT_BYTES = 1 << 40
 
 
 def import_markets(
@@ -35,20 +63,25 @@ def import_markets(
     meta_path: str,
     now: datetime | None = None,
     meta_format: str = "parquet",
+    account: bool = False,
 ) -> int:
     """Append the listing as market versions stamped ``now``; return the table's total rows.
 
     Markets with a key and both tokens but no question or creation time are quarantined.
     """
     store.require_tables()
-    listing = scan_markets_csv(store.spark, markets_csv)
     meta = scan_market_meta(store.spark, meta_path, meta_format)
-    with cached(judge_listing(listing, meta, now)) as judged:
+    with cached(scan_markets_csv(store.spark, markets_csv)) as listing:
+        judged = judge_listing(listing.where(F.isnull(UNREADABLE)), meta, as_utc(now), "id")
+        read, judged = (rows.withColumnRenamed("id", "market_id") for rows in (listing, judged))
         side_by_side(
             store.spark,
             lambda: store.markets.append(accepted(judged)),
             lambda: store.side_table(MARKET_QUARANTINE).append(rejected(judged), shuffle=False),
+            lambda: _quarantine_unreadable(store, MARKETS.name, read),
         )
+        if account:
+            _record_account(store, MARKETS.name, read, accepted(judged))
     return store.markets.count()
 
 
@@ -58,23 +91,35 @@ def import_trades(
     markets_csv: str,
     now: datetime | None = None,
     multi_line: bool = False,
+    account: bool = False,
 ) -> int:
     """Append the history's valid fills in the YES frame; return the table's total rows.
 
     Markets are looked up in the raw listing, so this does not depend on :func:`import_markets`.
-    Every row that gives no trade is quarantined with its reason. The CSV is parsed once.
+    Every row that gives no trade is quarantined with its reason. The history is parsed, joined and
+    judged in one pass, into shared scratch space; nothing is cached on the executors.
     """
     store.require_tables()
-    listing = scan_markets_csv(store.spark, markets_csv)
-    with (
-        cached(scan_trades_csv(store.spark, trades_csv, multi_line)) as history,
-        cached(listing.select("id", "condition_id", "token1", "token2")) as tokens,
-    ):
-        side_by_side(
-            store.spark,
-            lambda: store.trades.append(history_trades(history, tokens, now)),
-            lambda: quarantine_trades(store, history, tokens),
-        )
+    now, stage = as_utc(now), scratch_folder(store.spark)
+    history = scan_trades_csv(store.spark, trades_csv, multi_line)
+    with cached(trade_lookup(scan_markets_csv(store.spark, markets_csv))) as markets:
+        judged = judge_history(history, markets, unreadable=F.isnull(UNREADABLE))
+        with frozen(judged.withColumn(MONTH, utc_month(F.col("timestamp"))), stage) as judged:
+            trades = stamped(accepted(judged), now)
+            rejects = judged.where(F.col(REASON) != UNREADABLE).select("raw.*", REASON)
+
+            def store_trades() -> None:
+                for some_months in _sorting_passes(trades, stage.size()):
+                    store.trades.append(trades.where(some_months))
+
+            side_by_side(
+                store.spark,
+                store_trades,
+                lambda: store.side_table(HISTORY_QUARANTINE).append(rejects, shuffle=False),
+                lambda: _quarantine_unreadable(store, TRADES.name, judged),
+            )
+            if account:
+                _record_account(store, TRADES.name, history, trades)
     return store.trades.count()
 
 
@@ -89,15 +134,20 @@ def import_history(
     now: datetime | None = None,
     meta_format: str = "parquet",
     multi_line: bool = False,
+    account: bool = False,
 ) -> dict[str, int]:
     """Check the store, then load markets and trades; return each loaded table's total rows."""
     store.require_tables()
     now = as_utc(now)
     totals = {}
     if not skip_markets:
-        totals[MARKETS.name] = import_markets(store, markets_csv, meta_path, now, meta_format)
+        totals[MARKETS.name] = import_markets(
+            store, markets_csv, meta_path, now, meta_format, account
+        )
     if not skip_trades:
-        totals[TRADES.name] = import_trades(store, trades_csv, markets_csv, now, multi_line)
+        totals[TRADES.name] = import_trades(
+            store, trades_csv, markets_csv, now, multi_line, account
+        )
     return totals
 
 
@@ -108,7 +158,7 @@ def reload_trades(
     now: datetime | None = None,
     multi_line: bool = False,
 ) -> int:
-    """Empty the trades table and the history quarantine, then load the history again.
+    """Empty the trades table and its quarantines, then load the history again.
 
     Live trades go too. Both headers are read first, so that a mistyped path empties nothing.
     """
@@ -116,7 +166,11 @@ def reload_trades(
     scan_trades_csv(store.spark, trades_csv, multi_line)
     scan_markets_csv(store.spark, markets_csv)
     store.trades.truncate()
-    store.side_table(HISTORY_QUARANTINE).truncate()
+    for spec in filter(store.has_table, (HISTORY_QUARANTINE, UNREADABLE_ROWS[TRADES.name])):
+        store.side_table(spec).truncate()
+    if store.has_table(LOAD_ACCOUNTS):
+        accounts = store.side_table(LOAD_ACCOUNTS)
+        accounts.reload(accounts.read().where(F.col("source") != TRADES.name))
     return import_trades(store, trades_csv, markets_csv, now, multi_line)
 
 
@@ -127,3 +181,64 @@ def quarantine_trades(store: Store, history: DataFrame, listing: DataFrame) -> d
     counts = count_reasons(quarantine.read())
     log.info("history rows in quarantine: %s", counts)
     return counts
+
+
+def count_unreadable(store: Store) -> dict[str, int]:
+    """Per source, the rows that loads have quarantined for an unreadable value."""
+    return {
+        source: store.side_table(spec).count() if store.has_table(spec) else 0
+        for source, spec in UNREADABLE_ROWS.items()
+    }
+
+
+def load_accounts(store: Store) -> DataFrame:
+    """Per source and market, the rows read, unreadable and loaded, and the distinct bad values."""
+    unreadable = [
+        store.side_table(spec)
+        .read()
+        .select(F.lit(source).alias("source"), "market_id", F.posexplode("bad_values"))
+        for source, spec in UNREADABLE_ROWS.items()
+    ]
+    return (
+        union_all([store.side_table(LOAD_ACCOUNTS).read(), *unreadable])
+        .groupBy("source", "market_id")
+        .agg(
+            F.sum("rows_read").alias("rows_read"),
+            F.count_if(F.col("pos") == 0).alias("rows_unreadable"),
+            F.sum("rows_loaded").alias("rows_loaded"),
+            F.sort_array(F.collect_set("col")).alias("bad_values"),
+        )
+    )
+
+
+def _sorting_passes(trades: DataFrame, size: int) -> Iterator[Column]:
+    """Filters for runs of months with about :data:`SORT_BYTES` of the trades' ``size``."""
+    if size <= SORT_BYTES:
+        yield F.lit(True)
+        return
+    months = sorted(trades.groupBy(MONTH).count().collect())
+    limit = sum(rows for _, rows in months) * SORT_BYTES / size
+    run, filled = [], 0
+    for month, rows in months:
+        if run and filled + rows > limit:
+            yield F.col(MONTH).isin(run)
+            run, filled = [], 0
+        run, filled = [*run, month], filled + rows
+    yield F.col(MONTH).isin(run)
+
+
+def _quarantine_unreadable(store: Store, source: str, rows: DataFrame) -> None:
+    unreadable = rows.where(F.isnotnull(UNREADABLE)).select("market_id", f"{UNREADABLE}.*")
+    if count := unreadable.count():
+        store.side_table(UNREADABLE_ROWS[source]).append(unreadable, shuffle=False)
+        log.warning("%d rows of the %s file have unreadable values", count, source)
+
+
+def _record_account(store: Store, source: str, read: DataFrame, loaded: DataFrame) -> None:
+    counted = {"rows_read": read, "rows_loaded": loaded}
+    account = (
+        union_all(rows.select("market_id", F.lit(1).alias(name)) for name, rows in counted.items())
+        .groupBy(F.lit(source).alias("source"), "market_id")
+        .agg(*[F.count(name).alias(name) for name in counted])
+    )
+    store.side_table(LOAD_ACCOUNTS).append(account, shuffle=False)

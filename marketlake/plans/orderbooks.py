@@ -1,15 +1,17 @@
 """Loading scraped order books into the snapshots table."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.folders import frozen, scratch_scope
 from marketlake.functions.times import as_utc
 from marketlake.operators.book_lines import audit_files, judge_lines, loadable_snapshots
 from marketlake.operators.rejects import stamped
-from marketlake.operators.relational import cached
 from marketlake.schemas import TableSpec
 from marketlake.session import side_by_side
 from marketlake.sources.book_files import list_book_files, scan_books_zstd
@@ -44,8 +46,9 @@ def import_orderbook(
     store: Store, folder: str, limit_files: int = 0, now: datetime | None = None
 ) -> BookLoad:
     """Load the book files of a folder, or for a trial its first ``limit_files`` in name order."""
-    files = list_book_files(store.spark, folder, limit_files)
-    return import_book_lines(store, scan_books_zstd(folder, files), now)
+    with scratch_scope():
+        files = list_book_files(store.spark, folder, limit_files)
+        return import_book_lines(store, scan_books_zstd(folder, files), now)
 
 
 def import_book_lines(store: Store, lines: DataFrame, now: datetime | None = None) -> BookLoad:
@@ -56,9 +59,8 @@ def import_book_lines(store: Store, lines: DataFrame, now: datetime | None = Non
     """
     store.require_tables()
     now = as_utc(now)
-    with cached(judge_lines(lines, store.require_token_pairs())) as verdicts:
-        store.snapshots.append(stamped(loadable_snapshots(verdicts), now))
-        files = audit_files(verdicts)
+    with judged_files(lines, store.require_token_pairs()) as (snapshots, files):
+        store.snapshots.append(stamped(snapshots, now))
         totals = files.agg(
             F.count("*"), F.count_if("failed"), F.sum("rows_kept"), F.sum("lines_skipped")
         )
@@ -69,3 +71,13 @@ def import_book_lines(store: Store, lines: DataFrame, now: datetime | None = Non
             store.snapshots.count,
         )
     return BookLoad(*[count or 0 for count in counts], total_rows)
+
+
+@contextmanager
+def judged_files(lines: DataFrame, pairs: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The snapshots that some lines give, and the audit of their files.
+
+    The lines are parsed once and the audit is made once, both into shared scratch space.
+    """
+    with frozen(judge_lines(lines, pairs)) as verdicts, frozen(audit_files(verdicts)) as files:
+        yield loadable_snapshots(verdicts, files), files

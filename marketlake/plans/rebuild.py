@@ -7,9 +7,15 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.times import as_utc
 from marketlake.operators.relational import sum_by_key
-from marketlake.plans.history import HISTORY_QUARANTINE, MARKET_QUARANTINE, import_history
+from marketlake.plans.history import (
+    HISTORY_QUARANTINE,
+    LOAD_ACCOUNTS,
+    MARKET_QUARANTINE,
+    UNREADABLE_ROWS,
+    import_history,
+)
 from marketlake.plans.orderbooks import BOOK_FILE_LEDGER, import_book_lines
-from marketlake.schemas import SNAPSHOTS
+from marketlake.schemas import PAST_TOKENS, SNAPSHOTS
 from marketlake.sources.scrapes import scan_market_meta, scan_markets_csv, scan_trades_csv
 from marketlake.storage.store import Store
 
@@ -37,7 +43,9 @@ def rebuild_store(
     scan_market_meta(store.spark, meta_path, meta_format)
 
     store.create()
-    accounts = map(store.side_table, (MARKET_QUARANTINE, HISTORY_QUARANTINE, BOOK_FILE_LEDGER))
+    quarantines = (MARKET_QUARANTINE, HISTORY_QUARANTINE, *UNREADABLE_ROWS.values())
+    records = (*quarantines, BOOK_FILE_LEDGER, LOAD_ACCOUNTS, PAST_TOKENS)
+    accounts = map(store.side_table, filter(store.has_table, records))
     # Trades come first: if their archive forbids it, nothing else has been emptied yet.
     for table in (store.trades, store.snapshots, store.markets, *accounts):
         table.truncate()

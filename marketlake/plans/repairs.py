@@ -5,17 +5,19 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.folders import materialize
-from marketlake.functions.times import slot_start
+from marketlake.folders import frozen, materialize
+from marketlake.functions.times import slot_start, utc_month
 from marketlake.functions.trades import canonical_price, resolve_token_by_id, trade_sign
 from marketlake.functions.values import holds
 from marketlake.operators.markets import with_tokens
 from marketlake.operators.rejects import stamped
 from marketlake.operators.relational import cached, lookup, repeat_rows, union_all
-from marketlake.operators.trades import flag_invariants
-from marketlake.schemas import MONTH, PLACE, TRADE, TableSpec
+from marketlake.operators.trades import flag_invariants, live_trades
+from marketlake.schemas import LIVE_TRADES, MONTH, PLACE, TRADE, TableSpec
 from marketlake.storage.store import Store
-from marketlake.storage.table import EVERYWHERE
+from marketlake.storage.table import EVERYWHERE, Table
+from marketlake.storage.tiers import HOT
+from marketlake.streaming.ingest import TRADE_QUARANTINE
 
 # What identifies a fill. Not the hash alone, as a transaction has many fills; not the time, on
 # which the feed and the history disagree.
@@ -34,6 +36,10 @@ def _is_live() -> Column:
     return F.col("event_id").isNotNull()
 
 
+def _is_backfilled() -> Column:
+    return F.col("backfilled").eqNullSafe(True)
+
+
 def missing_fills(stored: DataFrame, history: DataFrame) -> DataFrame:
     """The history trades, from each market's time on the live feed, that ``stored`` lacks.
 
@@ -82,10 +88,82 @@ def backfill_trade_gaps(store: Store, history: DataFrame, now: datetime | None =
     """Append the :func:`missing_fills` among canonical history trades, and return them."""
     store.trades.recover()
     fills = materialize(missing_fills(store.trades.read(places=EVERYWHERE), history))
-    store.trades.append(stamped(fills, now))
+    store.trades.append(stamped(fills, now).withColumn("backfilled", F.lit(True)))
     return fills
 
 
+def redo_backfill(store: Store, history: DataFrame, now: datetime | None = None) -> DataFrame:
+    """Leave the backfilled trades that a first backfill would append today; return the new ones.
+
+    Fills that the given history does not have at all are left alone, so a part of it will do.
+    """
+    table = store.trades
+    table.recover()
+    stored = table.read(places=EVERYWHERE)
+    wanted = materialize(missing_fills(stored.where(~_is_backfilled()), history))
+    present = stored.where(_is_backfilled()).select(*TRADE)
+    missing = materialize(wanted.exceptAll(present))
+    surplus = materialize(present.exceptAll(wanted))
+    surplus = surplus.join(history.select(*FILL).distinct(), list(FILL), "left_semi")
+    _replace_backfilled(table, surplus, stamped(missing, now).withColumn("backfilled", F.lit(True)))
+    return missing
+
+
+def readmit_quarantined_trades(store: Store) -> DataFrame:
+    """Move into the trades table, and return, the quarantined events that today's tokens accept.
+
+    Each takes the place of a backfilled copy of its fill, if there is one. They leave the
+    quarantine only once they are stored, and none is stored twice after a stop.
+    """
+    trades, quarantine = store.trades, store.side_table(TRADE_QUARANTINE)
+    trades.recover()
+    quarantine.recover()
+    events = quarantine.read().select(*LIVE_TRADES)
+    readmitted = materialize(live_trades(with_tokens(events, store.markets_latest())))
+
+    months = readmitted.select(utc_month(F.col("timestamp"))).distinct().collect()
+    if months:
+        stored = trades.read(places=EVERYWHERE).where(F.col(MONTH).isin([row[0] for row in months]))
+        with frozen(readmitted.join(stored, "event_id", "left_anti")) as new:
+            _replace_backfilled(trades, new.select(*FILL), stamped(new))
+        quarantine.rewrite(
+            quarantine.partitions(), lambda rows: rows.join(readmitted, "event_id", "left_anti")
+        )
+    return readmitted
+
+
+def _replace_backfilled(table: Table, unwanted: DataFrame, added: DataFrame) -> None:
+    """In one rewrite, add trades and remove a backfilled one for each row of ``unwanted``.
+
+    Of the backfilled trades that agree with it in all its columns, the latest goes first.
+    """
+    key = unwanted.columns
+    latest_first = Window.partitionBy(*key).orderBy(
+        *map(F.desc, ("timestamp", "dollar_volume", "is_yes", "row"))
+    )
+    gone_before = F.sum("count").over(latest_first) - F.col("count")
+    leaving = (
+        table.read(places=EVERYWHERE)
+        .where(_is_backfilled())
+        .withColumn("row", F.struct("*"))
+        .groupBy(*TRADE, "row")
+        .count()
+        .join(unwanted.groupBy(*key).agg(F.count("*").alias("excess")), key)
+        .select("row.*", F.least("count", F.col("excess") - gone_before).alias("copies"))
+    )
+    with frozen(repeat_rows(leaving, "copies")) as removed:
+
+        def exchanged(rows: DataFrame) -> DataFrame:
+            staying = rows.where(_is_backfilled()).exceptAll(removed)
+            arriving = added.withColumn(PLACE, F.lit(HOT))
+            return union_all([rows.where(~_is_backfilled()), staying, arriving])
+
+        if partitions := table.partitions_of(removed):
+            table.rewrite(partitions, exchanged, shuffle=True)
+        else:
+            table.append(added)
+
+
 def repair_flipped_trades(store: Store) -> DataFrame:
     """Reframe the live trades whose market's token order has been reversed since they were stored.
 

@@ -8,19 +8,18 @@ from collections import Counter
 from collections.abc import Collection, Mapping
 from datetime import datetime
 from functools import partial
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.folders import materialize
 from marketlake.functions.times import Age, has_aged, last_month_with
-from marketlake.operators.markets import ATTRIBUTES, VERSION_ORDER
+from marketlake.operators.markets import TIE_ORDER, VERSION_ORDER
 from marketlake.operators.relational import greatest_per_key, lookup, union_all
-from marketlake.schemas import MONTH, PLACE
+from marketlake.schemas import MONTH, PAST_TOKENS, PLACE
 from marketlake.session import side_by_side
 from marketlake.storage.store import Store
-from marketlake.storage.table import Table
+from marketlake.storage.table import EVERYWHERE, Table
 from marketlake.storage.tiers import ARCHIVE, COLD
 
 COLD_AFTER = Age(days=3)
@@ -60,8 +59,6 @@ def age_rows(table: Table, as_of: datetime, fates: Mapping[str, Age]) -> None:
 def split_hot_cold(store: Store, as_of: datetime) -> None:
     """Move trades and snapshots aged three days to the cold tier."""
     facts = store.trades, store.snapshots
-    for table in facts:
-        table.publish_view()
     moves = [partial(age_rows, table, as_of, {COLD: COLD_AFTER}) for table in facts]
     side_by_side(store.spark, *moves)
 
@@ -80,6 +77,31 @@ def tier_contents(store: Store) -> DataFrame:
     )
 
 
+def contents_by_market(store: Store) -> DataFrame:
+    """The rows, YES rows and time span of each market in each place of the three tables."""
+    facts = [
+        table.read(places=EVERYWHERE).withColumn("table_name", F.lit(table.spec.name))
+        for table in (store.trades, store.snapshots)
+    ]
+    markets = store.markets.read().withColumns(
+        {
+            "table_name": F.lit(store.markets.spec.name),
+            PLACE: F.lit(KEPT),
+            "timestamp": F.col("updated_at"),
+        }
+    )
+    return (
+        union_all([*facts, markets])
+        .groupBy("table_name", PLACE, "condition_id")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if("is_yes").alias("yes_rows"),
+            F.min("timestamp").alias("oldest"),
+            F.max("timestamp").alias("newest"),
+        )
+    )
+
+
 def expire_trades(store: Store, as_of: datetime) -> None:
     """Delete trades aged one calendar year, without archiving them."""
     age_rows(store.trades, as_of, {DELETED: TRADE_LIFE})
@@ -96,15 +118,22 @@ def archive_trades(store: Store, as_of: datetime) -> None:
 
 
 def compact_markets(store: Store) -> None:
-    """Keep only each market's newest version. The latest-market view never changes meanwhile."""
+    """Keep only each market's newest version. The latest-market view never changes meanwhile.
+
+    The tokens of the other versions are set aside first, for the events that are still unread.
+    """
     markets = store.markets
     markets.recover()
-    if markets.read().groupBy("condition_id").count().where(F.col("count") > 1).isEmpty():
+    outdated = markets.read().groupBy("condition_id").count().where(F.col("count") > 1)
+    if outdated.isEmpty():
         return
+    store.side_table(PAST_TOKENS).append(
+        lookup(markets.read(), outdated, ["condition_id"], "left_semi"), shuffle=False
+    )
     old = markets.partitions()
     markets.rewrite(
         old,
-        lambda rows: greatest_per_key(rows, ["condition_id"], VERSION_ORDER + ATTRIBUTES),
+        lambda rows: greatest_per_key(rows, ["condition_id"], VERSION_ORDER + TIE_ORDER),
         generation=max(number for _, number in old) + 1,
         shuffle=True,
     )
@@ -117,38 +146,38 @@ def cluster_by_market_time(table: Table, months: Collection[int] | None = None)
     table.rewrite(chosen, lambda rows: rows, shuffle=True)
 
 
+def apply_retention(store: Store, as_of: datetime) -> None:
+    """Archive, expire and tier the facts, each table in one pass, and compact the markets."""
+    side_by_side(
+        store.spark,
+        partial(age_rows, store.trades, as_of, TRADE_FATES),
+        partial(age_rows, store.snapshots, as_of, SNAPSHOT_FATES),
+        partial(compact_markets, store),
+    )
+
+
 def run_retention(store: Store, as_of: datetime) -> DataFrame:
-    """Archive, expire and tier the facts, each table in one pass, and compact the markets.
+    """:func:`apply_retention`, with an account of where all rows are afterwards.
 
     Returns one row per ``table_name`` and possible ``place``, with ``row_count`` and the
     ``oldest`` and ``newest`` time. The place ``deleted`` accounts for what this run removed.
     """
     store.require_tables()
     markets, trades, snapshots = store.main_tables
-
-    def tier(table: Table, fates: Mapping[str, Age]) -> list[DataFrame]:
-        table.publish_view()
-        age_rows(table, as_of, fates)
-        return [_account(table, place, table.read(places=[place])) for place in table.tiers]
-
-    def tend_snapshots() -> list[DataFrame]:
-        snapshots.recover()
-        old_months = snapshots.read().where(F.col(MONTH) <= last_month_with(SNAPSHOT_LIFE, as_of))
-        expiring = old_months.where(has_aged(F.col("timestamp"), SNAPSHOT_LIFE, as_of))
-        deleted = materialize(_account(snapshots, DELETED, expiring))
-        return [*tier(snapshots, SNAPSHOT_FATES), deleted]
-
-    def tend_markets() -> list[DataFrame]:
-        markets.recover()
-        superseded = _superseded(markets.read())
-        deleted = materialize(_account(markets, DELETED, superseded, copies=F.col("copies")))
-        compact_markets(store)
-        return [_account(markets, KEPT, markets.read()), deleted]
-
-    accounts = side_by_side(
-        store.spark, partial(tier, trades, TRADE_FATES), tend_snapshots, tend_markets
-    )
-    return union_all(chain.from_iterable(accounts))
+    markets.recover()
+    snapshots.recover()
+    old_months = snapshots.read().where(F.col(MONTH) <= last_month_with(SNAPSHOT_LIFE, as_of))
+    expiring = old_months.where(has_aged(F.col("timestamp"), SNAPSHOT_LIFE, as_of))
+    superseded = _account(markets, DELETED, _superseded(markets.read()), copies=F.col("copies"))
+    deleted = materialize(_account(snapshots, DELETED, expiring).union(superseded))
+
+    apply_retention(store, as_of)
+    stored = [
+        _account(table, place, table.read(places=[place]))
+        for table in (trades, snapshots)
+        for place in table.tiers
+    ]
+    return union_all([*stored, _account(markets, KEPT, markets.read()), deleted])
 
 
 def _superseded(versions: DataFrame) -> DataFrame:

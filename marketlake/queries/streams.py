@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.analytics.market_history import market_origins
-from marketlake.queries.dataset import Dataset
+from marketlake.plans import mending, repairs
+from marketlake.queries.dataset import RUN_TIME, Dataset
 from marketlake.schemas import MONTH, SNAPSHOT, TRADE
+from marketlake.session import side_by_side
 from marketlake.storage.store import Store
 from marketlake.streaming import feed_health, ingest, market_views, trade_quotes
 from marketlake.streaming.upserts import UpsertSpec, UpsertTable
@@ -23,7 +25,24 @@ def readmit_quarantined_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     store = data.store_with_markets()
     ingest.stream_trades(store, data.feed("live_trades"), tokens_on_arrival=True).catch_up()
-    return ingest.readmit_quarantined_trades(store)
+    return repairs.readmit_quarantined_trades(store)
+
+
+def repair_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each market's totals once an ingested and backfilled store, and its views, are mended."""
+    data = Dataset(spark, data_dir)
+    store, history = data.store(), data.history_trades()
+    versions, *events = map(data.feed, ("market_versions", "live_trades", "live_books"))
+    ingest.LiveIngestor(store, versions, *events).catch_up()
+    side_by_side(
+        spark,
+        market_views.stream_minute_bars(store, events[0]).catch_up,
+        market_views.stream_market_state(store, *events).catch_up,
+        trade_quotes.stream_trade_quotes(store, *events).catch_up,
+        lambda: repairs.backfill_trade_gaps(store, history, RUN_TIME),
+    )
+    mending.repair_store(store, history, RUN_TIME)
+    return mending.market_totals(store)
 
 
 def stream_sample_books(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,10 @@ from marketlake.queries.dataset_sql import (
     LIVE_TRADES,
     SNAPSHOTS,
     floored,
+    judged_books,
+    with_tokens_on_arrival,
 )
-from marketlake.queries.tables_sql import EVENTS_JUDGED_ON_ARRIVAL
+from marketlake.queries.tables_sql import EVENTS_JUDGED_ON_ARRIVAL, missed_fills
 from marketlake.queries.trading_sql import BUY_DOLLARS, SELL_DOLLARS, VWAP
 
 STREAM_TRADES = LIVE_TRADES
@@ -18,6 +20,36 @@ READMIT_QUARANTINED_TRADES = f"""
         SELECT event_id FROM ({EVENTS_JUDGED_ON_ARRIVAL}) WHERE reject_reason IS NOT NULL)
 """
 
+
+def _mended(accepted_today: str, judged_on_arrival: str) -> str:
+    return f"""
+        FROM ({accepted_today})
+        UNION ALL BY NAME
+        FROM ({judged_on_arrival}) ANTI JOIN ({accepted_today}) USING (event_id)
+        WHERE reject_reason IS NULL
+    """
+
+
+REPAIR_STORE = f"""
+    WITH trades AS ({_mended(LIVE_TRADES, EVENTS_JUDGED_ON_ARRIVAL)}), samples AS (
+        FROM ({_mended(SNAPSHOTS, judged_books(with_tokens_on_arrival("live_books", "market")))})
+        QUALIFY row_number() OVER (
+            PARTITION BY condition_id, asset_id, {floored("timestamp", 30_000_000)}
+            ORDER BY timestamp DESC, event_id DESC) = 1
+    )
+    SELECT condition_id, count(*) FILTER (kind = 'live') AS live_trade_rows,
+           count(*) FILTER (kind = 'history') AS history_trade_rows,
+           coalesce(sum(trade_sign), 0)::BIGINT AS net_sign,
+           coalesce(sum(dollar_volume), 0) AS dollar_volume, avg(canonical_price) AS mean_price,
+           count(*) FILTER (kind = 'book') AS snapshot_rows,
+           count(*) FILTER (kind = 'book' AND is_yes) AS yes_snapshot_rows,
+           avg(mid_price) FILTER (is_yes) AS mean_yes_mid
+    FROM (SELECT *, 'live' AS kind FROM trades
+          UNION ALL BY NAME SELECT *, 'history' AS kind FROM ({missed_fills("FROM trades")})
+          UNION ALL BY NAME SELECT condition_id, is_yes, mid_price, 'book' AS kind FROM samples)
+    GROUP BY condition_id
+"""
+
 STREAM_SAMPLE_BOOKS = BOOK_SAMPLES
 
 STREAM_MARKET_UPDATES = f"""

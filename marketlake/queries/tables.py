@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlake.folders import frozen
 from marketlake.operators.markets import with_tokens_on_arrival
 from marketlake.operators.rejects import stamped
-from marketlake.operators.relational import cached, union_all
+from marketlake.operators.relational import union_all
 from marketlake.operators.trades import live_trades
 from marketlake.plans import history, orderbooks, repairs
 from marketlake.queries.dataset import RUN_TIME, Dataset
@@ -36,7 +37,7 @@ def sink_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live snapshots as the snapshots table stores them, each with its month partition."""
     data = Dataset(spark, data_dir)
     snapshots = data.store().snapshots
-    with cached(stamped(data.snapshots(), RUN_TIME)) as rows:
+    with frozen(stamped(data.snapshots(), RUN_TIME)) as rows:
         snapshots.append(rows)
     return snapshots.read().select("event_id", *SNAPSHOT, MONTH)
 

@@ -72,22 +72,29 @@ CHECK_TRADE_INVARIANTS = f"""
 
 _FILL = "condition_id, asset_id, side, price, size, transaction_hash"
 
-BACKFILL_TRADE_GAPS = f"""
-    WITH live AS ({LIVE_TRADES}), spans AS (
-        SELECT condition_id, date_trunc('second', min(timestamp)) AS since, max(timestamp) AS till
-        FROM live GROUP BY ALL
-    ), candidates AS (
-        SELECT *, count(*) OVER (PARTITION BY {_FILL}) AS wanted,
-               row_number() OVER (PARTITION BY {_FILL} ORDER BY timestamp, dollar_volume, is_yes)
-                   AS n
-        FROM ({HISTORY_TRADES}) JOIN spans USING (condition_id)
-        WHERE timestamp BETWEEN since AND till
-    )
-    SELECT {TRADE_COLUMNS}
-    FROM candidates
-    LEFT JOIN (SELECT {_FILL}, count(*) AS present FROM live GROUP BY ALL) USING ({_FILL})
-    WHERE n <= wanted - coalesce(present, 0)
-"""
+
+def missed_fills(live_trades: str) -> str:
+    return f"""
+        WITH live AS ({live_trades}), spans AS (
+            SELECT condition_id, date_trunc('second', min(timestamp)) AS since,
+                   max(timestamp) AS till
+            FROM live GROUP BY ALL
+        ), candidates AS (
+            SELECT *, count(*) OVER (PARTITION BY {_FILL}) AS wanted,
+                   row_number() OVER (
+                       PARTITION BY {_FILL} ORDER BY timestamp, dollar_volume, is_yes)
+                       AS n
+            FROM ({HISTORY_TRADES}) JOIN spans USING (condition_id)
+            WHERE timestamp BETWEEN since AND till
+        )
+        SELECT {TRADE_COLUMNS}
+        FROM candidates
+        LEFT JOIN (SELECT {_FILL}, count(*) AS present FROM live GROUP BY ALL) USING ({_FILL})
+        WHERE n <= wanted - coalesce(present, 0)
+    """
+
+
+BACKFILL_TRADE_GAPS = missed_fills(LIVE_TRADES)
 
 EVENTS_JUDGED_ON_ARRIVAL = judged_events(with_tokens_on_arrival("live_trades", "condition_id"))
 

@@ -6,9 +6,14 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.analytics.volume import volume_by_place
+from marketlake.folders import materialize
+from marketlake.operators.rejects import stamped
+from marketlake.operators.relational import union_all
 from marketlake.plans import retention
+from marketlake.plans.orderbooks import import_book_lines
 from marketlake.queries.dataset import RUN_TIME, Dataset
 from marketlake.schemas import MARKET_VERSIONS, MONTH, SNAPSHOT, TRADE
+from marketlake.storage.store import Store
 from marketlake.storage.table import EVERYWHERE
 from marketlake.storage.tiers import ARCHIVE
 
@@ -77,3 +82,38 @@ def read_trades_across_tiers(
     store = data.store(trades=data.history_trades())
     retention.age_rows(store.trades, RUN_TIME, retention.TRADE_FATES)
     return volume_by_place(store.trades.read(start, end, EVERYWHERE))
+
+
+def serve_whole_tables(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
+    """What a new SQL reader finds in the two fact tables at four stages of a store's life."""
+    data = Dataset(spark, data_dir)
+    store = data.store()
+    findings = [_as_a_new_reader(store, "created")]
+
+    store.markets.append(data.table("market_versions"), shuffle=False)
+    store.trades.append(data.history_trades())
+    import_book_lines(store, data.table("book_lines"), RUN_TIME)
+    findings.append(_as_a_new_reader(store, "loaded"))
+
+    retention.apply_retention(store, as_of)
+    findings.append(_as_a_new_reader(store, "aged"))
+
+    store.trades.append(stamped(data.live_trades(), RUN_TIME), shuffle=False)
+    store.snapshots.append(stamped(data.snapshots(), RUN_TIME), shuffle=False)
+    return union_all([*findings, _as_a_new_reader(store, "appended")])
+
+
+def _as_a_new_reader(store: Store, stage: str) -> DataFrame:
+    """Under another database name, the catalog knows nothing of the store but its folder."""
+    database = f"{store.database.name}_{stage}"
+    reader = Store(store.spark, store.root.path, database).open()
+    summaries = [
+        f"""
+        SELECT '{stage}' AS stage, '{name}' AS table_name, count(*) AS row_count,
+               count(DISTINCT condition_id) AS market_count,
+               min(timestamp) AS first_at, max(timestamp) AS last_at
+        FROM {database}.{name}
+        """
+        for name in ("trades", "orderbook_snapshots")
+    ]
+    return materialize(reader.spark.sql(" UNION ALL ".join(summaries)))

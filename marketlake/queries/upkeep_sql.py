@@ -2,45 +2,47 @@
 
 from marketlake.queries.dataset_sql import (
     HISTORY_TRADES,
+    LIVE_TRADES,
     NEWEST_VERSIONS,
     SNAPSHOTS,
     TRADE_COLUMNS,
     utc_month,
 )
+from marketlake.queries.tables_sql import IMPORT_BOOK_LINES
 
 
-def _aged(span: str) -> str:
+def aged(span: str) -> str:
     return f"""(date_trunc('second', make_timestamp(epoch_us(timestamp))) + INTERVAL {span}
                 <= TIMESTAMP '2025-02-28 12:00:00')"""
 
 
-_TIER = f"if({_aged('3 DAY')}, 'cold', 'hot')"
-_TRADE_PLACE = f"if({_aged('1 YEAR')}, 'archive', {_TIER})"
+TIER = f"if({aged('3 DAY')}, 'cold', 'hot')"
+TRADE_PLACE = f"if({aged('1 YEAR')}, 'archive', {TIER})"
 
 COMPACT_MARKETS = NEWEST_VERSIONS
 
 SPLIT_HOT_COLD = f"""
-    SELECT table_name, {_TIER} AS tier, {utc_month("timestamp")} AS yyyymm, count(*) AS row_count,
+    SELECT table_name, {TIER} AS tier, {utc_month("timestamp")} AS yyyymm, count(*) AS row_count,
            min(timestamp) AS first_at, max(timestamp) AS last_at
     FROM (SELECT 'trades' AS table_name, timestamp FROM ({HISTORY_TRADES})
           UNION ALL SELECT 'orderbook_snapshots', timestamp FROM ({SNAPSHOTS}))
     GROUP BY ALL
 """
 
-EXPIRE_TRADES = f"SELECT {TRADE_COLUMNS} FROM ({HISTORY_TRADES}) WHERE NOT {_aged('1 YEAR')}"
+EXPIRE_TRADES = f"SELECT {TRADE_COLUMNS} FROM ({HISTORY_TRADES}) WHERE NOT {aged('1 YEAR')}"
 
-EXPIRE_SNAPSHOTS = f"SELECT * FROM ({SNAPSHOTS}) WHERE NOT {_aged('6 MONTH')}"
+EXPIRE_SNAPSHOTS = f"SELECT * FROM ({SNAPSHOTS}) WHERE NOT {aged('6 MONTH')}"
 
 ARCHIVE_TRADES = f"""
     SELECT {TRADE_COLUMNS}, {utc_month("timestamp")} AS yyyymm
-    FROM ({HISTORY_TRADES}) WHERE {_aged("1 YEAR")}
+    FROM ({HISTORY_TRADES}) WHERE {aged("1 YEAR")}
 """
 
 RUN_RETENTION = f"""
     WITH fates AS (
-        SELECT 'trades' AS table_name, {_TRADE_PLACE} AS place, timestamp FROM ({HISTORY_TRADES})
+        SELECT 'trades' AS table_name, {TRADE_PLACE} AS place, timestamp FROM ({HISTORY_TRADES})
         UNION ALL
-        SELECT 'orderbook_snapshots', if({_aged("6 MONTH")}, 'deleted', {_TIER}), timestamp
+        SELECT 'orderbook_snapshots', if({aged("6 MONTH")}, 'deleted', {TIER}), timestamp
         FROM ({SNAPSHOTS})
         UNION ALL
         SELECT 'markets',
@@ -58,7 +60,7 @@ RUN_RETENTION = f"""
 """
 
 READ_TRADES_ACROSS_TIERS = f"""
-    SELECT condition_id, {_TRADE_PLACE} AS place, count(*) AS trade_count,
+    SELECT condition_id, {TRADE_PLACE} AS place, count(*) AS trade_count,
            sum(dollar_volume) AS dollar_volume, sum(trade_sign)::BIGINT AS net_sign,
            min(timestamp) AS first_at, max(timestamp) AS last_at
     FROM ({HISTORY_TRADES})
@@ -66,3 +68,29 @@ READ_TRADES_ACROSS_TIERS = f"""
       AND timestamp < TIMESTAMPTZ '2025-02-27 00:00:00+00'
     GROUP BY ALL
 """
+
+_LOADED_FACTS = f"""
+    SELECT 'trades' AS table_name, condition_id, timestamp, {aged("1 YEAR")} AS has_expired
+    FROM ({HISTORY_TRADES})
+    UNION ALL
+    SELECT 'orderbook_snapshots', condition_id, timestamp, {aged("6 MONTH")}
+    FROM ({IMPORT_BOOK_LINES})
+"""
+
+SERVE_WHOLE_TABLES = f"""
+    WITH shown AS (
+        SELECT unnest(if(has_expired, ['loaded'], ['loaded', 'aged', 'appended'])) AS stage,
+               table_name, condition_id, timestamp
+        FROM ({_LOADED_FACTS})
+        UNION ALL SELECT 'appended', 'trades', condition_id, timestamp FROM ({LIVE_TRADES})
+        UNION ALL
+        SELECT 'appended', 'orderbook_snapshots', condition_id, timestamp FROM ({SNAPSHOTS})
+    ), asked AS (
+        SELECT stage, unnest(['trades', 'orderbook_snapshots']) AS table_name
+        FROM (SELECT unnest(['created', 'loaded', 'aged', 'appended']) AS stage)
+    )
+    SELECT stage, table_name, count(timestamp) AS row_count,
+           count(DISTINCT condition_id) AS market_count, min(timestamp) AS first_at,
+           max(timestamp) AS last_at
+    FROM asked LEFT JOIN shown USING (stage, table_name) GROUP BY ALL
+"""

@@ -146,13 +146,19 @@ MARKET_VERSIONS = {"version_id": "bigint", **MARKET}
 
 # Bookkeeping: a live row has the feed's event_id or version_id and the stream's batch_id, and a
 # sampled book its window_start. A scraped book has its file_name and line_id. A row that was added
-# to an existing month of another tier has that rewrite's move_id.
+# to an existing month of another tier has that rewrite's move_id. A trade that stands in for one
+# that the live feed missed is backfilled.
 TRADES = TableSpec(
     name="trades",
     columns={**TRADE, "ingested_at": "timestamp"},
     sort_by=("condition_id", "timestamp"),
     month_of="timestamp",
-    bookkeeping={"event_id": "bigint", "batch_id": "bigint", "move_id": "string"},
+    bookkeeping={
+        "event_id": "bigint",
+        "batch_id": "bigint",
+        "move_id": "string",
+        "backfilled": "boolean",
+    },
 )
 
 SNAPSHOTS = TableSpec(
@@ -170,9 +176,28 @@ SNAPSHOTS = TableSpec(
     },
 )
 
+REPLACED_SAMPLES = TableSpec(
+    name="replaced_samples",
+    columns={"window_start": "timestamp", "event_id": "bigint"},
+    sort_by=("window_start",),
+    month_of="window_start",
+)
+
 MARKETS = TableSpec(
     name="markets",
     columns=MARKET,
     sort_by=("condition_id",),
     bookkeeping={"version_id": "bigint", "batch_id": "bigint"},
 )
+
+# What compaction keeps of the versions that it removes, so that late events find their tokens.
+PAST_TOKENS = TableSpec(
+    name="past_market_tokens",
+    columns={
+        "condition_id": "string",
+        "updated_at": "timestamp",
+        "version_id": "bigint",
+        "asset_ids": "array<string>",
+    },
+    sort_by=("condition_id", "updated_at"),
+)

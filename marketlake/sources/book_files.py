@@ -3,12 +3,10 @@
 import math
 from functools import partial
 
-import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlake.folders import Folder
+from marketlake.folders import Folder, frees_scratch, materialize
 from marketlake.schemas import BOOK_LINES, ddl
 from marketlake.session import set_default
 from marketlake.sources import zstd_lines
@@ -26,28 +24,28 @@ def list_book_files(spark: SparkSession, folder: str, limit: int = 0) -> DataFra
     """``file_name``, ``file_rank`` and ``size`` of the book files directly in the folder.
 
     Files are ranked from 1 in code point order of their names, empty ones included. A positive
-    ``limit`` keeps that many, for a trial run. No file is opened.
+    ``limit`` keeps that many, for a trial run. No file is opened. A task lists the folder, because
+    Spark's own listing overlooks empty files and names that start with a dot or an underscore.
     """
     if limit < 0:
         raise ValueError(f"the file limit must not be negative, got {limit}")
-    files, path = zstd_lines.open_folder(Folder(spark, folder).uri)
-    sizes = {
-        entry.base_name: entry.size
-        for entry in files.get_file_info(fs.FileSelector(path))
-        if entry.is_file and entry.base_name.endswith(BOOK_FILE_SUFFIX)
-    }
-    names = sorted(sizes)[: limit or None]
-    listing = {
-        "file_name": pa.array(names, pa.string()),
-        "file_rank": pa.array(range(1, len(names) + 1), pa.int32()),
-        "size": pa.array([sizes[name] for name in names], pa.int64()),
-    }
-    return spark.createDataFrame(pa.table(listing))
+    source = Folder(spark, folder)
+    if not source.exists():
+        raise FileNotFoundError(f"no such folder: {folder}")
+    list_folder = partial(zstd_lines.list_files, source.uri, BOOK_FILE_SUFFIX)
+    one_task = spark.range(1, numPartitions=1)
+    files = materialize(one_task.mapInArrow(list_folder, "file_name string, size bigint"))
+    if limit:
+        files = files.orderBy("file_name").limit(limit)
+    rank = F.row_number().over(Window.orderBy("file_name"))
+    return files.select("file_name", rank.alias("file_rank"), "size")
 
 
 def scan_books_zstd(folder: str, files: DataFrame, task_bytes: int | None = None) -> DataFrame:
     """The lines of the listed files, as :func:`zstd_lines.unpack_files` describes them.
 
+    What could be read of a damaged file is among them; :func:`without_damaged_files` removes it.
+
     A zstd file cannot be split, so one task has to decompress it. Parsing costs far more than
     that, so the lines of a file larger than ``task_bytes`` are dealt out over many tasks. The
     lines of all other files are never shuffled. By default a task gets an even share of the bytes.
@@ -60,7 +58,11 @@ def scan_books_zstd(folder: str, files: DataFrame, task_bytes: int | None = None
     tasks = max(cores, math.ceil(total / task_bytes))
 
     def lines_of(chosen: DataFrame) -> DataFrame:
-        return chosen.select("file_name").repartition(tasks).mapInArrow(unpack, ddl(BOOK_LINES))
+        # Dealing the files in turn, by size, gives every task about the same bytes.
+        turn = (F.monotonically_increasing_id() + F.spark_partition_id()) % tasks
+        ordered = chosen.sortWithinPartitions("size", "file_name")
+        dealt = ordered.withColumn("task", turn.cast("int")).repartitionById(tasks, "task")
+        return dealt.select("file_name").mapInArrow(unpack, ddl(BOOK_LINES))
 
     if largest <= task_bytes:
         return lines_of(files)
@@ -69,8 +71,22 @@ def scan_books_zstd(folder: str, files: DataFrame, task_bytes: int | None = None
     return lines_of(files.where(~is_large)).union(dealt_out)
 
 
+@frees_scratch
+def without_damaged_files(lines: DataFrame) -> DataFrame:
+    """The lines of :func:`scan_books_zstd` that come from files which are sound to their end."""
+    lines = materialize(lines)
+    damaged = lines.where((F.col("line_id") == 0) & F.isnull("line_text"))
+    sound = lines.where(F.col("line_id") > 0).join(damaged, "file_name", "left_anti")
+    return sound.select(*BOOK_LINES)
+
+
+def is_overlooked() -> Column:
+    """Whether a listed file is one that :func:`watch_book_files` never announces."""
+    return (F.col("size") == 0) | F.col("file_name").rlike("^[._]")
+
+
 def watch_book_files(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """A stream with the ``file_name`` of each book file that lands in or below the folder."""
+    """A stream with the ``file_name`` and ``size`` of each book file that lands in the folder."""
     # By default Spark looks up a batch's files with one task each, which outlasts loading them.
     set_default(spark, _LISTING_TASKS, 4 * spark.sparkContext.defaultParallelism)
     reader = (
@@ -82,4 +98,7 @@ def watch_book_files(spark: SparkSession, folder: str, max_files: int | None = N
     )
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.load(folder).select(F.substring_index("path", "/", -1).alias("file_name"))
+    name = F.substring_index("path", "/", -1)
+    is_direct = F.col("path") == F.concat(F.lit(f"{Folder(spark, folder).uri.rstrip('/')}/"), name)
+    arrivals = reader.load(folder).where(is_direct)
+    return arrivals.select(name.alias("file_name"), F.col("length").alias("size"))

@@ -16,6 +16,10 @@ CSV_HEADERS = {
 # RFC 4180: a quote is escaped by doubling it. Times without a zone are UTC.
 CSV_DIALECT = {"header": "true", "escape": '"', "timeZone": "UTC"}
 
+# A scanned row has this column too. It is null unless some time, number or flag of the row cannot
+# be read. Then it has the ``bad_values``, each as ``header=text``, and the whole ``raw_row``.
+UNREADABLE = "unreadable"
+
 
 def scan_markets_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the listing. Token ids stay text, and questions may hold line breaks."""
@@ -37,7 +41,7 @@ def scan_market_meta(spark: SparkSession, path: str, source_format: str = "parqu
 
 
 def _scan_csv(spark: SparkSession, path: str, columns: Columns, multi_line: bool) -> DataFrame:
-    """Read columns by header name. Empty and unreadable fields are null.
+    """Read columns by header name. Empty fields are null, and so are :data:`UNREADABLE` ones.
 
     Spark binds a CSV schema by position, so the schema is laid out after the actual header. A file
     whose header differs from the first one's fails the read instead of being misread.
@@ -48,5 +52,24 @@ def _scan_csv(spark: SparkSession, path: str, columns: Columns, multi_line: bool
     if missing := [header for header in wanted if header not in headers]:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
     layout = {header: columns.get(wanted.get(header), "string") for header in headers}
-    rows = spark.read.options(**options).schema(ddl(layout)).csv(path)
-    return rows.select(*[F.col(header).alias(name) for header, name in wanted.items()])
+    reader = spark.read.options(**options, columnNameOfCorruptRecord="_raw_row")
+    rows = reader.schema(ddl(layout | {"_raw_row": "string"})).csv(path)
+
+    # Spark keeps the text of a row only if it failed on it, so no other row is parsed again.
+    raw_row = F.btrim("_raw_row", F.lit("\r\n"))
+    as_text = F.from_csv(raw_row, ddl(dict.fromkeys(headers, "string")), CSV_DIALECT)
+    faults = [
+        F.when(F.isnull(header), F.concat(F.lit(f"{header}="), F.col("_texts")[header]))
+        for header in wanted
+        if layout[header] != "string"
+    ]
+    bad_values = F.array_except(F.array(*faults), F.array(F.lit(None)))
+    evidence = F.struct("bad_values", raw_row.alias("raw_row"))
+    return (
+        rows.withColumn("_texts", as_text)
+        .withColumn("bad_values", F.when(F.isnotnull("_texts"), bad_values))
+        .select(
+            *[F.col(header).alias(name) for header, name in wanted.items()],
+            F.when(F.array_size("bad_values") > 0, evidence).alias(UNREADABLE),
+        )
+    )

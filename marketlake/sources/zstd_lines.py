@@ -23,6 +23,19 @@ def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{scheme}:{quote(rest, safe='/:@')}")
 
 
+def list_files(folder_uri: str, suffix: str, _: Iterator) -> Iterator[pa.RecordBatch]:
+    """The ``file_name`` and ``size`` of the files with the suffix directly in the folder."""
+    files, folder = open_folder(folder_uri)
+    entries = files.get_file_info(fs.FileSelector(folder))
+    chosen = [entry for entry in entries if entry.is_file and entry.base_name.endswith(suffix)]
+    yield pa.record_batch(
+        {
+            "file_name": pa.array([entry.base_name for entry in chosen], pa.string()),
+            "size": pa.array([entry.size for entry in chosen], pa.int64()),
+        }
+    )
+
+
 def unpack_files(folder_uri: str, listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The numbered lines of each listed ``file_name``.
 

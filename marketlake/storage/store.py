@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketlake.folders import Folder, scratch_folder
 from marketlake.operators.markets import markets_latest_view, token_pairs
 from marketlake.operators.relational import union_all
-from marketlake.schemas import MARKETS, MONTH, SNAPSHOTS, TRADES, TableSpec
+from marketlake.schemas import MARKETS, MONTH, REPLACED_SAMPLES, SNAPSHOTS, TRADES, TableSpec
 from marketlake.session import configure
 from marketlake.storage.table import Table
 from marketlake.storage.tiers import ARCHIVE, COLD, HOT, Database, StoreError
@@ -43,7 +43,7 @@ class Store:
         self._own_roots = self._settle_roots({COLD: cold_root, ARCHIVE: archive_root})
         self.markets = self._table(MARKETS)
         self.trades = self._table(TRADES, COLD, ARCHIVE)
-        self.snapshots = self._table(SNAPSHOTS, COLD)
+        self.snapshots = self._table(SNAPSHOTS, COLD, withdrawn=self._table(REPLACED_SAMPLES))
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Store":
@@ -64,6 +64,15 @@ class Store:
         self.markets_latest()
         return self
 
+    def open(self) -> "Store":
+        """Make the tables and the view of an existing store known to this session's SQL."""
+        self.require_tables()
+        for table in self.main_tables:
+            table.publish()
+            table.refresh()
+        self.markets_latest()
+        return self
+
     def require_tables(self) -> None:
         """Fail, naming them, if any of the three tables is missing."""
         if missing := [table.spec.name for table in self.main_tables if not table.exists()]:
@@ -73,13 +82,18 @@ class Store:
         """A further table, such as a quarantine, created on first use."""
         return self._table(spec).create()
 
+    def has_table(self, spec: TableSpec) -> bool:
+        """Whether a side table has been used yet."""
+        return self._table(spec).exists()
+
     def markets_latest(self) -> DataFrame:
         """The view with one current row per market."""
         if not self.markets.exists():
             raise StoreError(f"missing table: {MARKETS.name}")
-        tier = self.markets.tiers[HOT]
-        versions = f"(SELECT * FROM {tier.name} WHERE {tier.any_partition})"
-        view = self.database.create_view(LATEST_VIEW, markets_latest_view(versions))
+        tier, view = self.markets.tiers[HOT], f"{self.database.name}.{LATEST_VIEW}"
+        if not self.spark.catalog.tableExists(view):
+            versions = f"(SELECT * FROM {tier.name} WHERE {tier.any_partition})"
+            self.database.create_view(LATEST_VIEW, markets_latest_view(versions))
         self.markets.refresh()
         return self.spark.table(view)
 
@@ -100,19 +114,26 @@ class Store:
         )
 
     def describe(self) -> DataFrame:
-        """Every object in the database: its kind, whether it is monthly, and its row count."""
+        """Every object that readers use: its kind, whether it is monthly, and its row count.
+
+        A table with several tiers is one object, and is partitioned as its hot tier is.
+        """
         catalog = self.spark.catalog
+        storage = {table.name: table.tiers[HOT].name for table in self.main_tables}
+        tiers = {tier.name for table in self.main_tables for tier in table.tiers.values()}
         rows = []
         for entry in catalog.listTables(self.database.name):
-            if entry.isTemporary:
-                continue
             name = f"{self.database.name}.{entry.name}"
-            catalog.refreshTable(name)
-            partitions = [column.name for column in catalog.listColumns(name) if column.isPartition]
+            if entry.isTemporary or name in tiers - storage.keys():
+                continue
+            stored = storage.get(name, name)
+            catalog.refreshTable(stored)
+            is_view = catalog.getTable(stored).tableType == "VIEW"
+            partitions = [each.name for each in catalog.listColumns(stored) if each.isPartition]
             rows.append(
                 self.spark.table(name).agg(
                     F.lit(entry.name).alias("object_name"),
-                    F.lit("view" if entry.tableType == "VIEW" else "table").alias("kind"),
+                    F.lit("view" if is_view else "table").alias("kind"),
                     F.lit(MONTH in partitions).alias("monthly"),
                     F.count("*").alias("row_count"),
                 )
@@ -128,9 +149,9 @@ class Store:
             raise StoreError(f"the store was created with other tier roots: {roots or 'defaults'}")
         return roots
 
-    def _table(self, spec: TableSpec, *aged_places: str) -> Table:
+    def _table(self, spec: TableSpec, *aged_places: str, withdrawn: Table | None = None) -> Table:
         roots = {
             place: Folder(self.spark, self._own_roots.get(place, (self.root / place).path))
             for place in (HOT, *aged_places)
         }
-        return Table(self.database, spec, roots, self.root / "_staging")
+        return Table(self.database, spec, roots, self.root / "_staging", withdrawn)

@@ -2,12 +2,20 @@
 
 from collections.abc import Callable, Collection, Mapping
 from datetime import datetime, timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.folders import Folder
-from marketlake.functions.times import month_of, time_literal, utc_month
+from marketlake.functions.times import (
+    HOUR,
+    MICROS_PER_SECOND,
+    month_of,
+    slot_number,
+    time_literal,
+    utc_month,
+)
 from marketlake.operators.relational import union_all
 from marketlake.schemas import MONTH, PLACE, TableSpec
 from marketlake.storage.rewrites import Rewrites
@@ -16,22 +24,38 @@ from marketlake.storage.tiers import ARCHIVE, COLD, HOT, Database, Partition, St
 ONLINE = (HOT, COLD)
 EVERYWHERE = (HOT, COLD, ARCHIVE)
 
+# The most gaps that a scan around some moments leaves out.
+_STRETCHES = 12
+_PURGE_SHARE = 0.02
+
 
 class Table:
     """New rows go to the hot tier; the cold and archive tiers appear when rows first move there.
 
+    A table with several tiers has one SQL ``name``, a view of its hot and cold rows.
+
+    ``withdrawn`` is a small table of keys whose rows no longer count. Readers do not see them, and
+    they go from the files whenever their partition is rewritten anyway.
+
     A table takes one writer at a time. As a safety net, a rewrite gives up if it finds that its
     partitions changed while it was staging.
     """
 
     def __init__(
-        self, database: Database, spec: TableSpec, roots: Mapping[str, Folder], staging: Folder
+        self,
+        database: Database,
+        spec: TableSpec,
+        roots: Mapping[str, Folder],
+        staging: Folder,
+        withdrawn: "Table | None" = None,
     ):
         self.spec = spec
-        self.tiers = {
-            place: Tier(database, spec, place, root / spec.name) for place, root in roots.items()
-        }
-        self.name = self.tiers[HOT].name
+        self.name = f"{database.name}.{spec.name}"
+        self.withdrawn = withdrawn
+        self.tiers = {}
+        for place, root in roots.items():
+            name = f"{spec.name}_{place}" if len(roots) > 1 else spec.name
+            self.tiers[place] = Tier(database, name, spec, root / spec.name, self.publish)
         self._database = database
         self._rewrites = Rewrites(self.tiers, staging / spec.name)
 
@@ -43,14 +67,38 @@ class Table:
         self.tiers[HOT].create()
         return self
 
+    def publish(self) -> None:
+        """Make the SQL name of a table with several tiers show all that :meth:`read` does."""
+        if len(self.tiers) == 1:
+            return
+        parts = [
+            f"SELECT * FROM {tier.name} WHERE {tier.any_partition}"
+            for _, tier in self._existing(ONLINE)
+        ]
+        query = " UNION ALL ".join(parts)
+        if self._has_withdrawals():
+            columns = ", ".join([*self.spec.stored_columns, self.spec.partition])
+            keys = self.withdrawn.tiers[HOT]
+            query = f"""
+                SELECT {columns} FROM ({query})
+                ANTI JOIN (SELECT * FROM {keys.name} WHERE {keys.any_partition})
+                USING ({", ".join(self._withdrawal_key)})
+            """
+        self._database.create_view(self.spec.name, query)
+
     def recover(self) -> None:
         """Make good what a stopped writer left. Jobs call this before they judge the rows."""
         self._rewrites.finish_pending()
         self.tiers[HOT].find_partitions()
+        if self.withdrawn:
+            self.withdrawn.recover()
 
     def refresh(self) -> None:
         """Let SQL readers in this session see rows that a stream has appended."""
-        self._database.spark.catalog.refreshTable(self.name)
+        for _, tier in self._existing(ONLINE):
+            self._database.spark.catalog.refreshTable(tier.name)
+        if self.withdrawn:
+            self.withdrawn.refresh()
 
     def read(
         self,
@@ -62,11 +110,10 @@ class Table:
 
         Spark cannot derive a partition filter from a time filter, so the month range is added.
         """
-        tiers = self._existing({HOT, *places})
-        if not tiers:
-            raise StoreError(f"missing table: {self.spec.name}")
-        rows = union_all(tier.read().withColumn(PLACE, F.lit(place)) for place, tier in tiers)
-        rows = rows.where(F.col(PLACE).isin(*places))
+        rows = self._stored(places)
+        if self._has_withdrawals():
+            kept = rows.join(self.withdrawn.read(), self._withdrawal_key, "left_anti")
+            rows = kept.select(*rows.columns)
         if start is not None:
             rows = rows.where(F.col(self.spec.month_of) >= time_literal(start))
             rows = rows.where(F.col(MONTH) >= month_of(start))
@@ -75,16 +122,34 @@ class Table:
             rows = rows.where(F.col(MONTH) <= month_of(end - timedelta.resolution))
         return rows
 
+    def read_around(self, moments: DataFrame) -> DataFrame:
+        """At least the online rows in the hours of some ``timestamp`` of their ``condition_id``.
+
+        The scan is limited to a few stretches of time, each with its range of markets. So a moment
+        that lies far from the others costs one more hour of rows, not all the time in between.
+        """
+        market, time = F.col("condition_id"), F.col(self.spec.month_of)
+        hour = slot_number(F.col("timestamp"), HOUR)
+        hours = moments.groupBy(hour).agg(F.min(market), F.max(market))
+        hours = sorted(hours.dropna().collect())
+        gaps = sorted((hours[at][0] - hours[at - 1][0], at) for at in range(1, len(hours)))
+        cuts = sorted(at for gap, at in gaps[-_STRETCHES:] if gap > 1)
+        is_near = F.lit(False)
+        for first, end in pairwise([0, *cuts, len(hours)] if hours else []):
+            numbers, least, greatest = zip(*hours[first:end])
+            since = F.timestamp_seconds(F.lit(numbers[0] * HOUR))
+            until = F.timestamp_micros(F.lit((numbers[-1] + 1) * HOUR * MICROS_PER_SECOND - 1))
+            is_near |= (
+                F.col(MONTH).between(utc_month(since), utc_month(until))
+                & time.between(since, until)
+                & market.between(min(least), max(greatest))
+            )
+        return self.read().where(is_near)
+
     def count(self) -> int:
-        """All online rows, counted from the files' footers."""
+        """All online rows."""
         return self.read().count()
 
-    def publish_view(self) -> None:
-        """Offer SQL readers the hot and cold rows together as the view ``<table>_all``."""
-        self.tiers[COLD].create()
-        parts = [f"SELECT * FROM {self.tiers[place].name}" for place in ONLINE]
-        self._database.create_view(f"{self.spec.name}_all", " UNION ALL ".join(parts))
-
     def partitions(self, places: Collection[str] = ONLINE) -> set[Partition]:
         """The partitions that the catalog lists; no rows are read."""
         return {
@@ -100,6 +165,51 @@ class Table:
         self._rewrites.finish_pending()
         self.tiers[HOT].insert(self._as_stored(rows, generation=0), shuffle=shuffle)
 
+    def withdraw(self, keys: DataFrame) -> None:
+        """Make the rows with these keys vanish for all readers, without touching their files."""
+        if not self.withdrawn.partitions():
+            self.withdrawn.create()
+            self.publish()
+        self.withdrawn.append(keys, shuffle=False)
+
+    def purge_withdrawn(self) -> None:
+        """Rewrite the partitions of which a fair share is withdrawn, and forget the spent keys."""
+        if not self._has_withdrawals():
+            return
+        keys = self.withdrawn.read()
+        withdrawals = dict(keys.groupBy(MONTH).count().collect())
+
+        def stored(months: Collection[int]) -> DataFrame:
+            return self._stored(ONLINE).where(F.col(MONTH).isin(list(months)))
+
+        def per_partition(rows: DataFrame) -> dict[Partition, int]:
+            return {row[:2]: row[2] for row in rows.groupBy(PLACE, MONTH).count().collect()}
+
+        sizes = per_partition(stored(withdrawals))
+        months = [
+            month
+            for month, count in withdrawals.items()
+            if count >= _PURGE_SHARE * sum(sizes.get((place, month), 0) for place in ONLINE)
+        ]
+        if months:
+            hidden = per_partition(stored(months).join(keys, self._withdrawal_key, "left_semi"))
+            due = [part for part, count in hidden.items() if count >= _PURGE_SHARE * sizes[part]]
+            self.rewrite(due, lambda rows: rows, shuffle=True)
+            self.withdrawn.rewrite(
+                [(HOT, month) for month in months],
+                lambda rows: rows.join(stored(months), self._withdrawal_key, "left_semi"),
+            )
+
+    def merge_small_files(self) -> None:
+        """Rewrite, as few sorted files, the partitions that many small appends have made up."""
+        fragmented = [
+            (place, value)
+            for place, tier in self._existing(ONLINE)
+            for value in tier.fragmented_partitions()
+        ]
+        newest = max((value for _, value in fragmented), default=0)
+        self.rewrite(fragmented, lambda rows: rows, generation=newest, shuffle=True)
+
     def truncate(self) -> None:
         """Remove every row before a new load.
 
@@ -111,6 +221,8 @@ class Table:
             raise StoreError(f"{self.spec.name} has archived rows; load into a new store instead")
         for _, tier in self._existing(ONLINE):
             tier.drop_partitions(tier.partitions())
+        if self._has_withdrawals():
+            self.withdrawn.truncate()
 
     def reload(self, rows: DataFrame) -> None:
         """Make ``rows`` the only online content. The old rows stay until the new are computed."""
@@ -119,6 +231,8 @@ class Table:
             self.rewrite(partitions, lambda old_rows: rows.drop(PLACE), shuffle=True)
         else:
             self.append(rows)
+        if self._has_withdrawals():
+            self.withdrawn.truncate()
 
     def rewrite(
         self,
@@ -152,6 +266,20 @@ class Table:
             may_commit=lambda: set(self._rows_in(replaced).inputFiles()) == old_files,
         )
 
+    @property
+    def _withdrawal_key(self) -> list[str]:
+        return [MONTH, *self.withdrawn.spec.columns]
+
+    def _has_withdrawals(self) -> bool:
+        return self.withdrawn is not None and self.withdrawn.exists()
+
+    def _stored(self, places: Collection[str]) -> DataFrame:
+        tiers = self._existing({HOT, *places})
+        if not tiers:
+            raise StoreError(f"missing table: {self.spec.name}")
+        rows = union_all(tier.read().withColumn(PLACE, F.lit(place)) for place, tier in tiers)
+        return rows.where(F.col(PLACE).isin(*places))
+
     def _rows_in(self, partitions: Collection[Partition]) -> DataFrame:
         places = {place for place, _ in partitions}
         chosen = F.lit(False)

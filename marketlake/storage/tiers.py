@@ -1,6 +1,6 @@
 """One table in one place: a partitioned Parquet table in the Spark catalog."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -19,6 +19,7 @@ _OWNER_MARK = "_marketlake_table"
 
 # About half a gigabyte of trades.
 _FILE_ROWS = 16_000_000
+_SMALL_FILE_BYTES, _MERGE_FILES, _MERGE_SHARE = 4 << 20, 64, 0.1
 
 
 class StoreError(RuntimeError):
@@ -48,20 +49,34 @@ class Database:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION {_quoted(self.folder)}")
 
     def create_view(self, name: str, query: str) -> str:
-        """Create the view if it is missing, and return its full name."""
-        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.name}.{name} AS {query}")
-        return f"{self.name}.{name}"
+        """Create the view, or bring its text up to date, and return its full name."""
+        view = f"{self.name}.{name}"
+        is_there = self.spark.catalog.tableExists(view)
+        command = "ALTER VIEW" if is_there else "CREATE VIEW IF NOT EXISTS"
+        self.spark.sql(f"{command} {view} AS {query}")
+        return view
 
 
 class Tier:
-    """The rows of a table that lie in one place. Rows leave it only through table commands."""
-
-    def __init__(self, database: Database, spec: TableSpec, place: str, folder: Folder):
+    """The rows of a table that lie in one place. Rows leave it only through table commands.
+
+    ``on_register`` is called whenever the catalog has come to know the tier.
+    """
+
+    def __init__(
+        self,
+        database: Database,
+        name: str,
+        spec: TableSpec,
+        folder: Folder,
+        on_register: Callable[[], None] = lambda: None,
+    ):
         self.spark = database.spark
         self.spec = spec
         self.folder = folder
-        self.name = f"{database.name}.{spec.name}" + ("" if place == HOT else f"_{place}")
+        self.name = f"{database.name}.{name}"
         self._database = database
+        self._on_register = on_register
 
     @property
     def any_partition(self) -> str:
@@ -107,6 +122,7 @@ class Tier:
             """
         )
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_quoted(self.folder)}")
+        self._on_register()
 
     def read(self) -> DataFrame:
         """The rows as of now, including those that other sessions such as streams wrote."""
@@ -117,6 +133,20 @@ class Tier:
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
         return sorted(int(row.partition.split("=")[1]) for row in listed)
 
+    def fragmented_partitions(self) -> list[int]:
+        """The partitions whose small files are worth merging; only file sizes are read.
+
+        Merging rewrites a partition, so it waits until small files hold a good share of its bytes.
+        """
+        if len(self.read().inputFiles()) < _MERGE_FILES:
+            return []
+        is_small = F.col("length") < _SMALL_FILE_BYTES
+        small_share = F.sum(F.when(is_small, F.col("length"))) / F.sum("length")
+        is_due = (F.count_if(is_small) >= _MERGE_FILES) & (small_share >= _MERGE_SHARE)
+        files = self.spark.read.format("binaryFile").load(self.folder.path)
+        judged = files.groupBy(self.spec.partition).agg(is_due).collect()
+        return [value for value, due in judged if due]
+
     def insert(self, rows: DataFrame, *, shuffle: bool, overwrite: bool = False) -> None:
         """Write sorted files. With ``overwrite`` they replace the partitions that they fall in.
 

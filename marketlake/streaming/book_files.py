@@ -1,15 +1,33 @@
 """Loading order-book files as they land in the scrape folder."""
 
+import logging
+import time
+from threading import Thread
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from marketlake.operators.book_lines import audit_files, judge_lines, loadable_snapshots
+from marketlake.folders import frozen, scratch_scope
+from marketlake.operators.markets import token_pairs
 from marketlake.operators.rejects import stamped
-from marketlake.operators.relational import cached
-from marketlake.plans.orderbooks import BOOK_FILE_LEDGER
-from marketlake.sources.book_files import list_book_files, scan_books_zstd, watch_book_files
+from marketlake.plans.orderbooks import BOOK_FILE_LEDGER, judged_files
+from marketlake.sources.book_files import (
+    is_overlooked,
+    list_book_files,
+    scan_books_zstd,
+    watch_book_files,
+)
 from marketlake.storage.store import Store
 from marketlake.streaming.jobs import MicroBatch, StreamJob
+from marketlake.streaming.tokens import KnownTokens
+
+log = logging.getLogger(__name__)
+
+SWEEP_SECONDS = 600
+
+# The batch number of all sweeps, and the note that says whether the last one got to its end.
+_SWEEP_BATCH, _SWEEP_NOTE, _FINISHED = -1, "sweep", "finished"
 
 
 def stream_book_files(store: Store, folder: str, max_files: int | None = None) -> StreamJob:
@@ -18,28 +36,69 @@ def stream_book_files(store: Store, folder: str, max_files: int | None = None) -
     A file is entered in the ledger, as done or failed, after its snapshots are stored. Files that
     the ledger has are passed over, so the watcher can take over a folder from a batch load.
     """
-    ledger = store.side_table(BOOK_FILE_LEDGER)
+    return _BookFileWatcher(store, folder, max_files)
 
-    def write(batch: MicroBatch) -> None:
-        files = _files_to_load(batch.rows, folder).join(ledger.read(), "file_name", "left_anti")
-        lines = scan_books_zstd(folder, files)
-        with cached(judge_lines(lines, store.require_token_pairs())) as verdicts:
-            snapshots = stamped(loadable_snapshots(verdicts))
-            batch.append(store.snapshots, snapshots, ["file_name", "line_id"])
-            batch.append(ledger, stamped(audit_files(verdicts)), ["file_name"])
 
-    arrivals = watch_book_files(store.spark, folder, max_files)
-    return StreamJob(store, "book_files", arrivals, [store.snapshots, ledger], write)
+class _BookFileWatcher(StreamJob):
+    """Batches load what Spark's file source announces.
 
+    The few files that it overlooks are found by a sweep of the whole folder, at the end of a
+    catch-up and every :data:`SWEEP_SECONDS` while running.
+    """
 
-def _files_to_load(announced: DataFrame, folder: str) -> DataFrame:
-    """The files directly in the folder that were announced, or that never would be.
+    def __init__(self, store: Store, folder: str, max_files: int | None):
+        self._store, self._scrape = store, folder
+        self._ledger, self._tokens = store.side_table(BOOK_FILE_LEDGER), KnownTokens(store)
+        arrivals = watch_book_files(store.spark, folder, max_files).where(~is_overlooked())
+        super().__init__(
+            store,
+            "book_files",
+            arrivals,
+            [store.snapshots, self._ledger],
+            self._load,
+            lambda after_batch: self._ledger.merge_small_files(),
+            self._tokens.forget,
+        )
 
-    Spark's file source overlooks empty files and names that start with a dot or an underscore.
-    """
-    is_overlooked = (F.col("size") == 0) | F.col("file_name").rlike("^[._]")
-    return (
-        list_book_files(announced.sparkSession, folder)
-        .join(announced.withColumn("announced", F.lit(True)), "file_name", "left")
-        .where(F.col("announced") | is_overlooked)
-    )
+    def catch_up(self, tidy: bool = True) -> None:
+        super().catch_up(tidy)
+        self._sweep()
+        self._tokens.forget()
+
+    def start(self, every: str = "30 seconds", tidy_every: int = 120) -> StreamingQuery:
+        query = super().start(every, tidy_every)
+        Thread(target=self._sweep_while_active, args=[query], daemon=True).start()
+        return query
+
+    def _sweep_while_active(self, query: StreamingQuery) -> None:
+        while query.isActive:
+            try:
+                self._sweep()
+            except Exception:
+                log.exception("the sweep of %s failed; the next one makes up for it", self._scrape)
+            time.sleep(SWEEP_SECONDS)
+
+    def _sweep(self) -> None:
+        with self.lock, scratch_scope():
+            files = list_book_files(self._store.spark, self._scrape).where(is_overlooked())
+            is_replay = self._folder.read_note(_SWEEP_NOTE) not in (None, _FINISHED)
+            self._folder.write_note(_SWEEP_NOTE)
+            self._load(MicroBatch(files.drop("file_rank"), _SWEEP_BATCH, is_replay))
+            self._folder.write_note(_SWEEP_NOTE, _FINISHED)
+
+    def _load(self, batch: MicroBatch) -> None:
+        with frozen(self._not_in_ledger(batch.rows)) as files:
+            if files.isEmpty():
+                return
+            pairs = token_pairs(self._tokens.versions())
+            if pairs.isEmpty():
+                pairs = self._store.require_token_pairs()
+            with judged_files(scan_books_zstd(self._scrape, files), pairs) as (snapshots, audit):
+                batch.append(self._store.snapshots, stamped(snapshots), ["file_name", "line_id"])
+                batch.append(self._ledger, stamped(audit), ["file_name"])
+
+    def _not_in_ledger(self, files: DataFrame) -> DataFrame:
+        """The ledger is sorted by name, so only its part between the batch's names is read."""
+        first, last = files.agg(F.min("file_name"), F.max("file_name")).first()
+        handled = self._ledger.read().where(F.col("file_name").between(F.lit(first), F.lit(last)))
+        return files.join(handled, "file_name", "left_anti")

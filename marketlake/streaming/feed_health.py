@@ -1,9 +1,9 @@
 """Jobs about the feeds themselves: resent messages, silences and dominating markets."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.times import MICROS_PER_SECOND, slot_start
+from marketlake.functions.times import DAY, MICROS_PER_SECOND, slot_start
 from marketlake.functions.values import is_filled
 from marketlake.operators.relational import cached
 from marketlake.operators.summaries import Summary
@@ -38,39 +38,34 @@ UNIQUE_TRADE_EVENTS = UpsertSpec(
 
 # The longest silence, in seconds, that does not end a session.
 SESSION_GAP = 120
+_GAP_MICROS = SESSION_GAP * MICROS_PER_SECOND
 
-# Events in one cell of that length always share a session, so only cells need to be kept. The
-# view's windows run over them: at most one per market and two minutes, however busy the market.
+_SESSIONS = """struct<batch: bigint, sessions: array<struct<
+    session_start: timestamp, session_end: timestamp, trade_events: bigint, book_events: bigint
+>>>"""
+
+# A part has all sessions of a market and UTC day, 720 at most, as of some batch. Those that are
+# well inside the day are final as they stand, and a filter on ``yyyymm`` prunes them. Only the two
+# at its edges may go on in another day, so only they pass through a window per market.
 FEED_SESSIONS = UpsertSpec(
     name="feed_sessions",
-    columns={
-        "condition_id": "string",
-        "cell_start": "timestamp",
-        "first_at": "timestamp",
-        "last_at": "timestamp",
-        "trade_events": "bigint",
-        "book_events": "bigint",
-    },
-    summary=Summary(
-        key=("condition_id", "cell_start"),
-        folds={"first_at": "min", "last_at": "max", "trade_events": "sum", "book_events": "sum"},
-    ),
-    month_of="cell_start",
+    columns={"day": "timestamp", "condition_id": "string", "inside": _SESSIONS, "edges": _SESSIONS},
+    summary=Summary(key=("day", "condition_id"), folds={"inside": "max", "edges": "max"}),
+    month_of="day",
     query=f"""
-        SELECT condition_id,
-               min(first_at) AS session_start,
-               max(last_at) AS session_end,
-               sum(trade_events) AS trade_events,
-               sum(book_events) AS book_events
+        SELECT condition_id, inline(inside.sessions), yyyymm FROM merged
+        UNION ALL
+        SELECT condition_id, min(session_start), max(session_end), sum(trade_events),
+               sum(book_events), min(yyyymm)
         FROM (
             SELECT *,
-                   count_if(silence > {SESSION_GAP * MICROS_PER_SECOND})
-                       OVER (PARTITION BY condition_id ORDER BY cell_start) AS session_no
+                   count_if(silence > {_GAP_MICROS})
+                       OVER (PARTITION BY condition_id ORDER BY session_start) AS session_no
             FROM (
                 SELECT *,
-                       unix_micros(first_at) - lag(unix_micros(last_at))
-                           OVER (PARTITION BY condition_id ORDER BY cell_start) AS silence
-                FROM merged
+                       unix_micros(session_start) - lag(unix_micros(session_end))
+                           OVER (PARTITION BY condition_id ORDER BY session_start) AS silence
+                FROM (SELECT condition_id, inline(edges.sessions), yyyymm FROM merged)
             )
         )
         GROUP BY condition_id, session_no
@@ -105,21 +100,67 @@ def stream_drop_replays(store: Store, events: DataFrame) -> StreamJob:
 
 
 def stream_feed_sessions(store: Store, trades: DataFrame, books: DataFrame) -> StreamJob:
-    """Maintain the view ``feed_sessions``: each market's unbroken stretches of live messages."""
+    """Maintain the view ``feed_sessions``: each market's unbroken stretches of live messages.
+
+    A batch works out again the days of the markets that it has events for, and no others.
+    """
+    table, key = UpsertTable(store, FEED_SESSIONS), FEED_SESSIONS.summary.key
 
     def arrivals(events: DataFrame, market: str, is_trade: bool) -> DataFrame:
         received_at = F.col("received_at")
         return events.where(is_filled(F.col(market))).select(
+            slot_start(received_at, DAY).alias("day"),
             F.col(market).alias("condition_id"),
-            slot_start(received_at, SESSION_GAP).alias("cell_start"),
-            received_at.alias("first_at"),
-            received_at.alias("last_at"),
+            received_at.alias("session_start"),
+            received_at.alias("session_end"),
             F.lit(int(is_trade)).alias("trade_events"),
             F.lit(int(not is_trade)).alias("book_events"),
         )
 
+    def changes_of(batch: MicroBatch) -> DataFrame:
+        # Events in one cell of the gap's length always share a session.
+        cell = slot_start(F.col("session_start"), SESSION_GAP)
+        cells = batch.rows.groupBy(*key, cell.alias("cell"))
+        stretches = cells.agg(*_joined_stretch()).drop("cell")
+        if batch.id > 0:
+            days = stretches.select(*key).distinct()
+            stored = table.parts.read_around(days.withColumnRenamed("day", "timestamp"))
+            touched = stored.join(days, list(key), "left_semi")
+            earlier = touched.where(F.col("inside.batch") < batch.id)
+            sessions = F.inline(F.concat("inside.sessions", "edges.sessions"))
+            stretches = stretches.union(FEED_SESSIONS.summary.merge(earlier).select(*key, sessions))
+        return _sessions_by_day(stretches, batch.id)
+
     both = arrivals(trades, "condition_id", True).union(arrivals(books, "market", False))
-    return UpsertTable(store, FEED_SESSIONS).job(both)
+    return table.job(both, changes_of)
+
+
+def _joined_stretch() -> list[Column]:
+    folds = {"session_start": F.min, "session_end": F.max}
+    folds |= {"trade_events": F.sum, "book_events": F.sum}
+    return [fold(name).alias(name) for name, fold in folds.items()]
+
+
+def _sessions_by_day(stretches: DataFrame, batch_id: int) -> DataFrame:
+    """Unite the stretches of each market and day, which may overlap, into a part of the view."""
+    key = FEED_SESSIONS.summary.key
+    start, end, midnight = map(F.unix_micros, ("session_start", "session_end", "day"))
+    in_order = Window.partitionBy(*key).orderBy("session_start")
+    silence = start - F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    is_edge = F.least(start - midnight, midnight + DAY * MICROS_PER_SECOND - end) <= _GAP_MICROS
+
+    def listed(is_chosen: Column) -> Column:
+        session = F.struct("session_start", "session_end", "trade_events", "book_events")
+        return F.struct(F.lit(batch_id), F.collect_list(F.when(is_chosen, session)))
+
+    return (
+        stretches.withColumn("silence", silence)
+        .withColumn("session_no", F.count_if(F.col("silence") > _GAP_MICROS).over(in_order))
+        .groupBy(*key, "session_no")
+        .agg(*_joined_stretch())
+        .groupBy(*key)
+        .agg(listed(~is_edge).alias("inside"), listed(is_edge).alias("edges"))
+    )
 
 
 def stream_heavy_markets(

@@ -1,15 +1,16 @@
 """Live ingestion: the metadata, trade and book feeds into the store's three tables."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from datetime import datetime
 from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketlake.folders import frozen, materialize
-from marketlake.functions.times import utc_month
+from marketlake.folders import frozen
 from marketlake.operators.books import (
     BOOK_ORDER,
     SAMPLE_KEY,
@@ -18,20 +19,16 @@ from marketlake.operators.books import (
     measure_books,
     sample_books,
 )
-from marketlake.operators.markets import (
-    VERSION_ORDER,
-    token_pairs,
-    with_tokens,
-    with_tokens_on_arrival,
-)
+from marketlake.operators.markets import with_tokens, with_tokens_on_arrival
 from marketlake.operators.rejects import REASON, accepted, rejected, stamped
-from marketlake.operators.relational import cached, greatest_per_key, sum_by_key
+from marketlake.operators.relational import cached, sum_by_key, union_all
 from marketlake.operators.trades import judge_events, live_trades
-from marketlake.schemas import LIVE_BOOKS, LIVE_TRADES, MONTH, PLACE, SNAPSHOT, TableSpec
+from marketlake.plans.retention import apply_retention
+from marketlake.schemas import BOOK_MEASURES, LIVE_BOOKS, LIVE_TRADES, SNAPSHOT, TableSpec
 from marketlake.session import side_by_side
 from marketlake.storage.store import Store
-from marketlake.storage.table import EVERYWHERE, Table
 from marketlake.streaming.jobs import BATCH_ID, MicroBatch, StreamJob
+from marketlake.streaming.tokens import KnownTokens, TokenHistory
 
 TRADE_QUARANTINE = TableSpec(
     name="quarantined_trade_events",
@@ -40,11 +37,14 @@ TRADE_QUARANTINE = TableSpec(
     bookkeeping={BATCH_ID: "bigint"},
 )
 
-# A rejected book's levels are not copied; its event_id finds them in the feed's log.
+# A rejected book keeps its measures instead of its levels, which is enough to readmit it later.
 BOOK_QUARANTINE = TableSpec(
     name="quarantined_book_events",
     columns={
         **{name: kind for name, kind in LIVE_BOOKS.items() if name not in ("bids", "asks")},
+        **BOOK_MEASURES,
+        "timestamp": "timestamp",
+        "level_fault": "string",
         REASON: "string",
     },
     sort_by=("received_at",),
@@ -64,38 +64,25 @@ def stream_market_updates(store: Store, versions: DataFrame) -> StreamJob:
 def stream_trades(store: Store, events: DataFrame, *, tokens_on_arrival: bool = False) -> StreamJob:
     """Append live trades in the YES frame, and quarantine those that cannot be put in it.
 
-    The markets table is read anew for each batch, so new markets are seen without a restart. With
-    ``tokens_on_arrival`` an event gets the tokens known when it was received, not the newest.
+    New markets are seen without a restart. With ``tokens_on_arrival`` an event gets the tokens
+    known when it was received, not the newest.
     """
-    quarantine = store.side_table(TRADE_QUARANTINE)
+    tables = trades, quarantine = store.trades, store.side_table(TRADE_QUARANTINE)
+    tokens = TokenHistory(store) if tokens_on_arrival else KnownTokens(store)
 
     def write(batch: MicroBatch) -> None:
-        with _with_tokens(store, batch.rows, tokens_on_arrival) as rows:
-            trades, rejects = stamped(live_trades(rows)), rejected(judge_events(rows))
-            _append_events(batch, {store.trades: trades, quarantine: rejects})
-
-    return StreamJob(store, "trades", events, [store.trades, quarantine], write)
-
+        with _with_tokens(batch.rows, tokens.versions(), tokens_on_arrival) as rows:
+            side_by_side(
+                rows.sparkSession,
+                partial(batch.append, trades, stamped(live_trades(rows)), ["event_id"]),
+                partial(batch.append, quarantine, rejected(judge_events(rows)), ["event_id"]),
+            )
 
-def readmit_quarantined_trades(store: Store) -> DataFrame:
-    """Move into the trades table, and return, the quarantined events that today's tokens accept.
+    def tidy(after_batch: int) -> None:
+        for table in tables:
+            table.merge_small_files()
 
-    They leave the quarantine only once they are stored, and none is stored twice after a stop.
-    """
-    trades, quarantine = store.trades, store.side_table(TRADE_QUARANTINE)
-    trades.recover()
-    quarantine.recover()
-    events = quarantine.read().select(*LIVE_TRADES)
-    readmitted = materialize(live_trades(with_tokens(events, store.markets_latest())))
-
-    months = readmitted.select(utc_month(F.col("timestamp"))).distinct().collect()
-    if months:
-        stored = trades.read(places=EVERYWHERE).where(F.col(MONTH).isin([row[0] for row in months]))
-        trades.append(stamped(readmitted.join(stored, "event_id", "left_anti")))
-        quarantine.rewrite(
-            quarantine.partitions(), lambda rows: rows.join(readmitted, "event_id", "left_anti")
-        )
-    return readmitted
+    return StreamJob(store, "trades", events, tables, write, tidy, tokens.forget)
 
 
 def stream_sample_books(
@@ -103,53 +90,61 @@ def stream_sample_books(
 ) -> StreamJob:
     """Keep the newest sound book of each token in each window of ``every`` seconds.
 
-    A newer book that comes in a later batch, however late, replaces its window's sample: at once
-    for readers of :func:`current_samples`, and in storage at the next tidy step.
+    A newer book that comes in a later batch, however late, replaces its window's sample.
     """
-    quarantine = store.side_table(BOOK_QUARANTINE)
+    tables = snapshots, quarantine = store.snapshots, store.side_table(BOOK_QUARANTINE)
+    tokens = TokenHistory(store) if tokens_on_arrival else KnownTokens(store)
 
     def write(batch: MicroBatch) -> None:
         measured = measure_books(batch.rows).drop("bids", "asks")
-        with _with_tokens(store, measured, tokens_on_arrival) as rows:
+        with _with_tokens(measured, tokens.versions(), tokens_on_arrival) as rows:
             books = judge_books(rows)
-            samples = sample_books(accepted(books).select("event_id", *SNAPSHOT), every)
-            _append_events(batch, {store.snapshots: stamped(samples), quarantine: rejected(books)})
+            side_by_side(
+                rows.sparkSession,
+                partial(upsert_samples, store, accepted(books), every),
+                partial(batch.append, quarantine, rejected(books), ["event_id"]),
+            )
 
-    tidy = partial(drop_superseded_samples, store)
-    return StreamJob(store, "books", events, [store.snapshots, quarantine], write, tidy)
+    def tidy(after_batch: int) -> None:
+        snapshots.purge_withdrawn()
+        for table in tables:
+            table.merge_small_files()
 
+    return StreamJob(store, "books", events, tables, write, tidy, tokens.forget)
 
-def stored_samples(store: Store) -> DataFrame:
-    """The rows of the snapshots table that the book feed wrote."""
-    return store.snapshots.read().where(F.col("window_start").isNotNull())
 
+def upsert_samples(store: Store, books: DataFrame, every: int = SAMPLE_SECONDS) -> None:
+    """Store those of some accepted books that are the newest of their token and window.
 
-def current_samples(store: Store) -> DataFrame:
-    """One sample per token and window, even between two tidy steps."""
-    samples = stored_samples(store).select("window_start", "event_id", *SNAPSHOT)
-    return greatest_per_key(samples, SAMPLE_KEY, BOOK_ORDER)
+    The samples that they replace are withdrawn, in whichever tier they lie, so no file is
+    rewritten. Only the hours of these books are read, and a second call changes nothing.
+    """
+    table = store.snapshots
+    samples = sample_books(books.select("event_id", *SNAPSHOT), every)
+    if not table.partitions():
+        table.append(stamped(samples), shuffle=False)
+        table.refresh()
+        return
+    rivals = table.read_around(books).join(samples, list(SAMPLE_KEY), "left_semi")
+    is_stored, is_best = F.col("is_stored"), F.col("is_best")
+    # A window has one new sample and next to no stored ones, so ranking them is safe.
+    best_first = Window.partitionBy(*SAMPLE_KEY).orderBy(*map(F.desc, (*BOOK_ORDER, "is_stored")))
+    contest = union_all(
+        [
+            samples.withColumn("is_stored", F.lit(False)),
+            rivals.select(*SAMPLE_KEY, *BOOK_ORDER, F.lit(True).alias("is_stored")),
+        ]
+    ).withColumn("is_best", F.rank().over(best_first) == 1)
+    with frozen(contest.where(is_best != is_stored)) as changes:
+        table.append(stamped(changes.where(is_best)), shuffle=False)
+        if not (replaced := changes.where(is_stored)).isEmpty():
+            table.withdraw(replaced)
+    table.refresh()
 
 
-def drop_superseded_samples(store: Store, after_batch: int = -1) -> None:
-    """Delete replaced samples from the months that batches after ``after_batch`` wrote to."""
-    table = store.snapshots
-    table.recover()
-    samples = stored_samples(store)
-    changed = table.partitions_of(samples.where(F.col(BATCH_ID) > after_batch))
-    # A window has at most one stored sample per batch, so ranking them is safe.
-    newest_first = Window.partitionBy(*SAMPLE_KEY).orderBy(*map(F.desc, BOOK_ORDER))
-    superseded = (
-        samples.where(F.col(MONTH).isin([month for _, month in changed]))
-        .withColumn("_rank", F.row_number().over(newest_first))
-        .where(F.col("_rank") > 1)
-        .select("window_start", "event_id", PLACE, MONTH)
-    )
-    with frozen(superseded) as losers:
-        table.rewrite(
-            table.partitions_of(losers),
-            lambda rows: rows.join(losers, ["window_start", "event_id"], "left_anti"),
-            shuffle=True,
-        )
+def stored_samples(store: Store) -> DataFrame:
+    """The rows of the snapshots table that the book feed wrote, one per token and window."""
+    return store.snapshots.read().where(F.col("window_start").isNotNull())
 
 
 def ingestion_summary(store: Store) -> DataFrame:
@@ -169,31 +164,14 @@ def ingestion_summary(store: Store) -> DataFrame:
     return sum_by_key(parts, [market]).where(F.col("version_rows") > 0)
 
 
-def _append_events(batch: MicroBatch, outputs: Mapping[Table, DataFrame]) -> None:
-    appends = [partial(batch.append, table, rows, ["event_id"]) for table, rows in outputs.items()]
-    side_by_side(batch.rows.sparkSession, *appends)
-
-
 @contextmanager
-def _with_tokens(store: Store, events: DataFrame, on_arrival: bool) -> Iterator[DataFrame]:
-    """The events with ``asset_ids``, computed once for both a table and its quarantine.
-
-    The tokens are frozen for the batch. If a version could land between the two writes, an event
-    might be rejected by the first and accepted by the second, and so reach neither.
-    """
+def _with_tokens(events: DataFrame, versions: DataFrame, on_arrival: bool) -> Iterator[DataFrame]:
+    """The events with ``asset_ids``, computed once for both a table and its quarantine."""
     if on_arrival:
-        history = store.markets.read().select("condition_id", "asset_ids", *VERSION_ORDER)
-        with (
-            frozen(history) as versions,
-            cached(events),
-            cached(with_tokens_on_arrival(events, versions)) as rows,
-        ):
+        with cached(events), cached(with_tokens_on_arrival(events, versions)) as rows:
             yield rows
     else:
-        with (
-            frozen(token_pairs(store.markets_latest())) as pairs,
-            cached(with_tokens(events, pairs)) as rows,
-        ):
+        with cached(with_tokens(events, versions)) as rows:
             yield rows
 
 
@@ -201,23 +179,54 @@ class LiveIngestor:
     """Runs the three feeds together, creating missing tables first.
 
     The metadata feed is caught up before any event is read, and each event is judged by the
-    tokens known when it was received. A trade that outruns its market's first version waits in the
-    quarantine for :func:`readmit_quarantined_trades`.
+    tokens known when it was received. An event that outruns its market's first version waits in a
+    quarantine until the store is repaired.
+
+    After every ``upkeep_every`` batches of events, all feeds pause between batches while the small
+    files of the markets are merged. Given a ``retention_clock``, the store is then also tiered,
+    archived, expired and compacted as of the time that it returns.
     """
 
-    def __init__(self, store: Store, versions: DataFrame, trades: DataFrame, books: DataFrame):
-        self._spark = store.create().spark
+    def __init__(
+        self,
+        store: Store,
+        versions: DataFrame,
+        trades: DataFrame,
+        books: DataFrame,
+        retention_clock: Callable[[], datetime] | None = None,
+        upkeep_every: int = 720,
+    ):
+        self._store, self._clock = store.create(), retention_clock
         self._markets = stream_market_updates(store, versions)
         self._events = (
             stream_trades(store, trades, tokens_on_arrival=True),
             stream_sample_books(store, books, tokens_on_arrival=True),
         )
         self._running: list[StreamingQuery] = []
-
-    def catch_up(self, tidy: bool = True) -> None:
-        """Ingest what has arrived so far, and stop."""
+        batches = count(1)
+
+        def keep_up_when_due() -> None:
+            if next(batches) % upkeep_every == 0:
+                self.upkeep()
+
+        for job in self._events:
+            job.before_batch = keep_up_when_due
+
+    def upkeep(self, as_of: datetime | None = None) -> None:
+        """Do the upkeep now, between batches if feeds are running; ``as_of`` beats the clock."""
+        with ExitStack() as pause:
+            for job in (self._markets, *self._events):
+                pause.enter_context(job.lock)
+            if as_of or self._clock:
+                apply_retention(self._store, as_of or self._clock())
+            self._store.markets.merge_small_files()
+
+    def catch_up(self, tidy: bool = True, as_of: datetime | None = None) -> None:
+        """Ingest what has arrived so far, and stop. If ``tidy``, end with :meth:`upkeep`."""
         self._markets.catch_up()
-        side_by_side(self._spark, *[partial(job.catch_up, tidy) for job in self._events])
+        side_by_side(self._store.spark, *[partial(job.catch_up, tidy) for job in self._events])
+        if tidy:
+            self.upkeep(as_of)
 
     def start(self, every: str = "30 seconds", tidy_every: int = 120) -> list[StreamingQuery]:
         """Ingest until :meth:`stop` is called, with one batch per feed at each interval."""

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +42,9 @@ class StreamJob:
     ``tidy`` is given the last batch that was tidied before. It only ever sees batches that Spark
     has committed, so it cannot disturb a replay. The checkpoint lies in the store, because batch
     numbers in the tables mean something only together with it.
+
+    The job holds its ``lock`` while it works on a batch, so whoever takes that lock has the tables
+    between two batches. ``before_batch`` is called without it. ``close`` frees what batches share.
     """
 
     def __init__(
@@ -51,41 +55,47 @@ class StreamJob:
         tables: Sequence[Table],
         write: Callable[[MicroBatch], None],
         tidy: Callable[[int], None] | None = None,
+        close: Callable[[], None] = lambda: None,
     ):
+        self.lock = Lock()
+        self.before_batch: Callable[[], None] = lambda: None
         self._name = f"{store.database.name}.{name}"
         self._folder = store.root / "_streams" / name
         self._source = source
         self._tables = tables
         self._write = write
         self._tidy = tidy
+        self._close = close
 
     def start(self, every: str = "30 seconds", tidy_every: int = 120) -> StreamingQuery:
         """Run until stopped, with a batch at each interval and a tidy step every so many."""
         return self._start(tidy_every, processingTime=every)
 
     def catch_up(self, tidy: bool = True) -> None:
-        """Process what has arrived so far, and stop.
-
-        Tidying rewrites the months that changed, so frequent runs should leave it to a few.
-        """
+        """Process what has arrived so far, tidy what is worth it, and stop."""
         query = self._start(tidy_every=None, availableNow=True)
         try:
             query.awaitTermination()
         finally:
             query.stop()
+            self._close()
         if tidy:
-            self._tidy_up_to(int(self._folder.read_note(_STARTED) or 0))
+            with self.lock:
+                self._tidy_up_to(int(self._folder.read_note(_STARTED) or 0))
 
     def _start(self, tidy_every: int | None, **trigger) -> StreamingQuery:
         def run_batch(rows: DataFrame, batch_id: int) -> None:
-            is_replay = self._folder.read_note(_STARTED) not in (None, str(batch_id - 1))
-            if tidy_every and not is_replay:
-                self._tidy_up_to(batch_id - 1, at_least=tidy_every)
-            self._folder.write_note(_STARTED, str(batch_id))
-            self._write(MicroBatch(rows, batch_id, is_replay))
-
-        for table in self._tables:
-            table.recover()
+            self.before_batch()
+            with self.lock:
+                is_replay = self._folder.read_note(_STARTED) not in (None, str(batch_id - 1))
+                if tidy_every and not is_replay:
+                    self._tidy_up_to(batch_id - 1, at_least=tidy_every)
+                self._folder.write_note(_STARTED, str(batch_id))
+                self._write(MicroBatch(rows, batch_id, is_replay))
+
+        with self.lock:
+            for table in self._tables:
+                table.recover()
         return (
             self._source.writeStream.queryName(self._name)
             .option("checkpointLocation", (self._folder / "checkpoint").path)

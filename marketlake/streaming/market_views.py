@@ -11,7 +11,8 @@ from marketlake.operators.relational import union_all
 from marketlake.operators.summaries import Summary
 from marketlake.operators.trades import live_trades
 from marketlake.storage.store import Store
-from marketlake.streaming.jobs import StreamJob
+from marketlake.streaming.jobs import MicroBatch, StreamJob
+from marketlake.streaming.tokens import KnownTokens
 from marketlake.streaming.upserts import UpsertSpec, UpsertTable
 
 MINUTE_BARS = UpsertSpec(
@@ -74,23 +75,42 @@ def both_feeds(trades: DataFrame, books: DataFrame) -> DataFrame:
     )
 
 
-def trades_and_snapshots(store: Store, events: DataFrame) -> tuple[DataFrame, DataFrame]:
+def trades_and_snapshots(events: DataFrame, latest: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The accepted trades and books in a batch of :func:`both_feeds`."""
-    latest = store.markets_latest()
     return (
         live_trades(with_tokens(events.where("is_trade"), latest)),
         book_snapshots(events.where(~F.col("is_trade")), latest),
     )
 
 
+def minute_bar_parts(trades: DataFrame) -> DataFrame:
+    """Live trades as parts of ``minute_bars``."""
+    return bar_parts(trades, MINUTE, tiebreak="event_id")
+
+
+def market_state_parts(trades: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Live trades and snapshots as parts of ``market_state``."""
+    traded = trades.select(
+        "condition_id",
+        F.struct("timestamp", "event_id", "canonical_price", "trade_sign").alias("trade"),
+        F.lit(1).alias("trade_count"),
+        "dollar_volume",
+    )
+    quoted = snapshots.where("is_yes").select(
+        "condition_id",
+        F.struct(*BOOK_ORDER, "best_bid", "best_ask", "mid_price", "imbalance").alias("quote"),
+    )
+    return union_all([traded, quoted])
+
+
 def stream_minute_bars(store: Store, events: DataFrame) -> StreamJob:
     """Maintain the view ``minute_bars``. A late trade amends its bar, however late it is."""
+    tokens = KnownTokens(store)
 
-    def changes_of(rows: DataFrame) -> DataFrame:
-        trades = live_trades(with_tokens(rows, store.markets_latest()))
-        return bar_parts(trades, MINUTE, tiebreak="event_id")
+    def changes_of(batch: MicroBatch) -> DataFrame:
+        return minute_bar_parts(live_trades(with_tokens(batch.rows, tokens.versions())))
 
-    return UpsertTable(store, MINUTE_BARS).job(events, changes_of)
+    return UpsertTable(store, MINUTE_BARS).job(events, changes_of, tokens.forget)
 
 
 def stream_market_state(store: Store, trades: DataFrame, books: DataFrame) -> StreamJob:
@@ -98,19 +118,10 @@ def stream_market_state(store: Store, trades: DataFrame, books: DataFrame) -> St
 
     Last goes by event time, so an old event that arrives late never overwrites the state.
     """
+    tokens = KnownTokens(store)
+
+    def changes_of(batch: MicroBatch) -> DataFrame:
+        return market_state_parts(*trades_and_snapshots(batch.rows, tokens.versions()))
 
-    def changes_of(rows: DataFrame) -> DataFrame:
-        new_trades, new_snapshots = trades_and_snapshots(store, rows)
-        traded = new_trades.select(
-            "condition_id",
-            F.struct("timestamp", "event_id", "canonical_price", "trade_sign").alias("trade"),
-            F.lit(1).alias("trade_count"),
-            "dollar_volume",
-        )
-        quoted = new_snapshots.where("is_yes").select(
-            "condition_id",
-            F.struct(*BOOK_ORDER, "best_bid", "best_ask", "mid_price", "imbalance").alias("quote"),
-        )
-        return union_all([traded, quoted])
-
-    return UpsertTable(store, MARKET_STATE).job(both_feeds(trades, books), changes_of)
+    events = both_feeds(trades, books)
+    return UpsertTable(store, MARKET_STATE).job(events, changes_of, tokens.forget)

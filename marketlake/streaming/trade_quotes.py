@@ -8,16 +8,17 @@ books can reach. The better of two matches wins when they are merged.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.times import MINUTE, add_seconds, slot_number, utc_month
+from marketlake.functions.times import MINUTE, add_seconds, slot_number
 from marketlake.operators.books import BOOK_ORDER
 from marketlake.operators.relational import cached, each_of, lookup, union_all
 from marketlake.operators.series import asof_join
 from marketlake.operators.summaries import Summary
-from marketlake.schemas import MONTH, TableSpec
+from marketlake.schemas import TableSpec
 from marketlake.storage.store import Store
 from marketlake.storage.table import Table
 from marketlake.streaming.jobs import BATCH_ID, MicroBatch, StreamJob
 from marketlake.streaming.market_views import both_feeds, trades_and_snapshots
+from marketlake.streaming.tokens import KnownTokens
 from marketlake.streaming.upserts import UpsertSpec, UpsertTable, compact_batches
 
 # How long a quote stays in force, in seconds.
@@ -68,13 +69,20 @@ TRADE_QUOTES = UpsertSpec(
 )
 
 
+def trade_quote_parts(trades: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Live trades, each with the best of some quotes, as parts of ``trade_quotes``."""
+    sides = trades.select(*_TRADE), quotes.select(*QUOTE_LOG.columns)
+    matched = asof_join(*sides, _TOKEN, "timestamp", BOOK_ORDER, tolerance=QUOTE_LIFE)
+    return matched.withColumnRenamed("match", "quote")
+
+
 def stream_trade_quotes(store: Store, trades: DataFrame, books: DataFrame) -> StreamJob:
     """Maintain the view ``trade_quotes``: every trade with the newest book at most a minute old."""
     matches = UpsertTable(store, TRADE_QUOTES)
-    quote_log = store.side_table(QUOTE_LOG)
+    quote_log, tokens = store.side_table(QUOTE_LOG), KnownTokens(store)
 
     def write(batch: MicroBatch) -> None:
-        accepted_trades, snapshots = trades_and_snapshots(store, batch.rows)
+        accepted_trades, snapshots = trades_and_snapshots(batch.rows, tokens.versions())
         with (
             cached(accepted_trades.select(*_TRADE)) as new_trades,
             cached(snapshots.select(*QUOTE_LOG.columns)) as new_quotes,
@@ -83,15 +91,7 @@ def stream_trade_quotes(store: Store, trades: DataFrame, books: DataFrame) -> St
             if batch.id > 0:
                 open_trades.append(_stored_near(matches.parts, new_quotes, +1).select(*_TRADE))
                 quotes.append(_stored_near(quote_log, new_trades, -1).select(*QUOTE_LOG.columns))
-            matched = asof_join(
-                union_all(open_trades),
-                union_all(quotes),
-                _TOKEN,
-                "timestamp",
-                BOOK_ORDER,
-                tolerance=QUOTE_LIFE,
-            )
-            matches.upsert(batch, matched.withColumnRenamed("match", "quote"))
+            matches.upsert(batch, trade_quote_parts(union_all(open_trades), union_all(quotes)))
             batch.append(quote_log, new_quotes, ["event_id"])
 
     def tidy(after_batch: int) -> None:
@@ -99,28 +99,17 @@ def stream_trade_quotes(store: Store, trades: DataFrame, books: DataFrame) -> St
         compact_batches(quote_log, after_batch)
 
     events, tables = both_feeds(trades, books), [matches.parts, quote_log]
-    return StreamJob(store, TRADE_QUOTES.name, events, tables, write, tidy)
+    return StreamJob(store, TRADE_QUOTES.name, events, tables, write, tidy, tokens.forget)
 
 
 def _stored_near(table: Table, events: DataFrame, direction: int) -> DataFrame:
     """Stored rows of the events' tokens up to a quote's life after (+1) or before (-1) an event.
 
-    Some rows slightly further away come along. The scan is limited to the stretch of each month
-    that the events reach, of which there is one row to collect per month.
+    Some rows slightly further away come along.
     """
     time = F.col("timestamp")
     reach = events.select(*_TOKEN, "timestamp", each_of([0, direction * QUOTE_LIFE]).alias("shift"))
     reach = reach.withColumn("timestamp", add_seconds(time, F.col("shift")))
-    stretches = reach.groupBy(utc_month(time)).agg(
-        F.unix_micros(F.min(time)), F.unix_micros(F.max(time))
-    )
-
-    in_reach = F.lit(False)
-    for month, first, last in stretches.collect():
-        start = add_seconds(F.timestamp_micros(F.lit(first)), -QUOTE_LIFE)
-        end = add_seconds(F.timestamp_micros(F.lit(last)), QUOTE_LIFE)
-        in_reach |= (F.col(MONTH) == month) & time.between(start, end)
-
     slot = slot_number(time, QUOTE_LIFE).alias("_slot")
-    stored = table.read().where(in_reach).select("*", slot)
+    stored = table.read_around(reach).select("*", slot)
     return lookup(stored, reach.select(*_TOKEN, slot).distinct(), [*_TOKEN, "_slot"], "left_semi")

@@ -2,14 +2,20 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.folders import frozen
+from marketlake.functions.times import utc_month
+from marketlake.functions.values import holds
 from marketlake.operators.summaries import Summary
 from marketlake.schemas import MONTH, PLACE, Columns, TableSpec
 from marketlake.storage.store import Store
 from marketlake.storage.table import Table
+from marketlake.storage.tiers import HOT
 from marketlake.streaming.jobs import BATCH_ID, MicroBatch, StreamJob
 
 _NEW_SHARE = 0.25
@@ -29,6 +35,16 @@ class UpsertSpec:
     query: str
     month_of: str | None = None
 
+    @property
+    def parts(self) -> TableSpec:
+        return TableSpec(
+            name=f"{self.name}_parts",
+            columns=self.columns,
+            sort_by=self.summary.key,
+            month_of=self.month_of,
+            bookkeeping={BATCH_ID: "bigint"},
+        )
+
 
 class UpsertTable:
     """A batch appends one part per changed key, and readers at once see it merged with the rest."""
@@ -36,15 +52,7 @@ class UpsertTable:
     def __init__(self, store: Store, spec: UpsertSpec):
         self._store = store
         self._spec = spec
-        self.parts = store.side_table(
-            TableSpec(
-                name=f"{spec.name}_parts",
-                columns=spec.columns,
-                sort_by=spec.summary.key,
-                month_of=spec.month_of,
-                bookkeeping={BATCH_ID: "bigint"},
-            )
-        )
+        self.parts = store.side_table(spec.parts)
         merged = spec.summary.merge_sql(self.parts.name, *([MONTH] if spec.month_of else []))
         query = f"WITH merged AS ({merged}) {spec.query}"
         self._view = store.database.create_view(spec.name, query)
@@ -60,14 +68,35 @@ class UpsertTable:
         batch.append(self.parts, summary.merge(changes), summary.key)
 
     def job(
-        self, source: DataFrame, changes_of: Callable[[DataFrame], DataFrame] = lambda rows: rows
+        self,
+        source: DataFrame,
+        changes_of: Callable[[MicroBatch], DataFrame] = lambda batch: batch.rows,
+        close: Callable[[], None] = lambda: None,
     ) -> StreamJob:
         """The job that upserts ``changes_of`` each batch of a stream, and compacts to tidy."""
 
         def write(batch: MicroBatch) -> None:
-            self.upsert(batch, changes_of(batch.rows))
-
-        return StreamJob(self._store, self._spec.name, source, [self.parts], write, self.compact)
+            self.upsert(batch, changes_of(batch))
+
+        name, tables = self._spec.name, [self.parts]
+        return StreamJob(self._store, name, source, tables, write, self.compact, close)
+
+    def restate(self, parts: DataFrame) -> None:
+        """Make the view show what ``parts`` merge to. Only months that differ are rewritten."""
+        spec, table = self._spec, self.parts
+        key, folds = spec.summary.key, spec.summary.folds
+        with frozen(spec.summary.merge(parts)) as right:
+            old = spec.summary.merge(table.read()).select(*key, F.struct(*folds).alias("old"))
+            new = right.select(*key, F.struct(*folds).alias("new"))
+            differences = [_differs(name, spec.columns[name]) for name in folds]
+            partition = utc_month(F.col(spec.month_of)) if spec.month_of else F.lit(0)
+            changed = old.join(new, list(key), "full").where(reduce(or_, differences))
+            values = [value for (value,) in changed.select(partition).distinct().collect()]
+            table.rewrite(
+                [(HOT, value) for value in values],
+                lambda old_rows: right.where(partition.isin(values)),
+                shuffle=True,
+            )
 
     def compact(self, after_batch: int) -> None:
         """Store one part per key in the partitions where that is worth it."""
@@ -86,3 +115,12 @@ def compact_batches(
     growth = table.read().groupBy(PLACE, table.spec.partition).agg(is_due.alias("is_due"))
     due = table.partitions_of(growth.where("is_due"))
     table.rewrite(due, lambda rows: merge(rows).drop(BATCH_ID), shuffle=True)
+
+
+def _differs(name: str, kind: str) -> Column:
+    """Whether a column changed by more than the order of additions can explain."""
+    old, new = F.col("old")[name], F.col("new")[name]
+    is_same = old.eqNullSafe(new)
+    if kind == "double":
+        is_same |= holds(F.abs(old - new) <= 1e-10 * F.abs(new))
+    return ~is_same

@@ -5,6 +5,7 @@ from uuid import uuid4
 import pytest
 
 from marketlake import Store, build_session
+from tests.feeds import Logs
 from tests.odd_tables import write_odd_tables
 
 pytest.register_assert_rewrite("tests.compare")
@@ -18,6 +19,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            # Thousands of tiny jobs never repay the optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
@@ -32,6 +35,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -50,6 +55,11 @@ def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "the store"), f"test_{uuid4().hex}").create()
 
 
+@pytest.fixture
+def logs(spark, tmp_path) -> Logs:
+    return Logs(spark, tmp_path / "logs")
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""

@@ -1,6 +1,7 @@
 """The batch loads from real files, called directly and through the command line."""
 
 import json
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -8,14 +9,18 @@ import zstandard
 from pyspark.errors import AnalysisException
 
 from marketlake import Store, StoreError, cli, schemas
+from marketlake.folders import scratch_folder
 from marketlake.plans import history, orderbooks, rebuild, retention
 from marketlake.plans.orderbooks import BookLoad
 from marketlake.sources.book_files import list_book_files, scan_books_zstd
+from marketlake.storage.tiers import HOT
 from tests.rows import (
     NOON,
+    at,
     book_event,
     book_line,
     frame,
+    levels,
     trade,
     trade_event,
     trades,
@@ -75,8 +80,42 @@ def test_the_history_load_appends_and_quarantines(store, scrape):
     assert history.import_history(store, *sources, skip_trades=True) == {"markets": 2}
 
 
+def test_unreadable_values_are_quarantined_with_their_text(store, scrape):
+    # The damage is made up for the test.
+    bad_listing = '3,hail,yes,no,"Hail,\n""soon""?",2024-01-01,03/01/2024 10:00,"1,200.5",1'
+    bad_trade = 'pending,1,token9,BUY,"0,45",,2,e'
+    Path(scrape.markets).write_text(f"{MARKETS_CSV}{bad_listing}\n4,fog,a,b,Fog?,2024-01-01,,,\n")
+    Path(scrape.trades).write_text(f"{TRADES_CSV}{bad_trade}\n")
+    totals = history.import_history(store, scrape.trades, scrape.markets, scrape.meta, account=True)
+
+    assert totals == {"markets": 2, "trades": 4}
+    assert ("fog", 0.0, False) in values(store.markets.read(), "condition_id", "volume", "neg_risk")
+    assert history.count_unreadable(store) == {"markets": 1, "trades": 1}
+    markets, trades = (store.side_table(spec).read() for spec in history.UNREADABLE_ROWS.values())
+    assert values(markets.union(trades), "market_id", "bad_values", "raw_row") == [
+        (1, ["timestamp=pending", "price=0,45"], bad_trade),
+        (3, ["closedTime=03/01/2024 10:00", "volume=1,200.5", "neg_risk=1"], bad_listing),
+    ]
+    assert values(store.side_table(history.HISTORY_QUARANTINE).read(), "transaction_hash") == ["d"]
+    accounts = history.load_accounts(store).where("market_id IN (1, 3)").drop("bad_values")
+    assert values(accounts, *accounts.columns) == [
+        ("markets", 1, 1, 0, 1),
+        ("markets", 3, 1, 1, 0),
+        ("trades", 1, 3, 1, 1),
+        ("trades", 3, 1, 0, 1),
+    ]
+
+
+def test_a_large_history_is_sorted_a_few_months_at_a_time(store, scrape, monkeypatch):
+    monkeypatch.setattr(history, "SORT_BYTES", 1)
+    passes, append = [], store.trades.append
+    monkeypatch.setattr(store.trades, "append", lambda rows: passes.append(append(rows)))
+    assert history.import_trades(store, scrape.trades, scrape.markets) == 3
+    assert len(passes) == 2
+
+
 def test_a_missing_table_is_named_before_anything_is_written(store, scrape):
-    store.spark.sql(f"DROP TABLE {store.snapshots.name}")
+    store.spark.sql(f"DROP TABLE {store.snapshots.tiers[HOT].name}")
     with pytest.raises(StoreError, match="orderbook_snapshots"):
         history.import_history(store, scrape.trades, scrape.markets, scrape.meta)
     assert (store.markets.count(), store.trades.count()) == (0, 0)
@@ -139,16 +178,21 @@ def test_the_command_line_runs_a_whole_store(spark, scrape, tmp_path, capsys, mo
     feeds = {
         "versions": versions(version()),
         "trades": frame(schemas.LIVE_TRADES, [trade_event(raw_price=1.5)]),
-        "books": frame(schemas.LIVE_BOOKS, [book_event()]),
+        "books": frame(
+            schemas.LIVE_BOOKS, [book_event(), book_event(2, 40, bids=levels(("0.5", "1")))]
+        ),
     }
     for name, rows in feeds.items():
         rows.write.json(str(tmp_path / "feeds" / name))
     logs = [f"--{name}={tmp_path / 'feeds' / name}" for name in feeds]
     csv = "--trades", scrape.trades, "--markets", scrape.markets
 
+    scratch = Path(scratch_folder(spark).path).parent
+    scratch_before = set(scratch.glob("*"))
     assert "missing tables" in run("import-history", *csv, "--meta", scrape.meta)
     assert run("create") == {"markets": 0, "trades": 0, "orderbook_snapshots": 0}
-    assert run("import-history", *csv, "--meta", scrape.meta) == {"markets": 1, "trades": 3}
+    loaded = run("import-history", *csv, "--meta", scrape.meta)
+    assert loaded == {"markets": 1, "trades": 3, "unreadable": {"markets": 0, "trades": 0}}
     assert run("import-books", "--folder", scrape.books, "--limit-files", "1")["rows_loaded"] == 1
     assert run("watch-books", "--folder", scrape.books)["orderbook_snapshots"] == 2
     assert run("ingest", *logs, "--feed-format=json")["trades"] == 4
@@ -157,7 +201,21 @@ def test_the_command_line_runs_a_whole_store(spark, scrape, tmp_path, capsys, mo
     assert spark.table("cli.minute_bars").count() == 1
     assert {row["source"]: row["bad_price"] for row in run("check")} == {"history": 0, "live": 1}
     assert run("backfill", *csv) == {"appended": 0}
-    assert run("repair") == {"reframed": 0, "readmitted": 0}
+    assert set(run("repair").values()) == set(run("repair", *csv).values()) == {0}
+
+    model = f"--model={tmp_path / 'model'}"
+    assert "publish them first" in run("train-direction", model, "--cutoff=2025-01-01")
+    frame(schemas.MARKET_EPOCHS, [(1, "rain", at(10))]).write.parquet(str(tmp_path / "epochs"))
+    assert run("features", f"--epochs={tmp_path / 'epochs'}") == {"epoch_features": 1}
+    quality = {"examples": 1, "area_under_roc": None, "mean_squared_error": 0.25}
+    assert run("train-direction", model, "--cutoff=2025-01-01") == quality
+    assert run("score-direction", model, f"--output={tmp_path / 'scores'}") == quality
+    assert values(spark.read.parquet(str(tmp_path / "scores")), "epoch_id", "p_up") == [(1, 0.5)]
+    listing = "--markets", scrape.markets, "--meta", scrape.meta, f"--output={tmp_path / 'tags'}"
+    suggested = run("suggest-categories", *listing, "--cutoff=2025-01-01")
+    assert suggested == {"markets": 1, "accuracy": None}
+
     report = run("retention", "--as-of", "2025-01-31T23:59:59")
     assert [row["row_count"] for row in report if row["table_name"] == "trades"] == [0, 3, 1]
     assert run("cluster", "--months", "202402")["trades"] == 3
+    assert set(scratch.glob("*")) == scratch_before

@@ -14,6 +14,7 @@ from marketlake.operators.markets import (
     with_tokens_on_arrival,
 )
 from marketlake.operators.rejects import REASON
+from marketlake.plans.retention import compact_markets
 from tests.compare import assert_same_rows
 from tests.rows import NOON, at, dicts, frame, listing, trade_event, values, version, versions
 
@@ -156,3 +157,14 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark):
 
     found = connected_components(frame("a bigint, b bigint", edges)).collect()
     assert sorted(found) == sorted((node, root) for node, root in least.items() if node != root)
+
+
+def test_among_imported_rows_volume_decides_before_the_dates_everywhere(store):
+    january = version(None, volume=900.0, created_at=at(0), resolution_time=at(5))
+    february = version(None, volume=5.0, created_at=at(1), resolution_time=at(6))
+    store.markets.append(versions(january, february))
+    stored = store.markets.read()
+    for chosen in (market_origins(stored), markets_latest(stored), store.markets_latest()):
+        assert values(chosen, "volume") == [900.0]
+    compact_markets(store)
+    assert values(store.markets.read(), "volume") == [900.0]

@@ -1,5 +1,23 @@
-from marketlake.plans import repairs, retention
-from tests.rows import at, trade, trades, utc, values, version, versions
+from itertools import count
+
+from marketlake import Store
+from marketlake.plans import mending, repairs, retention
+from marketlake.streaming import ingest, market_views, trade_quotes
+from tests.feeds import BOOKS, TRADES, VERSIONS
+from tests.rows import (
+    at,
+    book_event,
+    data_files,
+    frame,
+    trade,
+    trade_event,
+    trades,
+    utc,
+    values,
+    version,
+    versions,
+)
+from tests.stops import Stopped, stop_at_write
 
 LIVE = [
     trade(at(0.5), event_id=1),
@@ -69,3 +87,80 @@ def test_the_audit_lists_each_offender_once_with_its_rules(store):
     assert found == [("history", 0, 0), ("live", 1, 1)]
     offenders = store.side_table(repairs.TRADE_VIOLATIONS).read()
     assert values(offenders, "broken_rules") == [["bad_price", "bad_volume"]]
+
+
+THREE_FILLS = [trade(at(second), transaction_hash=str(second)) for second in (0, 50, 100)]
+
+
+def with_the_middle_fill_in_quarantine(store: Store) -> Store:
+    store.markets.append(versions(version()))
+    store.trades.append(trades(THREE_FILLS[0] | {"event_id": 1}, THREE_FILLS[2] | {"event_id": 3}))
+    waiting = trade_event(2, 50, transaction_hash="50", reject_reason="unknown_market")
+    quarantine = store.side_table(ingest.TRADE_QUARANTINE)
+    quarantine.append(frame(quarantine.spec.columns, [waiting]))
+    return store
+
+
+def test_backfill_after_readmission_adds_nothing(store):
+    repairs.readmit_quarantined_trades(with_the_middle_fill_in_quarantine(store))
+    repairs.backfill_trade_gaps(store, trades(*THREE_FILLS))
+    assert values(store.trades.read(), "event_id") == [1, 2, 3]
+
+
+def test_a_readmitted_event_replaces_one_backfilled_copy_wherever_the_job_stops(spark):
+    for step in count(1):
+        store = with_the_middle_fill_in_quarantine(Store.scratch(spark))
+        later_twin = THREE_FILLS[1] | {"timestamp": at(60)}
+        repairs.backfill_trade_gaps(store, trades(*THREE_FILLS, later_twin))
+        try:
+            with stop_at_write(step, rows_written=1):
+                repairs.readmit_quarantined_trades(store)
+            break
+        except Stopped:
+            repairs.readmit_quarantined_trades(store)
+        finally:
+            stored = values(store.trades.read(), "event_id", "timestamp")
+            assert stored == [(None, at(50)), (1, at(0)), (2, at(50)), (3, at(100))]
+    assert step > 2
+
+
+def test_redoing_the_backfill_withdraws_only_copies_that_the_feed_has_since_delivered(store):
+    imported = trade(at(70), transaction_hash="imported")
+    store.trades.append(trades(*LIVE, imported))
+    repairs.backfill_trade_gaps(store, trades(THREE_FILLS[1], trade(at(9), transaction_hash="old")))
+    store.trades.append(trades(THREE_FILLS[1] | {"event_id": 4}, imported | {"event_id": 5}))
+    appended = repairs.redo_backfill(store, trades(*THREE_FILLS[:2], imported))
+    assert values(appended, "transaction_hash") == ["0"]
+    from_history = store.trades.read().where("event_id IS NULL")
+    assert values(from_history, "transaction_hash") == ["0", "imported", "old"]
+
+
+def test_repairing_the_store_mends_trades_books_and_the_views_that_follow_them(spark, store, logs):
+    def view(name: str):
+        return spark.table(f"{store.database.name}.{name}")
+
+    snow = {"asset_id": "snow-yes"}
+    logs.deliver(VERSIONS, [version(asset_ids=["rain-no", "rain-yes"])])
+    logs.deliver(TRADES, [trade_event(1, 10), trade_event(2, 10, condition_id="snow", **snow)])
+    snow_books = [book_event(second, second, market="snow", **snow) for second in (5, 20)]
+    logs.deliver(BOOKS, [book_event(1, 5), *snow_books])
+    ingest.LiveIngestor(store, *logs.streams(VERSIONS, TRADES, BOOKS)).catch_up()
+    market_views.stream_minute_bars(store, *logs.streams(TRADES)).catch_up()
+    for follow in (market_views.stream_market_state, trade_quotes.stream_trade_quotes):
+        follow(store, *logs.streams(TRADES, BOOKS)).catch_up()
+    assert values(view("minute_bars"), "condition_id", "close_price") == [("rain", 0.875)]
+
+    listed = version(3, condition_id="snow", asset_ids=["snow-yes", "snow-no"])
+    store.markets.append(versions(version(2), listed))
+    assert mending.repair_store(store) == mending.Repairs(1, 1, 0, 1, 2)
+    assert values(view("orderbook_snapshots"), "event_id", "is_yes") == [(1, True), (20, True)]
+    both = [("rain", 0.125, 1), ("snow", 0.125, 1)]
+    assert values(view("trades"), "condition_id", "canonical_price", "trade_sign") == both
+    assert values(view("minute_bars"), "condition_id", "close_price", "trade_count") == both
+    assert values(view("market_state"), "condition_id", "last_price", "trade_count") == both
+    assert values(view("market_state"), "quote_at") == [at(5), at(20)]
+    assert values(view("trade_quotes"), "event_id", "book_event_id") == [(1, 1), (2, 5)]
+
+    files = data_files(store.root.path)
+    assert mending.repair_store(store) == mending.Repairs(0, 0, 0, 0, 0)
+    assert data_files(store.root.path) == files

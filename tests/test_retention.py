@@ -62,7 +62,7 @@ def test_expiry_clamps_month_ends_and_leaves_other_months_untouched(store):
 
 def test_trades_expire_from_the_cold_tier_too(store):
     retention.split_hot_cold(fill(store), AS_OF)
-    assert store.spark.table(f"{store.database.name}.trades_all").count() == len(PLACES)
+    assert store.spark.table(f"{store.database.name}.trades").count() == len(PLACES)
     retention.expire_trades(store, AS_OF)
     assert places(store) == [row for row in PLACES if row[1] != ARCHIVE]
 

@@ -1,7 +1,7 @@
 import pytest
 import zstandard
 
-from marketlake.sources.book_files import list_book_files, scan_books_zstd
+from marketlake.sources.book_files import list_book_files, scan_books_zstd, without_damaged_files
 from marketlake.sources.scrapes import scan_market_meta, scan_markets_csv, scan_trades_csv
 from tests.rows import dicts, utc, values
 
@@ -29,7 +29,9 @@ def test_markets_are_read_by_header_name_with_text_intact(spark, tmp_path):
         "closed_time": None,
         "volume": 1.5,
         "neg_risk": True,
+        "unreadable": None,
     }
+    assert second["unreadable"]["bad_values"] == ["volume=oops"]
     assert (second["volume"], second["token2"], second["neg_risk"]) == (None, None, None)
     assert second["created_at"] == second["closed_time"] == utc("2024-05-01 10:00")
 
@@ -96,3 +98,5 @@ def test_sound_files_give_their_lines_and_damaged_ones_are_marked(spark, tmp_pat
         found.setdefault(row["file_name"].removesuffix(".jsonl.zst"), []).append(row["line_text"])
     assert {name: found[name] for name in sound} == {n: ["", *p[1]] for n, p in sound.items()}
     assert {name: found[name][0] for name in damaged} == dict.fromkeys(damaged)
+    trusted = values(without_damaged_files(lines), "line_text")
+    assert trusted == sorted(line for _, texts in sound.values() for line in texts)

@@ -6,7 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from marketlake import Store, StoreError
-from marketlake.folders import scratch_folder
+from marketlake.folders import materialize, scratch_folder, scratch_scope
+from marketlake.plans.retention import apply_retention
+from marketlake.session import side_by_side
 from marketlake.storage.tiers import HOT
 from tests.rows import at, data_files, trade, trades, utc, values, version, versions
 
@@ -29,6 +31,46 @@ def test_a_catalog_that_has_forgotten_the_store_finds_its_rows(spark, store, tmp
     assert (reopened.trades.count(), reopened.markets_latest().count()) == (2, 1)
 
 
+def test_a_new_reader_finds_hot_and_cold_rows_under_one_sql_name(spark, store):
+    store.trades.append(trades(trade(), trade(utc("2024-12-01")), trade(utc("2023-01-01"))))
+    apply_retention(store, at(0))
+    store.trades.append(trades(trade(utc("2022-01-01"))))
+    reader = Store(spark.newSession(), store.root.path, f"{store.database.name}_reader").open()
+    for database in (store.database.name, reader.database.name):
+        shown = values(spark.table(f"{database}.trades"), "timestamp")
+        assert shown == [utc("2022-01-01"), utc("2024-12-01"), at(0)]
+        assert spark.table(f"{database}.orderbook_snapshots").count() == 0
+
+
+def test_reading_around_distant_moments_leaves_out_the_time_between(store):
+    times = [utc("2024-11-30 23:10"), utc("2024-12-15"), at(-86400), at(-1), at(0), at(3599.999)]
+    store.trades.append(trades(*map(trade, [*times, at(3600)]), trade(condition_id="snow")))
+    for file in data_files(f"{store.trades.tiers[HOT].folder.path}/yyyymm=202412"):
+        # Made-up damage: reading this file would fail.
+        file.write_bytes(b"not parquet")
+    found = store.trades.read_around(trades(trade(utc("2024-11-30 23:59")), trade(at(60))))
+    assert values(found, "timestamp") == [times[0], *times[4:]]
+    assert store.trades.read_around(trades()).count() == 0
+
+
+def test_small_files_are_merged_once_there_are_enough_of_them(store, monkeypatch):
+    monkeypatch.setattr("marketlake.storage.tiers._MERGE_FILES", 3)
+    for time in (utc("2024-12-01"), utc("2024-12-02"), at(0), at(1), at(2)):
+        store.trades.append(trades(trade(time)), shuffle=False)
+    store.trades.merge_small_files()
+    months = sorted(file.parent.name for file in data_files(store.trades.tiers[HOT].folder.path))
+    assert months == ["yyyymm=202412", "yyyymm=202412", "yyyymm=202501"]
+    assert store.trades.count() == 5
+
+
+def test_a_scope_frees_its_own_scratch_folders_even_after_a_failure(spark):
+    outer, made = materialize(spark.range(1)), []
+    with pytest.raises(ZeroDivisionError), scratch_scope():
+        side_by_side(spark, lambda: made.extend(materialize(outer).inputFiles()), lambda: 1 / 0)
+    assert made and not any(Path(file.removeprefix("file:")).exists() for file in made)
+    assert outer.count() == 1
+
+
 def test_recovery_finds_a_month_that_the_catalog_was_never_told_of(store):
     store.trades.append(trades(trade()))
     folder = Path(store.trades.tiers[HOT].folder.path)

@@ -9,15 +9,17 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from marketlake import schemas
-from marketlake.plans import retention
+from marketlake.operators.markets import with_tokens_on_arrival
+from marketlake.plans import repairs, retention
 from marketlake.plans.orderbooks import BOOK_FILE_LEDGER
 from marketlake.queries import markets_sql, streams_sql
-from marketlake.queries.dataset import TABLES, Dataset
-from marketlake.sources.feeds import read_feed
+from marketlake.queries.dataset import Dataset
 from marketlake.streaming import feed_health, ingest, market_views, trade_quotes
 from marketlake.streaming.book_files import stream_book_files
+from marketlake.streaming.tokens import KnownTokens, TokenHistory
 from marketlake.streaming.upserts import UpsertTable
 from tests.compare import assert_matches_sql
+from tests.feeds import BOOKS, TRADES, VERSIONS
 from tests.rows import (
     at,
     book_event,
@@ -31,31 +33,12 @@ from tests.rows import (
 )
 from tests.stops import Stopped, stop_at_write
 
-TRADES, BOOKS, VERSIONS = "live_trades", "live_books", "market_versions"
 
-
-class Logs:
-    """Feed folders to which a test delivers events."""
-
-    def __init__(self, spark, folder):
-        self.spark, self.folder = spark, folder
-        for name in (TRADES, BOOKS, VERSIONS):
-            (folder / name).mkdir(parents=True)
-
-    def deliver(self, name, rows):
-        rows = frame(TABLES[name], rows) if isinstance(rows, list) else rows
-        rows.coalesce(1).write.parquet(str(self.folder / name), mode="append")
-
-    def streams(self, *names):
-        return [
-            read_feed(self.spark, str(self.folder / name), TABLES[name], max_files=1)
-            for name in names
-        ]
-
-
-@pytest.fixture
-def logs(spark, tmp_path):
-    return Logs(spark, tmp_path / "logs")
+def wait_for(condition):
+    deadline = time.monotonic() + 120
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.2)
 
 
 @pytest.fixture
@@ -146,11 +129,11 @@ def test_a_quarantined_trade_is_readmitted_once_when_its_market_appears(store, l
     ingest.stream_trades(store, *logs.streams(TRADES)).catch_up()
     store.markets.append(versions(version()))
     with pytest.raises(Stopped), stop_at_write(1, 1):
-        ingest.readmit_quarantined_trades(store)
-    ingest.readmit_quarantined_trades(store)
+        repairs.readmit_quarantined_trades(store)
+    repairs.readmit_quarantined_trades(store)
     assert values(store.trades.read(), "event_id") == [1, 2]
     assert values(store.side_table(ingest.TRADE_QUARANTINE).read(), "event_id") == [3]
-    assert ingest.readmit_quarantined_trades(store).count() == 0
+    assert repairs.readmit_quarantined_trades(store).count() == 0
 
 
 def test_a_late_book_replaces_a_sample_that_has_gone_cold(store, logs):
@@ -166,6 +149,79 @@ def test_a_late_book_replaces_a_sample_that_has_gone_cold(store, logs):
     assert values(rejects, "event_id", "reject_reason") == [(3, "empty_book")]
 
 
+def test_a_late_book_replaces_its_sample_for_sql_readers_without_a_rewrite(spark, store, logs):
+    store.markets.append(versions(version()))
+    job, folder = ingest.stream_sample_books(store, *logs.streams(BOOKS)), store.root.path
+    logs.deliver(BOOKS, [book_event(number, 30 * number) for number in range(200)])
+    job.catch_up()
+    before = data_files(folder)
+
+    logs.deliver(BOOKS, [book_event(900, 1), book_event(-1, 30)])
+    job.catch_up()
+    assert before < data_files(folder)
+    assert values(spark.table(store.snapshots.name), "event_id") == [*range(1, 200), 900]
+
+    logs.deliver(BOOKS, [book_event(900 + number, 30 * number + 1) for number in range(1, 20)])
+    job.catch_up()
+    expected = [*range(20, 200), *range(900, 920)]
+    assert values(spark.table(store.snapshots.name), "event_id") == expected
+    assert values(spark.read.parquet(f"{folder}/hot/orderbook_snapshots"), "event_id") == expected
+    assert store.snapshots.withdrawn.count() == 0
+
+
+@pytest.mark.parametrize("kind", [KnownTokens, TokenHistory])
+def test_a_batch_reads_only_the_versions_that_are_new(store, kind):
+    store.markets.append(versions(*[version(number) for number in range(50)]))
+    tokens = kind(store)
+    assert tokens.versions().count() == 1
+    for file in data_files(store.root.path):
+        # Made-up damage: reading this file again would fail.
+        file.write_bytes(b"not parquet")
+    store.markets.append(versions(version(50, updated_at=at(0)), version(51, condition_id="snow")))
+    assert values(tokens.versions(), "condition_id") == ["rain", "snow"]
+
+
+def test_a_version_that_comes_late_and_after_compaction_counts_only_for_its_time(store):
+    def yes_tokens() -> list:
+        events = frame(schemas.LIVE_TRADES, [trade_event(time, time) for time in (-5, 5, 15, 25)])
+        found = with_tokens_on_arrival(events, tokens.versions())
+        return [pair and pair[0] for _, pair in values(found, "event_id", "asset_ids")]
+
+    store.markets.append(versions(*[version(time, updated_at=at(time)) for time in (0, 20, 30)]))
+    retention.compact_markets(store)
+    tokens = TokenHistory(store)
+    assert yes_tokens() == [None, "rain-yes", "rain-yes", "rain-yes"]
+    flipped = version(40, updated_at=at(10), asset_ids=["rain-no", "rain-yes"])
+    store.markets.append(versions(flipped))
+    assert yes_tokens() == [None, "rain-yes", "rain-no", "rain-yes"]
+
+
+def test_retention_between_batches_rejects_nothing_and_survives_a_stop(store, logs):
+    def ingestor() -> ingest.LiveIngestor:
+        feeds = logs.streams(VERSIONS, TRADES, BOOKS)
+        return ingest.LiveIngestor(store, *feeds, lambda: at(4 * 86400), upkeep_every=1)
+
+    logs.deliver(VERSIONS, [version(1), version(2, updated_at=at(86400))])
+    logs.deliver(TRADES, [trade_event(1), trade_event(2, ts=at(-400 * 86400))])
+    logs.deliver(BOOKS, [book_event(1, 5)])
+    ingestor().catch_up()
+    logs.deliver(TRADES, [trade_event(3), trade_event(4, 2 * 86400)])
+    logs.deliver(TRADES, [trade_event(5)])
+    with pytest.raises(StreamingQueryException, match="Stopped"), stop_at_write(3, 1):
+        ingestor().catch_up()
+    logs.deliver(BOOKS, [book_event(2, 6)])
+    ingestor().catch_up()
+
+    contents = retention.contents_by_market(store)
+    assert values(contents, "table_name", "place", "row_count", "newest") == [
+        ("markets", "kept", 1, at(86400)),
+        ("orderbook_snapshots", "cold", 1, at(6)),
+        ("trades", "archive", 1, at(-400 * 86400)),
+        ("trades", "cold", 3, at(0)),
+        ("trades", "hot", 1, at(2 * 86400)),
+    ]
+
+
 def test_a_late_book_reaches_a_trade_in_the_next_month(store, logs):
     store.markets.append(versions(version()))
     month_end = 21.5 * 86400
@@ -198,6 +254,20 @@ def test_an_event_out_of_order_unites_two_sessions(store, logs):
     ]
 
 
+def test_a_session_runs_on_over_midnights_and_month_ends(store, logs):
+    job = feed_health.stream_feed_sessions(store, *logs.streams(TRADES, BOOKS))
+    month_end = int(21.5 * 86400)
+    times = range(month_end - 86400 - 60, month_end + 200, 120)
+    for part in (times[::2], [*times[1::2], month_end + 300.5]):
+        logs.deliver(TRADES, [trade_event(1, time) for time in part])
+    job.catch_up()
+    sessions = UpsertTable(store, feed_health.FEED_SESSIONS).read()
+    assert values(sessions, "session_start", "session_end", "trade_events", "yyyymm") == [
+        (at(times[0]), at(times[-1]), len(times), 202501),
+        (at(month_end + 300.5), at(month_end + 300.5), 1, 202502),
+    ]
+
+
 def test_a_running_job_tidies_between_batches_and_readers_see_no_difference(store, logs):
     store.markets.append(versions(version()))
     for number in range(4):
@@ -255,13 +325,29 @@ def test_book_files_are_loaded_once_and_entered_in_the_ledger(store, tmp_path):
     ]
 
 
-def test_the_running_ingestor_sees_new_markets_and_resumes_after_a_stop(store, logs):
-    def wait_for(condition):
-        deadline = time.monotonic() + 120
-        while not condition():
-            assert time.monotonic() < deadline
-            time.sleep(0.2)
+def test_a_file_with_a_hidden_name_is_loaded_even_if_it_comes_alone(store, tmp_path, monkeypatch):
+    monkeypatch.setattr("marketlake.streaming.book_files.SWEEP_SECONDS", 0.5)
+    store.markets.append(versions(version()))
+    (folder := tmp_path / "scrape").mkdir()
+    (folder / "_1.jsonl.zst").write_bytes(zstandard.compress(f"{book_line()}\n".encode() * 3))
+    with pytest.raises(Stopped), stop_at_write(1, 2):
+        stream_book_files(store, str(folder)).catch_up()
+    watcher = stream_book_files(store, str(folder))
+    watcher.catch_up()
+    assert store.snapshots.count() == 3
 
+    query = watcher.start(every="1 second")
+    try:
+        (tmp_path / "whole").write_bytes(zstandard.compress(book_line().encode()))
+        (tmp_path / "whole").rename(folder / ".2.jsonl.zst")
+        wait_for(lambda: store.side_table(BOOK_FILE_LEDGER).count() == 2)
+    finally:
+        query.stop()
+    with watcher.lock:
+        assert store.snapshots.count() == 4
+
+
+def test_the_running_ingestor_sees_new_markets_and_resumes_after_a_stop(store, logs):
     logs.deliver(VERSIONS, [version()])
     logs.deliver(TRADES, [trade_event(1, 0), trade_event(2, 0, condition_id="snow")])
     logs.deliver(BOOKS, [book_event(1, 5)])
@@ -272,8 +358,8 @@ def test_the_running_ingestor_sees_new_markets_and_resumes_after_a_stop(store, l
         wait_for(lambda: store.markets.count() == 2)
         logs.deliver(TRADES, [trade_event(3, 20, condition_id="snow", side="SELL")])
         logs.deliver(BOOKS, [book_event(2, 6)])
-        wait_for(lambda: (store.trades.count(), store.snapshots.count()) == (2, 2))
-        assert values(ingest.current_samples(store), "event_id") == [2]
+        wait_for(lambda: store.trades.count() == 2)
+        wait_for(lambda: values(store.snapshots.read(), "event_id") == [2])
     finally:
         ingestor.stop()
     assert not any(query.isActive for query in queries)
