@@ -45,7 +45,7 @@ _TIE_BREAK = 1e-3
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A lexicon, and the trees and their calibration; the latter are absent if labels were."""
+    """A lexicon, and calibrated trees; the latter are absent if nothing was learned."""
 
     lexicon: Lexicon
     stages: PipelineModel | None
@@ -88,8 +88,8 @@ def fit_toxicity(
 
     At most ``max_rows`` labelled ids are used, chosen by hash, and near copies among them count
     once. Null ids and labels are ignored. An id with both labels is toxic, and of its texts the
-    greatest counts. Other columns are ignored. With fewer than two examples of either class there
-    is nothing to learn, and the model scores every text 0.
+    greatest counts. Other columns are ignored. With fewer than two examples of either class, or
+    if no feature tells them apart, there is nothing to learn, and the model scores every text 0.
     """
     with scratch_scope():
         sample = _training_sample(docs, labels, max_rows, seed)
@@ -116,6 +116,8 @@ def fit_toxicity(
             seed=seed,
         )
         forest = boosting.fit(rows.where(F.col("fold") > 0))
+        if forest.totalNumNodes == trees:
+            return ToxicityModel(lexicon, None)
         isotonic = IsotonicRegression(
             featuresCol="probability", featureIndex=1, predictionCol="calibrated"
         )
@@ -152,7 +154,7 @@ def _training_sample(docs: DataFrame, labels: DataFrame, max_rows: int, seed: in
         .groupBy("doc_id", "label")
         .count()
         .where(F.col("count") == _BANDS)
-        .select("doc_id", (turn % FOLDS).alias("fold"))
+        .select("doc_id", ((turn - 1) % FOLDS).alias("fold"))
     )
     return labelled.drop("bands").join(F.broadcast(materialize(folds)), "doc_id")
 

@@ -27,7 +27,8 @@ def test_weights_are_the_likelihood_ratios_and_the_top_keys_are_selected(spark):
         gram: chance * (target[gram] + PRIOR_COUNT) / (chance * target.total() + PRIOR_COUNT)
         for gram, chance in in_raw.items()
     }
-    target_mass = sum(in_target.values()) + 1 - sum(in_raw.values())
+    unused = PRIOR_COUNT / (target.total() / (raw.total() + buckets) + PRIOR_COUNT)
+    target_mass = sum(in_target.values()) + unused * (1 - sum(in_raw.values()))
     rows = dicts(result, "doc_id")
     for row, text in zip(rows, texts, strict=True):
         expected = sum(

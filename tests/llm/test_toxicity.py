@@ -69,10 +69,11 @@ def test_a_saved_model_scores_alike(spark, model, tmp_path):
     assert values(loaded.score(docs), "score") == values(model.score(docs), "score")
 
 
-@pytest.mark.parametrize("labels", [[], [(0, 1, 1), (1, 1, 1), (2, 1, 0)]], ids=["none", "too few"])
-def test_without_examples_of_both_classes_nothing_is_rejected(spark, labels):
-    docs = documents([abusive(0), abusive(1), prose(2)])
-    assert values(fit_toxicity(docs, frame(LABEL, labels)).score(docs), "score") == [0.0] * 3
+@pytest.mark.parametrize("labelled", [0, 3, 4])
+def test_with_too_few_examples_to_learn_from_nothing_is_rejected(spark, labelled):
+    docs = documents([abusive(0), abusive(1), prose(2), prose(3)])
+    labels = frame(LABEL, [(number, 1, int(number < 2)) for number in range(labelled)])
+    assert values(fit_toxicity(docs, labels).score(docs), "score") == [0.0] * 4
 
 
 def test_held_out_labels_are_predicted_and_never_read(spark, data_root, tmp_path):
