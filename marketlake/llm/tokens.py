@@ -107,19 +107,24 @@ class Utf8:
         data = b" ".join([b"", *encoded, b" " * 8])
         return cls(data, bounds_of([len(text) + 1 for text in encoded]))
 
-    def classes(self, table: bytes) -> np.ndarray:
-        return np.frombuffer(self.data.translate(table), np.uint8)
-
-    def tokens(self, table: bytes, max_bytes: int | None = None) -> Sequences:
-        """The tokens under a table of byte classes, or their stems of ``max_bytes``."""
-        classes = self.classes(table)
+    def flags(self, table: bytes) -> np.ndarray:
+        """For each byte, its entry in a table of zeros and ones."""
+        return np.frombuffer(self.data.translate(table), bool)
+
+    def tokens(self, table: bytes) -> Sequences:
+        """The tokens under a table of byte classes."""
+        starts, lengths = self.spans(table)
+        return Sequences(self.hash(starts, lengths), np.searchsorted(starts, self.bounds))
+
+    def spans(self, table: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """Where each token starts, and its length."""
+        classes = np.frombuffer(self.data.translate(table), np.uint8)
         edges = np.flatnonzero(classes[1:] != classes[:-1]) + 1
-        opening = np.flatnonzero(classes[edges[:-1]])
-        starts = edges[opening]
-        lengths = (edges[opening + 1] - starts).clip(0, max_bytes)
-        return Sequences(self._hash(starts, lengths), np.searchsorted(starts, self.bounds))
+        opening = np.flatnonzero(classes[edges[:-1]] > 0)
+        return edges[opening], np.diff(edges)[opening]
 
-    def _hash(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def hash(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The hash of each span's bytes."""
         eights = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=1)
         first = eights[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
         hashes = scramble(first + lengths.view(np.uint64) * _ODD)

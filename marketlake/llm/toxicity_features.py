@@ -1,12 +1,14 @@
 """The dense features from which toxicity is judged, computed for a batch of texts at a time."""
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from marketlake.llm.tokens import WORDS, Sequences, Utf8, folded, positions_in, scramble
+from marketlake.llm.tokens import WORDS, Sequences, Utf8, folded, scramble
 
 # Second-person words of English, German, French and Spanish.
 SECOND_PERSON = """
@@ -18,7 +20,8 @@ SECOND_PERSON = """
 # Characters that are written in place of letters, and the letters that they stand for.
 LOOKALIKES, MEANT = b"013457@$!", b"oieastasi"
 
-STEM_BYTES = 6
+# The stems of a word are its beginnings of these lengths, as far as they are shorter than it is.
+STEM_BYTES = range(4, 9)
 NEAR_WORDS = 5
 # Three lexicons: the terms whose evidence, a log likelihood ratio, reaches each of these levels.
 EVIDENCE_LEVELS = {"possible": 6.0, "likely": 10.0, "certain": 16.0}
@@ -62,66 +65,78 @@ class Lexicon:
         table = table.sort_by("term")
         return cls(table["term"].to_numpy(), table["evidence"].to_numpy())
 
-    def look_up(self, terms: Sequences) -> np.ndarray:
-        """The evidence of each term; 0 if it is not listed."""
-        at, is_listed = positions_in(self.terms, terms.hashes.view(np.int64))
-        evidence = np.zeros(len(at))
-        evidence[is_listed] = self.evidence[at[is_listed]]
-        return evidence
+    def look_up(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The positions of the terms that are listed, and their evidence."""
+        entries = pc.index_in(terms.view(np.int64), pa.array(self.terms))
+        listed = np.flatnonzero(entries.is_valid().to_numpy(zero_copy_only=False))
+        return listed, self.evidence[entries.drop_null().to_numpy()]
+
+
+class _Words:
+    """The words of some texts, without case or punctuation and with lookalikes read as letters."""
+
+    def __init__(self, texts: pa.Array):
+        text = folded(texts)
+        data, disguised = np.frombuffer(text.data, np.uint8).copy(), _disguised(text)
+        data[disguised] = _UNDISGUISED[data[disguised]]
+        self._text = replace(text, data=data.tobytes())
+        self._starts, self._lengths = self._text.spans(WORDS)
+        self.whole = Sequences(
+            self._text.hash(self._starts, self._lengths), np.searchsorted(self._starts, text.bounds)
+        )
+
+    def stems(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each length, which of the numbered words have such a stem, and its hash."""
+        for length in STEM_BYTES:
+            words = words[self._lengths[words] > length]
+            yield words, scramble(self._text.hash(self._starts[words], np.full(len(words), length)))
 
 
 def counted_terms(texts: pa.Array) -> pa.Array:
-    """Each text's distinct words, and the stem of each, hashed as in a :class:`Lexicon`.
+    """Each text's distinct words, and the stems of each, hashed as in a :class:`Lexicon`.
 
     So repeating a word adds no evidence, but using several forms of one stem does.
     """
-    words, stems = _words_and_stems(texts)
-    in_text = words.hashes + scramble(words.owners.view(np.uint64))
+    words = _Words(texts)
+    in_text = words.whole.hashes + scramble(words.whole.owners.view(np.uint64))
     firsts = np.sort(np.unique(in_text, return_index=True)[1])
-    both = np.column_stack([words.hashes[firsts], stems.hashes[firsts]]).ravel()
-    return Sequences(both, 2 * np.searchsorted(firsts, words.bounds)).to_arrow()
+    kinds = [(firsts, words.whole.hashes[firsts]), *words.stems(firsts)]
+    sources, terms = map(np.concatenate, zip(*kinds))
+    order = np.argsort(sources, kind="stable")
+    return Sequences(terms[order], np.searchsorted(sources[order], words.whole.bounds)).to_arrow()
 
 
 def dense_features(lexicon: Lexicon, texts: pa.Array) -> pa.Array:
     """The :data:`FEATURES` of each text; all are 0 for a null or empty one."""
-    words, stems = _words_and_stems(texts)
-    columns = _lexicon_features(lexicon, words, stems) | _spelling_features(Utf8.of(texts))
-    columns["log_words"] = np.log1p(words.lengths)
+    words = _Words(texts)
+    columns = _lexicon_features(lexicon, words) | _spelling_features(Utf8.of(texts))
+    columns["log_words"] = np.log1p(words.whole.lengths)
     values = np.column_stack([columns[name] for name in FEATURES]).ravel()
     offsets = np.arange(len(texts) + 1, dtype=np.int32) * len(FEATURES)
     return pa.ListArray.from_arrays(offsets, values)
 
 
-def _words_and_stems(texts: pa.Array) -> tuple[Sequences, Sequences]:
-    """Words without case or punctuation, in which lookalikes are read as letters."""
-    text = folded(texts)
-    data = np.frombuffer(text.data, np.uint8).copy()
-    disguised = _disguised(text)
-    data[disguised] = _UNDISGUISED[data[disguised]]
-    text = replace(text, data=data.tobytes())
-    stems = text.tokens(WORDS, STEM_BYTES)
-    return text.tokens(WORDS), replace(stems, hashes=scramble(stems.hashes))
-
-
 def _disguised(text: Utf8) -> np.ndarray:
     """The positions of one or two lookalikes or masks that stand between letters."""
-    is_letter, is_disguise = text.classes(_LETTERS), text.classes(_DISGUISES)
+    is_letter, is_disguise = text.flags(_LETTERS), text.flags(_DISGUISES)
     at = np.flatnonzero(is_disguise)
     before, after = at - 1 - is_disguise[at - 1], at + 1 + is_disguise[at + 1]
     return at[(is_letter[before] & is_letter[after]) > 0]
 
 
-def _lexicon_features(
-    lexicon: Lexicon, words: Sequences, stems: Sequences
-) -> dict[str, np.ndarray]:
-    owners = words.owners
+def _lexicon_features(lexicon: Lexicon, forms: _Words) -> dict[str, np.ndarray]:
+    words, owners = forms.whole, forms.whole.owners
 
     def density(chosen: np.ndarray) -> np.ndarray:
         return np.bincount(owners[chosen], minlength=len(words)) / np.maximum(words.lengths, 1)
 
-    evidence = {"word": lexicon.look_up(words), "stem": lexicon.look_up(stems)}
+    evidence = {"word": np.zeros(len(owners)), "stem": np.zeros(len(owners))}
+    np.maximum.at(evidence["word"], *lexicon.look_up(words.hashes))
+    for stemmed, stems in forms.stems(np.arange(len(owners))):
+        found, weights = lexicon.look_up(stems)
+        np.maximum.at(evidence["stem"], stemmed[found], weights)
     either = np.maximum(*evidence.values())
-    listed = np.flatnonzero(either)
+    listed = np.flatnonzero(either > 0)
     strongest = np.zeros(len(words))
     np.maximum.at(strongest, owners[listed], either[listed])
     hits = listed[either[listed] >= EVIDENCE_LEVELS["likely"]]
@@ -150,9 +165,9 @@ def _spelling_features(text: Utf8) -> dict[str, np.ndarray]:
     data = np.frombuffer(text.data, np.uint8)
     is_tripled = (data[2:] == data[1:-1]) & (data[2:] == data[:-2])
     return {
-        "capital_rate": rate(np.flatnonzero(text.classes(_CAPITALS))),
-        "punctuation_rate": rate(np.flatnonzero(text.classes(_PUNCTUATION))),
-        "exclamation_rate": rate(np.flatnonzero(text.classes(_EXCLAMATIONS))),
+        "capital_rate": rate(np.flatnonzero(text.flags(_CAPITALS))),
+        "punctuation_rate": rate(np.flatnonzero(text.flags(_PUNCTUATION))),
+        "exclamation_rate": rate(np.flatnonzero(text.flags(_EXCLAMATIONS))),
         "disguise_rate": rate(_disguised(text)),
-        "stretch_rate": rate(np.flatnonzero(is_tripled & text.classes(_LETTERS)[2:])),
+        "stretch_rate": rate(np.flatnonzero(is_tripled & text.flags(_LETTERS)[2:])),
     }
