@@ -191,7 +191,8 @@ def test_one_line_that_is_no_object_fails_its_whole_file(latest):
     sound = lines([book_line(), book_line(), "", "{"], "sound")
     spoiled = lines([book_line(), "{", "null"], "spoiled")
     verdicts = judge_lines(sound.union(spoiled), latest)
-    assert values(loadable_snapshots(verdicts), "file_name") == ["sound", "sound"]
+    loadable = loadable_snapshots(verdicts, audit_files(verdicts))
+    assert values(loadable, "file_name") == ["sound", "sound"]
     audit = book_import_audit(audit_files(verdicts))
     assert values(audit, *audit.columns) == [
         ("sound", 1, 0, 2, 1),
