@@ -23,6 +23,8 @@ _PREFERRED = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Skew is measured in compressed bytes, and the rows of one market compress unusually well.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    # A batch is held outside the heap, by the JVM and by Python, and both pools keep their peak.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 # Settings that are fixed when a session starts.
