@@ -154,6 +154,8 @@ def _training_sample(docs: DataFrame, labels: DataFrame, max_rows: int, seed: in
         .groupBy("doc_id", "label")
         .count()
         .where(F.col("count") == _BANDS)
+        .orderBy("label", shuffled)
+        .limit(max_rows)
         .select("doc_id", ((turn - 1) % FOLDS).alias("fold"))
     )
     return labelled.drop("bands").join(F.broadcast(materialize(folds)), "doc_id")
