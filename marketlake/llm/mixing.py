@@ -6,7 +6,8 @@ ranked by their random odds over their inclusion odds, and taken in that order.
 is fixed in the unit of the targets, so a source misses its target by at most half a document.
 
 Only built-in functions are used. Documents are neither sorted nor shuffled: each source gets one
-cutoff, and every document is compared with that of its source.
+cutoff, and every document is compared with that of its source. Only one row per source is put in
+order, by a single task.
 """
 
 from pyspark.sql import Column, DataFrame, Window

@@ -20,8 +20,10 @@ LINE_DEDUP = rf"""
         SELECT doc_id, position, line,
                translate(regexp_replace(line, '^[ \t-\r]+|[ \t-\r]+$', '', 'g'), {_TO_LOWER})
                    AS key
-        FROM (SELECT doc_id, text FROM documents), unnest(string_split(coalesce(text, ''), chr(10)))
-             WITH ORDINALITY AS split (line, position)
+        FROM (
+            SELECT doc_id, unnest(parts) AS line, unnest(range(len(parts))) AS position
+            FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents)
+        )
     ), judged AS (
         SELECT *, length(key) >= 20 AND count(DISTINCT doc_id) OVER same_key >= 3
                   AND doc_id < max(doc_id) OVER same_key AS is_dropped
