@@ -27,20 +27,22 @@ from pyspark.sql import functions as F
 
 from marketlake.folders import frees_scratch, materialize
 from marketlake.llm.divide_skip import InvertedLists
-from marketlake.llm.links import into_tiles, search_tiles, tile_sides, with_classes
+from marketlake.llm.links import (
+    into_tiles,
+    search_tiles,
+    short_lived_shuffles,
+    tile_sides,
+    with_classes,
+)
 from marketlake.llm.rows import ids_and_texts, one_row_per_id
 from marketlake.llm.tokens import bounds_of, pieces, shingle_sets, text_function
 from marketlake.operators.relational import lookup
-from marketlake.session import default_within
 
-# The shingles that one task of the sieve holds, and the least number of such buckets.
-BUCKET_SHINGLES, MIN_BUCKETS = 1 << 20, 128
+# The shingles that the sieve sorts at once. Each bucket has its own task, up to so many tasks.
+BUCKET_SHINGLES, SIEVE_TASKS = 1 << 20, 1 << 17
 # A block of a shard holds about so many shingles or so many nodes, whichever is reached first.
 BLOCK_SHINGLES, BLOCK_NODES = 1 << 19, 256
 
-# Every step ends in a written table, so its shuffle files can go as soon as it is done.
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 @frees_scratch
 def jaccard_join(docs: DataFrame, width: int = 5, min_percent: int = 80) -> DataFrame:
@@ -56,7 +58,7 @@ def jaccard_join(docs: DataFrame, width: int = 5, min_percent: int = 80) -> Data
     """
     if width < 1 or not 0 < min_percent <= 100:
         raise ValueError(f"need a width from 1 and 1 to 100 percent, got {width}, {min_percent}")
-    with default_within(docs.sparkSession, _FREE_SHUFFLE_FILES, "true"):
+    with short_lived_shuffles(docs.sparkSession):
         texts = one_row_per_id(ids_and_texts(docs), "doc_id", "text").toDF("node", "text")
         profile = "id long, n_shingles long, fingerprint binary"
         items = materialize(texts.mapInArrow(partial(_profile, width), profile))
@@ -82,14 +84,16 @@ def jaccard_join(docs: DataFrame, width: int = 5, min_percent: int = 80) -> Data
 def _sieve(texts: DataFrame, nodes: DataFrame, width: int, min_percent: int) -> DataFrame:
     """The nodes of which enough shingles occur in other documents."""
     (total,) = nodes.agg(F.sum(F.col("n_shingles") * F.col("copies"))).first()
-    buckets = max(MIN_BUCKETS, math.ceil((total or 0) / BUCKET_SHINGLES))
-    packet = "bucket long, keys array<int>, holders array<long>"
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    buckets = max(cores, math.ceil((total or 0) / BUCKET_SHINGLES))
+    packet = "bucket int, keys array<int>, holders array<long>"
     shared = (
         texts.mapInArrow(partial(_pack_postings, width, buckets), packet)
+        .repartitionById(min(buckets, SIEVE_TASKS), "bucket")
         .groupBy("bucket")
-        .applyInArrow(_count_shared, "node long, shared long")
+        .applyInArrow(_sharers, "node long")
         .groupBy("node")
-        .agg(F.sum("shared").alias("shared"))
+        .agg(F.count("*").alias("shared"))
     )
     return materialize(
         nodes.join(shared, "node")
@@ -173,27 +177,27 @@ def _pack_postings(
         used, counts = np.unique(bucket, return_counts=True)
         as_lists = partial(pa.ListArray.from_arrays, bounds_of(counts).astype(np.int32))
         packets = {
-            "bucket": used,
+            "bucket": used.astype(np.int32),
             "keys": as_lists(hashes[sent].astype(np.int32)),
             "holders": as_lists(pa.array(holders[sent], mask=is_repeated[sent])),
         }
         yield pa.record_batch(packets)
         if is_repeated.any():
             known = np.sort(holders[is_repeated])
-            anywhere = xxhash.xxh3_64_intdigest(known.tobytes()) % buckets
+            anywhere = np.int32(xxhash.xxh3_64_intdigest(known.tobytes()) % buckets)
             no_keys = pa.nulls(1, packets["keys"].type)
             yield pa.record_batch({"bucket": [anywhere], "keys": no_keys, "holders": [known]})
 
 
-def _count_shared(packets: pa.Table) -> pa.Table:
+def _sharers(packets: pa.Table) -> pa.Table:
+    """The holder of each posting in a bucket whose shingle some other document has too."""
     is_known = pc.is_null(packets["keys"])
     keys = pc.list_flatten(packets["keys"]).to_numpy()
     holders = pc.list_flatten(packets["holders"].filter(pc.invert(is_known)))
     order = np.argsort(keys)
     matched = holders.take(order[_runs(keys[order])[1]]).drop_null().to_numpy()
     known = pc.list_flatten(packets["holders"].filter(is_known)).to_numpy()
-    nodes, shared = np.unique(np.concatenate([matched, known]), return_counts=True)
-    return pa.table({"node": nodes, "shared": shared})
+    return pa.table({"node": np.concatenate([matched, known])})
 
 
 def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

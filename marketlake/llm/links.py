@@ -6,14 +6,21 @@ number of links and the least id that it reaches inside the tile, which keeps al
 """
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.folders import materialize
 from marketlake.operators.components import connected_components
+from marketlake.session import default_within
+
+
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """Within the block, a step's shuffle files are freed as soon as it has written its table."""
+    return default_within(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
 def into_tiles(rows: DataFrame, block: Column, partners: Column) -> DataFrame:
@@ -42,7 +49,7 @@ def search_tiles(
         return _summarize(tile, *find_pairs(tile))
 
     by_tile = tiles.groupBy(group, "low_block", "high_block")
-    return by_tile.applyInArrow(search, "node long, root long, n_links long")
+    return materialize(by_tile.applyInArrow(search, "node long, root long, n_links long"))
 
 
 def tile_sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -60,7 +67,6 @@ def with_classes(items: DataFrame, nodes: DataFrame, tile_links: DataFrame) -> D
     and so do those without an id.
     """
     items = items.withColumn("fingerprint", F.when(F.isnotnull("id"), F.col("fingerprint")))
-    tile_links = materialize(tile_links)
     components = connected_components(tile_links.select("node", "root"))
     found = (
         tile_links.select("node", "n_links")
