@@ -16,11 +16,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.folders import frees_scratch, materialize
-from marketlake.llm.links import into_tiles, search_tiles, tile_sides, with_classes
+from marketlake.llm.links import (
+    into_tiles,
+    search_tiles,
+    short_lived_shuffles,
+    tile_sides,
+    with_classes,
+)
 from marketlake.llm.rows import fingerprint, one_row_per_id
+from marketlake.operators.relational import union_all
 
 # The unrelated vectors that should share a bucket, and the most that a block of one should hold.
 BUCKET_VECTORS, BLOCK_VECTORS = 256, 512
+# Only so many tables are shuffled at once, so disk use does not grow with their number.
+TABLES_PER_PASS = 3
 
 
 @frees_scratch
@@ -56,8 +65,13 @@ def embedding_near_duplicates(
     )
     tables, bits = hashing_shape(nodes.count(), min_cosine, miss_rate)
     sign = F.arrow_udf(lambda some: _signatures(some, tables, bits, seed), "array<long>")
-    signed = nodes.drop("fingerprint").withColumn("signatures", sign("embedding"))
-    links = search_tiles(_tiles(materialize(signed)), "bucket", partial(_new_pairs, min_cosine))
+    signed = materialize(nodes.drop("fingerprint").withColumn("signatures", sign("embedding")))
+    new_pairs = partial(_new_pairs, min_cosine)
+    with short_lived_shuffles(vectors.sparkSession):
+        links = union_all(
+            search_tiles(_tiles(signed, first), "bucket", new_pairs)
+            for first in range(0, tables, TABLES_PER_PASS)
+        )
     return with_classes(rows.drop("embedding"), nodes, links).select(
         F.col("id").alias("vec_id"),
         "n_links",
@@ -78,9 +92,11 @@ def _has_direction(vector: Column) -> Column:
     return is_finite & F.exists(vector, lambda value: value != 0)
 
 
-def _tiles(signed: DataFrame) -> DataFrame:
-    """Each vector once per table and tile, with its signatures in the ``earlier`` tables."""
-    placed = signed.select("*", F.posexplode("signatures").alias("table", "signature")).select(
+def _tiles(signed: DataFrame, first_table: int) -> DataFrame:
+    """Each vector once per table of a pass and tile, with its signatures in ``earlier`` tables."""
+    in_tables = signed.select("*", F.posexplode("signatures").alias("table", "signature"))
+    in_pass = F.col("table").between(first_table, first_table + TABLES_PER_PASS - 1)
+    placed = in_tables.where(in_pass).select(
         "node",
         "copies",
         "embedding",
