@@ -55,9 +55,9 @@ def allocate_copies(
     to ``priority``, by default the size. Returns every row whole in the struct ``doc``, with its
     ``size`` and ``copies`` and its source's ``source_size`` and ``target``.
 
-    Null is a source like any other, and a source without a positive weight gives nothing. A null
-    or empty text has size 0. Chance depends on ``doc_id``, null included, so reruns agree and
-    repeated rows are taken equally often. No documents give no rows.
+    Null is a source like any other, and a source without a positive weight or size gives nothing.
+    A null or empty text has size 0. Chance depends on ``doc_id``, null included, so reruns agree
+    and repeated rows are taken equally often. No documents give no rows.
     """
     size = word_count("text") if size is None else size
     rows = docs.select(
