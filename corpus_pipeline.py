@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marketlake.folders import materialize, scratch_folder, scratch_scope
 from marketlake.llm.decontamination import find_leaks, split_last_sentence
-from marketlake.llm.jaccard import jaccard_join
+from marketlake.llm.jaccard import near_duplicate_classes
 from marketlake.llm.mixing import mix_sources, rotating_weights
 from marketlake.llm.queries import SHARDS, read_table
 from marketlake.llm.rows import one_row_per_id, without_documents
@@ -33,7 +33,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     only that with the greatest text is considered.
     """
     docs = one_row_per_id(docs, "doc_id", "text")
-    copies = jaccard_join(docs).where(F.col("doc_id") != F.col("component_id"))
+    copies = near_duplicate_classes(docs).where(F.col("doc_id") != F.col("component_id"))
     return without_documents(docs, copies)
 
 

@@ -110,7 +110,8 @@ def _tiles(signed: DataFrame, first_table: int) -> DataFrame:
     )
     blocks = F.coalesce("blocks", F.lit(1))
     sized = placed.join(crowded, "bucket", "left")
-    return into_tiles(sized, F.pmod(F.xxhash64("node"), blocks), blocks).drop("blocks")
+    partners = F.sequence(F.lit(0), blocks - 1)
+    return into_tiles(sized, F.pmod(F.xxhash64("node"), blocks), partners).drop("blocks")
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

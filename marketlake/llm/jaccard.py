@@ -12,17 +12,19 @@ A set of n shingles can link only with one that holds T = ceil(threshold * n) of
 5. Shards are cut into tiles of bounded size, in which :mod:`divide_skip` counts exact overlaps.
 
 Counting all links of m different near copies takes time in m squared, spread over many tasks.
+:func:`near_duplicate_classes` finds the same classes without comparing what it has connected.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.folders import frees_scratch, materialize
@@ -36,6 +38,7 @@ from marketlake.llm.links import (
 )
 from marketlake.llm.rows import ids_and_texts, one_row_per_id
 from marketlake.llm.tokens import bounds_of, pieces, shingle_sets, text_function
+from marketlake.operators.components import connected_components
 from marketlake.operators.relational import lookup
 
 # The shingles that the sieve sorts at once. Each bucket has its own task, up to so many tasks.
@@ -43,6 +46,10 @@ BUCKET_SHINGLES, SIEVE_TASKS = 1 << 20, 1 << 17
 # A block of a shard holds about so many shingles or so many nodes, whichever is reached first.
 BLOCK_SHINGLES, BLOCK_NODES = 1 << 19, 256
 
+# A node's role in a shard is a sum of these flags. Two nodes are compared unless they share one.
+_MEMBER, _VISITOR, _CONNECTED = 0, 1, 2
+_ROLES = range(_VISITOR + _CONNECTED + 1)
+
 
 @frees_scratch
 def jaccard_join(docs: DataFrame, width: int = 5, min_percent: int = 80) -> DataFrame:
@@ -56,6 +63,21 @@ def jaccard_join(docs: DataFrame, width: int = 5, min_percent: int = 80) -> Data
     an id the greatest text counts. So it is for the rows without an id, which link with nothing.
     Other columns are ignored. No documents give no rows.
     """
+    return _join(docs, width, min_percent, _all_links)
+
+
+@frees_scratch
+def near_duplicate_classes(docs: DataFrame, width: int = 5, min_percent: int = 80) -> DataFrame:
+    """Exactly the result of :func:`jaccard_join`, on odd rows too, but without ``n_links``.
+
+    A large group of near copies then costs time in proportion to its size.
+    """
+    return _join(docs, width, min_percent, _connecting_links).drop("n_links")
+
+
+def _join(
+    docs: DataFrame, width: int, min_percent: int, find_links: Callable[..., DataFrame]
+) -> DataFrame:
     if width < 1 or not 0 < min_percent <= 100:
         raise ValueError(f"need a width from 1 and 1 to 100 percent, got {width}, {min_percent}")
     with short_lived_shuffles(docs.sparkSession):
@@ -74,8 +96,7 @@ def jaccard_join(docs: DataFrame, width: int = 5, min_percent: int = 80) -> Data
                 "node", "copies", "n_shingles", shingles("text").alias("shingles")
             )
         )
-        tiles = _tiles(sets, _short_lists(sets, min_percent))
-        links = search_tiles(tiles, "shard", partial(_similar_pairs, min_percent))
+        links = find_links(sets, _seats(_short_lists(sets, min_percent)), min_percent)
         return with_classes(items, nodes, links).select(
             F.col("id").alias("doc_id"), "n_shingles", "component_id", "n_links"
         )
@@ -104,7 +125,10 @@ def _sieve(texts: DataFrame, nodes: DataFrame, width: int, min_percent: int) ->
 
 @frees_scratch
 def _short_lists(sets: DataFrame, min_percent: int) -> DataFrame:
-    """Each node's ``shard``, once for each ``shingle`` of its short lists that is not its alone."""
+    """Each node's ``shard``, once for each ``shingle`` of its short lists that is not its alone.
+
+    Its ``typicality`` is the mean number of other nodes that hold one of its shingles.
+    """
     postings = sets.select("node", "n_shingles", F.explode("shingles").alias("shingle"))
     lists = materialize(
         postings.groupBy("shingle")
@@ -115,33 +139,83 @@ def _short_lists(sets: DataFrame, min_percent: int) -> DataFrame:
     return (
         postings.join(lists, "shingle")
         .withColumn("place", F.row_number().over(of_node.orderBy(F.desc("length"), "shingle")))
+        .withColumn("typicality", F.sum(F.col("length") - 1).over(of_node) / F.col("n_shingles"))
         .where(100 * F.col("place").cast("long") >= min_percent * F.col("n_shingles"))
-        .select("node", "n_shingles", "shingle", F.min("head").over(of_node).alias("shard"))
+        .withColumn("shard", F.min("head").over(of_node))
+        .select("node", "n_shingles", "typicality", "shingle", "shard")
     )
 
 
-def _tiles(sets: DataFrame, short_lists: DataFrame) -> DataFrame:
-    """Each set once per tile. Members fill a shard's first blocks, and visitors meet only those."""
+def _seats(short_lists: DataFrame) -> DataFrame:
+    """Each node with its ``role`` in every ``shard`` that it queries."""
     directory = short_lists.select("shingle", F.col("shard").alias("visited")).distinct()
-    seats = materialize(
+    role = F.when(F.col("visited") == F.col("shard"), _MEMBER).otherwise(_VISITOR)
+    return materialize(
         lookup(short_lists, directory, ["shingle"], "inner")
         .where(F.col("visited") <= F.col("shard"))
-        .select("node", "n_shingles", "visited", F.col("visited") == F.col("shard"))
-        .toDF("node", "n_shingles", "shard", "is_member")
+        .select("node", "n_shingles", "typicality", "visited", role.alias("role"))
+        .withColumnRenamed("visited", "shard")
         .distinct()
     )
-    is_member, members, visitors = F.col("is_member"), F.col("members"), F.col("visitors")
-    room = F.greatest(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1 / BLOCK_NODES))
-    blocks = materialize(
+
+
+def _all_links(sets: DataFrame, seats: DataFrame, min_percent: int) -> DataFrame:
+    return search_tiles(_tiles(sets, seats), "shard", partial(_similar_pairs, min_percent))
+
+
+def _connecting_links(sets: DataFrame, seats: DataFrame, min_percent: int) -> DataFrame:
+    """Enough of the links to connect every class.
+
+    First each shard is compared with its scouts: one block of its members, which in most shards is
+    all of them, and its most typical node, the likely original of a group of edited copies. Then
+    the remaining pairs are compared, except those inside the shard's largest class so far.
+    """
+    is_member, is_crowded = F.col("role") == _MEMBER, F.col("blocks") > 1
+    shards = materialize(
         seats.groupBy("shard").agg(
-            F.ceil(F.sum(F.when(is_member, room).otherwise(0))).alias("members"),
-            F.ceil(F.sum(F.when(is_member, 0).otherwise(room))).alias("visitors"),
+            _blocks_for(_MEMBER).alias("blocks"), F.max_by("node", "typicality").alias("original")
         )
     )
-    spread = F.xxhash64("node")
-    block = F.when(is_member, F.pmod(spread, members)).otherwise(members + F.pmod(spread, visitors))
-    seated = seats.join(blocks, "shard").join(sets.drop("n_shingles"), "node")
-    return into_tiles(seated, block, members + F.when(is_member, visitors).otherwise(0)).select(
+    is_drawn = is_member & (F.pmod(F.xxhash64("shard", "node"), F.col("blocks")) == 0)
+    is_scout = is_drawn | (is_crowded & (F.col("node") == F.col("original")))
+    seats = seats.join(shards, "shard")
+    scouting = seats.withColumn("role", F.when(is_scout, _MEMBER).otherwise(_VISITOR))
+    scouted = _all_links(sets, scouting, min_percent)
+    if shards.where(is_crowded).isEmpty():
+        return scouted
+    classes = connected_components(scouted.select("node", "root"))
+    rest = materialize(
+        seats.where(is_crowded & ~is_scout)
+        .join(classes, "node", "left")
+        .withColumn("component", F.coalesce("component", "node"))
+    )
+    sizes = rest.groupBy("shard", "component").count()
+    largest = materialize(sizes.groupBy("shard").agg(F.max_by("component", "count").alias("main")))
+    role = F.col("role") + F.when(F.col("component") == F.col("main"), _CONNECTED).otherwise(0)
+    rest = rest.join(largest, "shard").withColumn("role", role)
+    return scouted.union(_all_links(sets, rest, min_percent))
+
+
+def _blocks_for(role: int) -> Column:
+    """An aggregate: the number of blocks that the nodes of this role fill."""
+    room = F.greatest(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1 / BLOCK_NODES))
+    return F.ceil(F.sum(F.when(F.col("role") == role, room).otherwise(0)))
+
+
+def _tiles(sets: DataFrame, seats: DataFrame) -> DataFrame:
+    """Each set once per tile. Each role fills its own run of a shard's blocks."""
+    role, bounds = F.col("role"), F.col("bounds")
+    runs = F.array(*accumulate(map(_blocks_for, _ROLES), initial=F.lit(0)))
+    shards = materialize(seats.groupBy("shard").agg(runs.alias("bounds")))
+
+    def blocks_to_meet(other: int) -> Column:
+        start, end = bounds[other], bounds[other + 1]
+        is_met = (role.bitwiseAND(other) == 0) & (start < end)
+        return F.when(is_met, F.sequence(start, end - 1)).otherwise(F.array())
+
+    block = bounds[role] + F.pmod(F.xxhash64("node"), bounds[role + 1] - bounds[role])
+    seated = seats.join(shards, "shard").join(sets.drop("n_shingles"), "node")
+    return into_tiles(seated, block, F.concat(*map(blocks_to_meet, _ROLES))).select(
         "shard", "low_block", "high_block", "block", "node", "copies", "shingles"
     )
 

@@ -24,13 +24,13 @@ def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager:
 
 
 def into_tiles(rows: DataFrame, block: Column, partners: Column) -> DataFrame:
-    """Repeat each row for the tiles that pair its ``block`` with the first ``partners`` blocks.
+    """Repeat each row for the tiles that pair its ``block`` with each block in ``partners``.
 
     A tile is named by its ``low_block`` and ``high_block``.
     """
     return (
         rows.withColumn("block", block)
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+        .withColumn("partner", F.explode(partners))
         .withColumn("low_block", F.least("block", "partner"))
         .withColumn("high_block", F.greatest("block", "partner"))
         .drop("partner")

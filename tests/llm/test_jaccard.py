@@ -5,12 +5,14 @@ from hypothesis import strategies as st
 
 from marketlake.llm import jaccard, queries
 from marketlake.llm.divide_skip import InvertedLists
-from marketlake.llm.jaccard import jaccard_join
+from marketlake.llm.jaccard import jaccard_join, near_duplicate_classes
+from marketlake.llm.links import search_tiles
 from marketlake.llm.queries_sql import NEAR_DUPLICATES
 from tests.llm.corpus import assert_matches_sql, cluttered, documents, edited, prose, write_tables
 from tests.rows import values
 
 SET = st.sets(st.integers(0, 60), min_size=1, max_size=60)
+CLASSES = f"SELECT doc_id, n_shingles, component_id FROM ({NEAR_DUPLICATES})"
 
 
 @settings(deadline=None, database=None, max_examples=300)
@@ -53,6 +55,36 @@ def test_odd_texts_and_large_groups_match_brute_force_in_small_tiles(spark, tmp_
     ]
     folder = write_tables(tmp_path, documents=cluttered(documents(texts)))
     assert_matches_sql(queries.near_duplicates(spark, folder), NEAR_DUPLICATES, folder)
+    classes = near_duplicate_classes(queries.read_table(spark, folder, "documents"))
+    assert_matches_sql(classes, CLASSES, folder)
+
+
+def test_classes_are_whole_where_the_scouts_reach_only_part_of_a_shard(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(jaccard, "BLOCK_NODES", 4)
+    texts, chance = [prose(1, 100)], np.random.default_rng(1)
+    for seed in range(150):
+        texts.append(edited(texts[chance.integers(len(texts))], seed, 1 + seed % 3))
+    docs = documents(chance.permutation(texts).tolist())
+    folder = write_tables(tmp_path, documents=docs)
+    assert_matches_sql(near_duplicate_classes(docs), CLASSES, folder)
+
+
+@pytest.mark.parametrize("edits", [1, 2], ids=["copies link", "only the original links"])
+def test_classing_a_large_group_takes_work_in_proportion_to_its_size(spark, monkeypatch, edits):
+    searched = []
+
+    def counting_search(tiles, *arguments):
+        searched.append(tiles.count())
+        return search_tiles(tiles, *arguments)
+
+    monkeypatch.setattr(jaccard, "BLOCK_NODES", 16)
+    monkeypatch.setattr(jaccard, "search_tiles", counting_search)
+    original = prose(1, 100)
+    texts = [*[edited(original, seed, edits) for seed in range(1500)], original]
+    assert values(near_duplicate_classes(documents(texts)), "component_id") == [0] * len(texts)
+    assert sum(searched) < 10 * len(texts)
 
 
 def test_long_texts_repeated_rows_and_missing_ids_have_their_results(spark):
@@ -62,9 +94,12 @@ def test_long_texts_repeated_rows_and_missing_ids_have_their_results(spark):
     rows += [(-5, short), (7, short), (7, short), (7, None), (None, short), (None, "")]
     found = values(jaccard_join(cluttered(documents(rows))), "doc_id", "component_id", "n_links")
     assert found == [(None, None, 0), (-5, -5, 1), (1, 1, 1), (2, 1, 1), (3, 3, 0), (7, -5, 1)]
+    classes = near_duplicate_classes(cluttered(documents(rows)))
+    assert values(classes, "doc_id", "component_id") == [row[:2] for row in found]
 
 
 def test_no_documents_give_no_rows_and_bad_settings_are_refused(spark):
     assert jaccard_join(documents([])).collect() == []
+    assert near_duplicate_classes(documents([])).collect() == []
     with pytest.raises(ValueError, match="percent"):
         jaccard_join(documents([]), min_percent=0)
