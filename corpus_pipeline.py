@@ -8,7 +8,7 @@ with whatever columns they have. An empty table passes through every stage as an
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.folders import materialize, scratch_folder, scratch_scope
+from marketlake.folders import Folder, WorkFolder, materialize, scratch_folder, scratch_scope
 from marketlake.llm.decontamination import find_leaks, split_last_sentence
 from marketlake.llm.jaccard import near_duplicate_classes
 from marketlake.llm.mixing import mix_sources, rotating_weights
@@ -17,6 +17,8 @@ from marketlake.llm.rows import one_row_per_id, without_documents
 from marketlake.llm.sharding import assign_shards, stored_size
 from marketlake.llm.toxicity import fit_toxicity
 
+_FINISHED = "_finished"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model that is trained on ``labels`` rejects; without labels, nothing.
@@ -85,3 +87,24 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             spent.discard()
         spent = output
     return docs
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """Like :func:`run`, but keep each stage's output under ``work_dir`` and skip finished stages.
+
+    A stage writes into a new folder below its name, and marks that folder once it is whole. So a
+    run that was stopped goes on with the stage that it was in. Changed tables or stages need a new
+    ``work_dir``.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        attempts = Folder(spark, work_dir) / name
+        outputs = (attempts / attempt for attempt in attempts.names())
+        output = next((each for each in outputs if (each / _FINISHED).exists()), None)
+        if output is None:
+            output = WorkFolder(attempts)
+            with scratch_scope():
+                materialize(stage(spark, docs, sf_dir), output)
+            output.write_note(_FINISHED)
+        docs = spark.read.parquet(output.path)
+    return docs

@@ -4,6 +4,7 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from marketlake.folders import materialize, scratch_folder
@@ -57,3 +58,24 @@ def test_empty_tables_pass_through_and_only_the_result_stays_on_disk(spark, tmp_
     assert result.columns == [*documents([]).columns, "shard", "slot"]
     assert result.collect() == []
     assert len(set(scratch.glob("*")) - before) == 1
+
+
+def test_a_stopped_run_goes_on_with_the_stage_that_it_was_in(spark, folder, tmp_path, monkeypatch):
+    started = []
+
+    def decontamination(*arguments):
+        started.append("decontamination")
+        return corpus_pipeline.drop_benchmark_leaks(*arguments)
+
+    def stopping_once(spark, docs, sf_dir):
+        started.append("second")
+        return docs.where(F.isnull(F.assert_true(F.lit(len(started) > 2) | (docs.doc_id != 7))))
+
+    stages = [("decontamination", decontamination), ("second", stopping_once)]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    with pytest.raises(Exception, match="is not true"):
+        corpus_pipeline.run_resumably(spark, folder, str(tmp_path))
+    for _ in range(2):
+        kept = values(corpus_pipeline.run_resumably(spark, folder, str(tmp_path)), "doc_id")
+        assert Counter(kept) == Counter([None, 5, *CLEAN, *TOXIC, *COPIES, *BLANK])
+    assert started == ["decontamination", "second", "second"]
