@@ -12,6 +12,7 @@ import itertools
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import partial
+from operator import itemgetter
 from uuid import uuid4
 
 import pyarrow as pa
@@ -29,6 +30,7 @@ from marketlake.llm.warc_format import (
     info_record,
     page_record,
     read_records,
+    read_records_at,
 )
 from marketlake.sources.zstd_lines import open_folder
 
@@ -116,6 +118,22 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     return names.mapInArrow(partial(_read_files, Folder(spark, path).uri), _RECORD_DDL)
 
 
+def fetch_records(index: DataFrame, path: str) -> DataFrame:
+    """As :func:`read_warc`, but only the records at some rows of the archive's index.
+
+    A task reads the dictionary of each of its files once, and then only the frames it is given.
+    Repeated rows give repeated records, and rows with a null ``file_name``, ``offset`` or
+    ``length`` give none. Other columns are ignored.
+    """
+    frames = (
+        index.select("file_name", "offset", "length")
+        .dropna()
+        .repartitionByRange("file_name", "offset")
+        .sortWithinPartitions("file_name", "offset")
+    )
+    return frames.mapInArrow(partial(_fetch, Folder(index.sparkSession, path).uri), _RECORD_DDL)
+
+
 def _train_dictionary(records: DataFrame, count: int, date: str) -> bytes:
     draw = uniform(10, "page_id", "url")
     sample = (
@@ -167,16 +185,29 @@ def _write_files(
 
 def _read_files(folder_uri: str, listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     files, folder = open_folder(folder_uri)
-    rows, size = [], 0
     for name in (name for listing in listings for name in listing["file_name"].to_pylist()):
         with files.open_input_stream(f"{folder}/{name}", None, _BUFFER_BYTES) as stream:
-            for fields, payload in read_records(stream):
-                if fields["WARC-Type"] in ("response", "revisit"):
-                    rows.append(_as_row(fields, payload))
-                    size += len(payload) + 512
-                if size >= _BUFFER_BYTES:
-                    yield pa.RecordBatch.from_struct_array(pa.array(rows, _RECORD))
-                    rows, size = [], 0
+            yield from _in_batches(read_records(stream))
+
+
+def _fetch(folder_uri: str, index: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files, folder = open_folder(folder_uri)
+    entries = (entry for batch in index for entry in batch.to_pylist())
+    for name, of_file in itertools.groupby(entries, itemgetter("file_name")):
+        frames = map(itemgetter("offset", "length"), of_file)
+        with files.open_input_file(f"{folder}/{name}") as file:
+            yield from _in_batches(read_records_at(file, frames))
+
+
+def _in_batches(records: Iterator[tuple[dict[str, str], bytes]]) -> Iterator[pa.RecordBatch]:
+    rows, size = [], 0
+    for fields, payload in records:
+        if fields["WARC-Type"] in ("response", "revisit"):
+            rows.append(_as_row(fields, payload))
+            size += len(payload) + 512
+        if size >= _BUFFER_BYTES:
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, _RECORD))
+            rows, size = [], 0
     yield pa.RecordBatch.from_struct_array(pa.array(rows, _RECORD))
 
 

@@ -5,7 +5,7 @@ own, so a reader that knows a record's offset needs only that frame and the dict
 """
 
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from urllib.parse import quote
 from uuid import NAMESPACE_URL, uuid5
 
@@ -69,13 +69,7 @@ def compressor(dictionary: bytes, level: int) -> zstandard.ZstdCompressor:
 
 def read_records(stream: pa.NativeFile) -> Iterator[tuple[dict[str, str], bytes]]:
     """The fields and HTTP payload of each record. A damaged or cut file raises an error."""
-    data, dictionary = stream.read(8), b""
-    if data.startswith(_DICTIONARY_MAGIC):
-        (length,) = struct.unpack("<I", data[4:])
-        data, dictionary = b"", stream.read(length)
-        if len(dictionary) < length:
-            raise ValueError("the archive ends inside its dictionary")
-    decoder = zstandard.ZstdDecompressor(_loaded(dictionary))
+    decoder, data = _open(stream)
     while data := data or stream.read(_READ_BYTES):
         frame = decoder.decompressobj()
         parts = [frame.decompress(data)]
@@ -87,6 +81,26 @@ def read_records(stream: pa.NativeFile) -> Iterator[tuple[dict[str, str], bytes]
         yield _parse(b"".join(parts))
 
 
+def read_records_at(
+    file: pa.NativeFile, frames: Iterable[tuple[int, int]]
+) -> Iterator[tuple[dict[str, str], bytes]]:
+    """As :func:`read_records`, but only the frames with these offsets and lengths."""
+    decoder, _ = _open(file)
+    for offset, length in frames:
+        yield _parse(decoder.decompress(file.read_at(length, offset)))
+
+
+def _open(stream: pa.NativeFile) -> tuple[zstandard.ZstdDecompressor, bytes]:
+    """A decoder with the file's dictionary, and any bytes that were read of the first record."""
+    data, dictionary = stream.read(8), b""
+    if data.startswith(_DICTIONARY_MAGIC):
+        (length,) = struct.unpack("<I", data[4:])
+        data, dictionary = b"", stream.read(length)
+        if len(dictionary) < length:
+            raise ValueError("the archive ends inside its dictionary")
+    return zstandard.ZstdDecompressor(_loaded(dictionary)), data
+
+
 def _parse(record: bytes) -> tuple[dict[str, str], bytes]:
     head, _, rest = record.partition(_BLANK_LINE)
     version, *lines = head.decode().split("\r\n")

@@ -6,7 +6,7 @@ import zstandard
 
 from marketlake.llm import queries
 from marketlake.llm.queries_sql import WARC_ROUND_TRIP
-from marketlake.llm.warc import read_warc, write_warc
+from marketlake.llm.warc import fetch_records, read_warc, write_warc
 from marketlake.llm.warc_format import read_records
 from tests.llm.corpus import assert_matches_sql, cluttered, prose, write_tables
 from tests.rows import NOON, dicts, frame, values
@@ -53,6 +53,23 @@ def test_each_record_can_be_read_alone_with_the_dictionary_of_its_file(spark, tm
         write_warc(pages, str(tmp_path), NOON)
 
 
+@pytest.mark.parametrize("count", [3, 600], ids=["no dictionary", "several files"])
+def test_the_index_fetches_records_without_reading_those_around_them(spark, tmp_path, count):
+    pages = frame(PAGE, [(at, f"http://example.org/{at}", html(at)) for at in range(count)])
+    index = write_warc(pages.coalesce(1), str(tmp_path), NOON, file_bytes=80_000)
+    expected = dicts(read_warc(spark, str(tmp_path)).where("page_id % 2 = 0"), "page_id")
+    # The damage to a record that is not asked for is made up for the test.
+    (unwanted,) = dicts(index.where("page_id = 1"))
+    with (tmp_path / unwanted["file_name"]).open("r+b") as file:
+        file.seek(unwanted["offset"])
+        file.write(bytes(unwanted["length"]))
+
+    odd_rows = index.where("page_id = 0").union(frame(index.schema.toDDL(), [(9,)]))
+    wanted = cluttered(index.where("page_id % 2 = 0").union(odd_rows))
+    assert dicts(fetch_records(wanted, str(tmp_path)), "page_id") == [expected[0], *expected]
+    assert fetch_records(index.limit(0), str(tmp_path)).collect() == []
+
+
 def test_odd_urls_missing_ids_and_repeated_rows_are_all_written(spark, tmp_path):
     # The header injection is made up for the test.
     rows = [(None, None, html(1)), (1, "http://a/é b\r\nWARC-Type: x", html(1))]
