@@ -70,7 +70,8 @@ def jaccard_join(docs: DataFrame, width: int = 5, min_percent: int = 80) -> Data
 def near_duplicate_classes(docs: DataFrame, width: int = 5, min_percent: int = 80) -> DataFrame:
     """Exactly the result of :func:`jaccard_join`, on odd rows too, but without ``n_links``.
 
-    A large group of near copies then costs time in proportion to its size.
+    A large group of near copies then costs time in proportion to its size, if they link with each
+    other or with one original. Texts that are alike but stay in different classes are all compared.
     """
     return _join(docs, width, min_percent, _connecting_links).drop("n_links")
 
