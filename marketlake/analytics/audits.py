@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.folders import frees_scratch, materialize
-from marketlake.functions.times import MINUTE, add_seconds, slot_number, slot_start, utc_month
+from marketlake.functions.times import HOUR, MINUTE, add_seconds, slot_number, slot_start, utc_month
 from marketlake.functions.trades import (
     is_valid_price,
     normalize_side,
@@ -116,10 +116,17 @@ def find_feed_outages(events: DataFrame, history: DataFrame, gap: int = 2 * MINU
 
 
 def repeated_fills(trades: DataFrame) -> DataFrame:
-    """Per month and market with wholly equal trades, how far copies inflate rows and dollars."""
+    """Per month and market with wholly equal trades, how far copies inflate rows and dollars.
+
+    Nearly all trades differ, so a task that counts them holds all that it is given. They are first
+    dealt into tasks of Spark's advisory size, which also splits a large group of copies.
+    """
     copies = F.col("count")
+    route = F.xxhash64("condition_id", slot_number(F.col("timestamp"), HOUR))
     return (
-        trades.groupBy(*TRADE)
+        trades.withColumn("_route", route)
+        .hint("rebalance", "_route")
+        .groupBy(*TRADE)
         .count()
         .groupBy(utc_month(F.col("timestamp")).alias(MONTH), "condition_id")
         .agg(

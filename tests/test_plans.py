@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from marketlake.operators.markets import with_tokens
 from marketlake.operators.relational import lookup
 from marketlake.operators.series import running
-from marketlake.queries import books, epochs, liquidity, markets, trading
+from marketlake.queries import audits, books, epochs, liquidity, markets, trading
 from marketlake.queries.dataset import Dataset
 from tests.rows import version, versions
 
@@ -103,3 +103,8 @@ def test_a_lookup_in_an_aggregate_splits_the_hot_key(skewed):
 
 def test_a_running_total_spreads_the_hot_key(skewed):
     assert largest_task_share(running(skewed, ["key"], "time", "n", F.sum, F.lit(1))) < 0.25
+
+
+def test_copies_are_counted_only_in_tasks_of_bounded_size(spark, data_dir):
+    plan = final_plan(audits.repeated_fills(spark, data_dir))
+    assert plan.rindex("HashAggregate") < plan.index("REBALANCE_PARTITIONS_BY_COL")
