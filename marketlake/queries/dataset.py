@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake import schemas
+from marketlake.folders import frozen
 from marketlake.operators.books import book_snapshots, join_books_markets
 from marketlake.operators.markets import current, judge_listing, with_tokens
 from marketlake.operators.rejects import accepted, stamped
@@ -15,6 +16,7 @@ from marketlake.operators.trades import history_trades, live_trades
 from marketlake.session import configure, side_by_side
 from marketlake.sources.feeds import read_feed
 from marketlake.storage.store import Store
+from marketlake.storage.table import Table
 
 # Default clocks of the queries, fixed so that their results are repeatable.
 LISTING_TIME = datetime(2025, 1, 1, tzinfo=UTC)
@@ -80,11 +82,25 @@ class Dataset:
         markets: DataFrame | None = None,
         trades: DataFrame | None = None,
         snapshots: DataFrame | None = None,
+        shuffle: bool = True,
     ) -> Store:
-        """A scratch store that holds the given rows, for a job to work on."""
+        """A scratch store that holds the given rows, for a job to work on.
+
+        The facts are sorted in key ranges of bounded size. Without ``shuffle`` each of their
+        partitions is sorted whole by one task, and gives files of its own.
+        """
+
+        def load(table: Table, rows: DataFrame) -> None:
+            if shuffle and table.spec.month_of:
+                # Choosing the ranges takes a pass of its own, which must not compute the rows anew.
+                with frozen(rows) as computed:
+                    table.append(computed)
+            else:
+                table.append(rows, shuffle=False)
+
         store = Store.scratch(self.spark)
         loads = [
-            partial(table.append, stamped(rows, RUN_TIME), shuffle=False)
+            partial(load, table, stamped(rows, RUN_TIME))
             for table, rows in zip(store.main_tables, (markets, trades, snapshots), strict=True)
             if rows is not None
         ]
