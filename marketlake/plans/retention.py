@@ -37,6 +37,7 @@ def age_rows(table: Table, as_of: datetime, fates: Mapping[str, Age]) -> None:
 
     A fate is a tier or ``deleted``. Only the times of the months old enough for a fate are looked
     at. A month whose rows all share a fate is moved or dropped whole; only the others are cut.
+    Rows that move are sorted in key ranges of bounded size, however well their files compress.
     """
     table.recover()
     time, month = F.col(table.spec.month_of), F.col(MONTH)
@@ -53,6 +54,7 @@ def age_rows(table: Table, as_of: datetime, fates: Mapping[str, Age]) -> None:
         cut,
         lambda rows: rows.withColumn(PLACE, fate).where(F.col(PLACE) != DELETED),
         whole={part: None if due[part] == DELETED else due[part] for part in due.keys() - cut},
+        shuffle=True,
     )
 
 

@@ -3,8 +3,9 @@
 import pyarrow.parquet as pq
 import pytest
 
+from marketlake.plans import retention
 from marketlake.queries.dataset import Dataset
-from tests.rows import at, trade, trades
+from tests.rows import at, trade, trades, utc
 
 ROWS = 4000
 
@@ -33,3 +34,15 @@ def assert_written_in_pieces(tier, total=ROWS):
 def test_a_large_split_of_trades_is_loaded_by_many_tasks(spark, tmp_path, one_split):
     store = Dataset(spark, tmp_path).store(trades=one_split)
     assert_written_in_pieces(store.trades.tiers["hot"])
+
+
+def test_a_large_file_is_archived_by_many_tasks(store, one_split):
+    store.trades.append(one_split, shuffle=False)
+    retention.archive_trades(store, utc("2030-01-01"))
+    assert_written_in_pieces(store.trades.tiers["archive"])
+
+
+def test_what_outlives_an_expiry_is_rewritten_by_many_tasks(store, one_split):
+    store.trades.append(one_split, shuffle=False)
+    retention.expire_trades(store, utc("2026-01-10 12:00"))
+    assert_written_in_pieces(store.trades.tiers["hot"], ROWS - 1)
