@@ -46,3 +46,9 @@ def test_what_outlives_an_expiry_is_rewritten_by_many_tasks(store, one_split):
     store.trades.append(one_split, shuffle=False)
     retention.expire_trades(store, utc("2026-01-10 12:00"))
     assert_written_in_pieces(store.trades.tiers["hot"], ROWS - 1)
+
+
+def test_a_large_file_goes_cold_in_many_tasks(store, one_split):
+    store.trades.append(one_split, shuffle=False)
+    retention.age_rows(store.trades, utc("2025-03-01"), retention.TRADE_FATES)
+    assert_written_in_pieces(store.trades.tiers["cold"])
