@@ -52,3 +52,10 @@ def test_a_large_file_goes_cold_in_many_tasks(store, one_split):
     store.trades.append(one_split, shuffle=False)
     retention.age_rows(store.trades, utc("2025-03-01"), retention.TRADE_FATES)
     assert_written_in_pieces(store.trades.tiers["cold"])
+
+
+def test_a_table_is_written_in_pieces_before_and_by_a_reload(spark, tmp_path, one_split):
+    table = Dataset(spark, tmp_path).store(trades=one_split).trades
+    assert_written_in_pieces(table.tiers["hot"])
+    table.reload(one_split.limit(ROWS // 2))
+    assert_written_in_pieces(table.tiers["hot"], ROWS // 2)
