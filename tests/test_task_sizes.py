@@ -59,3 +59,9 @@ def test_a_table_is_written_in_pieces_before_and_by_a_reload(spark, tmp_path, on
     assert_written_in_pieces(table.tiers["hot"])
     table.reload(one_split.limit(ROWS // 2))
     assert_written_in_pieces(table.tiers["hot"], ROWS // 2)
+
+
+def test_scheduled_upkeep_moves_a_large_file_in_many_tasks(store, one_split):
+    store.trades.append(one_split, shuffle=False)
+    retention.run_retention(store, utc("2025-03-01"))
+    assert_written_in_pieces(store.trades.tiers["cold"])
