@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.folders import frozen, materialize
+
 # About a million markets with their token pairs.
 BROADCAST_BYTES = 256 << 20
 
@@ -19,16 +21,37 @@ def broadcast_if_small(dimension: DataFrame) -> DataFrame:
     threshold is measured, and broadcast if it is within :data:`BROADCAST_BYTES` and a small part
     of the heap. A session that has turned broadcasts off is obeyed.
     """
-    spark = dimension.sparkSession
-    threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    estimate = dimension._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if threshold < 0 or estimate <= threshold:
+    if not exceeds_broadcast_threshold(dimension):
         return dimension
+    spark = dimension.sparkSession
     (size,) = dimension.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
     limit = min(BROADCAST_BYTES, spark._jvm.Runtime.getRuntime().maxMemory() // 32)
     return F.broadcast(dimension) if (size or 0) <= limit else dimension
 
 
+def reduced_to(dimension: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a dimension that ``keys`` name, computed once.
+
+    Facts often name few of the markets, which can then be broadcast although all could not.
+    """
+    with frozen(keys.distinct()) as named:
+        return materialize(dimension.join(broadcast_if_small(named), keys.columns, "left_semi"))
+
+
+def exceeds_broadcast_threshold(dimension: DataFrame) -> bool:
+    """Whether broadcasts are on, but Spark would not broadcast this table by itself."""
+    conf = dimension.sparkSession._jsparkSession.sessionState().conf()
+    estimate = dimension._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return 0 <= conf.autoBroadcastJoinThreshold() < estimate
+
+
+def key_digest(keys: Sequence[str]) -> Column:
+    """128 bits, ``high`` and ``low``, to shuffle in place of a long key. Nulls compare equal."""
+    # The hash skips nulls, so their places are hashed as well.
+    values = [*keys, *map(F.isnull, keys)]
+    return F.struct(F.xxhash64(*values).alias("high"), F.xxhash64(F.lit(1), *values).alias("low"))
+
+
 def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Equi-join in a shape in which adaptive execution can always split a hot key of ``rows``.
 

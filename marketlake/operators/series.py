@@ -100,11 +100,9 @@ def values_at(
     or whose match is more than ``tolerance`` seconds old, give no row.
     """
     time = order[0]
-    values = [name for name in series.columns if name not in (*keys, *order)]
     questions = moments.select(*keys, at, F.lit(True).alias("_asked"))
-    answers = series.select(*keys, F.col(time).alias(at), F.struct(*order, *values).alias("_row"))
     timeline = (
-        union_all([questions, answers])
+        union_all([questions, _answers(series, keys, at, order)])
         .dropna(subset=[*keys, at])
         .groupBy(at, *keys)
         .agg(F.max("_row").alias("_row"), F.max("_asked").alias("_asked"))
@@ -120,6 +118,12 @@ def values_at(
     return found.where(is_match).select(*keys, at, "match")
 
 
+def _answers(series: DataFrame, keys: Sequence[str], at: str, order: Sequence[str]) -> DataFrame:
+    """The keys of a series, its time as ``at``, and all the rest as the sortable ``_row``."""
+    values = [name for name in series.columns if name not in (*keys, *order)]
+    return series.select(*keys, F.col(order[0]).alias(at), F.struct(*order, *values).alias("_row"))
+
+
 def _latest_nearby(timeline: DataFrame, keys: Sequence[str], at: str, reach: int) -> DataFrame:
     """A short look back needs no summaries, only an overlap."""
     so_far = Window.partitionBy(SLICE, *keys).orderBy(at).rowsBetween(Window.unboundedPreceding, 0)
@@ -137,9 +141,31 @@ def asof_join(
     at: str,
     order: Sequence[str],
     tolerance: int | None = None,
+    *,
+    shared_moments: bool = True,
 ) -> DataFrame:
-    """Add to every row the ``match`` of :func:`values_at`, or null. No row is lost or repeated."""
-    return lookup(rows, values_at(rows, series, keys, at, order, tolerance), [*keys, at])
+    """Add to every row the ``match`` of :func:`values_at`, or null. No row is lost or repeated.
+
+    Pass ``shared_moments=False`` if only few rows share a key and time. With a tolerance of up to
+    an hour the rows then go through the slices themselves, in one shuffle instead of four.
+    """
+    if shared_moments or tolerance is None or tolerance > HOUR:
+        return lookup(rows, values_at(rows, series, keys, at, order, tolerance), [*keys, at])
+    questions = rows.withColumn(SLICE, slot_number(F.col(at), HOUR))
+    answers = _answers(series, keys, at, order).dropna(subset=[*keys, at])
+    row, match = F.col("_row"), F.col("match")
+    so_far = (
+        Window.partitionBy(SLICE, *keys)
+        .orderBy(at, row.asc_nulls_last())
+        .rowsBetween(Window.unboundedPreceding, 0)
+    )
+    return (
+        union_all([questions, with_overlapping_slices(answers, at, tolerance)])
+        .withColumn("match", F.last(row, ignorenulls=True).over(so_far))
+        .where(row.isNull())
+        .withColumn("match", F.when(add_seconds(match[order[0]], tolerance) >= F.col(at), match))
+        .drop(SLICE, "_row")
+    )
 
 
 def trailing_totals(

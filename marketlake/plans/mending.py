@@ -78,8 +78,9 @@ def repair_store(
 
 def retag_snapshots(store: Store) -> int:
     """Correct ``is_yes`` in the live samples whose market's tokens have changed; count them."""
-    table, latest = store.snapshots, store.markets_latest()
+    table = store.snapshots
     table.recover()
+    latest = store.tokens_for(table.read())
 
     def retagged(rows: DataFrame) -> DataFrame:
         is_yes = F.col("asset_id") == F.get("asset_ids", 0)
@@ -99,7 +100,7 @@ def readmit_books(store: Store) -> int:
     quarantine.recover()
     store.snapshots.recover()
     waiting = quarantine.read().withColumn("condition_id", F.col("market")).drop(PLACE, BATCH_ID)
-    with frozen(accepted(judge_books(with_tokens(waiting, store.markets_latest())))) as books:
+    with frozen(accepted(judge_books(with_tokens(waiting, store.tokens_for(waiting))))) as books:
         if count := books.count():
             upsert_samples(store, books)
             if store.has_table(QUOTE_LOG):

@@ -5,13 +5,21 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.folders import frozen, materialize
+from marketlake.folders import frees_scratch, frozen, materialize
 from marketlake.functions.times import slot_start, utc_month
 from marketlake.functions.trades import canonical_price, resolve_token_by_id, trade_sign
 from marketlake.functions.values import holds
 from marketlake.operators.markets import with_tokens
 from marketlake.operators.rejects import stamped
-from marketlake.operators.relational import cached, lookup, repeat_rows, union_all
+from marketlake.operators.relational import (
+    broadcast_if_small,
+    cached,
+    key_digest,
+    lookup,
+    repeat_rows,
+    sum_by_key,
+    union_all,
+)
 from marketlake.operators.trades import flag_invariants, live_trades
 from marketlake.schemas import LIVE_TRADES, MONTH, PLACE, TRADE, TableSpec
 from marketlake.storage.store import Store
@@ -40,6 +48,38 @@ def _is_backfilled() -> Column:
     return F.col("backfilled").eqNullSafe(True)
 
 
+def _while_live(history: DataFrame, stored: DataFrame) -> DataFrame:
+    """The history trades between the first and the last live trade of their market."""
+    time, start, end = F.col("timestamp"), F.col("live_from"), F.col("live_to")
+    coverage = materialize(
+        stored.where(_is_live())
+        .groupBy("condition_id")
+        .agg(slot_start(F.min(time), 1).alias("live_from"), F.max(time).alias("live_to"))
+    )
+    # Constant bounds are applied as the history is read, before any join that makes its rows.
+    bounds = coverage.agg(F.unix_micros(F.min(start)), F.unix_micros(F.max(end))).first()
+    recent = history.where(F.unix_micros(time).between(*map(F.lit, bounds)))
+    covered = lookup(recent, broadcast_if_small(coverage), ["condition_id"], "inner")
+    return covered.where(time.between(start, end)).select(*TRADE)
+
+
+def _of_short_fills(trades: DataFrame) -> DataFrame:
+    """At least all rows of the fills that have ``history`` as ``origin`` more often than not.
+
+    The feed misses few fills, so counting digests spares most rows a shuffle of their long keys.
+    """
+    digest = key_digest(FILL)
+    short = materialize(
+        trades.groupBy(digest.alias("digest"))
+        .agg(F.sum(F.when(F.col("origin") == "history", 1).otherwise(-1)).alias("shortfall"))
+        .where(F.col("shortfall") > 0)
+        .select("digest.high")
+    )
+    marked = trades.withColumn("high", digest["high"])
+    return marked.join(broadcast_if_small(short), "high", "left_semi").drop("high")
+
+
+@frees_scratch
 def missing_fills(stored: DataFrame, history: DataFrame) -> DataFrame:
     """The history trades, from each market's time on the live feed, that ``stored`` lacks.
 
@@ -47,23 +87,16 @@ def missing_fills(stored: DataFrame, history: DataFrame) -> DataFrame:
     up from its earliest rows that are not stored yet. Equal rows are counted before anything is
     ranked, so many copies of one fill never meet in a task.
     """
-    time = F.col("timestamp")
-    coverage = (
-        stored.where(_is_live())
-        .groupBy("condition_id")
-        .agg(slot_start(F.min(time), 1).alias("live_from"), F.max(time).alias("live_to"))
-    )
-    candidates = lookup(history, coverage, ["condition_id"], "inner").where(
-        time.between(F.col("live_from"), F.col("live_to"))
-    )
+    candidates = materialize(_while_live(history, stored))
     origin = F.when(_is_live(), "live").otherwise("loaded")
+    trades = union_all(
+        [
+            candidates.select(*TRADE, F.lit("history").alias("origin")),
+            stored.select(*TRADE, origin.alias("origin")),
+        ]
+    )
     variants = (
-        union_all(
-            [
-                candidates.select(*TRADE, F.lit("history").alias("origin")),
-                stored.select(*TRADE, origin.alias("origin")),
-            ]
-        )
+        _of_short_fills(trades)
         .groupBy(*TRADE)
         .agg(
             *[
@@ -87,7 +120,7 @@ def missing_fills(stored: DataFrame, history: DataFrame) -> DataFrame:
 def backfill_trade_gaps(store: Store, history: DataFrame, now: datetime | None = None) -> DataFrame:
     """Append the :func:`missing_fills` among canonical history trades, and return them."""
     store.trades.recover()
-    fills = materialize(missing_fills(store.trades.read(places=EVERYWHERE), history))
+    fills = missing_fills(store.trades.read(places=EVERYWHERE), history)
     store.trades.append(stamped(fills, now).withColumn("backfilled", F.lit(True)))
     return fills
 
@@ -100,11 +133,16 @@ def redo_backfill(store: Store, history: DataFrame, now: datetime | None = None)
     table = store.trades
     table.recover()
     stored = table.read(places=EVERYWHERE)
-    wanted = materialize(missing_fills(stored.where(~_is_backfilled()), history))
+    wanted = missing_fills(stored.where(~_is_backfilled()), history)
     present = stored.where(_is_backfilled()).select(*TRADE)
-    missing = materialize(wanted.exceptAll(present))
-    surplus = materialize(present.exceptAll(wanted))
-    surplus = surplus.join(history.select(*FILL).distinct(), list(FILL), "left_semi")
+    sides = [wanted.withColumn("lack", F.lit(1)), present.withColumn("lack", F.lit(-1))]
+    balance = materialize(sum_by_key(sides, list(TRADE)).where(F.col("lack") != 0))
+    missing = materialize(repeat_rows(balance, "lack"))
+    surplus = materialize(repeat_rows(balance.withColumn("lack", -F.col("lack")), "lack"))
+    if not surplus.isEmpty():
+        doubted = broadcast_if_small(surplus.select(*FILL))
+        known = history.select(*FILL).join(doubted, list(FILL), "left_semi").distinct()
+        surplus = surplus.join(known, list(FILL), "left_semi")
     _replace_backfilled(table, surplus, stamped(missing, now).withColumn("backfilled", F.lit(True)))
     return missing
 
@@ -119,7 +157,7 @@ def readmit_quarantined_trades(store: Store) -> DataFrame:
     trades.recover()
     quarantine.recover()
     events = quarantine.read().select(*LIVE_TRADES)
-    readmitted = materialize(live_trades(with_tokens(events, store.markets_latest())))
+    readmitted = materialize(live_trades(with_tokens(events, store.tokens_for(events))))
 
     months = readmitted.select(utc_month(F.col("timestamp"))).distinct().collect()
     if months:
@@ -170,8 +208,10 @@ def repair_flipped_trades(store: Store) -> DataFrame:
     Returns the corrected trades with their old price and sign. Only months that hold one are
     rewritten, in whichever tier they lie.
     """
-    trades, latest = store.trades, store.markets_latest()
+    trades = store.trades
     trades.recover()
+    live = trades.read(places=EVERYWHERE).where(_is_live())
+    latest = store.tokens_for(live)
 
     def reframed(rows: DataFrame) -> DataFrame:
         right_is_yes = resolve_token_by_id(F.col("asset_id"), F.col("asset_ids"))
@@ -189,7 +229,7 @@ def repair_flipped_trades(store: Store) -> DataFrame:
         return with_tokens(rows, latest).withColumns(columns | before | {"flipped": flipped})
 
     repairs = materialize(
-        reframed(trades.read(places=EVERYWHERE).where(_is_live()))
+        reframed(live)
         .where("flipped")
         .select(
             "event_id",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlake.folders import Folder, scratch_folder
 from marketlake.operators.markets import markets_latest_view, token_pairs
-from marketlake.operators.relational import union_all
+from marketlake.operators.relational import reduced_to, union_all
 from marketlake.schemas import MARKETS, MONTH, REPLACED_SAMPLES, SNAPSHOTS, TRADES, TableSpec
 from marketlake.session import configure
 from marketlake.storage.table import Table
@@ -97,6 +97,11 @@ class Store:
         self.markets.refresh()
         return self.spark.table(view)
 
+    def tokens_for(self, rows: DataFrame) -> DataFrame:
+        """The current ``asset_ids`` of the markets that some rows name."""
+        tokens = self.markets_latest().select("condition_id", "asset_ids")
+        return reduced_to(tokens, rows.select("condition_id"))
+
     def require_token_pairs(self) -> DataFrame:
         """The current token pairs. Without any, a book load would skip every line, so it fails."""
         pairs = token_pairs(self.markets_latest())

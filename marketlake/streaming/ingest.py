@@ -71,7 +71,7 @@ def stream_trades(store: Store, events: DataFrame, *, tokens_on_arrival: bool =
     tokens = TokenHistory(store) if tokens_on_arrival else KnownTokens(store)
 
     def write(batch: MicroBatch) -> None:
-        with _with_tokens(batch.rows, tokens.versions(), tokens_on_arrival) as rows:
+        with _with_tokens(batch.rows, tokens.versions_for(batch.rows), tokens_on_arrival) as rows:
             side_by_side(
                 rows.sparkSession,
                 partial(batch.append, trades, stamped(live_trades(rows)), ["event_id"]),
@@ -97,7 +97,7 @@ def stream_sample_books(
 
     def write(batch: MicroBatch) -> None:
         measured = measure_books(batch.rows).drop("bids", "asks")
-        with _with_tokens(measured, tokens.versions(), tokens_on_arrival) as rows:
+        with _with_tokens(measured, tokens.versions_for(batch.rows), tokens_on_arrival) as rows:
             books = judge_books(rows)
             side_by_side(
                 rows.sparkSession,

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from marketlake.folders import scratch_scope
 from marketlake.storage.store import Store
 from marketlake.storage.table import EVERYWHERE, Table
 
@@ -91,7 +92,8 @@ class StreamJob:
                 if tidy_every and not is_replay:
                     self._tidy_up_to(batch_id - 1, at_least=tidy_every)
                 self._folder.write_note(_STARTED, str(batch_id))
-                self._write(MicroBatch(rows, batch_id, is_replay))
+                with scratch_scope():
+                    self._write(MicroBatch(rows, batch_id, is_replay))
 
         with self.lock:
             for table in self._tables:

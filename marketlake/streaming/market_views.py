@@ -108,7 +108,8 @@ def stream_minute_bars(store: Store, events: DataFrame) -> StreamJob:
     tokens = KnownTokens(store)
 
     def changes_of(batch: MicroBatch) -> DataFrame:
-        return minute_bar_parts(live_trades(with_tokens(batch.rows, tokens.versions())))
+        latest = tokens.versions_for(batch.rows)
+        return minute_bar_parts(live_trades(with_tokens(batch.rows, latest)))
 
     return UpsertTable(store, MINUTE_BARS).job(events, changes_of, tokens.forget)
 
@@ -121,7 +122,8 @@ def stream_market_state(store: Store, trades: DataFrame, books: DataFrame) -> St
     tokens = KnownTokens(store)
 
     def changes_of(batch: MicroBatch) -> DataFrame:
-        return market_state_parts(*trades_and_snapshots(batch.rows, tokens.versions()))
+        latest = tokens.versions_for(batch.rows)
+        return market_state_parts(*trades_and_snapshots(batch.rows, latest))
 
     events = both_feeds(trades, books)
     return UpsertTable(store, MARKET_STATE).job(events, changes_of, tokens.forget)

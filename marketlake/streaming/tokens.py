@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 
 from marketlake.folders import WorkFolder, materialize, scratch_folder
 from marketlake.operators.markets import VERSION_ORDER, newest_versions
-from marketlake.operators.relational import lookup, union_all
+from marketlake.operators.relational import (
+    exceeds_broadcast_threshold,
+    lookup,
+    reduced_to,
+    union_all,
+)
 from marketlake.schemas import PAST_TOKENS
 from marketlake.storage.store import Store
 from marketlake.storage.tiers import HOT
@@ -40,6 +45,15 @@ class KnownTokens:
         self._files = files
         return self._copy
 
+    def versions_for(self, events: DataFrame) -> DataFrame:
+        """The :meth:`versions` of at least the markets that some trade or book events name."""
+        versions = self.versions()
+        if not exceeds_broadcast_threshold(versions):
+            return versions
+        columns = [name for name in ("condition_id", "market") if name in events.columns]
+        markets = events.select(F.explode(F.array(*columns)).alias("condition_id"))
+        return reduced_to(versions, markets)
+
     def forget(self) -> None:
         """Free the copy. A later batch makes it again."""
         self._copy = self._folder = None

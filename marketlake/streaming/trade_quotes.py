@@ -58,6 +58,7 @@ TRADE_QUOTES = UpsertSpec(
     },
     summary=Summary(key=tuple(_TRADE), folds={"quote": "max"}),
     month_of="timestamp",
+    keyed_by_event=True,
     query="""
         SELECT event_id, condition_id, asset_id, timestamp, price,
                quote.event_id AS book_event_id, quote.best_bid, quote.best_ask,
@@ -72,7 +73,7 @@ TRADE_QUOTES = UpsertSpec(
 def trade_quote_parts(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     """Live trades, each with the best of some quotes, as parts of ``trade_quotes``."""
     sides = trades.select(*_TRADE), quotes.select(*QUOTE_LOG.columns)
-    matched = asof_join(*sides, _TOKEN, "timestamp", BOOK_ORDER, tolerance=QUOTE_LIFE)
+    matched = asof_join(*sides, _TOKEN, "timestamp", BOOK_ORDER, QUOTE_LIFE, shared_moments=False)
     return matched.withColumnRenamed("match", "quote")
 
 
@@ -82,7 +83,7 @@ def stream_trade_quotes(store: Store, trades: DataFrame, books: DataFrame) -> St
     quote_log, tokens = store.side_table(QUOTE_LOG), KnownTokens(store)
 
     def write(batch: MicroBatch) -> None:
-        accepted_trades, snapshots = trades_and_snapshots(batch.rows, tokens.versions())
+        accepted_trades, snapshots = trades_and_snapshots(batch.rows, tokens.versions_for(batch.rows))
         with (
             cached(accepted_trades.select(*_TRADE)) as new_trades,
             cached(snapshots.select(*QUOTE_LOG.columns)) as new_quotes,

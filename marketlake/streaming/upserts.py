@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from marketlake.folders import frozen
 from marketlake.functions.times import utc_month
 from marketlake.functions.values import holds
+from marketlake.operators.relational import key_digest, union_all
 from marketlake.operators.summaries import Summary
 from marketlake.schemas import MONTH, PLACE, Columns, TableSpec
 from marketlake.storage.store import Store
@@ -27,6 +28,9 @@ class UpsertSpec:
 
     ``query`` is the view's text; it reads ``merged``, which has one row per key of ``summary``.
     ``month_of`` must be part of that key, so that the parts of a row share a month.
+
+    Parts that are ``keyed_by_event`` have next to nothing to merge within a batch, so they are
+    stored as they come and left to the view.
     """
 
     name: str
@@ -34,6 +38,7 @@ class UpsertSpec:
     summary: Summary
     query: str
     month_of: str | None = None
+    keyed_by_event: bool = False
 
     @property
     def parts(self) -> TableSpec:
@@ -64,8 +69,7 @@ class UpsertTable:
 
     def upsert(self, batch: MicroBatch, changes: DataFrame) -> None:
         """Merge changes into their keys' rows, once even if the batch is replayed."""
-        summary = self._spec.summary
-        batch.append(self.parts, summary.merge(changes), summary.key)
+        batch.append(self.parts, self._condensed(changes), self._spec.summary.key)
 
     def job(
         self,
@@ -84,14 +88,9 @@ class UpsertTable:
     def restate(self, parts: DataFrame) -> None:
         """Make the view show what ``parts`` merge to. Only months that differ are rewritten."""
         spec, table = self._spec, self.parts
-        key, folds = spec.summary.key, spec.summary.folds
-        with frozen(spec.summary.merge(parts)) as right:
-            old = spec.summary.merge(table.read()).select(*key, F.struct(*folds).alias("old"))
-            new = right.select(*key, F.struct(*folds).alias("new"))
-            differences = [_differs(name, spec.columns[name]) for name in folds]
-            partition = utc_month(F.col(spec.month_of)) if spec.month_of else F.lit(0)
-            changed = old.join(new, list(key), "full").where(reduce(or_, differences))
-            values = [value for (value,) in changed.select(partition).distinct().collect()]
+        partition = utc_month(F.col(spec.month_of)) if spec.month_of else F.lit(0)
+        with frozen(self._condensed(parts)) as right:
+            values = self._differing(right, partition)
             table.rewrite(
                 [(HOT, value) for value in values],
                 lambda old_rows: right.where(partition.isin(values)),
@@ -102,6 +101,27 @@ class UpsertTable:
         """Store one part per key in the partitions where that is worth it."""
         compact_batches(self.parts, after_batch, self._spec.summary.merge)
 
+    def _condensed(self, parts: DataFrame) -> DataFrame:
+        return parts if self._spec.keyed_by_event else self._spec.summary.merge(parts)
+
+    def _differing(self, parts: DataFrame, partition: Column) -> list[int]:
+        """The partitions in which the stored and the given parts merge to different rows."""
+        key, folds = self._spec.summary.key, {**self._spec.summary.folds, "_exists": "max"}
+        sides = {"old": self.parts.read(), "new": parts}
+        stacked = union_all(
+            rows.withColumn("_exists", F.lit(True)).select(
+                partition.alias("_partition"),
+                key_digest(key).alias("_key"),
+                *[F.col(name).alias(f"{side}_{name}") for name in folds],
+            )
+            for side, rows in sides.items()
+        )
+        both = {f"{side}_{name}": fold for side in sides for name, fold in folds.items()}
+        differences = [_differs(name, self._spec.columns.get(name)) for name in folds]
+        changed = Summary(("_key", "_partition"), both).merge(stacked)
+        changed = changed.where(reduce(or_, differences))
+        return [value for (value,) in changed.select("_partition").distinct().collect()]
+
 
 def compact_batches(
     table: Table, after_batch: int, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
@@ -117,9 +137,9 @@ def compact_batches(
     table.rewrite(due, lambda rows: merge(rows).drop(BATCH_ID), shuffle=True)
 
 
-def _differs(name: str, kind: str) -> Column:
+def _differs(name: str, kind: str | None) -> Column:
     """Whether a column changed by more than the order of additions can explain."""
-    old, new = F.col("old")[name], F.col("new")[name]
+    old, new = F.col(f"old_{name}"), F.col(f"new_{name}")
     is_same = old.eqNullSafe(new)
     if kind == "double":
         is_same |= holds(F.abs(old - new) <= 1e-10 * F.abs(new))
