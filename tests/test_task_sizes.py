@@ -5,7 +5,7 @@ import pytest
 
 from marketlake.plans import retention
 from marketlake.queries.dataset import Dataset
-from tests.rows import at, trade, trades, utc
+from tests.rows import at, snapshot, snapshots, trade, trades, utc, values
 
 ROWS = 4000
 
@@ -65,3 +65,10 @@ def test_scheduled_upkeep_moves_a_large_file_in_many_tasks(store, one_split):
     store.trades.append(one_split, shuffle=False)
     retention.run_retention(store, utc("2025-03-01"))
     assert_written_in_pieces(store.trades.tiers["cold"])
+
+
+def test_a_large_split_of_snapshots_is_loaded_by_many_tasks_and_counted(spark, tmp_path):
+    rows = snapshots(*[snapshot(at(second)) for second in range(ROWS)]).coalesce(1)
+    store = Dataset(spark, tmp_path).store(snapshots=rows)
+    assert_written_in_pieces(store.snapshots.tiers["hot"])
+    assert values(store.table_row_counts(), "row_count") == [0, 0, ROWS]
