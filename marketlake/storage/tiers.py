@@ -1,6 +1,7 @@
 """One table in one place: a partitioned Parquet table in the Spark catalog."""
 
-from collections.abc import Callable, Collection
+import math
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -21,6 +22,9 @@ _OWNER_MARK = "_marketlake_table"
 _FILE_ROWS = 16_000_000
 _SMALL_FILE_BYTES, _MERGE_FILES, _MERGE_SHARE = 4 << 20, 64, 0.1
 
+# About 200 MB of trades while a task sorts them. Idle cores cut a range into a few more pieces.
+_RANGE_ROWS, _RANGE_PIECES = 400_000, 4
+
 
 class StoreError(RuntimeError):
     """The store is not in the state that a job needs."""
@@ -157,8 +161,7 @@ class Tier:
         order = [self.spec.partition, *self.spec.sort_by]
         rows = rows.select(*self.spec.stored_columns, self.spec.partition)
         if shuffle:
-            rows = rows.withColumn("_origin", F.spark_partition_id())
-            rows = rows.repartitionByRange(*order, "_origin").drop("_origin")
+            rows = _in_ranges(rows, order)
         rows.sortWithinPartitions(*order).write.insertInto(self.name, overwrite=overwrite)
 
     def drop_partitions(self, values: Collection[int]) -> None:
@@ -174,6 +177,21 @@ class Tier:
             self.spark.catalog.recoverPartitions(self.name)
 
 
+def _in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Deal rows into key ranges of at most about :data:`_RANGE_ROWS`, however many there are.
+
+    Left to itself, Spark makes no more ranges than the session has shuffle partitions and merges
+    them by their compressed size. Neither bounds what a task has to sort, so the rows are counted.
+    """
+    needed = math.ceil(rows.count() / _RANGE_ROWS)
+    marked, keys = rows.withColumn("_origin", F.spark_partition_id()), [*order, "_origin"]
+    if needed <= 1:
+        return marked.repartitionByRange(*keys).drop("_origin")
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    ranges = max(needed, min(cores, needed * _RANGE_PIECES))
+    return marked.repartitionByRange(ranges, *keys).drop("_origin")
+
+
 def _quoted(folder: Folder) -> str:
     escaped = folder.uri.replace("\\", "\\\\").replace("'", "\\'")
     return f"'{escaped}'"
