@@ -36,3 +36,11 @@ def test_more_trades_are_loaded_and_tiered_by_more_tasks(spark, tmp_path, count)
     assert_sorted_in_bounded_ranges(table.tiers["cold"], count)
     found = values(table.read(at(1), at(count), EVERYWHERE), "timestamp", "place")
     assert found == [(at(second), "cold") for second in range(1, count)]
+
+
+def test_a_reload_sorts_bounded_ranges(store):
+    store.trades.append(trades(trade(), trade(utc("2024-01-05"))))
+    store.trades.reload(many_trades(condition_id="snow"))
+    assert_sorted_in_bounded_ranges(store.trades.tiers["hot"])
+    found = values(store.trades.read(), "condition_id", "timestamp")
+    assert found == [("snow", at(second)) for second in range(ROWS)]
