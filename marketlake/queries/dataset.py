@@ -86,13 +86,13 @@ class Dataset:
     ) -> Store:
         """A scratch store that holds the given rows, for a job to work on.
 
-        The facts are sorted in key ranges of bounded size. Without ``shuffle`` each of their
+        The rows are sorted in key ranges of bounded size. Without ``shuffle`` each of their
         partitions is sorted whole by one task, and gives files of its own.
         """
 
         def load(table: Table, rows: DataFrame) -> None:
-            if shuffle and table.spec.month_of:
-                # Choosing the ranges takes a pass of its own, which must not compute the rows anew.
+            if shuffle:
+                # Choosing the ranges takes passes of its own, which must not compute the rows anew.
                 with frozen(rows) as computed:
                     table.append(computed)
             else:

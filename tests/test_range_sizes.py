@@ -6,7 +6,7 @@ import pytest
 from marketlake.plans import retention
 from marketlake.queries.dataset import Dataset
 from marketlake.storage.table import EVERYWHERE
-from tests.rows import at, trade, trades, utc, values
+from tests.rows import at, snapshot, snapshots, trade, trades, utc, values, version, versions
 
 RANGE_ROWS, ROWS = 200, 2000
 
@@ -21,6 +21,15 @@ def many_trades(count=ROWS, **changes):
     return trades(*[trade(at(second), **changes) for second in range(count)]).coalesce(1)
 
 
+def many_versions():
+    rows = [version(number, condition_id=f"m{number // 2}") for number in range(ROWS)]
+    return versions(*rows).coalesce(1)
+
+
+def many_snapshots():
+    return snapshots(*[snapshot(at(second)) for second in range(ROWS)]).coalesce(1)
+
+
 def assert_sorted_in_bounded_ranges(tier, total=ROWS):
     sizes = [pq.read_table(path).num_rows for path in tier.read().inputFiles()]
     assert sum(sizes) == total
@@ -44,3 +53,12 @@ def test_a_reload_sorts_bounded_ranges(store):
     assert_sorted_in_bounded_ranges(store.trades.tiers["hot"])
     found = values(store.trades.read(), "condition_id", "timestamp")
     assert found == [("snow", at(second)) for second in range(ROWS)]
+
+
+def test_all_three_tables_are_loaded_in_bounded_ranges_and_counted(spark, tmp_path):
+    store = Dataset(spark, tmp_path).store(
+        markets=many_versions(), trades=many_trades(), snapshots=many_snapshots()
+    )
+    for table in store.main_tables:
+        assert_sorted_in_bounded_ranges(table.tiers["hot"])
+    assert values(store.table_row_counts(), "row_count") == [ROWS] * 3
