@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.folders import materialize
+from marketlake.folders import frozen, materialize
 from marketlake.functions.times import Age, has_aged, last_month_with
 from marketlake.operators.markets import TIE_ORDER, VERSION_ORDER
 from marketlake.operators.relational import greatest_per_key, lookup, union_all
@@ -129,9 +129,9 @@ def compact_markets(store: Store) -> None:
     outdated = markets.read().groupBy("condition_id").count().where(F.col("count") > 1)
     if outdated.isEmpty():
         return
-    store.side_table(PAST_TOKENS).append(
-        lookup(markets.read(), outdated, ["condition_id"], "left_semi"), shuffle=False
-    )
+    versions = lookup(markets.read(), outdated, ["condition_id"], "left_semi")
+    with frozen(versions.select(*PAST_TOKENS.columns)) as tokens:
+        store.side_table(PAST_TOKENS).append(tokens)
     old = markets.partitions()
     markets.rewrite(
         old,

@@ -5,6 +5,7 @@ import pytest
 
 from marketlake.plans import retention
 from marketlake.queries.dataset import Dataset
+from marketlake.schemas import PAST_TOKENS
 from marketlake.storage.table import EVERYWHERE
 from tests.rows import at, snapshot, snapshots, trade, trades, utc, values, version, versions
 
@@ -62,3 +63,14 @@ def test_all_three_tables_are_loaded_in_bounded_ranges_and_counted(spark, tmp_pa
     for table in store.main_tables:
         assert_sorted_in_bounded_ranges(table.tiers["hot"])
     assert values(store.table_row_counts(), "row_count") == [ROWS] * 3
+
+
+def test_upkeep_sorts_bounded_ranges_for_every_table_that_it_writes(store):
+    contents = many_versions(), many_trades(), many_snapshots()
+    for table, rows in zip(store.main_tables, contents, strict=True):
+        table.append(rows, shuffle=False)
+    retention.run_retention(store, utc("2025-03-01"))
+    assert_sorted_in_bounded_ranges(store.side_table(PAST_TOKENS).tiers["hot"])
+    assert_sorted_in_bounded_ranges(store.markets.tiers["hot"], ROWS // 2)
+    assert_sorted_in_bounded_ranges(store.trades.tiers["cold"])
+    assert_sorted_in_bounded_ranges(store.snapshots.tiers["cold"])
