@@ -12,21 +12,34 @@ from marketlake.folders import frozen, materialize
 # About a million markets with their token pairs.
 BROADCAST_BYTES = 256 << 20
 
+# The markets of one shuffle partition that a task may keep in a hash table, which cannot spill.
+_HASHED_BYTES = 32 << 20
+
 
 def broadcast_if_small(dimension: DataFrame) -> DataFrame:
-    """Mark a per-market table for broadcast if its measured size allows; else leave it as it is.
+    """Mark a per-market table for broadcast if its measured size allows; else for a hash join.
 
     Spark broadcasts up to 10 MB by default. The tokens of a few hundred thousand markets are
     larger, yet far cheaper to copy than the facts are to shuffle. So a table that is above Spark's
     threshold is measured, and broadcast if it is within :data:`BROADCAST_BYTES` and a small part
     of the heap. A session that has turned broadcasts off is obeyed.
+
+    Without a broadcast Spark would sort the facts, those of a busy market in one task: they
+    compress so well that it splits them only when they are millions. In a shuffled hash join a
+    task holds just its share of the markets, and the facts stream past. A table whose shares would
+    exceed :data:`_HASHED_BYTES` is left as it is.
     """
-    if not exceeds_broadcast_threshold(dimension):
-        return dimension
     spark = dimension.sparkSession
-    (size,) = dimension.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    conf = spark._jsparkSession.sessionState().conf()
+    may_broadcast = conf.autoBroadcastJoinThreshold() >= 0
+    if may_broadcast and not exceeds_broadcast_threshold(dimension):
+        return dimension
+    size = dimension.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     limit = min(BROADCAST_BYTES, spark._jvm.Runtime.getRuntime().maxMemory() // 32)
-    return F.broadcast(dimension) if (size or 0) <= limit else dimension
+    if may_broadcast and size <= limit:
+        return F.broadcast(dimension)
+    fits_tasks = size <= _HASHED_BYTES * conf.numShufflePartitions()
+    return dimension.hint("shuffle_hash") if fits_tasks else dimension
 
 
 def reduced_to(dimension: DataFrame, keys: DataFrame) -> DataFrame:
